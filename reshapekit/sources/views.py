@@ -1,0 +1,39 @@
+"""Literal tables and session views."""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+
+def inline_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str
+) -> DataFrame:
+    """A table of literal rows.
+
+    The rows are handed over through Arrow, so they become part of the plan: no Python task
+    has to produce them, and the optimizer knows their size when it chooses a join.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+@contextmanager
+def temp_view(df: DataFrame, name: str | None = None) -> Iterator[str]:
+    """Share ``df`` under a view name for the length of a ``with`` block, and yield the name.
+
+    A name that is in use raises ``AnalysisException`` and keeps its view; without a name, an
+    unused one is chosen. DataFrames read from the view stay valid after the block.
+    """
+    name = name or f"view_{uuid.uuid4().hex}"
+    df.createTempView(name)
+    try:
+        yield name
+    finally:
+        df.sparkSession.catalog.dropTempView(name)

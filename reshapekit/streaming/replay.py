@@ -1,0 +1,88 @@
+"""Backfill: feed an archived table through the same stream that handles live deliveries.
+
+The archive is delivered in waves. After each wave the stream runs until it has caught up and
+then stops, so every later wave resumes from the checkpoint, as a scheduled job does.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from reshapekit import storage
+from reshapekit.functions.columns import as_column
+from reshapekit.streaming.sinks import RunningSummary, append_to_folder, upsert_batches
+from reshapekit.streaming.sources import file_stream
+
+DEFAULT_WAVES = 2
+
+
+def time_waves(df: DataFrame, time: str, waves: int = DEFAULT_WAVES) -> list[DataFrame]:
+    """Split all rows into ``waves`` equal spans of a timestamp column; NULL goes to the first."""
+    if waves < 1:
+        raise ValueError(f"There must be at least one wave, not {waves}.")
+    moment = as_column(time)
+    first, last = df.agg(F.min(moment), F.max(moment)).first()
+    if first is None or waves == 1:
+        return [df]
+    moments = [first + (last - first) * number / waves for number in range(1, waves)]
+    cuts = [F.lit(cut.isoformat()).cast(df.schema[time].dataType) for cut in moments]
+    return [
+        df.where((moment < cuts[0]) | moment.isNull()),
+        *[df.where((moment >= start) & (moment < end)) for start, end in pairwise(cuts)],
+        df.where(moment >= cuts[-1]),
+    ]
+
+
+def _append_parquet(wave: DataFrame, landing: str) -> None:
+    wave.write.parquet(landing, mode="append")
+
+
+class Replay:
+    """One backfill of ``archive``, with its own landing folder, checkpoint and output.
+
+    ``deliver(wave, landing)`` puts a wave's rows into :attr:`landing`, by default as Parquet.
+    """
+
+    def __init__(
+        self,
+        archive: DataFrame,
+        time: str,
+        deliver: Callable[[DataFrame, str], None] = _append_parquet,
+        waves: int = DEFAULT_WAVES,
+    ):
+        self._spark = archive.sparkSession
+        self._schema = archive.schema
+        self._waves = time_waves(archive, time, waves)
+        self._deliver = deliver
+        folder = storage.working_folder(self._spark, "replay")
+        self.landing = f"{folder}/landing"
+        self.output = f"{folder}/output"
+        self._checkpoint = f"{folder}/checkpoint"
+        storage.make_folder(self._spark, self.landing)
+
+    def rows(self) -> DataFrame:
+        """The stream of the archive's rows, when they are delivered as Parquet."""
+        return file_stream(self._spark).schema(self._schema).parquet(self.landing)
+
+    def append(self, stream: DataFrame) -> DataFrame:
+        """Run ``stream`` over all waves, appending its rows to a table, and return that."""
+        self._run(lambda: append_to_folder(stream, self.output, self._checkpoint, interval=None))
+        return self._spark.read.schema(stream.schema).parquet(self.output)
+
+    def summarize(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Keep ``aggregate`` up to date over all waves, and return its final rows."""
+        summary = RunningSummary(aggregate, keys, self.output)
+        self._run(lambda: summary.start(self._checkpoint, interval=None))
+        return summary.read()
+
+    def upsert(self, stream: DataFrame, upsert: Callable[[DataFrame], None]) -> None:
+        """Hand every batch of ``stream`` to ``upsert``."""
+        self._run(lambda: upsert_batches(stream, upsert, self._checkpoint, interval=None))
+
+    def _run(self, start: Callable[[], StreamingQuery]) -> None:
+        for wave in self._waves:
+            self._deliver(wave, self.landing)
+            start().awaitTermination()

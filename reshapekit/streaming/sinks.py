@@ -1,0 +1,88 @@
+"""Start streams that write to folders and keyed tables.
+
+Every stream keeps a checkpoint and resumes from it after a stop, without loss or repeats. It
+looks for new data every ``interval``; with ``interval=None`` it takes what is there and stops.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from reshapekit.sinks.keyed_table import KeyedTable
+
+DEFAULT_INTERVAL = "5 seconds"
+
+# No row is dropped for being late, so state never expires. It belongs on disk, not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def append_to_folder(
+    stream: DataFrame, folder: str, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Append each row exactly once to a Parquet table."""
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
+
+
+def upsert_batches(
+    stream: DataFrame,
+    upsert: Callable[[DataFrame], None],
+    checkpoint: str,
+    interval: str | None = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Hand each batch to ``upsert``, which must change nothing when a batch is replayed."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: upsert(batch))
+    return _start(stream.sparkSession, writer, checkpoint, interval)
+
+
+class RunningSummary:
+    """A streaming aggregate whose current rows can be read as a table at any time.
+
+    Spark's state store holds the groups. Each batch upserts the groups that it changed.
+    """
+
+    def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str):
+        self._aggregate = aggregate
+        schema = T.StructType([*aggregate.schema, T.StructField("_batch", T.LongType())])
+        self._table = KeyedTable(aggregate.sparkSession, folder, schema, keys, order=["_batch"])
+
+    def start(self, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Start or resume the stream. A folder must always be used with the same checkpoint."""
+        writer = self._aggregate.writeStream.outputMode("update").foreachBatch(
+            lambda changed, number: self._table.upsert(changed.withColumn("_batch", F.lit(number)))
+        )
+        return _start(self._aggregate.sparkSession, writer, checkpoint, interval)
+
+    def read(self) -> DataFrame:
+        """The summary as of the last finished batch."""
+        return self._table.read().drop("_batch")
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _unless_set(spark, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just while a starting stream copies them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
