@@ -8,32 +8,45 @@ expect valid JSON, and are slower than parsing, so callers evaluate them only wh
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A regular expression cannot count brackets, so it spells out this many levels. From a value
-# that nests deeper onwards, the source is NULL and callers keep the parser's spelling.
-MAX_SOURCE_DEPTH = 64
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _value_pattern(depth: int) -> str:
-    container = "(?!)"
-    for _ in range(depth):
-        container = r'[\[{](?:[^"\[\]{}]++|' + _STRING + "|" + container + r")*+[\]}]"
-    return rf"{_STRING}|[-+.\w]++|{container}"
-
-
-_VALUE = _value_pattern(MAX_SOURCE_DEPTH)
-_CHILD = rf"\G\s*+[\[{{,]\s*+(?:{_STRING}\s*+:\s*+)?+({_VALUE})"
+WHITE_SPACE = " \t\r\n"
+
+# The text up to and including the next bracket, comma or colon that is not inside a string.
+_STRETCH = r'\G(?:[^"\[\]{},:]++|"(?:[^"\\]++|\\.)*+")*+.'
+
+# Takes one stretch. Marks at depth 1 lie between the children, and all but a colon end a value.
+_TRACK_CHILDREN = """
+(state, stretch) -> named_struct(
+    'depth', state.depth + CASE right(stretch, 1)
+        WHEN '[' THEN 1 WHEN '{' THEN 1 WHEN ']' THEN -1 WHEN '}' THEN -1 ELSE 0 END,
+    'next', state.next + octet_length(stretch),
+    'start', if(state.depth = 0 OR state.depth = 1 AND right(stretch, 1) IN (',', ':'),
+        state.next + octet_length(stretch), state.start),
+    'spans', if(state.depth = 1 AND right(stretch, 1) IN (',', ']', '}'),
+        concat(state.spans, array(array(state.start, state.next + octet_length(stretch) - 1))),
+        state.spans)
+)
+"""
+_BEFORE_TEXT = (
+    "named_struct('depth', 0, 'next', 1, 'start', 1, 'spans', array()::array<array<int>>)"
+)
 
 
 def child_sources(container: Column) -> Column:
     """The source of each member value of an object, or each element of an array, in order."""
-    return F.regexp_extract_all(container, F.lit(_CHILD), 1)
+    stretches = F.regexp_extract_all(container, F.lit(_STRETCH), 0)
+    tracked = F.call_function("aggregate", stretches, F.expr(_BEFORE_TEXT), F.expr(_TRACK_CHILDREN))
+    data = container.cast("binary")
+
+    def source(span: Column) -> Column:
+        padded = F.substring(data, span[0], span[1] - span[0]).cast("string")
+        return F.btrim(padded, F.lit(WHITE_SPACE))
+
+    return F.array_remove(F.transform(tracked["spans"], source), "")
 
 
 def member_sources(obj: Column) -> Column:
     """A map from each unescaped key of an object to the source of its value."""
-    return F.map_from_entries(F.arrays_zip(F.json_object_keys(obj), child_sources(obj)))
+    return F.map_from_arrays(F.json_object_keys(obj), child_sources(obj))
 
 
 def source_at(obj: Column, *keys: Column | str) -> Column:

@@ -74,7 +74,7 @@ def text_of(value: Column, source: Column) -> Column:
 
     ``source`` is the value's JSON text. It is only evaluated for respelled values.
     """
-    return F.coalesce(F.when(is_respelled(value), source), value.cast("string"))
+    return F.when(is_respelled(value), source).otherwise(value.cast("string"))
 
 
 def integer_of(value: Column, source: Column, data_type: T.DataType) -> Column:

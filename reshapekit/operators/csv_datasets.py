@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reshapekit import storage
 from reshapekit.functions.columns import as_column
 from reshapekit.schemas.descriptor import Descriptor, DescriptorError
+from reshapekit.sinks.files import sink_parquet
 from reshapekit.sources.csv_files import read_described
 from reshapekit.sources.views import inline_table
 
@@ -58,9 +59,7 @@ def load_datasets(
 
     def load(dataset: str) -> DataFrame:
         rows = read_described(spark.read, *usable[dataset])
-        table = storage.dataset_path(output, dataset)
-        rows.write.parquet(table, mode=mode)
-        return spark.read.schema(rows.schema).parquet(table)
+        return sink_parquet(rows, storage.dataset_path(output, dataset), mode)
 
     with ThreadPoolExecutor(_CONCURRENT_LOADS) as pool:
         loads = {name: pool.submit(inheritable_thread_target(spark)(load), name) for name in usable}

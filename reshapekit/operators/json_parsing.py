@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit.functions.columns import as_column, as_columns, evaluate_once
-from reshapekit.functions.json_source import child_sources
+from reshapekit.functions.json_source import WHITE_SPACE, child_sources
 from reshapekit.functions.json_values import elements, is_object, record_fields
 from reshapekit.schemas.json_schema import infer_schema
 
@@ -32,7 +32,7 @@ def with_json(df: DataFrame, column: str) -> DataFrame:
 
 def with_document(df: DataFrame, column: str) -> DataFrame:
     """Add :data:`DOCUMENT`: the parsed object, or NULL unless the text is one sound object."""
-    opens_object = F.ltrim(as_column(column), F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.ltrim(as_column(column), F.lit(WHITE_SPACE)).startswith("{")
     return with_json(df, column).withColumn(DOCUMENT, F.when(opens_object, F.col(DOCUMENT)))
 
 

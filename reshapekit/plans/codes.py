@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reshapekit.operators import positional
 from reshapekit.operators.spread import array_widths, arrays_to_columns, column_totals
 from reshapekit.schemas.binding import bind_schema
-from reshapekit.sinks.files import sink_csv_single
+from reshapekit.sinks.files import sink_csv_single, sink_parquet
 from reshapekit.sources.archive import read_table
 from reshapekit.sources.views import temp_view
 from reshapekit.storage import working_folder
@@ -38,9 +38,7 @@ def spread_arrays_full_width(
     """Write the codes as a table wide enough for every element, and total its new columns."""
     codes = read_table(spark, data_dir, "code_rows").select("row_no", "c2", "c1", "c3")
     wide = arrays_to_columns(codes, array_widths(codes, ["c1", "c3"]))
-    output = output or working_folder(spark, "wide-codes")
-    wide.write.parquet(output)
-    written = spark.read.schema(wide.schema).parquet(output)
+    written = sink_parquet(wide, output or working_folder(spark, "wide-codes"))
     return column_totals(written, [name for name in wide.columns if name not in codes.columns])
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reshapekit.operators import json_keys
 from reshapekit.operators.json_tree import json_leaves
 from reshapekit.schemas.json_schema import parse_sample
+from reshapekit.sinks.files import sink_parquet
 from reshapekit.sources.archive import read_schema_text, read_table
 from reshapekit.sources.json_files import scan_json_sample
 from reshapekit.sources.restore import restore_lines, restore_schema
@@ -49,9 +50,8 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_json_all_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a wide table with a column for every nested key, and list its filled cells."""
     wide = json_keys.widen_json(_lines(spark, data_dir), "raw_line", PAYLOAD, keep=["line_id"])
-    output = output or working_folder(spark, "wide-devices")
-    wide.write.parquet(output)
-    return json_keys.wide_cells(spark.read.parquet(output), keep=["line_id"])
+    written = sink_parquet(wide, output or working_folder(spark, "wide-devices"))
+    return json_keys.wide_cells(written, keep=["line_id"])
 
 
 def flatten_json_deep(spark: SparkSession, data_dir: str) -> DataFrame:

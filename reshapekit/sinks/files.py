@@ -1,4 +1,4 @@
-"""File writers. ``mode`` is Spark's save mode: unless told otherwise, none touches existing data."""
+"""File writers. ``mode`` is Spark's save mode; by default, an existing folder is refused."""
 
 import posixpath
 import uuid
@@ -14,6 +14,12 @@ from reshapekit.sinks.partitions import for_each_partition
 from reshapekit.task_files import open_filesystem
 
 
+def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a Parquet table and return the written rows."""
+    df.write.parquet(path, mode=mode)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sink_json(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write one JSON line per row, NULL members included, and return the written rows."""
     df.write.json(path, mode=mode, ignoreNullFields=False)
@@ -31,7 +37,9 @@ def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame
     )
     # Only text can hold line breaks; files without any can be read in parallel pieces.
     has_text = any(type_name == "string" for _, type_name in df.dtypes)
-    return df.sparkSession.read.csv(path, schema=df.schema, multiLine=has_text, **dialect)
+    # With its default null token, the reader would take a quoted empty field for NULL too.
+    reader = df.sparkSession.read.options(nullValue=uuid.uuid4().hex, multiLine=has_text)
+    return reader.csv(path, schema=df.schema, **dialect)
 
 
 def sink_csv_single(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

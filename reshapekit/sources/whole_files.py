@@ -27,7 +27,7 @@ def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFr
     ]
     if not matched:
         if not storage.exists(spark, root):
-            raise FileNotFoundError(root)
+            raise FileNotFoundError(f"There is no folder at {root}.")
         return inline_table(spark, [], "path string, content string")
 
     filled = (

@@ -84,6 +84,8 @@ def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a UTF-8 control file, such as a descriptor or a sample document."""
     filesystem, location = _locate(spark, path)
+    if not filesystem.isFile(location):
+        raise FileNotFoundError(f"There is no file at {path}.")
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")

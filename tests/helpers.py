@@ -1,18 +1,25 @@
 """Shared tools for building small tables and comparing results."""
 
+import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reshapekit.sources.archive import TABLES
 from reshapekit.sources.views import inline_table
 
 
+def at(days: float) -> datetime:
+    """A moment without a zone, some days into the test year."""
+    return datetime(2025, 1, 1) + timedelta(days=days)
+
+
 def frozen(value):
     """A hashable form of a value in which arrays and records are tuples."""
     if isinstance(value, dict):
@@ -29,6 +36,14 @@ def assert_rows(actual: DataFrame, expected: Iterable) -> None:
     assert not surplus and not lacking, f"surplus: {surplus[:3]}\nlacking: {lacking[:3]}"
 
 
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], cases: dict, given: str = "string"
+) -> None:
+    """Check that a column function maps each key of ``cases`` to its value."""
+    table = inline_table(spark, [(value,) for value in cases], f"value {given}")
+    assert_rows(table.select("value", function(table["value"])), cases.items())
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> None:
     """Compare column names and rows with DuckDB's result over the same archive."""
     with duckdb.connect() as connection:
@@ -41,6 +56,22 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> Non
         assert_rows(actual, result.fetchall())
 
 
+def write_file(path: Path, text: str) -> str:
+    """Write text as UTF-8 without translating line breaks, and return the location."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def descriptor_text(**columns: str | dict) -> str:
+    """A descriptor with a column for each argument: a type name, or the entry's members."""
+    entries = [
+        {"name": name, **({"_type": spec} if isinstance(spec, str) else spec)}
+        for name, spec in columns.items()
+    ]
+    return json.dumps(entries)
+
+
 def write_archive(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
     """Write the given rows as tables of an archive, and return its location."""
     for name, rows in tables.items():
