@@ -20,7 +20,7 @@ from reshapekit.sources.csv_files import read_described, scan_csv_descriptor
 from reshapekit.sources.json_files import scan_json_inferred, scan_json_sample
 from reshapekit.sources.whole_files import scan_whole_text
 from reshapekit.streaming.sinks import DEFAULT_INTERVAL, append_to_folder
-from reshapekit.streaming.sources import file_stream, stream_text_dirs
+from reshapekit.streaming.sources import bulk_file_listing, file_stream, stream_text_dirs
 
 _SINKS = {"parquet": sink_parquet, "json": sink_json, "csv": sink_csv, "one-csv": sink_csv_single}
 
@@ -97,7 +97,8 @@ def _write_or_show(result: DataFrame, args: Arguments) -> None:
 
 def _keep_appending(stream: DataFrame, args: Arguments) -> None:
     interval = None if args.once else args.interval
-    append_to_folder(stream, args.output, args.checkpoint, interval).awaitTermination()
+    with bulk_file_listing(stream.sparkSession):
+        append_to_folder(stream, args.output, args.checkpoint, interval).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,6 +1,6 @@
 """Helpers for naming and referring to columns."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def evaluate_once(df: DataFrame, name: str, expression: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(expression)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once even if ``body`` uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def distinct_names(wanted: Iterable[str]) -> list[str]:
     """Names that differ by more than case, as Spark requires; later clashes get a number."""
     taken: set[str] = set()

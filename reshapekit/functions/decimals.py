@@ -55,7 +55,7 @@ def summable_parts(value: ColumnOrName, scale: int = DEFAULT_SCALE) -> tuple[Col
     """Split a decimal into leading and trailing digits, each of which sums without overflow."""
     value = as_column(value)
     unit = _low_limit(scale)
-    # Spark's abs() rounds a negative decimal to 34 digits.
+    # Spark's abs() keeps only 34 digits of a negative decimal.
     large = ~value.between(-unit, unit)
     high = F.when(large, F.call_function("div", value, unit)).otherwise(0).cast("decimal(28,0)")
     low = F.when(large, value % unit).otherwise(value)

@@ -8,40 +8,47 @@ expect valid JSON, and are slower than parsing, so callers evaluate them only wh
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reshapekit.functions.columns import let
+
 WHITE_SPACE = " \t\r\n"
 
-# The text up to and including the next bracket, comma or colon that is not inside a string.
-_STRETCH = r'\G(?:[^"\[\]{},:]++|"(?:[^"\\]++|\\.)*+")*+.'
-
-# Takes one stretch. Marks at depth 1 lie between the children, and all but a colon end a value.
-_TRACK_CHILDREN = """
-(state, stretch) -> named_struct(
-    'depth', state.depth + CASE right(stretch, 1)
-        WHEN '[' THEN 1 WHEN '{' THEN 1 WHEN ']' THEN -1 WHEN '}' THEN -1 ELSE 0 END,
-    'next', state.next + octet_length(stretch),
-    'start', if(state.depth = 0 OR state.depth = 1 AND right(stretch, 1) IN (',', ':'),
-        state.next + octet_length(stretch), state.start),
-    'spans', if(state.depth = 1 AND right(stretch, 1) IN (',', ']', '}'),
-        concat(state.spans, array(array(state.start, state.next + octet_length(stretch) - 1))),
-        state.spans)
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
+_FLAT_CONTAINER = r'[\[{](?:[^"\[\]{}]+|' + _STRING + r")*+[\]}]"
+
+# A piece is the first bracket, a later bracket or comma, or all the text between two of those.
+# Containers without containers inside pass as text, which leaves few pieces to step through.
+_PIECE = r'\A\s*[\[{]|(?:[^"\[\]{},]+|' + _STRING + "|" + _FLAT_CONTAINER + ")++|."
+
+# Steps over one piece, noting the byte positions of the marks around the top-level children.
+_NOTE_MARKS = """
+(state, piece) -> named_struct(
+    'depth', state.depth
+        + CASE WHEN piece IN (']', '}') THEN -1
+               WHEN piece IN ('[', '{') OR state.position = 0 THEN 1 ELSE 0 END,
+    'position', state.position + octet_length(piece),
+    'marks', if(state.position = 0 OR state.depth = 1 AND piece IN (',', ']', '}'),
+        concat(state.marks, array(state.position + octet_length(piece))), state.marks)
 )
 """
-_BEFORE_TEXT = (
-    "named_struct('depth', 0, 'next', 1, 'start', 1, 'spans', array()::array<array<int>>)"
-)
+_BEFORE_TEXT = "named_struct('depth', 0, 'position', 0, 'marks', array()::array<int>)"
+
+_KEY = rf"\A\s*{_STRING}\s*:"
 
 
 def child_sources(container: Column) -> Column:
     """The source of each member value of an object, or each element of an array, in order."""
-    stretches = F.regexp_extract_all(container, F.lit(_STRETCH), 0)
-    tracked = F.call_function("aggregate", stretches, F.expr(_BEFORE_TEXT), F.expr(_TRACK_CHILDREN))
-    data = container.cast("binary")
+    pieces = F.regexp_extract_all(container, F.lit(_PIECE), 0)
+    state = F.call_function("aggregate", pieces, F.expr(_BEFORE_TEXT), F.expr(_NOTE_MARKS))
+
+    def between_marks(cut: Column) -> Column:
+        def value_after(mark: Column, i: Column) -> Column:
+            child = F.substring(cut["data"], mark + 1, F.get(cut["marks"], i + 1) - mark - 1)
+            return F.btrim(F.regexp_replace(child.cast("string"), _KEY, ""), F.lit(WHITE_SPACE))
 
-    def source(span: Column) -> Column:
-        padded = F.substring(data, span[0], span[1] - span[0]).cast("string")
-        return F.btrim(padded, F.lit(WHITE_SPACE))
+        return F.filter(F.transform(cut["marks"], value_after), lambda value: value != "")
 
-    return F.array_remove(F.transform(tracked["spans"], source), "")
+    data = container.cast("binary").alias("data")
+    return let(F.struct(data, state["marks"].alias("marks")), between_marks)
 
 
 def member_sources(obj: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reshapekit.functions.columns import let
 from reshapekit.functions.json_source import member_sources, source_at
 from reshapekit.functions.text import matches_whole
 
@@ -29,11 +30,11 @@ def elements(value: Column) -> Column:
 
 def member(value: Column, *keys: str) -> Column:
     """The value that ``keys`` lead to through nested objects; NULL if there is none."""
+    if keys and all(re.fullmatch(r"\w+", key) for key in keys):
+        return F.variant_get(value, ".".join(["$", *keys]), "variant")
+    # A path is faster, but cannot spell every key.
     for key in keys:
-        if re.fullmatch(r"\w+", key):
-            value = F.variant_get(value, f"$.{key}", "variant")
-        else:
-            value = members(value)[key]
+        value = members(value)[key]
     return value
 
 
@@ -44,7 +45,7 @@ def keys_of(value: Column) -> Column:
 
 def is_object(value: Column) -> Column:
     """Whether a value is an object; false if it is absent."""
-    return members(value).isNotNull()
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def is_string(value: Column) -> Column:
@@ -65,8 +66,8 @@ def string_of(value: Column) -> Column:
 def is_respelled(value: Column) -> Column:
     """Whether parsing may have changed how a value is written, as it does for ``-0``."""
     kind = F.schema_of_variant(value)
-    plain_integer = (kind == "BIGINT") & (value.cast("string") != "0")
-    return ~(kind.isin("STRING", "BOOLEAN", "VOID") | plain_integer)
+    uncertain = ~kind.isin("STRING", "BOOLEAN", "VOID")
+    return F.when(uncertain, (kind != "BIGINT") | (value.cast("string") == "0"))
 
 
 def text_of(value: Column, source: Column) -> Column:
@@ -80,7 +81,7 @@ def text_of(value: Column, source: Column) -> Column:
 def integer_of(value: Column, source: Column, data_type: T.DataType) -> Column:
     """A number written without fraction or exponent; NULL for all else, or if it does not fit."""
     kind = F.schema_of_variant(value)
-    beyond_64_bits = kind.startswith("DECIMAL") & matches_whole(source, r"-?\d+")
+    beyond_64_bits = F.when(kind.startswith("DECIMAL"), matches_whole(source, r"-?\d+"))
     return F.when((kind == "BIGINT") | beyond_64_bits, value.try_cast(data_type))
 
 
@@ -91,10 +92,11 @@ def member_texts(
 
     The object's source is cut up at most once, and only if some value was respelled.
     """
+    sources = let(source, member_sources)
     unneeded = F.lit(None).cast("string")
     return F.when(
         F.exists(F.map_values(obj), is_respelled),
-        F.map_zip_with(obj, member_sources(source), lambda _, value, text: render(value, text)),
+        F.map_zip_with(obj, sources, lambda _, value, text: render(value, text)),
     ).otherwise(F.transform_values(obj, lambda _, value: render(value, unneeded)))
 
 

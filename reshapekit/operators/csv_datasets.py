@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 # Small datasets would leave most of the cluster idle if they were loaded one after another.
 _CONCURRENT_LOADS = 4
 
+# How Spark spells an empty value in the name of a partition folder.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 _NULL_COUNTS = "dataset string, column_name string, type_name string, n_rows bigint, n_null bigint"
 
 
@@ -48,7 +51,7 @@ def load_datasets(
     """
     usable, skipped = {}, {}
     for folder in storage.matching_folders(spark, f"{landing}/dataset=*"):
-        dataset = unquote(folder.rpartition("/dataset=")[2])
+        dataset = _dataset_in(folder)
         try:
             if dataset not in descriptors:
                 raise DescriptorError("It has no descriptor.")
@@ -59,13 +62,23 @@ def load_datasets(
 
     def load(dataset: str) -> DataFrame:
         rows = read_described(spark.read, *usable[dataset])
-        return sink_parquet(rows, storage.dataset_path(output, dataset), mode)
+        return sink_parquet(rows, _folder_for(output, dataset), mode)
 
     with ThreadPoolExecutor(_CONCURRENT_LOADS) as pool:
         loads = {name: pool.submit(inheritable_thread_target(spark)(load), name) for name in usable}
     return LoadReport({name: done.result() for name, done in loads.items()}, skipped)
 
 
+def _folder_for(root: str, dataset: str) -> str:
+    """A folder directly below ``root``, whatever characters the dataset's name holds."""
+    return f"{root}/dataset={quote(dataset, safe='') or _EMPTY_NAME}"
+
+
+def _dataset_in(folder: str) -> str:
+    name = folder.rpartition("/dataset=")[2]
+    return "" if name == _EMPTY_NAME else unquote(name)
+
+
 def null_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``type_name``, ``n_rows`` and ``n_null`` per column of each loaded table that has rows."""
     reports = [_null_counts(dataset, table) for dataset, table in tables.items()]

@@ -5,7 +5,7 @@ Text is *sound* if it is exactly one JSON value, with nothing but white space ar
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,25 +20,40 @@ DOCUMENT = "_document"
 
 def with_json(df: DataFrame, column: str) -> DataFrame:
     """Add :data:`DOCUMENT`: the parsed value of ``column``, or NULL unless the text is sound."""
-    text = as_column(column)
-    # Spark's parser stops after the first value and ignores the rest. So the text is parsed as
-    # the first element of an array whose second must then be the text's own checksum.
-    checksum = F.xxhash64(text)
-    enclosed = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
-    parsed = evaluate_once(df, DOCUMENT, F.try_parse_json(enclosed))
-    sound = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == checksum
-    return parsed.withColumn(DOCUMENT, F.when(sound, F.variant_get(DOCUMENT, "$[0]", "variant")))
+    parsed, sound, value = _parsed(df, column)
+    return parsed.withColumn(DOCUMENT, F.when(sound, value))
 
 
 def with_document(df: DataFrame, column: str) -> DataFrame:
     """Add :data:`DOCUMENT`: the parsed object, or NULL unless the text is one sound object."""
-    opens_object = F.ltrim(as_column(column), F.lit(WHITE_SPACE)).startswith("{")
-    return with_json(df, column).withColumn(DOCUMENT, F.when(opens_object, F.col(DOCUMENT)))
+    parsed, sound, value = _parsed(df, column)
+    return parsed.withColumn(DOCUMENT, F.when(sound & _opens_object(column), value))
 
 
 def sound_documents(df: DataFrame, column: str) -> DataFrame:
     """The rows whose text is one sound object, with that object in :data:`DOCUMENT`."""
-    return with_document(df, column).where(F.col(DOCUMENT).isNotNull())
+    parsed, sound, value = _parsed(df.where(_opens_object(column)), column)
+    return parsed.where(sound).withColumn(DOCUMENT, value)
+
+
+def _parsed(df: DataFrame, column: str) -> tuple[DataFrame, Column, Column]:
+    """The table after parsing, and expressions on it: whether the text is sound, and its value.
+
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed as
+    the first element of an array whose second must then be the text's own checksum.
+    """
+    text = as_column(column)
+    checksum = F.xxhash64(text)
+    enclosed = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
+    return (
+        evaluate_once(df, DOCUMENT, F.try_parse_json(enclosed)),
+        F.try_variant_get(DOCUMENT, "$[1]", "bigint") == checksum,
+        F.variant_get(DOCUMENT, "$[0]", "variant"),
+    )
+
+
+def _opens_object(column: str) -> Column:
+    return F.ltrim(as_column(column), F.lit(WHITE_SPACE)).startswith("{")
 
 
 def parse_records(

@@ -98,5 +98,5 @@ def with_previous(
 
 
 def limit_rows(df: DataFrame, n: int = 20, order: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """A preview of ``n`` rows. With ``order`` it is repeatable; tasks keep only their best ``n``."""
+    """A preview of ``n`` rows. With ``order`` it is repeatable; tasks pass on their best ``n``."""
     return (df.orderBy(*as_columns(order)) if order else df).limit(n)

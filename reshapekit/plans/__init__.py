@@ -23,7 +23,18 @@ from reshapekit.plans import (
     versions,
 )
 
-FEEDS = (codes, deliveries, devices, exports, messages, people, places, postings, products, versions)
+FEEDS = (
+    codes,
+    deliveries,
+    devices,
+    exports,
+    messages,
+    people,
+    places,
+    postings,
+    products,
+    versions,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -9,7 +9,7 @@ from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.sinks.files import sink_lines, sink_whole_files
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.quarantine import sink_checked
-from reshapekit.sources.archive import read_schema_text, read_schemas, read_table
+from reshapekit.sources.archive import read_lines, read_schema_text, read_schemas, read_table
 from reshapekit.sources.csv_files import read_described, scan_csv_descriptor
 from reshapekit.sources.restore import restore_lines, restore_schema
 from reshapekit.storage import materialize, working_folder
@@ -78,7 +78,7 @@ def draft_csv_descriptors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Guess each dataset's field types from its values, and write a draft descriptor for it."""
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = read_lines(spark, data_dir, "csv_lines")
     types = materialize(csv_checks.guess_field_types(lines), "field-types")
     name = F.concat(F.lit("draft-"), F.url_encode("dataset"), F.lit(".json"))
     drafts = csv_checks.draft_descriptors(types).withColumn("path", name)
@@ -102,4 +102,4 @@ def _lines_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def _lines_and_descriptors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "csv_lines"), read_schemas(spark, data_dir, "descriptor")
+    return read_lines(spark, data_dir, "csv_lines"), read_schemas(spark, data_dir, "descriptor")

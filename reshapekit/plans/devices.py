@@ -6,7 +6,7 @@ from reshapekit.operators import json_keys
 from reshapekit.operators.json_tree import json_leaves
 from reshapekit.schemas.json_schema import parse_sample
 from reshapekit.sinks.files import sink_parquet
-from reshapekit.sources.archive import read_schema_text, read_table
+from reshapekit.sources.archive import read_lines, read_schema_text, read_table
 from reshapekit.sources.json_files import scan_json_sample
 from reshapekit.sources.restore import restore_lines, restore_schema
 from reshapekit.storage import working_folder
@@ -39,7 +39,8 @@ def sampled_key_discovery(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """Estimate the nested keys and their counts by parsing only a random share of the lines."""
-    return json_keys.sample_json_keys(_lines(spark, data_dir), "raw_line", PAYLOAD, fraction, seed)
+    lines = read_table(spark, data_dir, "json_lines")
+    return json_keys.sample_json_keys(lines, "raw_line", PAYLOAD, fraction, seed)
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +70,4 @@ def stream_key_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "json_lines")
+    return read_lines(spark, data_dir, "json_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reshapekit.functions.columns import evaluate_once
 from reshapekit.functions.decimals import exact_sum
 from reshapekit.functions.json_source import source_at
 from reshapekit.functions.json_values import member, string_of, text_of
@@ -19,7 +20,7 @@ from reshapekit.operators.sketches import approx_quantiles
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.quarantine import sink_checked
-from reshapekit.sources.archive import read_table
+from reshapekit.sources.archive import read_lines
 from reshapekit.sources.json_files import scan_json_inferred
 from reshapekit.sources.restore import restore_lines
 from reshapekit.storage import working_folder
@@ -90,7 +91,8 @@ def merge_people_by_hash_key(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Upsert the feed into a stored, flat table of people, keyed by name and phone."""
-    arrivals = [_keyed_people(lines) for lines in time_waves(_lines(spark, data_dir), "received_at")]
+    waves = time_waves(_lines(spark, data_dir), "received_at")
+    arrivals = [_keyed_people(lines) for lines in waves]
     folder = output or working_folder(spark, "current-people")
     table = KeyedTable(spark, folder, arrivals[0].schema, ["person_key"], ARRIVAL_ORDER)
     for arrival in arrivals:
@@ -133,7 +135,7 @@ def approx_usd_quantiles(
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "person_lines")
+    return read_lines(spark, data_dir, "person_lines")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +148,6 @@ def _price_matches() -> Column:
 
 def _keyed_people(lines: DataFrame) -> DataFrame:
     people = parse_records(lines, "raw_line", PERSON, keep=ARRIVAL_ORDER)
-    key = hash_key("name", "phone", separator="|").alias("person_key")
-    named = people.dropna(subset=["name", "phone"])
-    return named.select(key, "name", "phone", "address.*", *ARRIVAL_ORDER)
+    keyed = evaluate_once(people, "person_key", hash_key("name", "phone", separator="|"))
+    flat = keyed.select("person_key", "name", "phone", "address.*", *ARRIVAL_ORDER)
+    return flat.dropna(subset="person_key")

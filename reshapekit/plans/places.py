@@ -15,7 +15,12 @@ from reshapekit.sources.archive import read_table
 from reshapekit.storage import materialize, working_folder
 
 # What the hierarchy operators call each column, and what the table calls it.
-_PLACE_COLUMNS = {"id": "place_id", "name": "place_name", "path": "place_path", "depth": "place_depth"}
+_PLACE_COLUMNS = {
+    "id": "place_id",
+    "name": "place_name",
+    "path": "place_path",
+    "depth": "place_depth",
+}
 
 _CHILDREN = "array<struct<place_id:bigint, place_name:string>>"
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reshapekit import storage
+
 TABLES = {
     "schema_files": "dataset string, schema_kind string, schema_text string",
     "csv_lines": (
@@ -32,12 +34,30 @@ TABLES = {
     "code_labels": "label_no bigint, val1 string",
 }
 
+# A Parquet file up to this size is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of :data:`TABLES` from the archive at ``data_dir``."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for a table of raw lines that are about to be parsed.
+
+    Parsing costs far more than moving a line. A table that is one small file would be parsed
+    by a single task, so it is shared out first. Larger tables are left as they are stored.
+    """
+    lines = read_table(spark, data_dir, name)
+    size = storage.file_size(spark, f"{data_dir}/{name}.parquet")
+    if size is None or size > _ROW_GROUP_BYTES:
+        return lines
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return lines.repartition(tasks, "line_id") if tasks > 1 else lines
+
+
 def read_schemas(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """``dataset`` and ``schema_text`` of all schemas of a kind: descriptor, sample or ddl."""
     schemas = read_table(spark, data_dir, "schema_files")

@@ -8,7 +8,6 @@ from their working folders, so the folder's owner decides how long they are kept
 import re
 import tempfile
 import uuid
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,10 +16,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a folder in shared storage that nothing has used yet."""
-    return qualified(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    return qualified(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one gets a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
@@ -51,11 +51,6 @@ def materialize_measured(
     return materialize(df.observe(observation, *named), purpose), observation.get
 
 
-def dataset_path(root: str, dataset: str) -> str:
-    """A path directly below ``root`` for a dataset, whatever characters its name holds."""
-    return f"{root}/dataset={quote(dataset, safe='')}"
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, as the cluster's default file system sees it."""
     filesystem, location = _locate(spark, path)
@@ -68,6 +63,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes; None if ``path`` is a folder or does not exist."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).getLen() if filesystem.isFile(location) else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, path)

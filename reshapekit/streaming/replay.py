@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reshapekit import storage
 from reshapekit.functions.columns import as_column
 from reshapekit.streaming.sinks import RunningSummary, append_to_folder, upsert_batches
-from reshapekit.streaming.sources import file_stream
+from reshapekit.streaming.sources import bulk_file_listing, file_stream
 
 DEFAULT_WAVES = 2
 
@@ -85,4 +85,5 @@ class Replay:
     def _run(self, start: Callable[[], StreamingQuery]) -> None:
         for wave in self._waves:
             self._deliver(wave, self.landing)
-            start().awaitTermination()
+            with bulk_file_listing(self._spark):
+                start().awaitTermination()

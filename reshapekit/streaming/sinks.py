@@ -4,14 +4,14 @@ Every stream keeps a checkpoint and resumes from it after a stop, without loss o
 looks for new data every ``interval``; with ``interval=None`` it takes what is there and stops.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reshapekit.session import unless_set
 from reshapekit.sinks.keyed_table import KeyedTable
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -71,18 +71,6 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _unless_set(spark, _STATE_SETTINGS):
+    # A stream copies the session's settings as it starts.
+    with unless_set(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just while a starting stream copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,12 +1,15 @@
 """Streams of files that land in watched folders."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reshapekit.session import unless_set
+
 # Left alone, Spark passes over a file that is a week older than the newest one it has seen.
 _ANY_AGE = "365000d"
 
@@ -19,6 +22,15 @@ def file_stream(spark: SparkSession, **options) -> DataStreamReader:
     return spark.readStream.options(**{"maxFileAge": _ANY_AGE, **options})
 
 
+def bulk_file_listing(spark: SparkSession) -> AbstractContextManager:
+    """Run file streams within this block to look up a batch's files with one task per core.
+
+    Left alone, Spark starts a task per file for that, which takes longer than reading small ones.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def stream_text_dirs(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
     """Follow several directories as one stream of lines: ``folder`` (its name) and ``value``.
 

@@ -67,7 +67,8 @@ def test_repeated_keys_compare_as_text(spark, descriptors):
 
 
 def test_drafts_tolerate_a_tenth_of_dirt_and_keep_empty_positions(spark):
-    texts = ["1, 1,,2025.01.02,True,1e3"] * 8 + ["2,x,null,2025.01.03,false,1e3", "x,x,,y,1,1e3,2.5"]
+    texts = ["1, 1,,2025.01.02,True,1e3"] * 8
+    texts += ["2,x,null,2025.01.03,false,1e3", "x,x,,y,1,1e3,2.5"]
     types = csv_checks.guess_field_types(lines_of(spark, [("d", text) for text in texts]))
     assert_rows(
         types.drop("dataset"),

@@ -5,7 +5,8 @@ from importlib import import_module
 import pytest
 
 from reshapekit.plans import all_jobs
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_rows, write_archive
+from tests.odd_archive import ODD_TABLES
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -15,7 +16,29 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_archive(spark, tmp_path_factory):
+    return write_archive(spark, tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+
+
+@pytest.fixture(scope="module")
+def empty_archive(spark, tmp_path_factory):
+    tables = {**dict.fromkeys(ODD_TABLES, []), "schema_files": ODD_TABLES["schema_files"]}
+    return write_archive(spark, tmp_path_factory.mktemp("empty"), **tables)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_sql(spark, data_root, name):
     archive = str(data_root / "sf0.01")
     assert_matches_sql(JOBS[name](spark, archive), STATEMENTS[name], archive)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_sql_on_odd_rows(spark, odd_archive, name):
+    assert_matches_sql(JOBS[name](spark, odd_archive), STATEMENTS[name], odd_archive)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_feeds(spark, empty_archive, name):
+    expected = [(100500, [])] if name == "nest_version_totals" else []
+    assert_rows(JOBS[name](spark, empty_archive), expected)

@@ -31,7 +31,7 @@ def documents() -> dict[int, Node]:
 
 @pytest.fixture(scope="module")
 def lines(spark, documents):
-    rows = [(number, f" {d.source}\t" if number % 3 else d.source) for number, d in documents.items()]
+    rows = [(n, f" {d.source}\t" if n % 3 else d.source) for n, d in documents.items()]
     rows += [(-number, line) for number, line in enumerate(SKIPPED, start=1)]
     return materialize(inline_table(spark, rows, "id bigint, line string"), "test-lines")
 
@@ -210,7 +210,8 @@ def test_wide_table_loses_no_value(lines, documents, tmp_path, max_columns):
 
 def test_array_elements_are_typed_strictly(spark):
     element = T.StructType.fromDDL("version string, count decimal(38,0)")
-    counts = ["-3", "9" * 38, "9" * 39, '"12"', "12.0", "1e2", "9" * 20 + ".0", "true", "null", "[]"]
+    counts = ["-3", "9" * 38, "9" * 39, '"12"', "12.0", "1e2", "9" * 20 + ".0"]
+    counts += ["true", "null", "[]"]
     table = lines_of(
         spark,
         "[" + ",\n ".join(f'{{"count": {count}}}' for count in counts) + "]",

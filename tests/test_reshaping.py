@@ -91,10 +91,8 @@ def test_nesting_without_keys_gives_one_row_even_for_empty_input(spark):
 @pytest.mark.parametrize("values", [None, [10, 99, None], [2], []])
 def test_pivot_keeps_each_cells_first_value(table, values):
     columns = [None, -1, 2, 7, 10] if values is None else values
-    expected = [
-        (key, *[next((r[3] for r in rows if r[2] == c and r[3] is not None), None) for c in columns])
-        for key, rows in groups().items()
-    ]
+    firsts = {row[1:3]: row[3] for row in reversed(ROWS) if row[3] is not None}
+    expected = [(key, *[firsts.get((key, column)) for column in columns]) for key in groups()]
     wide = pivot_first(table, ["key"], "attribute", "value", "seq", values)
     assert wide.columns == ["key", *["null" if c is None else str(c) for c in columns]]
     assert_rows(wide, expected)
@@ -167,8 +165,8 @@ def test_previous_row_crosses_blocks_but_not_groups(table, block_rows):
         for rows in groups().values()
         for i, row in enumerate(rows)
     ]
-    paired = positional.with_previous(table, ["key"], ["seq"], ["seq", "value"], "before", block_rows)
-    assert_rows(paired.select("seq", "before"), expected)
+    paired = positional.with_previous(table, ["key"], ["seq"], ["seq", "value"], "last", block_rows)
+    assert_rows(paired.select("seq", "last"), expected)
 
 
 def test_preview_is_repeatable(table):

@@ -129,7 +129,7 @@ def test_database_keeps_its_shards_and_its_types(spark, tmp_path):
     table = inline_table(
         spark,
         rows,
-        "`the key` int, `order` timestamp_ntz, day date, flag boolean, x double, n long, raw binary",
+        "`the key` int, `order` timestamp_ntz, day date, flag boolean, x double, n long, b binary",
     )
     for shards in (3, 7):
         database = SqliteTable(spark, str(tmp_path), table.schema, ["the key"], ["order"], shards)
