@@ -16,7 +16,7 @@ from reshapekit.functions.columns import as_column
 from reshapekit.schemas.descriptor import Descriptor, DescriptorError
 from reshapekit.sinks.files import sink_parquet
 from reshapekit.sources.csv_files import read_described
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 
 logger = logging.getLogger(__name__)
 

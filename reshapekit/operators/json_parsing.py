@@ -1,6 +1,8 @@
 """Strict parsing of JSON text columns.
 
-Text is *sound* if it is exactly one JSON value, with nothing but white space around it.
+Text is *sound* if it is exactly one JSON value, with nothing but white space around it. Spark's
+parser also refuses an object that repeats a key, and nesting or numbers beyond about 1,000
+levels or digits.
 """
 
 from collections.abc import Sequence

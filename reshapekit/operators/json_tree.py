@@ -1,6 +1,6 @@
 """Walk JSON documents to any depth.
 
-Spark's expressions cannot recurse, so these two operators visit each document in a Python task,
+Spark's expressions cannot recurse, so these operators visit each document in a Python task,
 fed with Arrow batches. Members are named by JSON Pointers (RFC 6901), which cannot collide.
 Lines that are not one complete JSON object are skipped.
 """
@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,14 @@ def json_type_counts(df: DataFrame, column: str) -> DataFrame:
     return counted.groupBy("pointer", "data_type").agg(F.sum("n_rows").alias("n_rows"))
 
 
+def json_type_conflicts(df: DataFrame, column: str) -> DataFrame:
+    """The rows of :func:`json_type_counts` for members whose values come in several types."""
+    typed = json_type_counts(df, column).dropna(subset="data_type")
+    # A window holds one row per type.
+    counted = typed.withColumn("n_types", F.count("*").over(Window.partitionBy("pointer")))
+    return counted.where(F.col("n_types") > 1).drop("n_types")
+
+
 def json_field_types(df: DataFrame, column: str) -> DataFrame:
     """The feed's nested schema as a table: ``pointer``, ``data_type`` and ``n_rows``.
 

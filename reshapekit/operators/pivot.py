@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_column, as_columns, distinct_names
+from reshapekit.sources.small_tables import collect_at_most
 
 
 def pivot_values(df: DataFrame, pivot: str) -> list:
@@ -15,9 +16,7 @@ def pivot_values(df: DataFrame, pivot: str) -> list:
     """
     most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     distinct = df.select(as_column(pivot).alias("value")).distinct()
-    rows = distinct.orderBy("value").take(most + 1)
-    if len(rows) > most:
-        raise ValueError(f"{pivot!r} has more than {most} values (spark.sql.pivotMaxValues).")
+    rows = collect_at_most(distinct.orderBy("value"), most, f"values of {pivot!r}")
     return [row.value for row in rows]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import ColumnOrName, as_column, as_columns
 from reshapekit.operators.joins import join_summary
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from reshapekit.storage import materialize
 
 # The number of consecutive rows that one window holds when rows look at their neighbours.

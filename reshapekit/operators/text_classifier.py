@@ -1,6 +1,7 @@
 """A naive Bayes classifier for short texts."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_column
+from reshapekit.sources.small_tables import collect_at_most
 
 # Words are hashed into this many features, so the model's size does not grow with the corpus.
 DEFAULT_FEATURES = 2**16
 
 # The model has one weight per label and feature, and every task gets a copy.
-MAX_LABELS = 1000
+MAX_LABELS = 256
 
 _WORD = r"[\p{L}\p{N}]+"
 
@@ -33,9 +35,8 @@ class TextClassifier:
         """Learn from the whole text of every row whose label is not NULL."""
         examples = df.select(as_column(text).alias("text"), as_column(label).alias("name"))
         examples = examples.dropna(subset="name")
-        labels = sorted(row.name for row in examples.select("name").distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"{label!r} has more than {MAX_LABELS} distinct labels.")
+        names = collect_at_most(examples.select("name").distinct(), MAX_LABELS, "labels")
+        labels = sorted(row.name for row in names)
         if not labels:
             return cls(labels, None, features)
         numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("name")) - 1)
@@ -57,6 +58,19 @@ class TextClassifier:
         return scored.withColumn(into, label).drop("_features", "_prediction")
 
 
+class Score(NamedTuple):
+    """How many rows were judged, and the share that was right; None if there were none."""
+
+    rows: int
+    accuracy: float | None
+
+
+def accuracy(df: DataFrame, label: str, predicted: str) -> Score:
+    """Compare predictions with known labels."""
+    right = as_column(label).eqNullSafe(as_column(predicted)).cast("int")
+    return Score(*df.agg(F.count("*"), F.avg(right)).first())
+
+
 def _with_features(df: DataFrame, text: str, features: int) -> DataFrame:
     """Mark which words occur. Counting them would let one long text outweigh many short ones."""
     lowered = F.lower(F.coalesce(as_column(text), F.lit("")))

@@ -8,7 +8,7 @@ from reshapekit.operators.spread import array_widths, arrays_to_columns, column_
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.files import sink_csv_single, sink_parquet
 from reshapekit.sources.archive import read_table
-from reshapekit.sources.views import temp_view
+from reshapekit.sources.small_tables import temp_view
 from reshapekit.storage import working_folder
 
 # How many leading codes of each array the CSV delivery holds.
@@ -18,7 +18,10 @@ WIDE_CODE_RECORD = "c2 decimal(38,0), c1 array<bigint>, row_no bigint"
 
 
 def deliver_codes(codes: DataFrame, output: str, mode: str) -> DataFrame:
-    """Write the leading codes as one CSV file with columns ``_1`` to ``_6``; return its rows."""
+    """Write the leading codes as one CSV file with columns ``_1`` to ``_6``; return its rows.
+
+    With ``mode="overwrite"``, this replaces an earlier delivery in ``output``.
+    """
     with temp_view(codes) as view:
         shared = codes.sparkSession.table(view)
         flat = arrays_to_columns(shared.select("c1", "c2", "c3"), DELIVERED_WIDTHS)
@@ -27,7 +30,7 @@ def deliver_codes(codes: DataFrame, output: str, mode: str) -> DataFrame:
 
 
 def flatten_arrays_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the codes as one CSV file of scalars that replaces any earlier delivery."""
+    """Deliver the codes as one CSV file of scalar columns, and return the rows that it holds."""
     codes = read_table(spark, data_dir, "code_rows")
     return deliver_codes(codes, working_folder(spark, "codes"), mode="overwrite")
 

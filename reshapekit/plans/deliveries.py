@@ -12,6 +12,7 @@ from reshapekit.sinks.quarantine import sink_checked
 from reshapekit.sources.archive import read_lines, read_schema_text, read_schemas, read_table
 from reshapekit.sources.csv_files import read_described, scan_csv_descriptor
 from reshapekit.sources.restore import restore_lines, restore_schema
+from reshapekit.sources.small_tables import collect_at_most
 from reshapekit.storage import materialize, working_folder
 from reshapekit.streaming.replay import Replay, time_waves
 from reshapekit.streaming.sources import file_stream
@@ -19,6 +20,9 @@ from reshapekit.streaming.sources import file_stream
 # Of two lines with one key, the greater by these columns is the current one.
 DELIVERY_ORDER = ("delivered_at", "line_id")
 
+# Every described dataset becomes a table with a Spark job of its own.
+MAX_DATASETS = 10_000
+
 
 def load_csv_by_descriptor(
     spark: SparkSession, data_dir: str, dataset: str = "employee"
@@ -33,8 +37,8 @@ def load_all_described_datasets(spark: SparkSession, data_dir: str) -> DataFrame
     folder = working_folder(spark, "datasets")
     lines = read_table(spark, data_dir, "csv_lines").select("dataset", "raw_line")
     lines.write.partitionBy("dataset").text(f"{folder}/landing")
-    # One short text per dataset, each of which becomes the schema of a table.
-    descriptors = dict(read_schemas(spark, data_dir, "descriptor").collect())
+    described = read_schemas(spark, data_dir, "descriptor")
+    descriptors = dict(collect_at_most(described, MAX_DATASETS, "descriptors"))
     report = load_datasets(spark, f"{folder}/landing", descriptors, f"{folder}/tables", "overwrite")
     return null_counts(spark, report.tables)
 

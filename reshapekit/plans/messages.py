@@ -1,18 +1,19 @@
 """Jobs on ``text_files``, a folder tree of message files with one row per file."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit.operators import file_records
-from reshapekit.operators.text_classifier import TextClassifier
+from reshapekit.operators.text_classifier import TextClassifier, accuracy
 from reshapekit.schemas.binding import bind_schema
-from reshapekit.sinks.files import sink_whole_files
+from reshapekit.sinks.files import sink_parquet, sink_whole_files
 from reshapekit.sources.archive import read_table
 from reshapekit.sources.restore import restore_files
 from reshapekit.sources.whole_files import scan_whole_text
-from reshapekit.storage import materialize_measured
+from reshapekit.storage import working_folder, write_small_file
 from reshapekit.streaming.replay import Replay
 from reshapekit.streaming.sources import stream_text_dirs
 
@@ -49,10 +50,13 @@ def stream_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.summarize(activity, keys=["folder", "window_start"])
 
 
-def classify_file_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_file_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn topics from the labelled messages and predict one for every file.
 
-    A quarter of the labelled files is held out, and the accuracy on those is logged.
+    A quarter of the labelled files is held out. The accuracy on those is logged, and written to
+    ``accuracy.json`` beside the ``predictions``.
     """
     held_out = F.substring(F.sha2("file_path", 256), 1, 1).isin(*TEST_DIGITS)
     split = F.when(F.col("topic").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
@@ -62,17 +66,15 @@ def classify_file_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = TextClassifier.train(files.where(F.col("split") == "train"), "message", "topic")
     predicted = classifier.predict(files, "message", into="predicted_topic")
 
-    tested = F.col("split") == "test"
-    results, score = materialize_measured(
-        predicted.select("file_path", "split", "predicted_topic", "topic"),
-        "topics",
-        files=F.count_if(tested),
-        correct=F.count_if(tested & (F.col("predicted_topic") == F.col("topic"))),
+    output = output or working_folder(spark, "topics")
+    written = sink_parquet(
+        predicted.select("file_path", "split", "predicted_topic", "topic"), f"{output}/predictions"
     )
-    if score["files"]:
-        accuracy = score["correct"] / score["files"]
-        logger.info("Accuracy on %d test files: %.3f", score["files"], accuracy)
-    return results.drop("topic")
+    score = accuracy(written.where(F.col("split") == "test"), "topic", "predicted_topic")
+    write_small_file(spark, f"{output}/accuracy.json", json.dumps(score._asdict()))
+    if score.rows:
+        logger.info("Accuracy on %d test files: %.3f", score.rows, score.accuracy)
+    return written.drop("topic")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from reshapekit.functions.text import hash_key, nth_regex_match
 from reshapekit.operators import json_flatten
 from reshapekit.operators.json_checks import check_json_lines
 from reshapekit.operators.json_parsing import DOCUMENT, parse_records, sound_documents
-from reshapekit.operators.json_tree import json_field_types
+from reshapekit.operators.json_tree import json_field_types, json_type_conflicts
 from reshapekit.operators.sketches import approx_quantiles
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.keyed_table import KeyedTable
@@ -59,6 +59,11 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_field_types(_lines(spark, data_dir), "raw_line")
 
 
+def person_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, by type, the values of members that senders do not agree on."""
+    return json_type_conflicts(_lines(spark, data_dir), "raw_line")
+
+
 def flatten_json_one_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each document into text fields, hoisting the children of its objects."""
     flat = json_flatten.flatten_json(_lines(spark, data_dir), "raw_line")

@@ -135,3 +135,9 @@ WHERE NOT EXISTS (
     SELECT 1 FROM typed a WHERE list_contains(t.above, a.pointer) AND a.data_type <> 'struct'
 )
 """
+
+PERSON_TYPE_CONFLICTS = f"""
+{_MEMBERS}
+SELECT pointer, kind AS data_type, count(*) AS n_rows FROM members WHERE kind IS NOT NULL
+GROUP BY pointer, kind QUALIFY count(*) OVER (PARTITION BY pointer) > 1
+"""

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from reshapekit.functions.arrays import sorted_union
 from reshapekit.functions.decimals import cast_decimal, exact_sum
 from reshapekit.functions.text import hash_key
-from reshapekit.operators.aggregates import collect_by_key, nest_rows, union_arrays_by_key
+from reshapekit.operators.aggregates import (
+    collect_by_key,
+    nest_pages,
+    nest_rows,
+    union_arrays_by_key,
+)
 from reshapekit.operators.joins import set_difference
 from reshapekit.operators.keys import key_collisions
 from reshapekit.operators.positional import limit_rows, row_ids
@@ -77,10 +82,8 @@ def account_statements_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export one JSON statement per account and day: exact total, currencies and entries."""
-    postings = read_table(spark, data_dir, "postings")
-    once = postings.select("acc", *POSTING_ORDER, "cost_amount", "ccy").distinct()
     statements = nest_rows(
-        with_exact_cost(once).withColumn("posted_day", _posted_day()),
+        _statement_lines(spark, data_dir),
         into="entries",
         fields=["posting_id", "cost"],
         keys=["acc", "posted_day"],
@@ -90,6 +93,19 @@ def account_statements_json(
     return sink_json(statements, output or working_folder(spark, "statements"))
 
 
+def page_account_statements(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Split each account's whole history into statement pages, however busy the account is."""
+    return nest_pages(
+        _statement_lines(spark, data_dir).select("acc", *POSTING_ORDER, "cost"),
+        into="entries",
+        fields=["posting_id", "cost"],
+        keys=["acc"],
+        order=POSTING_ORDER,
+        page_size=page_size,
+        header={"first_posted": F.min("posted_at"), "page_cost": exact_sum("cost")},
+    )
+
+
 def unique_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every row, copies included, with an id of its own, without a shuffle."""
     tagged = row_ids(read_table(spark, data_dir, "postings"), "row_id")
@@ -165,6 +181,12 @@ def account_currencies(postings: DataFrame) -> DataFrame:
     )
 
 
+def _statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    postings = read_table(spark, data_dir, "postings")
+    once = postings.select("acc", *POSTING_ORDER, "cost_amount", "ccy").distinct()
+    return with_exact_cost(once).withColumn("posted_day", _posted_day())
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = read_table(spark, data_dir, "postings")
     return postings.select("posting_id", "acc", "date_text", "credit", "posted_at")

@@ -50,6 +50,16 @@ FROM (SELECT DISTINCT ON (posting_id) *, {COST} AS cost FROM postings)
 GROUP BY acc, posted_day
 """
 
+PAGE_ACCOUNT_STATEMENTS = f"""
+WITH paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY acc ORDER BY posted_at, posting_id) - 1) // 100 page
+    FROM (SELECT DISTINCT ON (posting_id) *, {COST} AS cost FROM postings)
+)
+SELECT acc, page, min(posted_at) AS first_posted, coalesce(sum(cost), 0) AS page_cost,
+       list(struct_pack(posting_id, cost) ORDER BY posted_at, posting_id) AS entries
+FROM paged GROUP BY acc, page
+"""
+
 DENSE_ROW_INDEX = """
 SELECT row_number() OVER (ORDER BY posted_at, posting_id) - 1 AS row_index,
        posting_id, acc, posted_at

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reshapekit.functions.columns import as_columns
 from reshapekit.operators.pivot import pivot_conflicts, pivot_first
 from reshapekit.sources.archive import read_table
-from reshapekit.sources.views import inline_table, temp_view
+from reshapekit.sources.small_tables import inline_table, temp_view
 
 ATTRIBUTE_LABELS = ((1, "colour"), (2, "size"), (3, "material"), (99, "origin"))
 

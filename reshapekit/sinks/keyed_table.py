@@ -1,6 +1,7 @@
 """A Parquet table with upserts."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -9,19 +10,27 @@ from reshapekit import storage
 from reshapekit.functions.columns import as_columns
 from reshapekit.operators.aggregates import latest_per_key
 from reshapekit.schemas.binding import bind_schema
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 
 # Marks a part as complete. Spark's own _SUCCESS file can be switched off.
 _FINISHED = "_FINISHED"
 
 
+class _Part(NamedTuple):
+    """A folder that holds the result of the upserts numbered ``first`` to ``last``."""
+
+    last: int
+    first: int
+    folder: str
+
+
 class KeyedTable:
     """A table that keeps, for each key, the row that is greatest by the ``order`` columns.
 
-    An upsert writes its own rows to a new numbered folder, so it costs what the delivery costs,
-    not what the table costs. Readers merge the folders. After ``max_parts`` of them, an upsert
-    writes a full snapshot instead, and folders before it are no longer read. A folder counts
-    once its write has succeeded. There must be one writer at a time.
+    An upsert writes its own rows to a new folder, so it costs what the delivery costs and not
+    what the table costs. Readers merge the folders. To keep those few, every ``fan_in``-th
+    upsert takes in the ones before it, every ``fan_in``-th of those does the same, and so on.
+    A folder only counts once it is complete. There must be one writer at a time.
     """
 
     def __init__(
@@ -31,50 +40,66 @@ class KeyedTable:
         schema: T.StructType,
         keys: Sequence[str],
         order: Sequence[str],
-        max_parts: int = 16,
+        fan_in: int = 8,
     ):
         if not keys or not order:
             raise ValueError("A keyed table needs key columns and order columns.")
+        if fan_in < 2:
+            raise ValueError(f"A merge takes in at least two folders, not {fan_in}.")
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._keys = keys
         self._order = order
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def upsert(self, df: DataFrame) -> None:
         """Insert new keys and replace older rows. Order and repeats of upserts do not matter."""
         rows = bind_schema(df, self._schema).select(*as_columns(self._schema.names))
-        parts = self._all_parts()
-        live = self._live(parts)
-        kind = "changes"
-        if len(live) >= self._max_parts:
-            rows, kind = rows.unionByName(self._scan(live)), "snapshot"
-        number = int(parts[-1].rsplit("-", 2)[1]) + 1 if parts else 0
-        part = f"{self._folder}/part-{number:010d}-{kind}"
-        latest_per_key(rows, self._keys, self._order).write.parquet(part)
-        storage.write_small_file(self._spark, f"{part}/{_FINISHED}", "")
+        parts = self._parts()
+        number = parts[0].last + 1 if parts else 1
+        span = 1
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        taken_in = [part for part in self._live(parts) if part.last > number - span]
+        if taken_in:
+            rows = rows.unionByName(self._scan(taken_in))
+
+        first = taken_in[-1].first if taken_in else number
+        folder = f"{self._folder}/upserts-{first}-{number}"
+        latest_per_key(rows, self._keys, self._order).write.parquet(folder)
+        storage.write_small_file(self._spark, f"{folder}/{_FINISHED}", "")
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later upserts do not change the returned DataFrame."""
-        live = self._live(self._all_parts())
+        live = self._live(self._parts())
+        if not live:
+            return inline_table(self._spark, [], self._schema)
         rows = self._scan(live)
         return latest_per_key(rows, self._keys, self._order) if len(live) > 1 else rows
 
-    def _all_parts(self) -> list[str]:
-        return storage.matching_folders(self._spark, f"{self._folder}/part-*")
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer need, for the table's owner to clear away."""
+        parts = self._parts()
+        live = self._live(parts)
+        return [part.folder for part in parts if live and part < live[0] and part not in live]
+
+    def _parts(self) -> list[_Part]:
+        """All parts, finished or not, newest first."""
+        parts = []
+        for folder in storage.matching_folders(self._spark, f"{self._folder}/upserts-*"):
+            _, first, last = folder.rsplit("-", 2)
+            parts.append(_Part(int(last), int(first), folder))
+        return sorted(parts, reverse=True)
 
-    def _live(self, parts: list[str]) -> list[str]:
-        """The finished parts from the last snapshot on."""
+    def _live(self, parts: list[_Part]) -> list[_Part]:
+        """The finished parts that no other has taken in, newest first."""
         live = []
-        for part in reversed(parts):
-            if storage.exists(self._spark, f"{part}/{_FINISHED}"):
+        for part in parts:
+            taken_in = live and part.last >= live[-1].first
+            if not taken_in and storage.exists(self._spark, f"{part.folder}/{_FINISHED}"):
                 live.append(part)
-                if part.endswith("-snapshot"):
-                    break
         return live
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return inline_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*parts)
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*[part.folder for part in parts])

@@ -1,11 +1,11 @@
-"""Literal tables and session views."""
+"""Small tables: literal rows, session views, and rows fetched to build a plan from."""
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,6 +24,14 @@ def inline_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that is meant to be small. Raises ``ValueError`` if it is not."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"There are more than {limit} {what}.")
+    return rows
+
+
 @contextmanager
 def temp_view(df: DataFrame, name: str | None = None) -> Iterator[str]:
     """Share ``df`` under a view name for the length of a ``with`` block, and yield the name.

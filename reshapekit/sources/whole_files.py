@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit import storage
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from reshapekit.task_files import open_filesystem
 
 

@@ -23,7 +23,8 @@ def spark():
     session = build_session(
         "reshapekit-tests",
         {
-            "spark.master": "local[*]",
+            # Tasks get a second attempt, as they do on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

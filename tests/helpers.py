@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reshapekit.sources.archive import TABLES
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 
 
 def at(days: float) -> datetime:

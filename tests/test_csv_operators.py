@@ -5,7 +5,7 @@ import pytest
 from reshapekit.operators import csv_checks
 from reshapekit.operators.csv_datasets import load_datasets, null_counts
 from reshapekit.schemas.descriptor import Descriptor
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, descriptor_text, write_file
 
 # All CSV lines in this module are made up, and most are dirty on purpose.

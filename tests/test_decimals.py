@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reshapekit.functions.decimals import cast_decimal, exact_sum
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_maps, assert_rows, session_settings
 
 WIDE = Context(prec=100, rounding=ROUND_HALF_UP)

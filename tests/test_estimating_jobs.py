@@ -17,7 +17,7 @@ from reshapekit.operators.json_keys import json_key_cardinality
 from reshapekit.operators.sketches import heavy_keys
 from reshapekit.operators.text_classifier import TextClassifier
 from reshapekit.plans import devices, messages, people, places, postings
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows
 
 

@@ -10,7 +10,7 @@ from reshapekit.operators.hierarchy.cycles import find_cycles
 from reshapekit.operators.hierarchy.documents import tree_documents
 from reshapekit.operators.hierarchy.rollup import subtree_sums
 from reshapekit.operators.hierarchy.walks import ancestor_closure, rebuild_paths
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows
 
 STORED = "id bigint, name string, parent_id bigint, path string, depth int"

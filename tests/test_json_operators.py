@@ -15,7 +15,7 @@ from reshapekit.operators.json_parsing import parse_json_array, parse_records, s
 from reshapekit.operators.json_tree import json_field_types, json_leaves
 from reshapekit.schemas.json_schema import schema_from_sample
 from reshapekit.sinks.files import sink_parquet
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from reshapekit.storage import materialize
 from tests.helpers import assert_rows
 from tests.json_model import UNSOUND, Node, random_node

@@ -14,7 +14,7 @@ from reshapekit.operators.keys import key_collisions
 from reshapekit.operators.pivot import pivot_conflicts, pivot_first
 from reshapekit.operators.ranges import expand_range, step_counts
 from reshapekit.operators.spread import array_widths, arrays_to_columns, column_totals
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, session_settings
 
 RNG = random.Random(11)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from reshapekit.schemas.binding import BindingError, bind_schema
 from reshapekit.schemas.descriptor import Descriptor, DescriptorError
 from reshapekit.schemas.json_schema import schema_from_sample
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows
 
 

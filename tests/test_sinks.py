@@ -7,6 +7,7 @@ from decimal import Decimal
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 
 from reshapekit.sinks.files import sink_csv, sink_csv_single, sink_json, sink_whole_files
@@ -14,7 +15,7 @@ from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.partitions import execute_batches, sink_partitions
 from reshapekit.sinks.quarantine import sink_checked
 from reshapekit.sinks.sqlite_table import SqliteTable
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, at
 
 RECORD = "key string, version int, value string"
@@ -80,6 +81,25 @@ def test_partitions_upsert_through_any_connection(spark, tmp_path):
         ]
 
 
+def test_a_task_that_dies_after_its_commit_adds_no_rows_when_retried(spark, tmp_path):
+    path = str(tmp_path / "test.db")
+
+    class DiesOnce(sqlite3.Connection):
+        def commit(self):
+            self.execute("INSERT INTO attempts VALUES (1)")
+            super().commit()
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    with closing(sqlite3.connect(path)) as connection:
+        connection.executescript("CREATE TABLE numbers (id PRIMARY KEY); CREATE TABLE attempts (n)")
+        connect = partial(sqlite3.connect, path, timeout=60, factory=DiesOnce)
+        upsert = "INSERT OR REPLACE INTO numbers VALUES (?)"
+        sink_partitions(spark.range(30, numPartitions=3), connect, upsert)
+        counts = "SELECT (SELECT count(*) FROM numbers), (SELECT count(*) FROM attempts)"
+        assert connection.execute(counts).fetchall() == [(30, 6)]
+
+
 def test_a_failed_partition_leaves_nothing_in_the_database(spark, tmp_path):
     connect = partial(sqlite3.connect, str(tmp_path / "test.db"))
     batches = inline_table(spark, [(1,), (2,), (1,)], "id int").toArrow().to_batches()
@@ -91,7 +111,7 @@ def test_a_failed_partition_leaves_nothing_in_the_database(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "open_table", [partial(KeyedTable, max_parts=2), partial(SqliteTable, shards=3)]
+    "open_table", [partial(KeyedTable, fan_in=2), partial(SqliteTable, shards=3)]
 )
 def test_upserts_ignore_order_and_replays(spark, tmp_path, open_table):
     rng = random.Random(3)
@@ -115,12 +135,25 @@ def test_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
     table.upsert(first)
     earlier = table.read()
     unfinished = inline_table(spark, [("a", 9, "unfinished")], RECORD)
-    unfinished.write.parquet(str(tmp_path / "part-0000000001-snapshot"))
+    unfinished.write.parquet(str(tmp_path / "upserts-1-2"))
     table.upsert(inline_table(spark, [(None, 1, "added")], RECORD))
     assert_rows(table.read(), [("a", 1, "kept"), (None, 1, "added")])
     assert_rows(earlier, [("a", 1, "kept")])
 
 
+def test_keyed_table_keeps_few_folders_live(spark, tmp_path):
+    rows = [(key, 1, "x") for key in "abcdefg"]
+    schema = inline_table(spark, [], RECORD).schema
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["version"], fan_in=2)
+    for row in rows:
+        table.upsert(inline_table(spark, [row], RECORD))
+    live = {file.split("/")[-2] for file in table.read().inputFiles()}
+    superseded = {folder.split("/")[-1] for folder in table.superseded_folders()}
+    assert live == {"upserts-1-4", "upserts-5-6", "upserts-7-7"}
+    assert superseded == {folder.name for folder in tmp_path.iterdir()} - live
+    assert_rows(table.read(), rows)
+
+
 def test_database_keeps_its_shards_and_its_types(spark, tmp_path):
     # This hour is skipped by the clocks of the test session's zone.
     skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 1)

@@ -9,7 +9,7 @@ from reshapekit.schemas.binding import BindingError
 from reshapekit.sources.archive import read_schema_text
 from reshapekit.sources.csv_files import scan_csv_descriptor
 from reshapekit.sources.json_files import scan_json_inferred, scan_json_sample
-from reshapekit.sources.views import inline_table, temp_view
+from reshapekit.sources.small_tables import inline_table, temp_view
 from reshapekit.sources.whole_files import scan_whole_text
 from tests.helpers import assert_rows, descriptor_text, write_file
 from tests.json_model import UNSOUND
@@ -49,6 +49,7 @@ def test_csv_fields_fail_one_by_one(spark, tmp_path):
         '2147483648,NaN,2015.02.29,yes,"null"': (None,) * 5,
         "7.0,1d,2020.1.5,1,": (None,) * 5,
         "٧,.5,+12020.01.05,t, null": (None, None, None, None, " null"),
+        "1e2,5.,0000.01.05": (None,) * 5,
         "#1,0x10,2016-02-29": (None,) * 5,
         "-2147483648": (-2147483648, None, None, None, None),
     }

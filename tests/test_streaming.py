@@ -10,7 +10,7 @@ from reshapekit.operators.json_keys import json_key_registry
 from reshapekit.plans.postings import account_currencies
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.sqlite_table import SqliteTable
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from reshapekit.streaming.dedup import drop_redeliveries
 from reshapekit.streaming.replay import time_waves
 from reshapekit.streaming.sinks import RunningSummary, append_to_folder, upsert_batches

@@ -19,7 +19,7 @@ from reshapekit.functions.text import (
     split_tokens,
     token_from_end,
 )
-from reshapekit.sources.views import inline_table
+from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_maps, assert_rows
 
 
