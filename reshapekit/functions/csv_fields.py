@@ -20,11 +20,6 @@ _DATE_PARTS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d", ".": r"\.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
-def is_blank(line: ColumnOrName) -> Column:
-    """Whether a line is empty or only spaces. Such lines hold no record."""
-    return F.trim(as_column(line)) == ""
-
-
 def split_fields(line: ColumnOrName) -> Column:
     """All fields of a line. Enclosing double quotes protect commas and are removed."""
     line = as_column(line)

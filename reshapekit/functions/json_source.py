@@ -1,64 +1,69 @@
-"""Values cut out of JSON text exactly as they were written.
+"""Keep JSON values exactly as they were written.
 
 Spark's parsers respell what they read: ``1.50`` becomes ``1.5``, ``2e3`` becomes ``2000.0`` and
-containers lose their spacing. These expressions go back to the source for such values. They
-expect valid JSON, and are slower than parsing, so callers evaluate them only where needed.
+containers lose their spacing. Numbers are protected by quoting them before parsing. Containers
+are cut out of the source, which is slow, so callers evaluate that only where they meet one.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reshapekit.functions.columns import let
+_WHITE_SPACE = " \t\r\n"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-WHITE_SPACE = " \t\r\n"
+# The numbers that survive parsing: integers of up to 38 digits, except for -0.
+_SAFE_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![\d.eE])"
 
-_STRING = r'"(?:[^"\\]+|\\.)*+"'
-_FLAT_CONTAINER = r'[\[{](?:[^"\[\]{}]+|' + _STRING + r")*+[\]}]"
+# Each match starts where the last one ended and steps over whole strings, so it is never in one.
+_NEXT_UNSAFE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_SAFE_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
-# A piece is the first bracket, a later bracket or comma, or all the text between two of those.
-# Containers without containers inside pass as text, which leaves few pieces to step through.
-_PIECE = r'\A\s*[\[{]|(?:[^"\[\]{},]+|' + _STRING + "|" + _FLAT_CONTAINER + ")++|."
+# A piece is a bracket, a comma, or all the text between two of those. Inner containers that hold
+# no others pass as text, which leaves few pieces.
+_FLAT_CONTAINER = r'[\[{](?:[^"\[\]{}]++|' + _STRING + r")*+[\]}]"
+_PIECE = r'\A.|(?:[^"\[\]{},]++|' + _STRING + "|" + _FLAT_CONTAINER + ")++|."
 
-# Steps over one piece, noting the byte positions of the marks around the top-level children.
-_NOTE_MARKS = """
-(state, piece) -> named_struct(
-    'depth', state.depth
-        + CASE WHEN piece IN (']', '}') THEN -1
-               WHEN piece IN ('[', '{') OR state.position = 0 THEN 1 ELSE 0 END,
-    'position', state.position + octet_length(piece),
-    'marks', if(state.position = 0 OR state.depth = 1 AND piece IN (',', ']', '}'),
-        concat(state.marks, array(state.position + octet_length(piece))), state.marks)
-)
-"""
-_BEFORE_TEXT = "named_struct('depth', 0, 'position', 0, 'marks', array()::array<int>)"
+# The bracket or comma before a value, and its key if it has one.
+_BEFORE_VALUE = rf"\A.(?:\s*+{_STRING}\s*+:)?"
 
-_KEY = rf"\A\s*{_STRING}\s*:"
 
+def quote_numbers(text: Column) -> Column:
+    """Turn the numbers that parsing would respell into strings. Invalid JSON stays invalid."""
+    return F.regexp_replace(text, _NEXT_UNSAFE_NUMBER, '$1"$2"')
 
-def child_sources(container: Column) -> Column:
-    """The source of each member value of an object, or each element of an array, in order."""
-    pieces = F.regexp_extract_all(container, F.lit(_PIECE), 0)
-    state = F.call_function("aggregate", pieces, F.expr(_BEFORE_TEXT), F.expr(_NOTE_MARKS))
 
-    def between_marks(cut: Column) -> Column:
-        def value_after(mark: Column, i: Column) -> Column:
-            child = F.substring(cut["data"], mark + 1, F.get(cut["marks"], i + 1) - mark - 1)
-            return F.btrim(F.regexp_replace(child.cast("string"), _KEY, ""), F.lit(WHITE_SPACE))
+def child_sources(container: Column) -> Column:
+    """The source of each member value of a valid object, or each element of an array, in order."""
 
-        return F.filter(F.transform(cut["marks"], value_after), lambda value: value != "")
+    def decoded(code: Column) -> Column:
+        value = F.regexp_replace(F.unhex(code).cast("string"), _BEFORE_VALUE, "")
+        return F.btrim(value, F.lit(_WHITE_SPACE))
 
-    data = container.cast("binary").alias("data")
-    return let(F.struct(data, state["marks"].alias("marks")), between_marks)
+    # Inner arrays are read as text, so only the nulls between top-level children become bars.
+    marked = F.array_join(F.from_json(_outline(container), "array<string>"), "", "|")
+    codes = F.split(F.regexp_replace(marked, "[^0-9A-F|]++", ""), r"\|")
+    return F.array_remove(F.transform(codes, decoded), "")
 
 
 def member_sources(obj: Column) -> Column:
-    """A map from each unescaped key of an object to the source of its value."""
+    """A map from each unescaped key of a valid object to the source of its value."""
     return F.map_from_arrays(F.json_object_keys(obj), child_sources(obj))
 
 
-def source_at(obj: Column, *keys: Column | str) -> Column:
-    """The source of the value that ``keys`` lead to through nested objects."""
-    if not keys:
-        return obj
-    path = F.array(*[F.lit(key) for key in keys])
-    return F.aggregate(path, obj, lambda source, key: member_sources(source)[key])
+def _outline(container: Column) -> Column:
+    """JSON with the container's structure that holds its source in hex, where nothing respells it.
+
+    Every container becomes an array, with a null after each of its children.
+    """
+
+    def outlined(piece: Column) -> Column:
+        code = F.hex(piece)
+        return (
+            F.when(piece.isin("[", "{"), F.concat(F.lit('",["'), code))
+            .when(piece == ",", F.concat(F.lit('",null,"'), code))
+            .when(piece.isin("]", "}"), F.concat(F.lit('",null,"'), code, F.lit('"],"')))
+            .otherwise(code)
+        )
+
+    pieces = F.regexp_extract_all(F.btrim(container, F.lit(_WHITE_SPACE)), F.lit(_PIECE), 0)
+    return F.btrim(F.array_join(F.transform(pieces, outlined), ""), F.lit('",'))

@@ -4,38 +4,25 @@ Keys always compare exactly: ``Lot`` differs from ``lot`` and a dot is an ordina
 """
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from reshapekit.functions.columns import let
-from reshapekit.functions.json_source import member_sources, source_at
-from reshapekit.functions.text import matches_whole
-
-# Field metadata that names the JSON key behind a column, where the two differ.
-JSON_KEY = "json_key"
 
 
 def members(value: Column) -> Column:
-    """An object as a map from key to value; NULL for anything else."""
+    """An object as a map from key to value, sorted by key; NULL for anything else."""
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def elements(value: Column) -> Column:
-    """An array's values; NULL for anything else."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
+def member(value: Column, *keys: str, start: str = "$") -> Column:
+    """The value that ``keys`` lead to through nested objects; NULL if there is none.
 
-def member(value: Column, *keys: str) -> Column:
-    """The value that ``keys`` lead to through nested objects; NULL if there is none."""
-    if keys and all(re.fullmatch(r"\w+", key) for key in keys):
-        return F.variant_get(value, ".".join(["$", *keys]), "variant")
+    ``start`` is the variant path of the outermost of those objects.
+    """
+    if all(re.fullmatch(r"\w+", key) for key in keys):
+        return F.variant_get(value, ".".join([start, *keys]), "variant")
     # A path is faster, but cannot spell every key.
-    for key in keys:
-        value = members(value)[key]
-    return value
+    return members(member(value, *keys[:-1], start=start))[keys[-1]]
 
 
 def keys_of(value: Column) -> Column:
@@ -48,6 +35,11 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
+def is_container(value: Column) -> Column:
+    """Whether a value is an object or an array."""
+    return F.schema_of_variant(value).endswith(">")
+
+
 def is_string(value: Column) -> Column:
     """Whether a value is a string; false if it is absent."""
     return F.schema_of_variant(value).eqNullSafe("STRING")
@@ -61,67 +53,3 @@ def is_filled(value: Column) -> Column:
 def string_of(value: Column) -> Column:
     """A string's unescaped text; NULL for any other value."""
     return F.when(is_string(value), value.cast("string"))
-
-
-def is_respelled(value: Column) -> Column:
-    """Whether parsing may have changed how a value is written, as it does for ``-0``."""
-    kind = F.schema_of_variant(value)
-    uncertain = ~kind.isin("STRING", "BOOLEAN", "VOID")
-    return F.when(uncertain, (kind != "BIGINT") | (value.cast("string") == "0"))
-
-
-def text_of(value: Column, source: Column) -> Column:
-    """A string unescaped, NULL for JSON null, and any other value as written.
-
-    ``source`` is the value's JSON text. It is only evaluated for respelled values.
-    """
-    return F.when(is_respelled(value), source).otherwise(value.cast("string"))
-
-
-def integer_of(value: Column, source: Column, data_type: T.DataType) -> Column:
-    """A number written without fraction or exponent; NULL for all else, or if it does not fit."""
-    kind = F.schema_of_variant(value)
-    beyond_64_bits = F.when(kind.startswith("DECIMAL"), matches_whole(source, r"-?\d+"))
-    return F.when((kind == "BIGINT") | beyond_64_bits, value.try_cast(data_type))
-
-
-def member_texts(
-    obj: Column, source: Column, render: Callable[[Column, Column], Column] = text_of
-) -> Column:
-    """A map from each key of ``obj`` (see :func:`members`) to ``render(value, its source)``.
-
-    The object's source is cut up at most once, and only if some value was respelled.
-    """
-    sources = let(source, member_sources)
-    unneeded = F.lit(None).cast("string")
-    return F.when(
-        F.exists(F.map_values(obj), is_respelled),
-        F.map_zip_with(obj, sources, lambda _, value, text: render(value, text)),
-    ).otherwise(F.transform_values(obj, lambda _, value: render(value, unneeded)))
-
-
-def record_fields(
-    value: Column, source: Column, schema: T.StructType, path: tuple[str, ...] = ()
-) -> list[Column]:
-    """One column per field of ``schema``, read from the object at ``path`` within ``value``.
-
-    Each field stands alone: one that is absent or does not fit is NULL and spoils no other.
-    String fields take any value as text (:func:`text_of`), whole-number fields take JSON
-    integers only, and other types follow Spark's variant casts.
-    """
-    columns = []
-    for field in schema:
-        keys = (*path, field.metadata.get(JSON_KEY, field.name))
-        child = member(value, *keys)
-        match field.dataType:
-            case T.StructType():
-                fields = record_fields(value, source, field.dataType, keys)
-                column = F.when(is_object(child), F.struct(*fields))
-            case T.StringType():
-                column = text_of(child, source_at(source, *keys))
-            case T.IntegralType() | T.DecimalType(scale=0):
-                column = integer_of(child, source_at(source, *keys), field.dataType)
-            case _:
-                column = child.try_cast(field.dataType)
-        columns.append(column.alias(field.name))
-    return columns

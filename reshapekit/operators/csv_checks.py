@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_columns, evaluate_once
-from reshapekit.functions.csv_fields import field_value, is_blank, parse_as, split_fields
+from reshapekit.functions.csv_fields import field_value, parse_as, split_fields
+from reshapekit.functions.text import is_blank
 from reshapekit.operators.aggregates import ordered_list
 from reshapekit.schemas.descriptor import TYPES, Descriptor, described_columns
 

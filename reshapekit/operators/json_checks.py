@@ -1,15 +1,17 @@
 """Validate JSON lines against a record type of strings and nested records."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reshapekit.functions.columns import as_column, as_columns
-from reshapekit.functions.csv_fields import is_blank
-from reshapekit.functions.json_values import is_filled, is_object, is_string, member, record_fields
-from reshapekit.operators.json_parsing import DOCUMENT, with_document
+from reshapekit.functions.columns import as_columns
+from reshapekit.functions.json_values import is_filled, is_object, is_string, string_of
+from reshapekit.functions.text import is_blank
+from reshapekit.operators.json_parsing import with_members
+
+Path = tuple[str, ...]
 
 
 def check_json_lines(
@@ -21,29 +23,45 @@ def check_json_lines(
 
     - ``malformed``: the line is not one complete JSON object;
     - ``wrong_type``: ``field``, the first such member, is neither null nor of its type;
-    - ``no_<field>``: a ``required`` top-level member is absent or null.
+    - ``no_<field>``: a ``required`` top-level member of the record is absent or null.
     """
-    document = F.col(DOCUMENT)
-    verdict = F.when(document.isNull(), _verdict("malformed", None))
-    for path, is_record in _member_paths(record):
-        value = member(document, *path)
-        fits = is_object(value) if is_record else is_string(value)
-        verdict = verdict.when(is_filled(value) & ~fits, _verdict("wrong_type", ".".join(path)))
+    declared = dict(_member_paths(record))
+    names = {path: f"_member_{number}" for number, path in enumerate([(), *declared])}
+    values = {path: F.col(name) for path, name in names.items()}
+
+    verdict = F.when(values[()].isNull(), _verdict("malformed", None))
+    for path, is_record in declared.items():
+        fits = is_object(values[path]) if is_record else is_string(values[path])
+        misfit = is_filled(values[path]) & ~fits
+        verdict = verdict.when(misfit, _verdict("wrong_type", ".".join(path)))
     for name in required:
-        verdict = verdict.when(~is_filled(member(document, name)), _verdict(f"no_{name}", name))
+        verdict = verdict.when(~is_filled(values[(name,)]), _verdict(f"no_{name}", name))
+
+    paths = {name: path for path, name in names.items()}
+    parsed = with_members(df.where(~is_blank(column)), column, paths, keep_unsound=True)
+    fields = _typed_fields(record, values)
+    return parsed.withColumn("_verdict", verdict).select(
+        *as_columns(df.columns), "_verdict.*", *fields
+    )
+
 
-    checked = with_document(df.where(~is_blank(column)), column).withColumn("_verdict", verdict)
-    fields = record_fields(document, as_column(column), record)
-    return checked.select(*as_columns(df.columns), "_verdict.*", *fields)
+def _typed_fields(
+    record: T.StructType, values: Mapping[Path, Column], above: Path = ()
+) -> Iterator[Column]:
+    for field in record:
+        path = (*above, field.name)
+        if isinstance(field.dataType, T.StructType):
+            nested = F.struct(*_typed_fields(field.dataType, values, path))
+            yield F.when(is_object(values[path]), nested).alias(field.name)
+        else:
+            yield string_of(values[path]).alias(field.name)
 
 
 def _verdict(reason: str, field: str | None) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("field"))
 
 
-def _member_paths(
-    record: T.StructType, above: tuple[str, ...] = ()
-) -> Iterator[tuple[tuple[str, ...], bool]]:
+def _member_paths(record: T.StructType, above: Path = ()) -> Iterator[tuple[Path, bool]]:
     """The path of every member, parents first, and whether it is a nested record."""
     for field in record:
         path = (*above, field.name)

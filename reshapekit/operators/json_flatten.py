@@ -11,19 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reshapekit.functions.columns import as_column, as_columns, evaluate_once
-from reshapekit.functions.json_source import source_at
-from reshapekit.functions.json_values import is_string, keys_of, member_texts, members, text_of
-from reshapekit.operators.json_parsing import DOCUMENT, sound_documents
+from reshapekit.functions.columns import as_column, as_columns, evaluate_once, let
+from reshapekit.functions.json_source import quote_numbers
+from reshapekit.functions.json_values import is_container, is_string, keys_of, members
+from reshapekit.operators.json_parsing import with_members
 
 
 def flatten_json(df: DataFrame, column: str, into: str = "fields") -> DataFrame:
     """Replace ``column`` by a map of its candidates; of equal keys, the later one wins."""
-    candidates = F.col("_candidates")
-    # Candidates with equal keys are neighbours, so the last of each run is the winner.
-    winners = F.filter(
-        candidates, lambda entry, i: ~entry["key"].eqNullSafe(F.get(candidates, i + 1)["key"])
-    )
+    winners = F.filter("_candidates", lambda entry, i: ~_is_overwritten(entry, i))
     flat = _with_candidates(df, column).drop(as_column(column))
     return evaluate_once(flat, into, F.map_from_entries(winners)).drop("_candidates")
 
@@ -34,11 +30,9 @@ def flatten_collisions(df: DataFrame, column: str, keep: Sequence[str]) -> DataF
     Gives the ``kept_value`` and, in document order, the ``lost_values``.
     """
     candidates, field = F.col("_candidates"), F.col("field")
-    repeats = F.filter(
-        candidates, lambda entry, i: entry["key"] == F.get(candidates, i + 1)["key"]
-    )
+    repeated = F.array_distinct(F.filter(candidates, _is_overwritten)["key"])
     clashes = _with_candidates(df, column).select(
-        *as_columns(keep), candidates, F.explode(F.array_distinct(repeats["key"])).alias("field")
+        *as_columns(keep), candidates, F.explode(repeated).alias("field")
     )
     values = F.filter(candidates, lambda entry: entry["key"] == field)["value"]
     return clashes.withColumn("_values", values).select(
@@ -52,50 +46,57 @@ def flatten_collisions(df: DataFrame, column: str, keep: Sequence[str]) -> DataF
 def flattened_shapes(df: DataFrame, column: str, row_id: str) -> DataFrame:
     """Each distinct set of flattened keys: sorted ``fields``, ``n_rows`` and the least row id."""
     keys = F.transform(
-        F.map_entries(members(F.col(DOCUMENT))),
+        F.map_entries(members(F.col("_document"))),
         lambda top: F.when(is_string(top["value"]), F.array(top["key"])).otherwise(
             keys_of(top["value"])
         ),
     )
     shape = F.sort_array(F.array_distinct(F.flatten(keys))).alias("fields")
-    shapes = sound_documents(df, column).select(as_column(row_id), shape)
+    shapes = with_members(df, column, {"_document": ()}).select(as_column(row_id), shape)
     return shapes.groupBy("fields").agg(
         F.count("*").alias("n_rows"), F.min(as_column(row_id)).alias(f"first_{row_id}")
     )
 
 
 def _with_candidates(df: DataFrame, column: str) -> DataFrame:
-    """Add ``_candidates``: (key, value) records, equal keys side by side in document order."""
-    line, document = as_column(column), F.col(DOCUMENT)
-
-    def candidates_of(top: Column) -> Column:
-        key, value = top["key"], top["value"]
-        itself = F.array(F.struct(key.alias("key"), value.cast("string").alias("value")))
-        children = F.map_entries(member_texts(members(value), source_at(line, key), _child_text))
-        return F.when(is_string(value), itself).otherwise(F.coalesce(children, F.array()))
-
-    groups = F.col("_candidates")
-    per_member = F.transform(F.map_entries(members(document)), candidates_of)
-    grouped = evaluate_once(sound_documents(df, column), "_candidates", per_member)
-
-    # Parsed objects forget the order of their keys. It only matters where candidates collide,
-    # so only those documents are read a second time to recover it.
-    written_keys = F.json_object_keys(line)
-    places = F.map_from_arrays(written_keys, F.sequence(F.lit(1), F.size(written_keys)))
-    placed = F.map_zip_with(
-        places,
-        F.map_from_arrays(keys_of(document), groups),
-        lambda _, place, group: F.transform(
-            group, lambda entry: F.struct(entry["key"], place, entry.alias("entry"))
-        ),
-    )
-    in_order = F.sort_array(F.flatten(F.map_values(placed)))["entry"]
-    keys = F.flatten(groups)["key"]
-    collides = F.size(F.array_distinct(keys)) < F.size(keys)
-    candidates = F.when(collides, in_order).otherwise(F.flatten(groups))
-    return evaluate_once(grouped, "_candidates", candidates).drop(DOCUMENT)
+    """Add ``_candidates``: (key, value) records, equal keys side by side in document order.
+
+    Parsing loses the order of keys and the spelling of some numbers. The few documents in which
+    either matters are read again.
+    """
+    line = as_column(column)
+    quoted = quote_numbers(line)
+    reread = _candidates(*[F.from_json(text, "map<string,variant>") for text in (line, quoted)])
+    numbered = F.transform(reread, lambda entry, i: F.struct(entry["key"], i, entry.alias("entry")))
+
+    def corrected(found: Column) -> Column:
+        collides = F.size(F.array_distinct(found["key"])) < F.size(found)
+        return F.when(collides | (quoted != line), F.sort_array(numbered)["entry"]).otherwise(found)
+
+    found = let(members(F.col("_document")), lambda tops: _candidates(tops, tops))
+    documents = with_members(df, column, {"_document": ()})
+    return evaluate_once(documents, "_candidates", let(found, corrected)).drop("_document")
+
+
+def _candidates(tops: Column, spelled: Column) -> Column:
+    """The candidates of a map of top-level members. Children are taken from its twin, spelled."""
+
+    def of_member(top: Column, twin: Column) -> Column:
+        itself = F.array(_entry(top["key"], top["value"].cast("string")))
+        children = F.transform(F.map_entries(members(twin)), _child_entry)
+        return F.when(is_string(top["value"]), itself).otherwise(F.coalesce(children, F.array()))
+
+    return F.flatten(F.zip_with(F.map_entries(tops), F.map_values(spelled), of_member))
+
+
+def _child_entry(child: Column) -> Column:
+    text = F.coalesce(child["value"].cast("string"), F.lit("null"))
+    return _entry(child["key"], F.when(is_container(child["value"]), "").otherwise(text))
+
+
+def _entry(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
 
 
-def _child_text(value: Column, source: Column) -> Column:
-    is_container = F.schema_of_variant(value).endswith(">")
-    return F.when(is_container, "").otherwise(F.coalesce(text_of(value, source), F.lit("null")))
+def _is_overwritten(entry: Column, i: Column) -> Column:
+    return entry["key"].eqNullSafe(F.get("_candidates", i + 1)["key"])

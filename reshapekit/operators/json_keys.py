@@ -9,19 +9,12 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reshapekit.functions.columns import as_column, as_columns, distinct_names, evaluate_once
-from reshapekit.functions.json_source import source_at
-from reshapekit.functions.json_values import (
-    JSON_KEY,
-    is_string,
-    keys_of,
-    member,
-    member_texts,
-    members,
-    string_of,
-)
-from reshapekit.operators.json_parsing import DOCUMENT, sound_documents
+from reshapekit.functions.json_types import JSON_KEY
+from reshapekit.functions.json_values import is_string, keys_of, members, string_of
+from reshapekit.operators.json_parsing import with_members, with_typed
 
 # The map column that takes the keys for which a wide table has no more columns.
 OTHER_KEYS = "other_keys"
@@ -32,8 +25,8 @@ _SKETCH_BITS = 15
 
 def discover_json_keys(df: DataFrame, column: str, path: Sequence[str]) -> DataFrame:
     """Each direct key of the object as ``field``, with the ``n_rows`` that have it."""
-    fields = F.explode(keys_of(member(F.col(DOCUMENT), *path))).alias("field")
-    found = sound_documents(df, column).select(fields)
+    fields = F.explode(keys_of(F.col("_object"))).alias("field")
+    found = with_members(df, column, {"_object": path}).select(fields)
     return found.groupBy("field").agg(F.count("*").alias("n_rows"))
 
 
@@ -51,8 +44,9 @@ def json_key_cardinality(df: DataFrame, column: str, path: Sequence[str]) -> Dat
 
     Each task sends one small sketch per key instead of its values.
     """
-    entries = F.explode(members(member(F.col(DOCUMENT), *path))).alias("field", "value")
-    strings = sound_documents(df, column).select(entries).where(is_string(F.col("value")))
+    objects = with_members(df, column, {"_object": path})
+    entries = objects.select(F.explode(members(F.col("_object"))).alias("field", "value"))
+    strings = entries.where(is_string(F.col("value")))
     # The sketch ignores empty strings, but not their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64(F.col("value").cast("string")), _SKETCH_BITS)
     return strings.groupBy("field").agg(
@@ -67,13 +61,10 @@ def json_key_registry(
 
     The source is the document's ``source_key`` member, if that is a string. Works on streams.
     """
-    document = F.col(DOCUMENT)
-    found = sound_documents(df, column).select(
-        string_of(member(document, source_key)).alias("source"),
-        as_column(seen_at).alias("seen_at"),
-        document,
+    found = with_members(df, column, {"_source": [source_key], "_object": path}).select(
+        string_of(F.col("_source")).alias("source"), as_column(seen_at).alias("seen_at"), "_object"
     )
-    fields = found.withColumn("field", F.explode(keys_of(member(document, *path))))
+    fields = found.withColumn("field", F.explode(keys_of(F.col("_object"))))
     return fields.groupBy("source", "field").agg(
         F.count("*").alias("n_rows"),
         F.min("seen_at").alias("first_seen"),
@@ -87,14 +78,14 @@ def sample_drift(df: DataFrame, column: str, sample: Mapping, source_key: str) -
     Gives ``n_rows`` per ``source``, ``scope``, ``field`` and ``drift`` (``extra`` or
     ``missing``). There is a scope for each object in the sample: ``top``, or its dotted path.
     """
-    document = F.col(DOCUMENT)
     scopes = list(_objects_in(sample))
+    objects = {f"_scope_{number}": path for number, (path, _) in enumerate(scopes)}
     # Documents come in few shapes, so count the shapes first and compare each once.
     shapes = (
-        sound_documents(df, column)
+        with_members(df, column, {"_source": [source_key], **objects})
         .groupBy(
-            string_of(member(document, source_key)).alias("source"),
-            F.array(*[keys_of(member(document, *path)) for path, _ in scopes]).alias("keys"),
+            string_of(F.col("_source")).alias("source"),
+            F.array(*[keys_of(F.col(name)) for name in objects]).alias("keys"),
         )
         .count()
     )
@@ -135,14 +126,20 @@ def widen_json(
     safe = [re.sub(r"[^A-Za-z0-9]+", "_", key)[:64] or "_" for key in keys]
     names = distinct_names([*keep, OTHER_KEYS, *safe])[len(keep) + 1 :]
 
-    obj = members(member(F.col(DOCUMENT), *path))
-    texts = member_texts(obj, source_at(as_column(column), *path))
     cells = F.col("_cells")
     columns = [cells[key].alias(name, metadata={JSON_KEY: key}) for key, name in zip(keys, names)]
     if len(found) > len(keys):
         columns.append(F.map_filter(cells, lambda key, _: ~key.isin(keys)).alias(OTHER_KEYS))
-    parsed = evaluate_once(sound_documents(df, column), "_cells", texts)
-    return parsed.select(*as_columns(keep), *columns)
+    return _with_cells(df, column, path).select(*as_columns(keep), *columns)
+
+
+def _with_cells(df: DataFrame, column: str, path: Sequence[str]) -> DataFrame:
+    """Add ``_cells``: the object at ``path`` as a map of texts."""
+    cells, data_type = F.col("_document"), T.MapType(T.StringType(), T.StringType())
+    for key in reversed(path):
+        data_type = T.StructType().add("inner", data_type, metadata={JSON_KEY: key})
+        cells = cells["inner"]
+    return evaluate_once(with_typed(df, column, "_document", data_type), "_cells", cells)
 
 
 def wide_cells(wide: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -2,71 +2,57 @@
 
 Text is *sound* if it is exactly one JSON value, with nothing but white space around it. Spark's
 parser also refuses an object that repeats a key, and nesting or numbers beyond about 1,000
-levels or digits.
+levels or digits. See :mod:`reshapekit.functions.json_types` for how values are typed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit.functions.columns import as_column, as_columns, evaluate_once
-from reshapekit.functions.json_source import WHITE_SPACE, child_sources
-from reshapekit.functions.json_values import elements, is_object, record_fields
+from reshapekit.functions.json_source import quote_numbers
+from reshapekit.functions.json_types import finish, finish_fields, read_as
+from reshapekit.functions.json_values import is_object, member
 from reshapekit.schemas.json_schema import infer_schema
 
-# The column in which the operators below leave the parsed value.
-DOCUMENT = "_document"
+# The column in which _parse leaves its result, and the path of the text's value within it.
+_PARSED = "_parsed"
+_VALUE = "$[0]"
 
 
-def with_json(df: DataFrame, column: str) -> DataFrame:
-    """Add :data:`DOCUMENT`: the parsed value of ``column``, or NULL unless the text is sound."""
-    parsed, sound, value = _parsed(df, column)
-    return parsed.withColumn(DOCUMENT, F.when(sound, value))
-
-
-def with_document(df: DataFrame, column: str) -> DataFrame:
-    """Add :data:`DOCUMENT`: the parsed object, or NULL unless the text is one sound object."""
-    parsed, sound, value = _parsed(df, column)
-    return parsed.withColumn(DOCUMENT, F.when(sound & _opens_object(column), value))
-
-
-def sound_documents(df: DataFrame, column: str) -> DataFrame:
-    """The rows whose text is one sound object, with that object in :data:`DOCUMENT`."""
-    parsed, sound, value = _parsed(df.where(_opens_object(column)), column)
-    return parsed.where(sound).withColumn(DOCUMENT, value)
-
-
-def _parsed(df: DataFrame, column: str) -> tuple[DataFrame, Column, Column]:
-    """The table after parsing, and expressions on it: whether the text is sound, and its value.
+def with_members(
+    df: DataFrame, column: str, paths: Mapping[str, Sequence[str]], keep_unsound: bool = False
+) -> DataFrame:
+    """Add a variant column per entry of ``paths``, which lists the keys that lead to a member.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as
-    the first element of an array whose second must then be the text's own checksum.
+    An empty path gives the whole document. Rows whose text is not one sound object are dropped,
+    or with ``keep_unsound`` get NULLs.
     """
-    text = as_column(column)
-    checksum = F.xxhash64(text)
-    enclosed = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
-    return (
-        evaluate_once(df, DOCUMENT, F.try_parse_json(enclosed)),
-        F.try_variant_get(DOCUMENT, "$[1]", "bigint") == checksum,
-        F.variant_get(DOCUMENT, "$[0]", "variant"),
-    )
+    parsed, sound = _parse(df, column)
+    sound &= _holds_object()
+    found = {name: member(F.col(_PARSED), *path, start=_VALUE) for name, path in paths.items()}
+    if keep_unsound:
+        return parsed.withColumns({k: F.when(sound, v) for k, v in found.items()}).drop(_PARSED)
+    return parsed.where(sound).withColumns(found).drop(_PARSED)
 
 
-def _opens_object(column: str) -> Column:
-    return F.ltrim(as_column(column), F.lit(WHITE_SPACE)).startswith("{")
+def with_typed(
+    df: DataFrame, column: str, into: str, data_type: T.StructType | T.MapType
+) -> DataFrame:
+    """The rows whose text is one sound object, with that object as a record or map ``into``."""
+    sound = _read(df, column, data_type).where(F.col("_read").isNotNull())
+    finished = finish(F.col("_read"), as_column(column), data_type)
+    return sound.withColumn(into, finished).drop("_read")
 
 
 def parse_records(
     df: DataFrame, column: str, schema: T.StructType, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The columns in ``keep`` and the fields of ``schema``, which are NULL for unsound text.
-
-    See :func:`reshapekit.functions.json_values.record_fields` for how values are typed.
-    """
-    fields = record_fields(F.col(DOCUMENT), as_column(column), schema)
-    return with_document(df, column).select(*as_columns(keep), *fields)
+    """The columns in ``keep`` and the fields of ``schema``, which are NULL for unsound text."""
+    fields = finish_fields(F.col("_read"), as_column(column), schema)
+    return _read(df, column, schema).select(*as_columns(keep), *fields)
 
 
 def with_record_array(
@@ -77,19 +63,17 @@ def with_record_array(
     A lone object counts as an array of one, and any other text has no elements. Without
     ``element``, the record type is inferred in one more pass over the data.
     """
-    document, text = F.col(DOCUMENT), as_column(column)
-    listed = evaluate_once(
-        with_json(df, column), into, F.coalesce(elements(document), F.array(document))
-    )
-    objects = F.when(F.forall(as_column(into), is_object), as_column(into)).otherwise(F.array())
     if element is None:
-        element = infer_schema(listed.select(F.explode(objects).alias("object")), F.col("object"))
+        element = _infer_element(df, column)
+    records, value, text = T.ArrayType(element), F.col(_PARSED), as_column(column)
+    parsed, sound = _parse(df, column, as_written=True)
+    listed = F.coalesce(read_as(value, _VALUE, records), F.array(read_as(value, _VALUE, element)))
+    parsed = evaluate_once(parsed, "_read", F.when(sound, listed))
 
-    sources = F.when(is_object(document), F.array(text)).otherwise(child_sources(text))
-    records = F.transform(
-        objects, lambda obj, i: F.struct(*record_fields(obj, F.get(sources, i), element))
-    )
-    return evaluate_once(listed, into, records).drop(DOCUMENT)
+    only_objects = F.forall("_read", lambda record: record.isNotNull())
+    source = F.when(_holds_object(), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    finished = F.when(only_objects, finish(F.col("_read"), source, records)).otherwise(F.array())
+    return evaluate_once(parsed, into, finished).drop(_PARSED, "_read")
 
 
 def parse_json_array(
@@ -104,3 +88,36 @@ def parse_json_array(
         *others, F.posexplode("_records").alias(position, "_record")
     )
     return exploded.select(*others, position, "_record.*")
+
+
+def _infer_element(df: DataFrame, column: str) -> T.StructType:
+    parsed, sound = _parse(df, column)
+    lone = F.array(F.variant_get(_PARSED, _VALUE, "variant"))
+    listed = F.coalesce(F.try_variant_get(_PARSED, _VALUE, "array<variant>"), lone)
+    objects = parsed.where(sound & F.forall(listed, is_object)).select(F.explode(listed))
+    return infer_schema(objects, F.col("col"))
+
+
+def _read(df: DataFrame, column: str, data_type: T.DataType) -> DataFrame:
+    """Add ``_read``, the first step of typing; NULL unless the text is sound and of that shape."""
+    parsed, sound = _parse(df, column, as_written=True)
+    read = F.when(sound, read_as(F.col(_PARSED), _VALUE, data_type))
+    return evaluate_once(parsed, "_read", read).drop(_PARSED)
+
+
+def _parse(df: DataFrame, column: str, as_written: bool = False) -> tuple[DataFrame, Column]:
+    """The table with the parsed column added, and whether a row's text is sound.
+
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed as
+    the first element of an array whose second must then be the text's own checksum.
+    """
+    text = as_column(column)
+    checksum = F.xxhash64(text)
+    protected = quote_numbers(text) if as_written else text
+    enclosed = F.concat(F.lit("["), protected, F.lit(","), checksum, F.lit("]"))
+    parsed = evaluate_once(df, _PARSED, F.try_parse_json(enclosed))
+    return parsed, F.try_variant_get(_PARSED, "$[1]", "bigint") == checksum
+
+
+def _holds_object() -> Column:
+    return F.try_variant_get(_PARSED, _VALUE, "struct<>").isNotNull()

@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit.functions.columns import evaluate_once
-from reshapekit.functions.decimals import exact_sum
-from reshapekit.functions.json_source import source_at
-from reshapekit.functions.json_values import member, string_of, text_of
-from reshapekit.functions.money import USD_PATTERN, usd_decimal, usd_double, usd_matches
+from reshapekit.functions.json_values import string_of
+from reshapekit.functions.money import USD_PATTERN, usd_double, usd_matches
 from reshapekit.functions.text import hash_key, nth_regex_match
 from reshapekit.operators import json_flatten
 from reshapekit.operators.json_checks import check_json_lines
-from reshapekit.operators.json_parsing import DOCUMENT, parse_records, sound_documents
+from reshapekit.operators.json_parsing import parse_records, with_members, with_typed
 from reshapekit.operators.json_tree import json_field_types, json_type_conflicts
+from reshapekit.operators.prices import amount_totals, explode_amounts
 from reshapekit.operators.sketches import approx_quantiles
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.keyed_table import KeyedTable
@@ -107,34 +106,22 @@ def merge_people_by_hash_key(
 
 def all_usd_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every USD amount from the price texts, with its position and exact value."""
-    matches = F.posexplode(_price_matches()).alias("match_index", "match_text")
-    amounts = _documents(spark, data_dir).select("line_id", matches)
-    return amounts.withColumn("amount", usd_decimal("match_text"))
+    return explode_amounts(_prices(spark, data_dir), "price")
 
 
 def usd_totals_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total the USD amounts per postcode, exactly."""
-    path = ("address", "postcode")
-    postcode = text_of(member(F.col(DOCUMENT), *path), source_at(F.col("raw_line"), *path))
-    amounts = (
-        _documents(spark, data_dir)
-        .withColumn("postcode", postcode)
-        .select("postcode", F.posexplode_outer(_price_matches()).alias("index", "match"))
-        .withColumn("amount", usd_decimal("match"))
-    )
-    return amounts.groupBy("postcode").agg(
-        F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("n_lines"),
-        F.count("amount").alias("n_amounts"),
-        exact_sum("amount").alias("total"),
-        F.max("amount").alias("largest"),
-    )
+    wanted = T.StructType.fromDDL("price variant, address struct<postcode:string>")
+    people = with_typed(_lines(spark, data_dir), "raw_line", "person", wanted)
+    price = string_of(F.col("person.price")).alias("price")
+    return amount_totals(people.select("person.address.postcode", price), "price", ["postcode"])
 
 
 def approx_usd_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Estimate the spread of the USD amounts without sorting them."""
-    matches = _documents(spark, data_dir).select(F.explode(_price_matches()).alias("match"))
+    matches = _prices(spark, data_dir).select(F.explode(usd_matches("price")).alias("match"))
     amounts = matches.select(usd_double("match").alias("amount"))
     return approx_quantiles(amounts, "amount", percents).toDF("pct", "n_amounts", "amount")
 
@@ -143,12 +130,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, data_dir, "person_lines")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sound_documents(_lines(spark, data_dir), "raw_line")
-
-
-def _price_matches() -> Column:
-    return usd_matches(string_of(member(F.col(DOCUMENT), "price")))
+def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id`` and ``price``, which is NULL unless the member is a string."""
+    people = with_members(_lines(spark, data_dir), "raw_line", {"price": ["price"]})
+    return people.select("line_id", string_of(F.col("price")).alias("price"))
 
 
 def _keyed_people(lines: DataFrame) -> DataFrame:

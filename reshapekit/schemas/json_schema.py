@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit.functions.columns import distinct_names
-from reshapekit.functions.json_values import JSON_KEY
+from reshapekit.functions.json_types import JSON_KEY
 
 
 def schema_from_sample(sample: str) -> T.StructType:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit import storage
-from reshapekit.functions.csv_fields import is_blank
-from reshapekit.operators.json_parsing import DOCUMENT, parse_records, sound_documents
+from reshapekit.functions.text import is_blank
+from reshapekit.operators.json_parsing import parse_records, with_members
 from reshapekit.schemas.json_schema import infer_schema, schema_from_sample
 
 
@@ -32,8 +32,8 @@ def scan_json_inferred(
 
     ``expected`` settles the types that the data leaves open.
     """
-    documents = sound_documents(_lines(spark, path), "value")
-    return scan_json(spark, path, infer_schema(documents, F.col(DOCUMENT), expected))
+    documents = with_members(_lines(spark, path), "value", {"document": ()})
+    return scan_json(spark, path, infer_schema(documents, F.col("document"), expected))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

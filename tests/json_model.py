@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 KEYS = ["a", "A", "b", "c", "a.b", "x y", "", "größe", "𝔷", "～", "q\"'", "~/", "back\\slash", "?"]
 STRINGS = ["", "x", "12", "null", '{"a":1}', "[", "}],", '\\"', "a\nb", "é𝔷", " pad ", "0"]
+STRINGS += [": 1.50,", "\\"]
 NUMBERS = ["0", "-0", "7", "-25", "1.50", "5.0", "2e3", "1E-2", "1e999", "9" * 20, "1" * 45]
 
 
@@ -80,6 +81,10 @@ UNSOUND = [
     '{a:"x"}',
     '{"a":NaN}',
     '{"a":01}',
+    '{"a":01.5}',
+    '{"a":1.}',
+    '{"a":1.5.2}',
+    '{1.5:"x"}',
     '{"a":"raw\ttab"}',
     '{"a":"x"} // note',
     '[{"a":"x"}]',

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reshapekit.functions.json_values import JSON_KEY
+from reshapekit.functions.json_types import JSON_KEY
 from reshapekit.operators import json_keys
 from reshapekit.operators.json_checks import check_json_lines
 from reshapekit.operators.json_flatten import flatten_collisions, flatten_json, flattened_shapes
-from reshapekit.operators.json_parsing import parse_json_array, parse_records, sound_documents
+from reshapekit.operators.json_parsing import parse_json_array, parse_records, with_members
 from reshapekit.operators.json_tree import json_field_types, json_leaves
 from reshapekit.schemas.json_schema import schema_from_sample
 from reshapekit.sinks.files import sink_parquet
@@ -59,13 +59,13 @@ def descendants(node: Node, pointer: str = "", through_arrays: bool = True):
 
 
 def test_only_complete_objects_are_sound(lines, documents):
-    assert_rows(sound_documents(lines, "line").select("id"), [(number,) for number in documents])
+    assert_rows(with_members(lines, "line", {}).select("id"), [(number,) for number in documents])
 
 
 def test_no_part_of_a_document_is_sound(spark, documents):
     source = max((document.source for document in documents.values()), key=len)
     parts = [source[:end] for end in range(len(source))]
-    assert sound_documents(lines_of(spark, *parts), "line").count() == 0
+    assert with_members(lines_of(spark, *parts), "line", {}).count() == 0
 
 
 def test_records_hold_values_as_written(lines, documents):
@@ -80,6 +80,27 @@ def test_records_hold_values_as_written(lines, documents):
     assert_rows(parse_records(lines, "line", schema), expected)
 
 
+def test_arrays_and_maps_hold_values_as_written(lines, documents):
+    schema = T.StructType.fromDDL("a array<string>, b map<string,array<string>>")
+
+    def texts(node: Node):
+        return [child.text for child in node.children.values()] if node.kind == "array" else None
+
+    def record(d: Node):
+        inner = {key: texts(value) for key, value in d.get("b").members.items()}
+        return texts(d.get("a")), inner if d.get("b").kind == "object" else None
+
+    parsed = parse_records(lines.where("id >= 0"), "line", schema, keep=["id"]).collect()
+    assert {row.id: row[1:] for row in parsed} == {n: record(d) for n, d in documents.items()}
+
+
+def test_very_many_members_are_read_whole(spark):
+    many = ",".join(f'"k{n}":{n}' for n in range(100_000))
+    table = lines_of(spark, f'{{{many}, "a": [ 1 ], "b": 2.50}}')
+    parsed = parse_records(table, "line", schema_from_sample('{"a":0,"b":0}'))
+    assert_rows(parsed, [("[ 1 ]", "2.50")])
+
+
 @pytest.mark.parametrize("depth", [30, 200, 900])
 def test_deeply_nested_values_are_kept_as_written(spark, depth):
     deep = "[ " * depth + "1.50" + " ]" * depth
@@ -210,7 +231,7 @@ def test_wide_table_loses_no_value(lines, documents, tmp_path, max_columns):
 
 def test_array_elements_are_typed_strictly(spark):
     element = T.StructType.fromDDL("version string, count decimal(38,0)")
-    counts = ["-3", "9" * 38, "9" * 39, '"12"', "12.0", "1e2", "9" * 20 + ".0"]
+    counts = ["-3", "-0", "9" * 38, "9" * 39, '"12"', '"-0"', "12.0", "1e2", "9" * 20 + ".0"]
     counts += ["true", "null", "[]"]
     table = lines_of(
         spark,
@@ -220,7 +241,7 @@ def test_array_elements_are_typed_strictly(spark):
         # Made up to be unusable.
         *["[]", "", None, '[{"version": "a"}, {"ver', '[{"version": "a"}] x', "[1]", "7", "null"],
     )
-    values = [Decimal(-3), Decimal("9" * 38)] + [None] * 8
+    values = [Decimal(-3), Decimal(0), Decimal("9" * 38)] + [None] * 9
     assert_rows(
         parse_json_array(table, "line", element),
         [(0, pos, None, value) for pos, value in enumerate(values)]
