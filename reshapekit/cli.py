@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -11,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reshapekit.operators.file_records import extract_file_records
 from reshapekit.operators.json_flatten import flatten_json
-from reshapekit.plans import all_jobs
+from reshapekit.plans import all_jobs, all_streams
 from reshapekit.plans.people import read_priced_people
 from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.session import build_session
 from reshapekit.sinks.files import sink_csv, sink_csv_single, sink_json, sink_parquet
-from reshapekit.sources.csv_files import read_described, scan_csv_descriptor
+from reshapekit.sources.csv_files import scan_csv_descriptor
 from reshapekit.sources.json_files import scan_json_inferred, scan_json_sample
 from reshapekit.sources.whole_files import scan_whole_text
-from reshapekit.streaming.sinks import DEFAULT_INTERVAL, append_to_folder
-from reshapekit.streaming.sources import bulk_file_listing, file_stream, stream_text_dirs
+from reshapekit.streaming.streams import DEFAULT_INTERVAL
 
 _SINKS = {"parquet": sink_parquet, "json": sink_json, "csv": sink_csv, "one-csv": sink_csv_single}
+_LISTS = {"jobs": all_jobs, "streams": all_streams}
 
 Arguments = argparse.Namespace
 
@@ -30,16 +31,19 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
-    if args.command == "jobs":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:28} {_summary(job)}")
+    if args.command in _LISTS:
+        for name, function in sorted(_LISTS[args.command]().items()):
+            print(f"{name:28} {_summary(function)}")
         return 0
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reshapekit").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"reshapekit {args.command}")
     try:
-        args.deliver(args.read(spark, args), args)
+        if args.command == "follow":
+            _follow(spark, args)
+        else:
+            _write_or_show(args.read(spark, args), args)
     except (AnalysisException, FileNotFoundError, LookupError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -48,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the jobs over a feed archive."""
-    return all_jobs()[args.job](spark, args.input)
+    return _call(all_jobs()[args.job], [spark, args.input], args.set)
 
 
 def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -78,16 +82,6 @@ def _flatten_json(spark: SparkSession, args: Arguments) -> DataFrame:
     return flatten_json(spark.read.text(args.input), "value")
 
 
-def _follow_text(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Append the lines of the files that land in some directories to a table."""
-    return stream_text_dirs(spark, args.input)
-
-
-def _follow_csv(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Append the rows of the CSV files that land in a directory to a typed table."""
-    return read_described(file_stream(spark), args.input, Descriptor.load(spark, args.descriptor))
-
-
 def _write_or_show(result: DataFrame, args: Arguments) -> None:
     if args.output:
         _SINKS[args.format](result, args.output)
@@ -95,49 +89,64 @@ def _write_or_show(result: DataFrame, args: Arguments) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _keep_appending(stream: DataFrame, args: Arguments) -> None:
-    interval = None if args.once else args.interval
-    with bulk_file_listing(stream.sparkSession):
-        append_to_folder(stream, args.output, args.checkpoint, interval).awaitTermination()
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current from the files that land in a folder."""
+    stream = _call(all_streams()[args.stream], [spark, args.input, args.output], args.set)
+    stream.run(None if args.once else args.interval)
 
 
-def _parser() -> argparse.ArgumentParser:
-    batch = argparse.ArgumentParser(add_help=False)
-    batch.add_argument("--output", help="a new folder for the result; without it, show a preview")
-    batch.add_argument("--format", choices=_SINKS, default="parquet")
-    batch.add_argument("--rows", type=int, default=20, help="the length of the preview")
-    batch.set_defaults(deliver=_write_or_show)
-
-    stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("--output", required=True, help="the Parquet table to append to")
-    stream.add_argument("--checkpoint", required=True, help="reuse this folder to resume")
-    stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often to look for files")
-    stream.add_argument("--once", action="store_true", help="take the waiting files and stop")
-    stream.set_defaults(deliver=_keep_appending)
+def _call(function: Callable, arguments: list, settings: list[str]):
+    """Call a job or stream with ``NAME=VALUE`` settings. Values other than text are JSON."""
+    parameters = dict(list(inspect.signature(function).parameters.items())[len(arguments) :])
+    options = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parameters:
+            raise ValueError(f"There is no setting {name!r}; there are only {list(parameters)}.")
+        is_text = parameters[name].annotation in (str, str | None)
+        options[name] = text if is_text else json.loads(text)
+    for name, parameter in parameters.items():
+        if parameter.default is parameter.empty and name not in options:
+            raise ValueError(f"Add --set {name}=VALUE.")
+    return function(*arguments, **options)
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reshapekit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that run over a feed archive.")
-
-    def add(name: str, read: Callable, kind: argparse.ArgumentParser, **input_options):
-        command = commands.add_parser(name, parents=[kind], help=_summary(read))
-        command.add_argument("--input", required=True, **input_options)
+    commands.add_parser("streams", help="List the streams that follow live deliveries.")
+
+    def add_batch(name: str, read: Callable, source: str = "a file, a folder or a glob pattern"):
+        command = commands.add_parser(name, help=_summary(read))
+        command.add_argument("--input", required=True, help=source)
+        command.add_argument("--output", help="a folder for the result; without it, show a preview")
+        command.add_argument("--format", choices=_SINKS, default="parquet")
+        command.add_argument("--rows", type=int, default=20, help="the length of the preview")
         command.set_defaults(read=read)
         return command
 
-    files = "a file, a folder or a glob pattern"
-    run = add("run", _run, batch, help="the archive's folder")
+    run = add_batch("run", _run, "the archive's folder")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    add("load-csv", _load_csv, batch, help=files).add_argument("--descriptor", required=True)
-    add("load-json", _load_json, batch, help=files).add_argument("--sample")
-    load_files = add("load-files", _load_files, batch, help="the top folder")
+    add_batch("load-csv", _load_csv).add_argument("--descriptor", required=True)
+    add_batch("load-json", _load_json).add_argument("--sample")
+    load_files = add_batch("load-files", _load_files, "the top folder")
     load_files.add_argument("--folders", default="", help="a glob pattern for folders within it")
-    extract_price = add("extract-price", _extract_price, batch, help=files)
+    extract_price = add_batch("extract-price", _extract_price)
     extract_price.add_argument("--index", type=int, default=2, help="which amount, counted from 0")
-    add("flatten-json", _flatten_json, batch, help=files)
-    add("follow-text", _follow_text, stream, nargs="+", help="directories or glob patterns")
-    follow_csv = add("follow-csv", _follow_csv, stream, help="a directory or a glob pattern")
-    follow_csv.add_argument("--descriptor", required=True)
+    add_batch("flatten-json", _flatten_json)
+
+    follow = commands.add_parser("follow", help=_summary(_follow))
+    follow.add_argument("stream", choices=sorted(all_streams()), metavar="stream")
+    follow.add_argument("--input", required=True, help="the folder where files land")
+    follow.add_argument("--output", required=True, help="the table's folder; reuse it to resume")
+    follow.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often to look for files")
+    follow.add_argument("--once", action="store_true", help="take the waiting files and stop")
+
+    for command in (run, follow):
+        command.add_argument(
+            "--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter"
+        )
     return parser
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reshapekit import storage
 from reshapekit.functions.columns import as_column
 from reshapekit.schemas.descriptor import Descriptor, DescriptorError
-from reshapekit.sinks.files import sink_parquet
+from reshapekit.sinks.versioned_table import VersionedTable
 from reshapekit.sources.csv_files import read_described
 from reshapekit.sources.small_tables import inline_table
 
@@ -38,16 +38,12 @@ class LoadReport:
 
 
 def load_datasets(
-    spark: SparkSession,
-    landing: str,
-    descriptors: Mapping[str, str],
-    output: str,
-    mode: str = "errorifexists",
+    spark: SparkSession, landing: str, descriptors: Mapping[str, str], output: str
 ) -> LoadReport:
-    """Load each ``dataset=<name>`` folder of ``landing`` into a Parquet table below ``output``.
+    """Load each ``dataset=<name>`` folder of ``landing`` into its :func:`dataset_table`.
 
     ``descriptors`` maps dataset names to descriptor text. A dataset without a usable one is
-    logged and skipped. With ``mode="overwrite"`` a rerun replaces the tables.
+    logged and skipped. A rerun replaces the tables.
     """
     usable, skipped = {}, {}
     for folder in storage.matching_folders(spark, f"{landing}/dataset=*"):
@@ -62,16 +58,16 @@ def load_datasets(
 
     def load(dataset: str) -> DataFrame:
         rows = read_described(spark.read, *usable[dataset])
-        return sink_parquet(rows, _folder_for(output, dataset), mode)
+        return dataset_table(spark, output, dataset).replace(rows)
 
     with ThreadPoolExecutor(_CONCURRENT_LOADS) as pool:
         loads = {name: pool.submit(inheritable_thread_target(spark)(load), name) for name in usable}
     return LoadReport({name: done.result() for name, done in loads.items()}, skipped)
 
 
-def _folder_for(root: str, dataset: str) -> str:
-    """A folder directly below ``root``, whatever characters the dataset's name holds."""
-    return f"{root}/dataset={quote(dataset, safe='') or _EMPTY_NAME}"
+def dataset_table(spark: SparkSession, output: str, dataset: str) -> VersionedTable:
+    """A dataset's table. It lies directly below ``output``, whatever the name's characters."""
+    return VersionedTable(spark, f"{output}/dataset={quote(dataset, safe='') or _EMPTY_NAME}")
 
 
 def _dataset_in(folder: str) -> str:

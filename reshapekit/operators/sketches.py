@@ -1,43 +1,65 @@
-"""One-pass summaries of large columns."""
+"""One-pass summaries of large columns.
+
+Each task sends a sketch of fixed size instead of its rows. With very many tasks even those would
+swamp a single merge, so they are first merged in groups.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import ColumnOrName, as_column
 
+_MERGE_GROUPS = 512
+
+# A quantile sketch of this size is off by less than 0.1 percent of all ranks, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 4096
+
 # A frequent-items sketch is off by less than 3.5 times the total divided by its number of slots.
 _ERROR_TIMES_SLOTS = 3.5
 
 
-def approx_quantiles(
-    df: DataFrame, value: ColumnOrName, percents: Sequence[int], rank_error: float = 0.001
-) -> DataFrame:
+def with_merge_group(df: DataFrame) -> DataFrame:
+    """Add ``merge_group``, under which the summaries of a share of all tasks meet."""
+    return df.withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+
+
+def approx_quantiles(df: DataFrame, value: ColumnOrName, percents: Sequence[int]) -> DataFrame:
     """One row per ``pct``, with the exact ``n_values`` and a ``value`` of about that rank.
 
-    The rank is off by at most ``rank_error`` times the number of values. No values, no rows.
+    The value is one of the column's own. Without values there are no rows.
     """
-    value = as_column(value)
-    quantiles = F.percentile_approx(value, [p / 100 for p in percents], int(1 / rank_error))
-    summary = df.agg(F.count(value).alias("n_values"), quantiles.alias("value"))
-    rows = F.arrays_zip(F.lit(list(percents)).alias("pct"), "value")
-    return summary.select("n_values", F.inline(rows)).select("pct", "n_values", "value")
+    values = df.select(as_column(value).cast("double").alias("value"))
+    sketch = F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    groups = with_merge_group(values).groupBy("merge_group").agg(sketch)
+    merged = groups.agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+
+    count = F.kll_sketch_get_n_double("sketch")
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    rows = F.arrays_zip(F.lit(list(percents)).alias("pct"), quantiles.alias("value"))
+    listed = merged.where(count > 0).select(count.alias("n_values"), F.inline(rows))
+    return listed.select("pct", "n_values", "value")
 
 
 def heavy_keys(df: DataFrame, key: str, min_share: float, error_share: float) -> DataFrame:
     """Every key that holds ``min_share`` of the rows, with its ``approx_rows``. NULL is a key.
 
     Estimates are off by at most ``error_share`` of all rows, so keys up to twice that below
-    the threshold may appear as well. Tasks send a sketch of fixed size instead of their keys.
+    the threshold may appear as well.
     """
     if not 0 < error_share < min_share / 2:
         raise ValueError("The error share must be positive and below half of the least share.")
     slots = int(_ERROR_TIMES_SLOTS / error_share) + 1
-    most = int(1 / (min_share - 2 * error_share)) + 1
-    top = F.call_function("approx_top_k", as_column(key), F.lit(min(most, slots)), F.lit(slots))
-    candidates = df.agg(top.alias("top"), F.count("*").alias("total")).select(
-        F.inline("top"), "total"
+    most = min(slots, int(1 / (min_share - 2 * error_share)) + 1)
+
+    sketch = F.call_function("approx_top_k_accumulate", as_column(key), F.lit(slots))
+    groups = with_merge_group(df).groupBy("merge_group")
+    merged = groups.agg(sketch.alias("sketch"), F.count("*").alias("total")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots)).alias("sketch"),
+        F.sum("total").alias("total"),
     )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+    candidates = merged.where(F.col("total") > 0).select(F.inline(top), "total")
     heavy = candidates.where(F.col("count") >= F.col("total") * (min_share - error_share))
     return heavy.select(F.col("item").alias(key), F.col("count").alias("approx_rows"))

@@ -5,10 +5,12 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_column
+from reshapekit.operators.sketches import with_merge_group
 from reshapekit.sources.small_tables import collect_at_most
 
 # Words are hashed into this many features, so the model's size does not grow with the corpus.
@@ -40,14 +42,21 @@ class TextClassifier:
         if not labels:
             return cls(labels, None, features)
         numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("name")) - 1)
+        # The learner sums all vectors of a label in one task, so it only gets a few averages.
+        averages = (
+            with_merge_group(_with_features(numbered, "text", features))
+            .groupBy("label", "merge_group")
+            .agg(Summarizer.mean(F.col("_features")).alias("_features"), F.count("*").alias("rows"))
+        )
         learner = NaiveBayes(
+            weightCol="rows",
             featuresCol="_features",
             predictionCol="_prediction",
             probabilityCol="",
             rawPredictionCol="",
             smoothing=0.1,
         )
-        return cls(labels, learner.fit(_with_features(numbered, "text", features)), features)
+        return cls(labels, learner.fit(averages), features)
 
     def predict(self, df: DataFrame, text: str, into: str) -> DataFrame:
         """Add the most likely label of each row's text. Needs no shuffle."""

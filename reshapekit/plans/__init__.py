@@ -1,8 +1,9 @@
 """Ready-made jobs over a feed archive (see :mod:`reshapekit.sources.archive`), by feed.
 
-Every job takes a session and the archive's folder and returns a DataFrame. Jobs that write do
-so in a new working folder unless they are given an ``output``. Each ``*_sql`` module states the
-results of the module beside it in DuckDB's SQL, as an independent check for the tests.
+A *job* takes a session and the archive's folder and returns a DataFrame. Jobs that write do so
+in a new working folder unless they are given an ``output``. A *stream* takes a session, the
+folder where live deliveries land and an output folder. Each ``*_sql`` module states the results
+of the module beside it in DuckDB's SQL, as an independent check for the tests.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,7 @@ from reshapekit.plans import (
     products,
     versions,
 )
+from reshapekit.streaming.streams import Stream
 
 FEEDS = (
     codes,
@@ -38,12 +40,22 @@ FEEDS = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the feeds' public functions that start with ``spark, data_dir``."""
+    """Every job by name."""
+    return _public_functions(["spark", "data_dir"])
+
+
+def all_streams() -> dict[str, Callable[..., Stream]]:
+    """Every stream by name, without the ``follow_`` that its function starts with."""
+    functions = _public_functions(["spark", "landing", "output"])
+    return {name.removeprefix("follow_"): function for name, function in functions.items()}
+
+
+def _public_functions(first_parameters: list[str]) -> dict[str, Callable]:
     return {
         name: function
         for feed in FEEDS
         for name, function in getmembers(feed, isfunction)
         if function.__module__ == feed.__name__
         and not name.startswith("_")
-        and list(signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(signature(function).parameters)[: len(first_parameters)] == first_parameters
     }

@@ -17,22 +17,17 @@ DELIVERED_WIDTHS = {"c1": 4, "c3": 1}
 WIDE_CODE_RECORD = "c2 decimal(38,0), c1 array<bigint>, row_no bigint"
 
 
-def deliver_codes(codes: DataFrame, output: str, mode: str) -> DataFrame:
-    """Write the leading codes as one CSV file with columns ``_1`` to ``_6``; return its rows.
+def flatten_arrays_to_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: str | None = None
+) -> DataFrame:
+    """Deliver the leading codes as one CSV file of scalar columns, and return its rows.
 
-    With ``mode="overwrite"``, this replaces an earlier delivery in ``output``.
+    The columns are named ``_1`` to ``_6``. An earlier delivery in ``output`` is overwritten.
     """
-    with temp_view(codes) as view:
-        shared = codes.sparkSession.table(view)
-        flat = arrays_to_columns(shared.select("c1", "c2", "c3"), DELIVERED_WIDTHS)
+    with temp_view(read_table(spark, data_dir, "code_rows"), view) as name:
+        flat = arrays_to_columns(spark.table(name).select("c1", "c2", "c3"), DELIVERED_WIDTHS)
     numbered = flat.toDF(*[f"_{number}" for number, _ in enumerate(flat.columns, start=1)])
-    return sink_csv_single(numbered, output, mode)
-
-
-def flatten_arrays_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the codes as one CSV file of scalar columns, and return the rows that it holds."""
-    codes = read_table(spark, data_dir, "code_rows")
-    return deliver_codes(codes, working_folder(spark, "codes"), mode="overwrite")
+    return sink_csv_single(numbered, output or working_folder(spark, "codes"), "codes.csv")
 
 
 def spread_arrays_full_width(

@@ -1,5 +1,7 @@
 """Jobs on ``csv_lines``, the lines of delivered CSV files, and their column descriptors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,14 @@ from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.sinks.files import sink_lines, sink_whole_files
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.quarantine import sink_checked
-from reshapekit.sources.archive import read_lines, read_schema_text, read_schemas, read_table
+from reshapekit.sources.archive import read_for_parsing, read_schema_text, read_schemas, read_table
 from reshapekit.sources.csv_files import read_described, scan_csv_descriptor
 from reshapekit.sources.restore import restore_lines, restore_schema
 from reshapekit.sources.small_tables import collect_at_most
 from reshapekit.storage import materialize, working_folder
-from reshapekit.streaming.replay import Replay, time_waves
+from reshapekit.streaming.backfill import backfill, time_waves
 from reshapekit.streaming.sources import file_stream
+from reshapekit.streaming.streams import AppendingStream, Stream
 
 # Of two lines with one key, the greater by these columns is the current one.
 DELIVERY_ORDER = ("delivered_at", "line_id")
@@ -32,14 +35,19 @@ def load_csv_by_descriptor(
     return scan_csv_descriptor(spark, files, restore_schema(spark, data_dir, "descriptor", dataset))
 
 
-def load_all_described_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every dataset with a usable descriptor into a typed table, and count its nulls."""
-    folder = working_folder(spark, "datasets")
+def load_all_described_datasets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load every dataset with a usable descriptor into a typed table, and count its nulls.
+
+    The other datasets are logged. A rerun with the same ``output`` replaces the tables.
+    """
+    landing = working_folder(spark, "lines")
     lines = read_table(spark, data_dir, "csv_lines").select("dataset", "raw_line")
-    lines.write.partitionBy("dataset").text(f"{folder}/landing")
+    lines.write.partitionBy("dataset").text(landing)
     described = read_schemas(spark, data_dir, "descriptor")
     descriptors = dict(collect_at_most(described, MAX_DATASETS, "descriptors"))
-    report = load_datasets(spark, f"{folder}/landing", descriptors, f"{folder}/tables", "overwrite")
+    report = load_datasets(spark, landing, descriptors, output or working_folder(spark, "datasets"))
     return null_counts(spark, report.tables)
 
 
@@ -82,7 +90,7 @@ def draft_csv_descriptors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Guess each dataset's field types from its values, and write a draft descriptor for it."""
-    lines = read_lines(spark, data_dir, "csv_lines")
+    lines = read_for_parsing(spark, data_dir, "csv_lines")
     types = materialize(csv_checks.guess_field_types(lines), "field-types")
     name = F.concat(F.lit("draft-"), F.url_encode("dataset"), F.lit(".json"))
     drafts = csv_checks.draft_descriptors(types).withColumn("path", name)
@@ -91,14 +99,20 @@ def draft_csv_descriptors(
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, dataset: str = "shift") -> DataFrame:
-    """Stream a dataset's CSV files into a typed table as they land, each row exactly once."""
-    descriptor = Descriptor.parse(read_schema_text(spark, data_dir, "descriptor", dataset))
-    replay = Replay(
+    """Backfill a dataset's typed table by streaming its restored CSV files."""
+    descriptor = restore_schema(spark, data_dir, "descriptor", dataset)
+    return backfill(
+        partial(follow_csv, descriptor=descriptor),
         _lines_of(spark, data_dir, dataset),
         "delivered_at",
-        deliver=lambda wave, landing: sink_lines(wave, "raw_line", landing, mode="append"),
+        deliver=partial(sink_lines, column="raw_line", append=True),
     )
-    return replay.append(read_described(file_stream(spark), replay.landing, descriptor))
+
+
+def follow_csv(spark: SparkSession, landing: str, output: str, descriptor: str) -> Stream:
+    """Append the rows of CSV files to a table, typed by the descriptor file, exactly once."""
+    rows = read_described(file_stream(spark), landing, Descriptor.load(spark, descriptor))
+    return AppendingStream(rows, output)
 
 
 def _lines_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -106,4 +120,4 @@ def _lines_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def _lines_and_descriptors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_lines(spark, data_dir, "csv_lines"), read_schemas(spark, data_dir, "descriptor")
+    return read_for_parsing(spark, data_dir, "csv_lines"), read_schemas(spark, data_dir, "descriptor")

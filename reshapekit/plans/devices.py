@@ -6,11 +6,13 @@ from reshapekit.operators import json_keys
 from reshapekit.operators.json_tree import json_leaves
 from reshapekit.schemas.json_schema import parse_sample
 from reshapekit.sinks.files import sink_parquet
-from reshapekit.sources.archive import read_lines, read_schema_text, read_table
+from reshapekit.sources.archive import read_for_parsing, read_schema_text, read_table
 from reshapekit.sources.json_files import scan_json_sample
 from reshapekit.sources.restore import restore_lines, restore_schema
 from reshapekit.storage import working_folder
-from reshapekit.streaming.replay import Replay
+from reshapekit.streaming.backfill import backfill
+from reshapekit.streaming.sources import stream_feed
+from reshapekit.streaming.streams import RunningSummary, Stream
 
 # The feed's sample document, the member that names a line's source, and the varying object.
 SAMPLE = "device_feed"
@@ -61,13 +63,16 @@ def flatten_json_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_key_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a registry of each source's nested keys and when they were seen."""
-    replay = Replay(_lines(spark, data_dir).select("received_at", "raw_line"), "received_at")
-    registry = json_keys.json_key_registry(
-        replay.rows(), "raw_line", PAYLOAD, SOURCE_KEY, seen_at="received_at"
-    )
-    return replay.summarize(registry, keys=["source", "field"])
+    """Backfill the registry of each source's nested keys by streaming the archived lines."""
+    return backfill(follow_key_registry, _lines(spark, data_dir), "received_at")
+
+
+def follow_key_registry(spark: SparkSession, landing: str, output: str) -> Stream:
+    """Keep a registry of the nested keys that each source sends, and when they were seen."""
+    lines = stream_feed(spark, landing, "json_lines")
+    registry = json_keys.json_key_registry(lines, "raw_line", PAYLOAD, SOURCE_KEY, "received_at")
+    return RunningSummary(registry, output, keys=["source", "field"])
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, data_dir, "json_lines")
+    return read_for_parsing(spark, data_dir, "json_lines")

@@ -1,16 +1,21 @@
 """Jobs on ``export_headers``, the header lines of exported files, and their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit.operators import header_drift
-from reshapekit.sources.archive import read_schemas, read_table
-from reshapekit.streaming.replay import Replay
+from reshapekit.sources.archive import read_for_parsing, read_schemas, read_table
+from reshapekit.streaming.backfill import backfill
+from reshapekit.streaming.sources import stream_feed
+from reshapekit.streaming.streams import AppendingStream, Stream
 
 
 def missing_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for every file, the columns that its dataset declares but its header lacks."""
-    return header_drift.schema_drift(*_files_and_schemas(spark, data_dir))
+    files = read_for_parsing(spark, data_dir, "export_headers")
+    return header_drift.schema_drift(files, read_schemas(spark, data_dir, "ddl"))
 
 
 def header_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +46,16 @@ def match_headers_to_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the headers, raising one alert per file that lacks columns or has no schema."""
-    files, schemas = _files_and_schemas(spark, data_dir)
-    replay = Replay(files, "exported_at")
-    return replay.append(header_drift.drift_alerts(replay.rows(), schemas))
+    """Backfill the alerts about incomplete headers by streaming the archived ones."""
+    files = read_table(spark, data_dir, "export_headers")
+    return backfill(partial(follow_drift_alerts, data_dir=data_dir), files, "exported_at")
+
+
+def follow_drift_alerts(spark: SparkSession, landing: str, output: str, data_dir: str) -> Stream:
+    """Append an alert for each header that lacks columns or has no schema in the archive."""
+    files = stream_feed(spark, landing, "export_headers")
+    alerts = header_drift.drift_alerts(files, read_schemas(spark, data_dir, "ddl"))
+    return AppendingStream(alerts, output)
 
 
 def _files_and_schemas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from reshapekit.operators import file_records
 from reshapekit.operators.text_classifier import TextClassifier, accuracy
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.files import sink_parquet, sink_whole_files
-from reshapekit.sources.archive import read_table
+from reshapekit.sources.archive import read_for_parsing, read_table
 from reshapekit.sources.restore import restore_files
 from reshapekit.sources.whole_files import scan_whole_text
 from reshapekit.storage import working_folder, write_small_file
-from reshapekit.streaming.replay import Replay
-from reshapekit.streaming.sources import stream_text_dirs
+from reshapekit.streaming.backfill import backfill
+from reshapekit.streaming.sources import stream_feed, stream_text_dirs
+from reshapekit.streaming.streams import AppendingStream, RunningSummary, Stream
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +26,9 @@ FILE_RECORD = "id string, input string"
 # A labelled file is held out for testing if the hash of its path starts with one of these.
 TEST_DIGITS = ("0", "1", "2", "3")
 
+# What the table calls each column, and what the file operators call it.
+_FILE_COLUMNS = {"file_path": "path", "file_text": "content"}
+
 
 def load_directory_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the folder tree, read each file whole and make a record of its id and message."""
@@ -32,22 +37,39 @@ def load_directory_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_text_directories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow all folders as one stream, appending each line of each file exactly once."""
-    replay = Replay(_files(spark, data_dir), "modified_at", deliver=sink_whole_files)
-    return replay.append(stream_text_dirs(spark, [f"{replay.landing}/*"]))
+    """Backfill the table of all lines by restoring the files into watched folders."""
+    return backfill(follow_text, _files(spark, data_dir), "modified_at", deliver=sink_whole_files)
+
+
+def follow_text(
+    spark: SparkSession, landing: str, output: str, folders: Sequence[str] = ("*",)
+) -> Stream:
+    """Append each line of each file in the folders of the landing area to a table, exactly once."""
+    lines = stream_text_dirs(spark, [f"{landing}/{folder}" for folder in folders])
+    return AppendingStream(lines, output)
 
 
 def stream_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the files into each id's number of files and latest message."""
-    replay = Replay(_files(spark, data_dir), "modified_at")
-    return replay.summarize(file_records.latest_file_records(replay.rows()), keys=["id"])
+    """Backfill each id's number of files and latest message by streaming the archived files."""
+    return backfill(follow_file_records, read_table(spark, data_dir, "text_files"), "modified_at")
+
+
+def follow_file_records(spark: SparkSession, landing: str, output: str) -> Stream:
+    """Keep each id's number of files and its latest message."""
+    files = stream_feed(spark, landing, "text_files").withColumnsRenamed(_FILE_COLUMNS)
+    return RunningSummary(file_records.latest_file_records(files), output, keys=["id"])
 
 
 def stream_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the files into counts of files and lines per folder and five-second window."""
-    replay = Replay(_files(spark, data_dir), "modified_at")
-    activity = file_records.folder_activity(replay.rows())
-    return replay.summarize(activity, keys=["folder", "window_start"])
+    """Backfill the counts of files and lines over time by streaming the archived files."""
+    return backfill(follow_line_counts, read_table(spark, data_dir, "text_files"), "modified_at")
+
+
+def follow_line_counts(spark: SparkSession, landing: str, output: str) -> Stream:
+    """Keep counts of files and lines per folder and five-second window."""
+    files = stream_feed(spark, landing, "text_files").withColumnsRenamed(_FILE_COLUMNS)
+    activity = file_records.folder_activity(files)
+    return RunningSummary(activity, output, keys=["folder", "window_start"])
 
 
 def classify_file_messages(
@@ -78,5 +100,4 @@ def classify_file_messages(
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_table(spark, data_dir, "text_files").drop("topic")
-    return files.withColumnsRenamed({"file_path": "path", "file_text": "content"})
+    return read_for_parsing(spark, data_dir, "text_files").withColumnsRenamed(_FILE_COLUMNS)

@@ -19,11 +19,11 @@ from reshapekit.operators.sketches import approx_quantiles
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.quarantine import sink_checked
-from reshapekit.sources.archive import read_lines
+from reshapekit.sources.archive import read_for_parsing
 from reshapekit.sources.json_files import scan_json_inferred
 from reshapekit.sources.restore import restore_lines
 from reshapekit.storage import working_folder
-from reshapekit.streaming.replay import time_waves
+from reshapekit.streaming.backfill import time_waves
 
 ADDRESS = T.StructType().add("street", "string").add("number", "string").add("postcode", "string")
 PERSON = T.StructType().add("name", "string").add("phone", "string").add("address", ADDRESS)
@@ -127,7 +127,7 @@ def approx_usd_quantiles(
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, data_dir, "person_lines")
+    return read_for_parsing(spark, data_dir, "person_lines")
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:

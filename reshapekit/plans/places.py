@@ -117,7 +117,7 @@ def export_nested_trees(
     Returns the written documents with their tree, status, page and number of places.
     """
     documents = materialize(tree_documents(_nodes(spark, data_dir), page_size), "documents")
-    sink_lines(documents, "document", output or working_folder(spark, "trees"))
+    sink_lines(documents, output or working_folder(spark, "trees"), "document")
     return documents.withColumnRenamed("n_nodes", "n_places")
 
 

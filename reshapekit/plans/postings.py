@@ -22,8 +22,10 @@ from reshapekit.sinks.files import sink_json
 from reshapekit.sinks.sqlite_table import SqliteTable
 from reshapekit.sources.archive import read_table
 from reshapekit.storage import working_folder
+from reshapekit.streaming.backfill import backfill
 from reshapekit.streaming.dedup import drop_redeliveries
-from reshapekit.streaming.replay import Replay
+from reshapekit.streaming.sources import stream_feed
+from reshapekit.streaming.streams import AppendingStream, RunningSummary, Stream, UpsertingStream
 
 # The order in which postings happened; the id settles equal times.
 POSTING_ORDER = ("posted_at", "posting_id")
@@ -31,6 +33,9 @@ POSTING_ORDER = ("posted_at", "posting_id")
 # The columns that a posting's database key is made from.
 KEY_COLUMNS = ("acc", "date_text")
 
+# The columns that the streams keep of a posting.
+LEDGER_COLUMNS = ("posting_id", "acc", "date_text", "credit", "posted_at")
+
 COST_RECORD = "posting_id bigint, cost decimal(38,18)"
 
 
@@ -152,33 +157,45 @@ def hash_keys_to_database(
 
 
 def stream_hash_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream postings into a database that holds the latest one under each surrogate key."""
-    replay = Replay(_ledger(spark, data_dir), "posted_at")
-    keyed = _keyed(replay.rows())
-    database = _database_for(keyed, replay.output)
-    replay.upsert(keyed, database.upsert)
-    return database.read()
+    """Backfill the database of each surrogate key's latest posting by streaming the archive."""
+    postings = read_table(spark, data_dir, "postings").select(*LEDGER_COLUMNS)
+    return backfill(follow_database_keys, postings, "posted_at")
+
+
+def follow_database_keys(spark: SparkSession, landing: str, output: str) -> Stream:
+    """Keep a database that holds the latest posting under each surrogate key."""
+    keyed = _keyed(stream_feed(spark, landing, "postings").select(*LEDGER_COLUMNS))
+    return UpsertingStream(keyed, output, _database_for(keyed, output))
 
 
 def stream_dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream postings into a table that holds each once, however late its copies come."""
-    replay = Replay(_ledger(spark, data_dir), "posted_at")
-    return replay.append(drop_redeliveries(replay.rows(), ["posting_id"]))
+    """Backfill the table that holds each posting once by streaming the archive."""
+    postings = read_table(spark, data_dir, "postings").select(*LEDGER_COLUMNS)
+    return backfill(follow_new_postings, postings, "posted_at")
+
+
+def follow_new_postings(spark: SparkSession, landing: str, output: str) -> Stream:
+    """Append each posting to a table once, however late its copies come."""
+    postings = stream_feed(spark, landing, "postings").select(*LEDGER_COLUMNS)
+    return AppendingStream(drop_redeliveries(postings, ["posting_id"]), output)
 
 
 def stream_currency_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream postings into each account's sorted set of currencies and its latest posting time."""
+    """Backfill each account's set of currencies by streaming the archive."""
     postings = read_table(spark, data_dir, "postings").select("acc", "ccy", "posted_at")
-    replay = Replay(postings, "posted_at")
-    return replay.summarize(account_currencies(replay.rows()), keys=["acc"])
+    return backfill(follow_currencies, postings, "posted_at")
 
 
-def account_currencies(postings: DataFrame) -> DataFrame:
-    """Each account's sorted ``ccy`` and ``last_posted``. Its state holds each code only once."""
-    codes = postings.withColumn("code", F.explode_outer("ccy"))
-    return codes.groupBy("acc").agg(
+def follow_currencies(spark: SparkSession, landing: str, output: str) -> Stream:
+    """Keep each account's sorted set of currencies and its latest posting time.
+
+    The state holds each code of an account once, however many postings the account has.
+    """
+    codes = stream_feed(spark, landing, "postings").withColumn("code", F.explode_outer("ccy"))
+    accounts = codes.groupBy("acc").agg(
         F.sort_array(F.collect_set("code")).alias("ccy"), F.max("posted_at").alias("last_posted")
     )
+    return RunningSummary(accounts, output, keys=["acc"])
 
 
 def _statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,11 +204,6 @@ def _statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_exact_cost(once).withColumn("posted_day", _posted_day())
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings = read_table(spark, data_dir, "postings")
-    return postings.select("posting_id", "acc", "date_text", "credit", "posted_at")
-
-
 def _keyed(postings: DataFrame) -> DataFrame:
     return postings.dropna(subset=KEY_COLUMNS).select(hash_key(*KEY_COLUMNS).alias("db_id"), "*")
 

@@ -1,9 +1,13 @@
-"""File writers. ``mode`` is Spark's save mode; by default, an existing folder is refused."""
+"""File writers. Those that make a folder of part files refuse one that exists."""
 
+import csv
+import io
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,56 +15,57 @@ from pyspark.sql import DataFrame
 from reshapekit import storage
 from reshapekit.functions.columns import as_column
 from reshapekit.sinks.partitions import for_each_partition
-from reshapekit.task_files import open_filesystem
+from reshapekit.sources.small_tables import inline_table
+from reshapekit.task_files import open_filesystem, write_then_rename
 
 
-def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return the written rows."""
-    df.write.parquet(path, mode=mode)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sink_json(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def sink_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON line per row, NULL members included, and return the written rows."""
-    df.write.json(path, mode=mode, ignoreNullFields=False)
+    df.write.json(path, ignoreNullFields=False)
     return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write CSV files with headers, one per partition, and return the written rows.
+def sink_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
+    """Write CSV files, one per partition, and return the written rows.
 
     NULL is an empty field, and text keeps its padding.
     """
-    dialect = {"header": True, "escape": '"'}
-    df.write.csv(
-        path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect
-    )
-    # Only text can hold line breaks; files without any can be read in parallel pieces.
-    has_text = any(type_name == "string" for _, type_name in df.dtypes)
-    # With its default null token, the reader would take a quoted empty field for NULL too.
-    reader = df.sparkSession.read.options(nullValue=uuid.uuid4().hex, multiLine=has_text)
-    return reader.csv(path, schema=df.schema, **dialect)
+    padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.csv(path, header=header, escape='"', **padding)
+    return _read_csv_like(df, path, header)
 
 
-def sink_csv_single(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def sink_csv_single(df: DataFrame, path: str, name: str = "data.csv") -> DataFrame:
     """Like :func:`sink_csv`, for receivers that accept exactly one file.
 
-    One file has one writer. The rows are shuffled to it, so all earlier work stays parallel.
+    The folder may exist: the new file overwrites an earlier delivery in one step. All tasks
+    format the rows. Because a file has one writer, a last task then joins their bytes.
     """
-    return sink_csv(df.repartition(1), path, mode)
+    spark = df.sparkSession
+    staged = sink_csv(df, storage.working_folder(spark, "csv-parts"), header=False)
+    parts = inline_table(spark, [(unquote(p),) for p in sorted(staged.inputFiles())], "uri string")
+    target = storage.qualified(spark, f"{path}/{name}")
+    storage.make_folder(spark, path)
+    for_each_partition(parts.coalesce(1), partial(_join_files, target, _header_line(df.columns)))
+    return _read_csv_like(df, target, header=True)
 
 
-def sink_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+def sink_lines(df: DataFrame, path: str, column: str, append: bool = False) -> None:
     """Write a text column as the lines of plain files, unchanged."""
-    df.select(as_column(column)).write.mode(mode).text(path)
+    df.select(as_column(column)).write.mode("append" if append else "errorifexists").text(path)
 
 
 def sink_whole_files(df: DataFrame, root: str, path: str = "path", text: str = "content") -> None:
     """Write each row as one UTF-8 file, at the relative ``path`` below ``root``.
 
-    A file is written under a hidden name and then renamed, so a stream that watches the folder
-    never sees half of it, and a retried task writes the same files again. A path that would
-    leave ``root`` fails the job.
+    A stream that watches the folder never sees half a file, and a retried task writes the same
+    files again. A path that would leave ``root`` fails the job.
     """
     spark = df.sparkSession
     storage.make_folder(spark, root)
@@ -68,9 +73,31 @@ def sink_whole_files(df: DataFrame, root: str, path: str = "path", text: str = "
     for_each_partition(files, partial(_write_files, storage.qualified(spark, root)))
 
 
+def _read_csv_like(df: DataFrame, path: str, header: bool) -> DataFrame:
+    # Only text can hold line breaks; files without any can be read in parallel pieces.
+    has_text = any(type_name == "string" for _, type_name in df.dtypes)
+    # With its default null token, the reader would take a quoted empty field for NULL too.
+    reader = df.sparkSession.read.options(nullValue=uuid.uuid4().hex, multiLine=has_text)
+    return reader.csv(path, schema=df.schema, header=header, escape='"')
+
+
+def _header_line(names: list[str]) -> bytes:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue().encode()
+
+
+def _join_files(target: str, head: bytes, parts: Iterator[pa.RecordBatch]) -> None:
+    with write_then_rename(*open_filesystem(target)) as joined:
+        joined.write(head)
+        for uri in (uri for batch in parts for uri in batch["uri"].to_pylist()):
+            filesystem, path = open_filesystem(uri)
+            with filesystem.open_input_stream(path) as part:
+                shutil.copyfileobj(part, joined)
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
     filesystem, base = open_filesystem(root)
-    unfinished_name = f".{uuid.uuid4().hex}.tmp"
     folders = set()
     for batch in batches:
         for path, data in zip(batch["path"].to_pylist(), batch["data"].to_pylist()):
@@ -81,7 +108,5 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
             if folder not in folders:
                 filesystem.create_dir(folder)
                 folders.add(folder)
-            unfinished = f"{folder}/{unfinished_name}"
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
+            with write_then_rename(filesystem, target) as stream:
                 stream.write(data or b"")
-            filesystem.move(unfinished, target)

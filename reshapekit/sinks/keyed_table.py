@@ -12,9 +12,6 @@ from reshapekit.operators.aggregates import latest_per_key
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sources.small_tables import inline_table
 
-# Marks a part as complete. Spark's own _SUCCESS file can be switched off.
-_FINISHED = "_FINISHED"
-
 
 class _Part(NamedTuple):
     """A folder that holds the result of the upserts numbered ``first`` to ``last``."""
@@ -68,7 +65,7 @@ class KeyedTable:
         first = taken_in[-1].first if taken_in else number
         folder = f"{self._folder}/upserts-{first}-{number}"
         latest_per_key(rows, self._keys, self._order).write.parquet(folder)
-        storage.write_small_file(self._spark, f"{folder}/{_FINISHED}", "")
+        storage.mark_finished(self._spark, folder)
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later upserts do not change the returned DataFrame."""
@@ -97,7 +94,7 @@ class KeyedTable:
         live = []
         for part in parts:
             taken_in = live and part.last >= live[-1].first
-            if not taken_in and storage.exists(self._spark, f"{part.folder}/{_FINISHED}"):
+            if not taken_in and storage.is_finished(self._spark, part.folder):
                 live.append(part)
         return live
 

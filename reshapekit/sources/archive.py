@@ -44,18 +44,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for a table of raw lines that are about to be parsed.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for a table of raw text whose first column is a unique id.
 
-    Parsing costs far more than moving a line. A table that is one small file would be parsed
-    by a single task, so it is shared out first. Larger tables are left as they are stored.
+    Parsing costs far more than moving text. A table that is one small file would be parsed by
+    a single task, so it is shared out first. Larger tables are left as they are stored.
     """
-    lines = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name)
     size = storage.file_size(spark, f"{data_dir}/{name}.parquet")
     if size is None or size > _ROW_GROUP_BYTES:
-        return lines
+        return table
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return lines.repartition(tasks, "line_id") if tasks > 1 else lines
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 else table
 
 
 def read_schemas(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

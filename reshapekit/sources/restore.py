@@ -13,7 +13,7 @@ from reshapekit.storage import working_folder, write_small_file
 def restore_lines(lines: DataFrame) -> str:
     """Write the ``raw_line`` column as text files."""
     folder = working_folder(lines.sparkSession, "lines")
-    sink_lines(lines, "raw_line", folder)
+    sink_lines(lines, folder, "raw_line")
     return folder
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Marks a folder as complete. Spark's own _SUCCESS file can be switched off.
+_FINISHED = "_FINISHED"
+
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a folder in shared storage that nothing has used yet."""
@@ -104,6 +107,16 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that everything in ``folder`` has been written."""
+    write_small_file(spark, f"{folder}/{_FINISHED}", "")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`mark_finished` was called for ``folder``."""
+    return exists(spark, f"{folder}/{_FINISHED}")
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which know the session's schemes and credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

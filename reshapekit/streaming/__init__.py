@@ -1 +1 @@
-"""Structured Streaming sources, running summaries, sinks, and replay of archived feeds."""
+"""Structured Streaming: watched folders, streams that keep tables current, and backfills."""

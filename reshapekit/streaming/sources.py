@@ -1,34 +1,36 @@
 """Streams of files that land in watched folders."""
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reshapekit.session import unless_set
+from reshapekit.sources.archive import TABLES
 
 # Left alone, Spark passes over a file that is a week older than the newest one it has seen.
 _ANY_AGE = "365000d"
 
+# A backlog is taken in batches of this size, so that a failure repeats only one of them.
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 def file_stream(spark: SparkSession, **options) -> DataStreamReader:
     """A stream reader that takes every new file, however old its modification time.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger`` to bound a batch.
+    ``options`` go to Spark's file source.
     """
-    return spark.readStream.options(**{"maxFileAge": _ANY_AGE, **options})
-
+    defaults = {"maxFileAge": _ANY_AGE}
+    if "maxFilesPerTrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        defaults["maxBytesPerTrigger"] = str(cores * _BATCH_BYTES_PER_CORE)
+    return spark.readStream.options(**defaults | options)
 
-def bulk_file_listing(spark: SparkSession) -> AbstractContextManager:
-    """Run file streams within this block to look up a batch's files with one task per core.
 
-    Left alone, Spark starts a task per file for that, which takes longer than reading small ones.
-    """
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+def stream_feed(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, laid out like an archive's table."""
+    return file_stream(spark).schema(TABLES[name]).parquet(landing)
 
 
 def stream_text_dirs(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:

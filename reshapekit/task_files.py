@@ -1,8 +1,12 @@
 """File access from inside Python tasks, where Hadoop's file systems are out of reach."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -22,3 +26,12 @@ def mounted_path(uri: str) -> str:
     if scheme != "file":
         raise ValueError(f"{uri} is not on a mounted file system.")
     return "/" + rest.lstrip("/")
+
+
+@contextmanager
+def write_then_rename(filesystem: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+    """Write a file under a hidden name, which becomes ``path`` once the file is complete."""
+    hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(hidden) as stream:
+        yield stream
+    filesystem.move(hidden, path)

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from reshapekit.cli import main
-from reshapekit.plans import all_jobs
+from reshapekit.plans import all_jobs, all_streams
 from tests.helpers import assert_rows, descriptor_text, write_file
 
 # A made-up person.
@@ -27,10 +27,11 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_jobs_are_listed_with_their_purpose(capsys):
-    assert main(["jobs"]) == 0
+@pytest.mark.parametrize(("command", "known"), [("jobs", all_jobs), ("streams", all_streams)])
+def test_jobs_and_streams_are_listed_with_their_purpose(capsys, command, known):
+    assert main([command]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in listed] == sorted(all_jobs())
+    assert listed and [name for name, _ in listed] == sorted(known())
 
 
 @pytest.mark.parametrize("job", ["flatten_place_hierarchy", "missing_header_columns"])
@@ -39,6 +40,34 @@ def test_run_a_job(spark, run, data_root, job):
     assert_rows(run("run", job, "--input", archive), all_jobs()[job](spark, archive).collect())
 
 
+def test_settings_reach_the_job(run, data_root):
+    archive = data_root / "sf0.001"
+    result = run("run", "pivot_listed_attributes", "--input", archive, "--set", "listed=[3, 1]")
+    assert result.columns == ["p_col", "attr_3", "attr_1"]
+
+
+def test_a_second_delivery_overwrites_the_first(spark, data_root, tmp_path):
+    for size in ("sf0.01", "sf0.001"):
+        options = ["--input", str(data_root / size), "--set", f"output={tmp_path}"]
+        assert main(["run", "flatten_arrays_to_csv", *options]) == 0
+    (delivered,) = tmp_path.iterdir()
+    header, *lines = delivered.read_text().splitlines()
+    assert header == "_1,_2,_3,_4,_5,_6"
+    assert len(lines) == spark.read.parquet(str(data_root / "sf0.001/code_rows.parquet")).count()
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["run", "preview_top_rows", "--set", "row=1"], "there are only ['rows']"),
+        (["follow", "csv", "--output", "unused"], "Add --set descriptor=VALUE"),
+    ],
+)
+def test_wrong_settings_are_explained(spark, capsys, arguments, message):
+    assert main([*arguments, "--input", "unused"]) == 1
+    assert message in capsys.readouterr().err
+
+
 def test_load_csv(run, tmp_path):
     data = write_file(tmp_path / "data.csv", "1,x")
     descriptor = write_file(tmp_path / "d.json", descriptor_text(n="integer", text="string"))
@@ -68,19 +97,18 @@ def test_load_files(run, tmp_path):
 
 
 def test_follow_text(run, tmp_path):
-    write_file(tmp_path / "a" / "1", "x")
-    write_file(tmp_path / "b" / "1", "y")
-    folders = [tmp_path / "a", tmp_path / "b"]
-    result = run("follow-text", "--input", *folders, "--checkpoint", tmp_path / "state", "--once")
+    write_file(tmp_path / "in" / "a" / "1", "x")
+    write_file(tmp_path / "in" / "b" / "1", "y")
+    result = run("follow", "text", "--input", tmp_path / "in", "--once")
     assert_rows(result, [("a", "x"), ("b", "y")])
 
 
 def test_follow_csv_resumes(run, tmp_path):
     descriptor = write_file(tmp_path / "d.json", descriptor_text(n="integer"))
-    options = ["--descriptor", descriptor, "--checkpoint", tmp_path / "state", "--once"]
+    options = ["--input", tmp_path / "in", "--set", f"descriptor={descriptor}", "--once"]
     for number in "12":
         write_file(tmp_path / "in" / f"{number}.csv", number)
-        result = run("follow-csv", "--input", tmp_path / "in", *options)
+        result = run("follow", "csv", *options)
     assert_rows(result, [(1,), (2,)])
 
 

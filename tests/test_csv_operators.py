@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from reshapekit.operators import csv_checks
-from reshapekit.operators.csv_datasets import load_datasets, null_counts
+from reshapekit.operators.csv_datasets import dataset_table, load_datasets, null_counts
 from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, descriptor_text, write_file
@@ -93,7 +93,8 @@ def test_unusable_datasets_are_reported_and_a_rerun_replaces_tables(spark, tmp_p
     descriptors = {"a/b": STAFF, "rates": RATES, "blank": STAFF, "undelivered": STAFF}
 
     for _ in range(2):
-        report = load_datasets(spark, str(landing), descriptors, output, mode="overwrite")
+        report = load_datasets(spark, str(landing), descriptors, output)
+    assert dataset_table(spark, output, "a/b").read().count() == 2
     assert report.skipped.keys() == {"rates", "guests"}
     assert "'code'" in report.skipped["rates"] and "guests" in caplog.text
     assert_rows(

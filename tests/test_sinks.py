@@ -9,12 +9,14 @@ from functools import partial
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from reshapekit.sinks.files import sink_csv, sink_csv_single, sink_json, sink_whole_files
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.partitions import execute_batches, sink_partitions
 from reshapekit.sinks.quarantine import sink_checked
 from reshapekit.sinks.sqlite_table import SqliteTable
+from reshapekit.sinks.versioned_table import VersionedTable
 from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, at
 
@@ -40,16 +42,25 @@ def test_single_csv_replaces_an_earlier_one(spark, tmp_path):
     folder = tmp_path / "out"
     sink_csv_single(spark.range(100, numPartitions=4), str(folder))
     table = inline_table(spark, [(1, 2), (None, None)], "a int, b int").repartition(3)
-    assert_rows(sink_csv_single(table, str(folder), mode="overwrite"), [(1, 2), (None, None)])
-    (written,) = folder.glob("*.csv")
+    assert_rows(sink_csv_single(table, str(folder)), [(1, 2), (None, None)])
+    (written,) = folder.iterdir()
     header, *lines = written.read_text().splitlines()
     assert (header, sorted(lines)) == ("a,b", [",", "1,2"])
 
 
-def test_csv_text_survives_writing_and_reading(spark, tmp_path):
+def test_a_failed_delivery_leaves_the_earlier_one(spark, tmp_path):
+    sink_csv_single(spark.range(2), str(tmp_path))
+    broken = spark.range(9).select(F.raise_error("out of order").cast("int").alias("id"))
+    with pytest.raises(Exception, match="out of order"):
+        sink_csv_single(broken, str(tmp_path))
+    assert (tmp_path / "data.csv").read_text() == "id\n0\n1\n"
+
+
+@pytest.mark.parametrize("sink", [sink_csv, sink_csv_single])
+def test_csv_text_survives_writing_and_reading(spark, tmp_path, sink):
     rows = list(enumerate([" pad ", "", None, 'a,"b"', "two\nlines", "back\\slash", "é"]))
-    table = inline_table(spark, rows, "n int, text string")
-    assert_rows(sink_csv(table, str(tmp_path / "out")), rows)
+    table = inline_table(spark, rows, "n int, `the, text` string")
+    assert_rows(sink(table, str(tmp_path / "out %20")), rows)
 
 
 def test_whole_files_are_written_unchanged_and_again_on_a_retry(spark, tmp_path):
@@ -129,6 +140,20 @@ def test_upserts_ignore_order_and_replays(spark, tmp_path, open_table):
     assert_rows(reopened().read(), latest.values())
 
 
+def test_versioned_table_shows_its_last_complete_write(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    first = table.replace(spark.range(2))
+    spark.range(5).write.parquet(str(tmp_path / "version-9"))
+    assert_rows(table.read(), [(0,), (1,)])
+
+    table.replace(inline_table(spark, [("a", 1, None)], RECORD))
+    assert_rows(table.read(), [("a", 1, None)])
+    assert_rows(first, [(0,), (1,)])
+    assert [folder[-9:] for folder in table.superseded_folders()] == ["version-1", "version-9"]
+
+
 def test_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
     first = inline_table(spark, [("a", 1, "kept")], RECORD)
     table = KeyedTable(spark, str(tmp_path), first.schema, ["key"], ["version"])

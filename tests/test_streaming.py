@@ -1,55 +1,60 @@
 import os
 import time
+from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reshapekit.operators.file_records import folder_activity, latest_file_records
-from reshapekit.operators.json_keys import json_key_registry
-from reshapekit.plans.postings import account_currencies
+from reshapekit.plans import devices, exports, messages, postings
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.sqlite_table import SqliteTable
 from reshapekit.sources.small_tables import inline_table
-from reshapekit.streaming.dedup import drop_redeliveries
-from reshapekit.streaming.replay import time_waves
-from reshapekit.streaming.sinks import RunningSummary, append_to_folder, upsert_batches
-from reshapekit.streaming.sources import file_stream, stream_text_dirs
-from tests.helpers import assert_rows, at, write_file
+from reshapekit.streaming.backfill import time_waves
+from reshapekit.streaming.sources import stream_text_dirs
+from reshapekit.streaming.streams import AppendingStream
+from tests.helpers import assert_rows, at, write_archive, write_file
 
-FILES = "path string, content string, modified_at timestamp_ntz"
+FILES = "file_path string, file_text string, modified_at timestamp_ntz"
+LEDGER = "posting_id bigint, acc bigint, date_text string, credit int, posted_at timestamp_ntz"
 
 
-class Feed:
-    """A folder of Parquet deliveries, with places for a stream's output and checkpoint."""
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Makes a function that delivers rows, resumes a stream as a new process would, and reads."""
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
 
-    def __init__(self, spark, folder, schema):
-        self.spark, self.schema = spark, schema
-        self.landing, self.output, self.checkpoint = (
-            str(folder / name) for name in ("landing", "output", "checkpoint")
-        )
-        os.mkdir(self.landing)
-        self.stream = file_stream(spark).schema(schema).parquet(self.landing)
+    def deliver_to(follow, schema, rows):
+        inline_table(spark, rows, schema).write.parquet(landing, mode="append")
+        stream = follow(spark, landing, output)
+        stream.catch_up()
+        return stream.read()
 
-    def deliver(self, rows):
-        inline_table(self.spark, rows, self.schema).write.parquet(self.landing, mode="append")
+    return lambda follow, schema: partial(deliver_to, follow, schema)
 
-    def summarize(self, aggregate, keys, rows):
-        """Deliver rows, resume the summary as a new process would, and read it."""
-        self.deliver(rows)
-        summary = RunningSummary(aggregate(self.stream), keys, self.output)
-        summary.start(self.checkpoint, interval=None).awaitTermination()
-        return summary.read()
+
+@contextmanager
+def crash_after_upsert(table_class):
+    upsert = table_class.upsert
+
+    def upsert_and_crash(table, rows):
+        upsert(table, rows)
+        raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table_class, "upsert", upsert_and_crash)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            yield
 
 
 def test_directories_resume_with_only_unread_files_however_old(spark, tmp_path):
-    inbox, output = tmp_path / "in", str(tmp_path / "out")
-    paths = [str(inbox / "a"), str(inbox / "more" / "*")]
+    inbox = tmp_path / "in"
 
     def catch_up():
-        stream = stream_text_dirs(spark, paths)
-        append_to_folder(stream, output, str(tmp_path / "checkpoint"), None).awaitTermination()
-        return spark.read.parquet(output)
+        stream = messages.follow_text(spark, str(inbox), str(tmp_path / "out"), ["a", "more/*"])
+        stream.catch_up()
+        return stream.read()
 
     write_file(inbox / "a" / "m1@x %41+", " one \r\n\rthree\n")
     write_file(inbox / "more" / "b +%20=1" / "m2", "same")
@@ -63,90 +68,91 @@ def test_directories_resume_with_only_unread_files_however_old(spark, tmp_path):
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
-    inbox, output = tmp_path / "in", str(tmp_path / "out")
+    inbox = tmp_path / "in"
     write_file(inbox / "m1", "early")
-    stream = stream_text_dirs(spark, [str(inbox)])
-    query = append_to_folder(stream, output, str(tmp_path / "checkpoint"))
+    stream = AppendingStream(stream_text_dirs(spark, [str(inbox)]), str(tmp_path / "out"))
+    query = stream.start()
     try:
         query.processAllAvailable()
         os.rename(write_file(tmp_path / "m2", "late"), inbox / "m2")
         deadline = time.monotonic() + 60
-        while spark.read.parquet(output).count() < 2 and time.monotonic() < deadline:
+        while stream.read().count() < 2 and time.monotonic() < deadline:
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(spark.read.parquet(output), [("in", "early"), ("in", "late")])
-
-
-def test_late_files_count_but_do_not_replace_newer_ones(spark, tmp_path):
-    feed = Feed(spark, tmp_path, FILES)
-    first = [("a/1@x", "h:tied:c", at(90)), ("a/2@x", "h:newest:c", at(90))]
-    assert_rows(feed.summarize(latest_file_records, ["id"], first), [("x", 2, at(90), "newest")])
-    late = [("a/3@x@", "h:old:c", at(1)), ("a/4@y", "h:m:c", at(1)), ("a/5@y", "::", at(2))]
-    assert_rows(
-        feed.summarize(latest_file_records, ["id"], late),
-        [("x", 3, at(90), "newest"), ("y", 2, at(2), None)],
-    )
+    assert_rows(stream.read(), [("in", "early"), ("in", "late")])
 
 
-def test_a_crash_after_writing_a_batch_counts_nothing_twice(spark, tmp_path, monkeypatch):
-    feed = Feed(spark, tmp_path, FILES)
-    keys, second = ["folder", "window_start"], 1 / 86_400
-    feed.summarize(folder_activity, keys, [("a/1", "x\ny", at(0)), ("a/2", "", at(100))])
+def test_a_backlog_is_taken_whole_in_bounded_batches(spark, tmp_path):
+    for number in range(3):
+        write_file(tmp_path / "in" / f"m{number}", "ten bytes.")
+    lines = stream_text_dirs(spark, [str(tmp_path / "in")], maxBytesPerTrigger=10)
+    stream = AppendingStream(lines, str(tmp_path / "out"))
+    query = stream.start(interval=None)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+    assert stream.read().count() == 3
 
-    upsert = KeyedTable.upsert
 
-    def upsert_and_crash(table, rows):
-        upsert(table, rows)
-        raise OSError("power cut")
+def test_late_files_count_but_do_not_replace_newer_ones(feed):
+    deliver = feed(messages.follow_file_records, FILES)
+    first = [("a/1@x", "h:tied:c", at(90)), ("a/2@x", "h:newest:c", at(90))]
+    assert_rows(deliver(first), [("x", 2, at(90), "newest")])
+    late = [("a/3@x@", "h:old:c", at(1)), ("a/4@y", "h:m:c", at(1)), ("a/5@y", "::", at(2))]
+    assert_rows(deliver(late), [("x", 3, at(90), "newest"), ("y", 2, at(2), None)])
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(KeyedTable, "upsert", upsert_and_crash)
-        feed.summarize(folder_activity, keys, [("a/3", "z\n", at(4.999 * second))])
 
+def test_a_crash_after_writing_a_batch_counts_nothing_twice(feed):
+    deliver, second = feed(messages.follow_line_counts, FILES), 1 / 86_400
+    deliver([("a/1", "x\ny", at(0)), ("a/2", "", at(100))])
+    with crash_after_upsert(KeyedTable):
+        deliver([("a/3", "z\n", at(4.999 * second))])
     assert_rows(
-        feed.summarize(folder_activity, keys, [("a/4", "w", at(5 * second))]),
+        deliver([("a/4", "w", at(5 * second))]),
         [("a", at(0), 2, 3), ("a", at(5 * second), 1, 1), ("a", at(100), 1, 0)],
     )
 
 
-def test_currencies_accumulate_over_restarts(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "acc bigint, ccy array<string>, posted_at timestamp_ntz")
-    feed.summarize(account_currencies, ["acc"], [(None, ["b", None], at(50)), (1, None, at(2))])
+def test_currencies_accumulate_over_restarts(feed):
+    schema = "acc bigint, ccy array<string>, posted_at timestamp_ntz"
+    deliver = feed(postings.follow_currencies, schema)
+    deliver([(None, ["b", None], at(50)), (1, None, at(2))])
     assert_rows(
-        feed.summarize(account_currencies, ["acc"], [(None, ["b", "", "B"], at(1))]),
-        [(None, ["", "B", "b"], at(50)), (1, [], at(2))],
+        deliver([(None, ["b", "", "B"], at(1))]), [(None, ["", "B", "b"], at(50)), (1, [], at(2))]
     )
 
 
-def test_a_late_line_moves_first_seen_back(spark, tmp_path):
-    def registry(lines):
-        return json_key_registry(lines, "line", ["data"], "source", "seen")
+def test_a_late_line_moves_first_seen_back(feed):
+    deliver = feed(devices.follow_key_registry, "raw_line string, received_at timestamp_ntz")
+    deliver([('{"key2": 1, "key3": {"k": null}}', at(50))])
+    assert_rows(deliver([('{"key3": {"k": 1}}', at(1))]), [(None, "k", 2, at(1), at(50))])
+
 
-    feed, keys = Feed(spark, tmp_path, "line string, seen timestamp_ntz"), ["source", "field"]
-    feed.summarize(registry, keys, [('{"source": 1, "data": {"k": null}}', at(50))])
-    late = [('{"data": {"k": 1}}', at(1))]
-    assert_rows(feed.summarize(registry, keys, late), [(None, "k", 2, at(1), at(50))])
+def test_alerts_are_not_repeated_after_a_restart(spark, feed, tmp_path):
+    archive = write_archive(spark, tmp_path, schema_files=[("stock", "ddl", "id int, shelf int")])
+    follow = partial(exports.follow_drift_alerts, data_dir=archive)
+    deliver = feed(follow, "file_id bigint, dataset string, header_line string")
+    deliver([(1, "stock", "id"), (2, "stock", "shelf,id,more")])
+    assert_rows(
+        deliver([(3, None, "id")]),
+        [(1, "stock", "missing_columns", ["shelf"]), (3, None, "unknown_dataset", [])],
+    )
 
 
-def test_copies_are_recognised_after_a_restart(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "id bigint, note string, posted_at timestamp_ntz")
-    old, new, late = (1, None, at(1)), (2, "x", at(170)), (3, None, at(1))
-    for rows in ([old] * 5000 + [new], [old, late, late]):
-        feed.deliver(rows)
-        once = drop_redeliveries(feed.stream, ["id"])
-        append_to_folder(once, feed.output, feed.checkpoint, None).awaitTermination()
-    assert_rows(spark.read.parquet(feed.output), [old, new, late])
+def test_copies_are_recognised_after_a_restart(spark, feed):
+    deliver = feed(postings.follow_new_postings, LEDGER)
+    old, new, late = (1, None, None, None, at(1)), (2, 7, "x", 0, at(170)), (3, 7, "x", 0, at(1))
+    deliver([old] * 5000 + [new])
+    assert_rows(deliver([old, late, late]), [old, new, late])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_late_row_never_overwrites_a_newer_one_in_the_database(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "key string, posted_at timestamp_ntz, credit int")
-    database = SqliteTable(spark, feed.output, feed.stream.schema, ["key"], ["posted_at"])
-    for rows in ([("a", at(9), 1), ("b", at(1), 1)], [("a", at(1), 2), ("b", at(9), None)]):
-        feed.deliver(rows)
-        upsert_batches(feed.stream, database.upsert, feed.checkpoint, None).awaitTermination()
-    assert_rows(database.read(), [("a", at(9), 1), ("b", at(9), None)])
+def test_late_and_replayed_rows_never_overwrite_newer_ones_in_the_database(feed):
+    deliver = feed(postings.follow_database_keys, LEDGER)
+    kept, replacing = (1, 7, "a", 1, at(9)), (4, 7, "b", None, at(9))
+    with crash_after_upsert(SqliteTable):
+        deliver([kept, (2, 7, "b", 1, at(1))])
+    assert_rows(deliver([(3, 7, "a", 2, at(1)), replacing]).drop("db_id"), [kept, replacing])
 
 
 @pytest.mark.parametrize("days", [[], [None], [3, 3], [None, 0, 1, 2, 2, 3, 67.1]])
