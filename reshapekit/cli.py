@@ -14,10 +14,9 @@ from reshapekit.operators.file_records import extract_file_records
 from reshapekit.operators.json_flatten import flatten_json
 from reshapekit.plans import all_jobs, all_streams
 from reshapekit.plans.people import read_priced_people
-from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.session import build_session
 from reshapekit.sinks.files import sink_csv, sink_csv_single, sink_json, sink_parquet
-from reshapekit.sources.csv_files import scan_csv_descriptor
+from reshapekit.sources.csv_files import scan_csv_by_header, scan_csv_descriptor
 from reshapekit.sources.json_files import scan_json_inferred, scan_json_sample
 from reshapekit.sources.whole_files import scan_whole_text
 from reshapekit.streaming.streams import DEFAULT_INTERVAL
@@ -56,8 +55,9 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load headerless CSV files under a descriptor."""
-    return scan_csv_descriptor(spark, args.input, args.descriptor)
+    """Load CSV files under a descriptor."""
+    scan = scan_csv_by_header if args.by_header else scan_csv_descriptor
+    return scan(spark, args.input, args.descriptor)
 
 
 def _load_json(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -128,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add_batch("run", _run, "the archive's folder")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    add_batch("load-csv", _load_csv).add_argument("--descriptor", required=True)
+    load_csv = add_batch("load-csv", _load_csv)
+    load_csv.add_argument("--descriptor", required=True)
+    load_csv.add_argument("--by-header", action="store_true", help="each file has its own header")
     add_batch("load-json", _load_json).add_argument("--sample")
     load_files = add_batch("load-files", _load_files, "the top folder")
     load_files.add_argument("--folders", default="", help="a glob pattern for folders within it")

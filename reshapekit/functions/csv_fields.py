@@ -1,11 +1,10 @@
 """The fields of a CSV line, and their conversion to the types that descriptors name."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import ColumnOrName, as_column
+from reshapekit.functions.dates import parse_date
 from reshapekit.functions.text import matches_whole
 
 # How the feeds write a missing value and a date.
@@ -15,7 +14,6 @@ DATE_FORMAT = "yyyy.MM.dd"
 # Spark's casts also take padding, "NaN", "1d" and the like, so a field's form is checked first.
 _INTEGER = r"[+-]?\d+"
 _DECIMAL_NUMBER = r"[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_DATE_PARTS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d", ".": r"\.", "-": "-"}
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
@@ -51,12 +49,5 @@ def parse_as(text: Column, type_name: str, date_format: str = DATE_FORMAT) -> Co
         case "bool":
             return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
         case "date":
-            has_form = matches_whole(text, _date_form(date_format))
-            return F.when(has_form, F.try_to_date(text, date_format))
+            return parse_date(text, date_format)
     raise ValueError(f"Unknown type {type_name!r}.")
-
-
-def _date_form(date_format: str) -> str:
-    """A pattern that all dates of a format match. Failing it is far cheaper than a failed parse."""
-    parts = re.findall(r"y+|M+|d+|[^yMd]+", date_format)
-    return "".join(_DATE_PARTS.get(part, ".*?") for part in parts)

@@ -3,24 +3,56 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reshapekit.functions.columns import ColumnOrName, as_column
+from reshapekit.functions.columns import ColumnOrName, as_column, let
 
 # One "name type" entry: everything up to the next comma outside parentheses.
 _DDL_ENTRY = r"(?:[^,(]++|\([^)]*+\)?)++"
 
 
 def declared_names(ddl: ColumnOrName) -> Column:
-    """The sorted, distinct names in text such as ``id int, cost decimal(18,14)``."""
+    """The distinct names in text such as ``id int, cost decimal(18,14)``, in order."""
     entries = F.regexp_extract_all(as_column(ddl), F.lit(_DDL_ENTRY), 0)
     names = F.transform(entries, lambda entry: F.substring_index(F.trim(entry), " ", 1))
-    return F.sort_array(F.array_distinct(F.array_remove(names, "")))
+    return F.array_distinct(F.array_remove(names, ""))
+
+
+def header_pieces(header: ColumnOrName) -> Column:
+    """The comma-separated pieces of a header line, untrimmed. NULL counts as empty text."""
+    return F.split(F.coalesce(as_column(header), F.lit("")), ",")
 
 
 def header_names(header: ColumnOrName) -> Column:
-    """The non-empty pieces of a header line, untrimmed and in order; none for NULL."""
-    return F.array_remove(F.split(F.coalesce(as_column(header), F.lit("")), ","), "")
+    """The :func:`header_pieces` that are not empty."""
+    return F.array_remove(header_pieces(header), "")
 
 
 def folded_name(name: ColumnOrName) -> Column:
     """A name's ASCII letters and digits in lower case, so that ``a_b`` equals ``A.B``."""
     return F.lower(F.regexp_replace(as_column(name), "[^A-Za-z0-9]+", ""))
+
+
+def field_positions(pieces: Column, declared: Column) -> Column:
+    """For each declared name, the zero-based position of its field among a header's pieces.
+
+    A name that the header lacks takes the first undeclared piece that folds to the same text. If
+    there is none either, its position is NULL.
+    """
+
+    def folded_if_spare(piece: Column) -> Column:
+        folded = folded_name(piece)
+        return F.when(~F.array_contains(declared, piece) & (folded != ""), folded)
+
+    def positions(header: Column) -> Column:
+        return F.transform(
+            declared,
+            lambda name: F.coalesce(
+                _index(header["written"], name), _index(header["spare"], folded_name(name))
+            ),
+        )
+
+    spare = F.transform(pieces, folded_if_spare)
+    return let(F.struct(pieces.alias("written"), spare.alias("spare")), positions)
+
+
+def _index(array: Column, value: Column) -> Column:
+    return let(F.array_position(array, value), lambda n: F.when(n > 0, n - 1).cast("int"))

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import evaluate_once
-from reshapekit.functions.headers import declared_names, folded_name, header_names
+from reshapekit.functions.headers import (
+    declared_names,
+    field_positions,
+    folded_name,
+    header_names,
+    header_pieces,
+)
 from reshapekit.operators.joins import join_summary
 from reshapekit.operators.positional import with_previous
 
@@ -134,7 +140,7 @@ def best_schemas(files: DataFrame, schemas: DataFrame) -> DataFrame:
     Ties go to the least dataset name. A header that shares no name with any schema gets NULL
     and 0. Each distinct header is scored once, and meets schemas only through shared names.
     """
-    digested = files.withColumn("digest", F.unhex(F.sha2("header_line", 256)))
+    digested = _with_digest(files)
     headers = evaluate_once(
         digested.select("digest", "header_line").distinct(),
         "names",
@@ -157,8 +163,28 @@ def best_schemas(files: DataFrame, schemas: DataFrame) -> DataFrame:
     return matched.drop("digest").fillna({"similarity": 0.0})
 
 
+def header_alignments(files: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Per file that has a schema, the ``positions`` at which to read the declared columns.
+
+    See :func:`reshapekit.functions.headers.field_positions`. Each distinct header is aligned once.
+    """
+    digested = _with_digest(files.select("file_id", "dataset", "header_line"))
+    declarations = schemas.select("dataset", declared_names("schema_text").alias("declared"))
+    headers = digested.drop("file_id").distinct().join(declarations, "dataset")
+    positions = field_positions(header_pieces("header_line"), F.col("declared")).alias("positions")
+    aligned = headers.select("dataset", "digest", positions)
+    matched = join_summary(digested, aligned, ["dataset", "digest"])
+    return matched.select("file_id", "dataset", "positions")
+
+
+def _with_digest(files: DataFrame) -> DataFrame:
+    """Add a short stand-in for the header, to group and join by. NULL counts as empty."""
+    filled = files.fillna({"header_line": ""})
+    return filled.withColumn("digest", F.unhex(F.sha2("header_line", 256)))
+
+
 def _declarations(schemas: DataFrame) -> DataFrame:
-    return schemas.select("dataset", declared_names("schema_text").alias("declared"))
+    return schemas.select("dataset", F.sort_array(declared_names("schema_text")).alias("declared"))
 
 
 def _missing() -> Column:

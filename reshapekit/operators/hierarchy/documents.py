@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.operators.aggregates import nest_pages
-from reshapekit.operators.hierarchy.walks import walk_up
+from reshapekit.operators.hierarchy.routes import node_routes
 
 DEFAULT_PAGE_SIZE = 10_000
 
@@ -20,7 +20,7 @@ def tree_documents(nodes: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> Data
     so no task ever holds a whole large tree. Each page is a complete document that starts at
     the top: ancestors from earlier pages reappear as ``{"id", "continued": true, "children"}``.
     """
-    placed = _routes(nodes).join(nodes.select("id", "name"), "id")
+    placed = node_routes(nodes).join(nodes.select("id", "name"), "id")
     # Sorting by the route from the top puts the nodes in the order in which they are written.
     pages = nest_pages(
         placed.withColumns({"top_id": F.col("route")[0], "level": F.size("route")}),
@@ -40,22 +40,6 @@ def tree_documents(nodes: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> Data
     )
 
 
-def _routes(nodes: DataFrame) -> DataFrame:
-    """Each node's ``id``, ``status`` and ``route``: the ids from the top of its tree down to it."""
-    walk, is_cyclic = F.col("walk"), F.col("status") == "cyclic"
-    walks = walk_up(nodes, around_loops=True)
-    # A cyclic walk ends with its loop, which begins at the parent of the walk's last node.
-    parents = nodes.select(F.col("id").alias("last"), F.col("parent_id").alias("loop_entry"))
-    loop = F.slice(walk, F.array_position(walk, F.col("loop_entry")), F.size(walk))
-    opened = (
-        walks.where(is_cyclic)
-        .join(parents, F.element_at(walk, -1) == F.col("last"))
-        .select("id", "status", F.slice(walk, 1, F.array_position(walk, F.array_min(loop))))
-    )
-    ended = walks.where(~is_cyclic).union(opened)
-    return ended.select("id", "status", F.reverse(walk).alias("route"))
-
-
 def _reopened(route: Column) -> Column:
     """The openings of all ancestors of a page's first node."""
     ancestors = F.slice(route, 1, F.size(route) - 1)

@@ -111,3 +111,17 @@ def audit_hierarchy(nodes: DataFrame) -> DataFrame:
     problems = F.array(*[F.when(failed, problem) for problem, failed in checks.items()])
     compared = parent_lookup(nodes, ["path", "depth"])
     return compared.select("id", F.explode(problems).alias("problem")).dropna(subset="problem")
+
+
+def adoptive_parents(nodes: DataFrame) -> DataFrame:
+    """For each node whose parent is missing, the nearest other node that its stored path names.
+
+    Gives ``id``, ``lost_parent_id`` and ``new_parent_id``, which is NULL if none survives.
+    """
+    orphans = parent_lookup(nodes, columns=[]).where(~is_root() & ~F.col("parent_found"))
+    entries = F.posexplode_outer(_path_ids()).alias("level", "named")
+    named = orphans.select("id", F.col("parent_id").alias("lost_parent_id"), entries)
+    survivor = F.col("survivor")
+    found = named.join(nodes.select("id").toDF("survivor"), F.col("named") == survivor, "left")
+    nearest = F.max_by(survivor, F.when(survivor != F.col("id"), F.col("level")))
+    return found.groupBy("id", "lost_parent_id").agg(nearest.alias("new_parent_id"))

@@ -34,3 +34,17 @@ def set_difference(
     )
     sides = both.groupBy(*compared).agg(F.max("_on_right").alias("_on_right"))
     return sides.where(~F.col("_on_right")).drop("_on_right").orderBy(*compared)
+
+
+def dangling_references(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """The values of ``columns`` that are no row of ``keys``, with the ``n_rows`` that hold them.
+
+    Columns are matched by position. As in SQL, a reference with a NULL part refers to nothing
+    and is not reported.
+    """
+    references = rows.select(*as_columns(columns)).dropna()
+    both = references.withColumn("_is_key", F.lit(False)).union(keys.select("*", F.lit(True)))
+    counted = both.groupBy(*as_columns(columns)).agg(
+        F.count("*").alias("n_rows"), F.max("_is_key").alias("_is_key")
+    )
+    return counted.where(~F.col("_is_key")).drop("_is_key")

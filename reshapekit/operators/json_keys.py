@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from reshapekit.functions.columns import as_column, as_columns, distinct_names, evaluate_once
 from reshapekit.functions.json_types import JSON_KEY
 from reshapekit.functions.json_values import is_string, keys_of, members, string_of
+from reshapekit.operators.aggregates import ordered_list
 from reshapekit.operators.json_parsing import with_members, with_typed
 
 # The map column that takes the keys for which a wide table has no more columns.
@@ -72,6 +73,47 @@ def json_key_registry(
     )
 
 
+def draft_record_types(
+    df: DataFrame, column: str, path: Sequence[str], source_key: str
+) -> DataFrame:
+    """Per ``source``: its ``n_rows``, and the DDL of a flat ``record_type`` for its objects.
+
+    A key is ``bigint``, ``double`` or ``boolean`` if all its values are, and otherwise ``string``.
+    It is ``not null`` if every row of the source fills it. Keys are sorted.
+    """
+    entries = F.posexplode_outer(members(F.col("_object"))).alias("pos", "field", "value")
+    kind = F.substring_index(F.schema_of_variant("value"), "(", 1)
+    fits = {
+        "bigint": kind == "BIGINT",
+        "double": kind.isin("BIGINT", "DECIMAL", "DOUBLE"),
+        "boolean": kind == "BOOLEAN",
+    }
+    fields = (
+        with_members(df, column, {"source": [source_key], "_object": path})
+        .withColumn("source", string_of(F.col("source")))
+        .select("source", entries)
+        .groupBy("source", "field")
+        .agg(
+            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_opening"),
+            F.count_if(kind != "VOID").alias("n_filled"),
+            *[F.bool_and(F.when(kind != "VOID", fit)).alias(name) for name, fit in fits.items()],
+        )
+        .withColumn("type", F.coalesce(*[F.when(F.col(n), n) for n in fits], F.lit("string")))
+    )
+    described = F.when(F.col("field").isNotNull(), F.struct("field", "type", "n_filled"))
+    sources = fields.groupBy("source").agg(
+        F.sum("n_opening").alias("n_rows"), ordered_list(described).alias("fields")
+    )
+
+    def declaration(field: Column) -> Column:
+        name = F.replace(field["field"], F.lit("`"), F.lit("``"))
+        required = F.when(field["n_filled"] == F.col("n_rows"), " not null").otherwise("")
+        return F.format_string("`%s` %s%s", name, field["type"], required)
+
+    ddl = F.array_join(F.transform("fields", declaration), ", ")
+    return sources.select("source", "n_rows", ddl.alias("record_type"))
+
+
 def sample_drift(df: DataFrame, column: str, sample: Mapping, source_key: str) -> DataFrame:
     """Count the keys that a schema derived from ``sample`` would drop or leave NULL.
 

@@ -1,12 +1,13 @@
-"""Checks on surrogate keys."""
+"""Surrogate keys: checks on hashed ones, and dense ones that never change."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reshapekit.functions.columns import as_columns
+from reshapekit.functions.columns import as_column, as_columns
 from reshapekit.functions.text import hash_key
+from reshapekit.operators.positional import row_ids
 
 
 def key_collisions(df: DataFrame, columns: Sequence[str], separator: str = "|") -> DataFrame:
@@ -24,3 +25,33 @@ def key_collisions(df: DataFrame, columns: Sequence[str], separator: str = "|")
         "n_sharing",
         hash_key(*columns, separator=separator).alias("separated_key"),
     )
+
+
+def key_splits(df: DataFrame, columns: Sequence[str], meanings: Mapping[str, Column]) -> DataFrame:
+    """The distinct values of ``columns`` that get different keys although they mean the same.
+
+    ``meanings`` says, for some of the columns, what a spelling stands for; each is added as
+    ``<column>_meaning``. Gives each spelling's ``key`` and its meaning's ``n_keys``.
+    """
+    added = {f"{name}_meaning": meaning for name, meaning in meanings.items()}
+    values = df.select(*as_columns(columns)).distinct().withColumns(added).dropna()
+    same_meaning = as_columns([*[name for name in columns if name not in meanings], *added])
+    # A window holds the spellings of one value, not the rows that repeat them.
+    counted = values.withColumn("n_keys", F.count("*").over(Window.partitionBy(*same_meaning)))
+    return counted.where(F.col("n_keys") > 1).withColumn("key", hash_key(*columns))
+
+
+def new_dense_keys(
+    arrivals: DataFrame, known: DataFrame, columns: Sequence[str], order: Sequence[str], key: str
+) -> DataFrame:
+    """Number the values of ``columns`` that ``known`` lacks, continuing after its greatest ``key``.
+
+    Keys count from 1 in order of first arrival. The result also has the ``order`` columns of
+    that arrival, and is meant to be added to ``known``. NULL is a value like any other.
+    """
+    value = F.struct(*as_columns(columns)).alias("_value")
+    firsts = arrivals.groupBy(value).agg(F.min(F.struct(*as_columns(order))).alias("_first"))
+    unknown = firsts.join(known.select(value), "_value", "anti").select("_value.*", "_first.*")
+    (greatest,) = known.agg(F.max(as_column(key))).first()
+    numbered = row_ids(unknown, key, [*order, *columns])
+    return numbered.withColumn(key, as_column(key) + (greatest or 0) + 1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import ColumnOrName, as_column, as_columns
@@ -18,22 +18,12 @@ def row_ids(df: DataFrame, name: str, order: Sequence[ColumnOrName] = ()) -> Dat
     """Add a unique, non-negative 64-bit id.
 
     Without ``order`` this needs no shuffle; ids have gaps and follow the partitioning. With it,
-    ids run from 0 without gaps, and rows that tie take consecutive numbers. The table is then
-    sorted into ranges and written once, because range bounds are sampled and would differ
-    between evaluations.
+    ids run from 0 without gaps, and rows that tie take consecutive numbers.
     """
     if not order:
         return df.withColumn(name, F.monotonically_increasing_id())
 
-    order = as_columns(order)
-    ranged = materialize(
-        # The source partition breaks ties, so that a mass of equal rows spans several ranges.
-        df.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*order, "_range")
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
-        "sorted",
-    )
+    ranged = _sorted_ranges(df, order, name)
     # One row per partition, whatever the size of the table.
     ranges = ranged.groupBy("_range").agg(F.count("*"), F.min(as_column(name))).collect()
     shifts, rows_before = [], 0
@@ -97,6 +87,51 @@ def with_previous(
     return paired.drop("_position", "_block")
 
 
+def running_sums(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **summands: Column
+) -> DataFrame:
+    """Add, under each summand's name, its sum over the group's rows up to and including this one.
+
+    A window holds only what a group has in one range of the sorted table. The sums of its
+    earlier ranges join that window as an extra first row.
+    """
+    keys = as_columns(keys)
+    ranged = _sorted_ranges(df.withColumns(summands), [*keys, *order], "_position")
+    by_range = Window.partitionBy(*keys).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(*keys, "_range")
+        .agg(*[F.sum(name).alias(name) for name in summands])
+        .withColumn("_continues", F.row_number().over(by_range) > 1)
+        .withColumns({name: F.sum(name).over(earlier) for name in summands})
+        .where("_continues")
+    )
+    in_range = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("_position"))
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in summands})
+        .where(F.col("_position").isNotNull())
+        .drop("_range", "_position", "_continues")
+    )
+
+
 def limit_rows(df: DataFrame, n: int = 20, order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """A preview of ``n`` rows. With ``order`` it is repeatable; tasks pass on their best ``n``."""
     return (df.orderBy(*as_columns(order)) if order else df).limit(n)
+
+
+def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
+    """Sort into ranges of similar size. Adds their number, ``_range``, and a rising ``position``.
+
+    The result is written, because range bounds are sampled and would differ between evaluations.
+    """
+    order = as_columns(order)
+    return materialize(
+        # The source partition breaks ties, so that a mass of equal rows spans several ranges.
+        df.withColumn("_range", F.spark_partition_id())
+        .repartitionByRange(*order, "_range")
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), position: F.monotonically_increasing_id()}),
+        "sorted",
+    )

@@ -1,9 +1,13 @@
-"""Counts expanded into the ranges 0 to n."""
+"""Ranges of whole numbers: expanded into rows, counted, and collapsed from rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reshapekit.functions.columns import as_column
+from reshapekit.functions.columns import as_column, as_columns
+from reshapekit.operators.positional import row_ids
 
 # The longest stretch of a range that is ever built as one array.
 CHUNK = 65_536
@@ -67,6 +71,24 @@ def step_counts(df: DataFrame, column: str, owner: str, chunk: int = CHUNK) -> D
     return steps.select(F.col("step").cast(df.schema[column].dataType), "n_rows", "n_owners")
 
 
+def collapse_ranges(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The ``first`` and ``last`` of each run of consecutive integers or dates in each group.
+
+    NULL and repeated values are ignored. This undoes :func:`expand_range`.
+    """
+    keys, value = as_columns(keys), F.col("_value")
+    values = df.select(*keys, as_column(column).alias("_value")).where(value.isNotNull())
+    is_date = isinstance(df.schema[column].dataType, T.DateType)
+    # Within a run, the value and the row's number rise together.
+    run = (F.unix_date(value) if is_date else value) - F.col("_number")
+    return (
+        row_ids(values.distinct(), "_number", [*keys, value])
+        .groupBy(*keys, run.alias("_run"))
+        .agg(F.min(value).alias("first"), F.max(value).alias("last"))
+        .drop("_run")
+    )
+
+
 def _chunk_starts(n: Column, chunk: int) -> Column:
     return F.explode(F.sequence(F.lit(0), n.cast("bigint"), F.lit(chunk)))
 

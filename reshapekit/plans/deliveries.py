@@ -1,12 +1,16 @@
 """Jobs on ``csv_lines``, the lines of delivered CSV files, and their column descriptors."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reshapekit.functions.columns import as_columns
 from reshapekit.operators import csv_checks
 from reshapekit.operators.csv_datasets import load_datasets, null_counts
+from reshapekit.operators.history import record_history
+from reshapekit.operators.joins import dangling_references
 from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.sinks.files import sink_lines, sink_whole_files
 from reshapekit.sinks.keyed_table import KeyedTable
@@ -73,19 +77,38 @@ def merge_employee_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, dataset: str = "employee"
 ) -> DataFrame:
     """Upsert successive deliveries into a stored table on the descriptor's primary key."""
-    descriptor = Descriptor.parse(read_schema_text(spark, data_dir, "descriptor", dataset))
-    keys = descriptor.primary_key
-    deliveries = [
-        csv_checks.clean_records(lines, descriptor, keep=DELIVERY_ORDER).dropna(subset=keys)
-        for lines in time_waves(_lines_of(spark, data_dir, dataset), "delivered_at")
-    ]
+    descriptor = _descriptor(spark, data_dir, dataset)
+    waves = time_waves(_lines_of(spark, data_dir, dataset), "delivered_at")
+    deliveries = [_keyed_records(lines, descriptor) for lines in waves]
     folder = output or working_folder(spark, "current-records")
-    table = KeyedTable(spark, folder, deliveries[0].schema, keys, DELIVERY_ORDER)
+    table = KeyedTable(spark, folder, deliveries[0].schema, descriptor.primary_key, DELIVERY_ORDER)
     for delivery in deliveries:
         table.upsert(delivery)
     return table.read()
 
 
+def employee_history(spark: SparkSession, data_dir: str, dataset: str = "employee") -> DataFrame:
+    """List every version of every record, with what changed and when it was valid."""
+    descriptor = _descriptor(spark, data_dir, dataset)
+    records = _keyed_records(_lines_of(spark, data_dir, dataset), descriptor)
+    history = record_history(records, descriptor.primary_key, DELIVERY_ORDER)
+    return history.withColumnRenamed("delivered_at", "valid_from")
+
+
+def unknown_shift_employees(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "shift",
+    columns: Sequence[str] = ("employee_id",),
+    referenced: str = "employee",
+) -> DataFrame:
+    """Find the references in one dataset that match no primary key of another."""
+    own, other = [_descriptor(spark, data_dir, name) for name in (dataset, referenced)]
+    rows = csv_checks.clean_records(_lines_of(spark, data_dir, dataset), own)
+    targets = csv_checks.clean_records(_lines_of(spark, data_dir, referenced), other)
+    return dangling_references(rows, columns, targets.select(*as_columns(other.primary_key)))
+
+
 def draft_csv_descriptors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -115,9 +138,19 @@ def follow_csv(spark: SparkSession, landing: str, output: str, descriptor: str)
     return AppendingStream(rows, output)
 
 
+def _descriptor(spark: SparkSession, data_dir: str, dataset: str) -> Descriptor:
+    return Descriptor.parse(read_schema_text(spark, data_dir, "descriptor", dataset))
+
+
+def _keyed_records(lines: DataFrame, descriptor: Descriptor) -> DataFrame:
+    records = csv_checks.clean_records(lines, descriptor, keep=DELIVERY_ORDER)
+    return records.dropna(subset=descriptor.primary_key)
+
+
 def _lines_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_lines").where(F.col("dataset") == dataset)
 
 
 def _lines_and_descriptors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_for_parsing(spark, data_dir, "csv_lines"), read_schemas(spark, data_dir, "descriptor")
+    lines = read_for_parsing(spark, data_dir, "csv_lines")
+    return lines, read_schemas(spark, data_dir, "descriptor")

@@ -135,3 +135,29 @@ SELECT dataset, pos, ['integer', 'double', 'date', 'bool', 'string'][best] AS ty
        n_values, fitting[best] AS n_fitting
 FROM chosen
 """
+
+EMPLOYEE_HISTORY = f"""
+{_CLEANED}, employees AS (
+    SELECT {_EMPLOYEE}, delivered_at AS valid_from, line_id
+    FROM cells WHERE dataset = 'employee' GROUP BY delivered_at, line_id
+), versions AS (
+    SELECT *, CASE WHEN row_number() OVER sent > 1 THEN [name FOR name IN [
+                  if(salary IS DISTINCT FROM lag(salary) OVER sent, 'salary', NULL),
+                  if(dob IS DISTINCT FROM lag(dob) OVER sent, 'dob', NULL),
+                  if(department IS DISTINCT FROM lag(department) OVER sent, 'department', NULL)
+              ] IF name IS NOT NULL] END AS changed
+    FROM employees WHERE id IS NOT NULL
+    WINDOW sent AS (PARTITION BY id ORDER BY valid_from, line_id)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from, line_id) AS valid_to
+FROM versions WHERE changed IS NULL OR changed <> []
+"""
+
+UNKNOWN_SHIFT_EMPLOYEES = f"""
+{_CLEANED}
+SELECT as_integer AS employee_id, count(*) AS n_rows
+FROM cells
+ANTI JOIN (FROM cells WHERE dataset = 'employee' AND column_name = 'id') USING (as_integer)
+WHERE dataset = 'shift' AND column_name = 'employee_id' AND as_integer IS NOT NULL
+GROUP BY as_integer
+"""

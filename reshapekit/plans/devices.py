@@ -1,8 +1,13 @@
 """Jobs on ``json_lines``: device documents whose nested object varies by source and over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reshapekit.functions.json_types import JSON_KEY
 from reshapekit.operators import json_keys
+from reshapekit.operators.history import merge_patches
+from reshapekit.operators.json_parsing import with_typed
 from reshapekit.operators.json_tree import json_leaves
 from reshapekit.schemas.json_schema import parse_sample
 from reshapekit.sinks.files import sink_parquet
@@ -19,6 +24,13 @@ SAMPLE = "device_feed"
 SOURCE_KEY = "key2"
 PAYLOAD = ("key3",)
 
+# A line as a device's report of its settings.
+DEVICE_REPORT = (
+    T.StructType()
+    .add("device", T.StringType(), metadata={JSON_KEY: "key1"})
+    .add("state", T.MapType(T.StringType(), T.StringType()), metadata={JSON_KEY: "key3"})
+)
+
 
 def load_json_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the feed's files and load them under the keys of its sample document, as text."""
@@ -57,6 +69,20 @@ def load_json_all_keys(spark: SparkSession, data_dir: str, output: str | None =
     return json_keys.wide_cells(written, keep=["line_id"])
 
 
+def draft_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out, for each source, the flat record type that its nested objects need."""
+    return json_keys.draft_record_types(_lines(spark, data_dir), "raw_line", PAYLOAD, SOURCE_KEY)
+
+
+def merge_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each device's nested objects into its current settings; a null removes a key."""
+    lines = with_typed(_lines(spark, data_dir), "raw_line", "report", DEVICE_REPORT)
+    reports = lines.select("report.*", "received_at", "line_id").dropna(subset="device")
+    merged = merge_patches(reports, ["device"], "state", order=["received_at", "line_id"])
+    entries = F.map_entries("state").cast("array<struct<field:string, field_value:string>>")
+    return merged.withColumn("state", entries)
+
+
 def flatten_json_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every leaf of every document a row under its JSON Pointer, at any depth."""
     return json_leaves(_lines(spark, data_dir), "raw_line", keep=["line_id"])

@@ -80,3 +80,33 @@ SELECT line_id, pointer,
 FROM tree
 WHERE pointer <> '' AND (json_kind NOT IN ('OBJECT', 'ARRAY') OR length(node::VARCHAR) = 2)
 """
+
+DRAFT_SOURCE_RECORDS = f"""
+{_DOCUMENTS}, fields AS (
+    SELECT source, field, count(kind) AS n_filled,
+           CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+                WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+                WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' ELSE 'string' END AS type_name
+    FROM (SELECT *, nullif(json_kind, 'NULL') AS kind FROM nested) GROUP BY source, field
+)
+SELECT s.source, n_rows,
+       coalesce(string_agg('`' || replace(field, '`', '``') || '` ' || type_name
+                           || if(n_filled = n_rows, ' not null', ''), ', ' ORDER BY field), '')
+           AS record_type
+FROM (SELECT source, count(*) AS n_rows FROM documents GROUP BY source) s
+LEFT JOIN fields f ON f.source IS NOT DISTINCT FROM s.source
+GROUP BY s.source, n_rows
+"""
+
+MERGE_DEVICE_STATE = f"""
+{_DOCUMENTS}, latest AS (
+    SELECT doc ->> 'key1' AS device, field, field_value, json_kind
+    FROM documents LEFT JOIN nested USING (line_id, received_at) WHERE device IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY device, field ORDER BY received_at DESC, line_id DESC) = 1
+)
+SELECT device,
+       coalesce(list(struct_pack(field, field_value) ORDER BY field)
+                    FILTER (json_kind <> 'NULL'), []) AS state
+FROM latest GROUP BY device
+"""

@@ -45,6 +45,11 @@ def match_headers_to_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("file_id", "best_dataset", "similarity", as_filed.alias("as_filed"))
 
 
+def align_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say, for every file, which field holds each declared column, even under another spelling."""
+    return header_drift.header_alignments(*_files_and_schemas(spark, data_dir))
+
+
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the alerts about incomplete headers by streaming the archived ones."""
     files = read_table(spark, data_dir, "export_headers")

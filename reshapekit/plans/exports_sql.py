@@ -100,3 +100,22 @@ UNION ALL
 SELECT file_id, dataset, 'unknown_dataset', []
 FROM export_headers ANTI JOIN declared USING (dataset)
 """
+
+ALIGN_HEADER_COLUMNS = rf"""
+{_NAMES}, wanted AS (
+    SELECT dataset, split_part(trim(entry, ' '), ' ', 1) AS name, min(n) AS n
+    FROM schema_files, unnest(string_split(regexp_replace(schema_text, '\([^)]*\)', '', 'g'), ','))
+        WITH ORDINALITY e(entry, n)
+    WHERE schema_kind = 'ddl' GROUP BY ALL
+), spare AS (
+    SELECT file_id, lower(regexp_replace(name, '[^A-Za-z0-9]', '', 'g')) AS folded,
+           min(place) AS spare_place
+    FROM unexpected JOIN found USING (file_id, name) WHERE folded <> '' GROUP BY ALL
+)
+SELECT file_id, dataset, list((coalesce(place, spare_place) - 1)::INTEGER ORDER BY n) AS positions
+FROM (SELECT *, lower(regexp_replace(name, '[^A-Za-z0-9]', '', 'g')) AS folded FROM wanted)
+JOIN export_headers USING (dataset)
+LEFT JOIN found USING (file_id, name)
+LEFT JOIN spare USING (file_id, folded)
+GROUP BY file_id, dataset
+"""

@@ -8,6 +8,7 @@ from reshapekit.operators.hierarchy import lookups
 from reshapekit.operators.hierarchy.cycles import find_cycles
 from reshapekit.operators.hierarchy.documents import DEFAULT_PAGE_SIZE, tree_documents
 from reshapekit.operators.hierarchy.rollup import subtree_sums
+from reshapekit.operators.hierarchy.routes import common_ancestors, nested_sets
 from reshapekit.operators.hierarchy.walks import ancestor_closure, rebuild_paths
 from reshapekit.plans.postings import with_exact_cost
 from reshapekit.sinks.files import sink_lines
@@ -73,6 +74,11 @@ def audit_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_places(lookups.audit_hierarchy(_nodes(spark, data_dir)))
 
 
+def reattach_orphan_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a new parent for each place that lost its own, from its stored path."""
+    return _as_places(lookups.adoptive_parents(_nodes(spark, data_dir)))
+
+
 def rebuild_place_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all paths and depths from parent links, marking orphaned and looping branches."""
     return _as_places(rebuild_paths(_nodes(spark, data_dir)))
@@ -83,6 +89,18 @@ def place_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_places(ancestor_closure(_nodes(spark, data_dir)))
 
 
+def place_nested_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the places so that everything at and below a place is one range of numbers."""
+    return _as_places(nested_sets(_nodes(spark, data_dir)))
+
+
+def account_common_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for each account, the lowest place that covers all the places it has posted to."""
+    visits = read_table(spark, data_dir, "postings").select("acc", F.col("place_id").alias("id"))
+    covering = common_ancestors(visits, _nodes(spark, data_dir), ["acc"])
+    return covering.withColumnRenamed("n_nodes", "n_places")
+
+
 def find_parent_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the places whose parent links lead back to themselves."""
     return _as_places(find_cycles(_nodes(spark, data_dir)))

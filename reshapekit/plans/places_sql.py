@@ -135,3 +135,48 @@ SELECT ancestor_id AS place_id, count(*) AS n_places,
 FROM walks LEFT JOIN own USING (place_id)
 GROUP BY ancestor_id
 """
+
+# Every place with each place above it, once loops are opened at their least id.
+_OPENED = f"""
+{_WALKS}, tops AS (
+    SELECT place_id FROM walks WHERE next_id = place_id AND place_id = list_min(visited)
+), opened AS (
+    SELECT * FROM walks w WHERE NOT EXISTS (
+        SELECT 1 FROM tops t WHERE list_contains(w.visited[:w.distance], t.place_id)
+    )
+)
+"""
+
+PLACE_NESTED_SETS = f"""
+{_OPENED}, numbered AS (
+    SELECT place_id, arg_max(ancestor_id, distance) AS top_id,
+           row_number() OVER (ORDER BY list(ancestor_id ORDER BY distance DESC)) - 1 AS first_number
+    FROM opened GROUP BY place_id
+)
+SELECT n.*, first_number + count(*) - 1 AS last_number
+FROM numbered n JOIN opened o ON o.ancestor_id = n.place_id
+GROUP BY n.place_id, top_id, first_number
+"""
+
+ACCOUNT_COMMON_PLACES = f"""
+{_OPENED}, visits AS (
+    SELECT acc, place_id, count(*) OVER (PARTITION BY acc) AS n_places
+    FROM (SELECT DISTINCT acc, place_id FROM postings JOIN places USING (place_id))
+), above AS (
+    SELECT acc, n_places, ancestor_id, min(distance) AS distance, count(*) = n_places AS covers
+    FROM visits JOIN opened USING (place_id) GROUP BY acc, n_places, ancestor_id
+)
+SELECT acc, n_places, arg_min(ancestor_id, distance) FILTER (covers) AS ancestor_id,
+       (nullif(count(*) FILTER (covers), 0) - 1)::INTEGER AS ancestor_depth
+FROM above GROUP BY acc, n_places
+"""
+
+REATTACH_ORPHAN_PLACES = f"""
+SELECT place_id, parent_id AS lost_parent_id,
+       arg_max(ancestor_id, ancestor_level)
+           FILTER (ancestor_id <> place_id AND ancestor_id IN (SELECT place_id FROM places))
+           AS new_parent_id
+FROM places LEFT JOIN ({ANCESTORS_FROM_PATHS}) USING (place_id)
+WHERE parent_id <> -1 AND parent_id NOT IN (SELECT place_id FROM places)
+GROUP BY place_id, parent_id
+"""

@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reshapekit.functions.arrays import sorted_union
-from reshapekit.functions.decimals import cast_decimal, exact_sum
+from reshapekit.functions.dates import parse_date
+from reshapekit.functions.decimals import cast_decimal, exact_sum, summable_parts, total_of_parts
 from reshapekit.functions.text import hash_key
 from reshapekit.operators.aggregates import (
     collect_by_key,
@@ -13,12 +15,13 @@ from reshapekit.operators.aggregates import (
     union_arrays_by_key,
 )
 from reshapekit.operators.joins import set_difference
-from reshapekit.operators.keys import key_collisions
-from reshapekit.operators.positional import limit_rows, row_ids
-from reshapekit.operators.ranges import expand_range, step_counts
+from reshapekit.operators.keys import key_collisions, key_splits, new_dense_keys
+from reshapekit.operators.positional import limit_rows, row_ids, running_sums
+from reshapekit.operators.ranges import collapse_ranges, expand_range, step_counts
 from reshapekit.operators.sketches import heavy_keys
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.files import sink_json
+from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.sqlite_table import SqliteTable
 from reshapekit.sources.archive import read_table
 from reshapekit.storage import working_folder
@@ -36,6 +39,10 @@ KEY_COLUMNS = ("acc", "date_text")
 # The columns that the streams keep of a posting.
 LEDGER_COLUMNS = ("posting_id", "acc", "date_text", "credit", "posted_at")
 
+# The ways in which value dates are typed. Leading zeros are optional.
+VALUE_DATE_FORMATS = ("d/M/yyyy", "d-M-yyyy")
+
+ACCOUNT_KEY = "acc bigint, account_key bigint"
 COST_RECORD = "posting_id bigint, cost decimal(38,18)"
 
 
@@ -77,6 +84,12 @@ def credit_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnsRenamed({"n_rows": "n_postings", "n_owners": "n_accounts"})
 
 
+def account_active_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse the days on which each account posted into ranges of consecutive days."""
+    postings = read_table(spark, data_dir, "postings").withColumn("posted_day", _posted_day())
+    return collapse_ranges(postings, ["acc"], "posted_day").toDF("acc", "first_day", "last_day")
+
+
 def costs_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing credits and costs with zero, and turn costs into exact decimals."""
     postings = with_exact_cost(read_table(spark, data_dir, "postings").fillna({"credit": 0}))
@@ -88,7 +101,7 @@ def account_statements_json(
 ) -> DataFrame:
     """Export one JSON statement per account and day: exact total, currencies and entries."""
     statements = nest_rows(
-        _statement_lines(spark, data_dir),
+        _distinct_costs(spark, data_dir, "ccy").withColumn("posted_day", _posted_day()),
         into="entries",
         fields=["posting_id", "cost"],
         keys=["acc", "posted_day"],
@@ -101,7 +114,7 @@ def account_statements_json(
 def page_account_statements(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """Split each account's whole history into statement pages, however busy the account is."""
     return nest_pages(
-        _statement_lines(spark, data_dir).select("acc", *POSTING_ORDER, "cost"),
+        _distinct_costs(spark, data_dir),
         into="entries",
         fields=["posting_id", "cost"],
         keys=["acc"],
@@ -111,6 +124,15 @@ def page_account_statements(spark: SparkSession, data_dir: str, page_size: int =
     )
 
 
+def account_running_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every posting its account's exact balance so far, however busy the account is."""
+    costs = _distinct_costs(spark, data_dir)
+    high, low = summable_parts("cost")
+    summed = running_sums(costs, ["acc"], POSTING_ORDER, high=high, low=low)
+    balance = total_of_parts(F.col("high"), F.col("low")).alias("balance")
+    return summed.select(*costs.columns, balance)
+
+
 def unique_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every row, copies included, with an id of its own, without a shuffle."""
     tagged = row_ids(read_table(spark, data_dir, "postings"), "row_id")
@@ -146,6 +168,25 @@ def hash_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hash_key_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts and dates that get several database keys, as the date's spelling varies."""
+    meanings = {"date_text": parse_date(F.trim("date_text"), *VALUE_DATE_FORMATS)}
+    splits = key_splits(read_table(spark, data_dir, "postings"), KEY_COLUMNS, meanings)
+    return splits.withColumnsRenamed({"date_text_meaning": "value_date", "key": "db_id"})
+
+
+def assign_account_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a table that gives each account a small key, in order of its first posting.
+
+    A rerun with the same ``output`` numbers only the new accounts, so no key ever changes.
+    """
+    folder = output or working_folder(spark, "account-keys")
+    table = KeyedTable(spark, folder, T.StructType.fromDDL(ACCOUNT_KEY), ["acc"], ["account_key"])
+    postings = read_table(spark, data_dir, "postings")
+    table.upsert(new_dense_keys(postings, table.read(), ["acc"], POSTING_ORDER, "account_key"))
+    return table.read()
+
+
 def hash_keys_to_database(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -198,10 +239,11 @@ def follow_currencies(spark: SparkSession, landing: str, output: str) -> Stream:
     return RunningSummary(accounts, output, keys=["acc"])
 
 
-def _statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _distinct_costs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each posting once: its account, order, further ``columns`` and exact ``cost``."""
     postings = read_table(spark, data_dir, "postings")
-    once = postings.select("acc", *POSTING_ORDER, "cost_amount", "ccy").distinct()
-    return with_exact_cost(once).withColumn("posted_day", _posted_day())
+    once = postings.select("acc", *POSTING_ORDER, *columns, "cost_amount").distinct()
+    return with_exact_cost(once).drop("cost_amount")
 
 
 def _keyed(postings: DataFrame) -> DataFrame:

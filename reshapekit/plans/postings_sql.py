@@ -104,3 +104,35 @@ SELECT acc, list_sort(list_distinct(flatten(list(coalesce(ccy, []))))) AS ccy,
        max(posted_at) AS last_posted
 FROM postings GROUP BY acc
 """
+
+ACCOUNT_RUNNING_COSTS = f"""
+SELECT acc, posted_at, posting_id, cost,
+       coalesce(sum(cost) OVER (PARTITION BY acc ORDER BY posted_at, posting_id), 0) AS balance
+FROM (SELECT DISTINCT ON (posting_id) *, {COST} AS cost FROM postings)
+"""
+
+ACCOUNT_ACTIVE_RANGES = """
+WITH days AS (
+    SELECT *, day - lag(day) OVER (PARTITION BY acc ORDER BY day) IS DISTINCT FROM 1 AS opens
+    FROM (SELECT DISTINCT acc, posted_at::DATE AS day FROM postings)
+)
+SELECT acc, min(day) AS first_day, max(day) AS last_day
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY acc ORDER BY day) AS run FROM days)
+GROUP BY acc, run
+"""
+
+HASH_KEY_SPLITS = r"""
+WITH spellings AS (
+    SELECT DISTINCT acc, date_text,
+           try_strptime(trim(date_text, ' '), ['%d/%m/%Y', '%d-%m-%Y'])::DATE AS value_date
+    FROM postings WHERE regexp_full_match(date_text, ' *\d\d?[-/]\d\d?[-/]\d{4} *')
+)
+SELECT *, count(*) OVER (PARTITION BY acc, value_date) AS n_keys,
+       sha256(acc::VARCHAR || date_text) AS db_id
+FROM spellings WHERE acc IS NOT NULL AND value_date IS NOT NULL QUALIFY n_keys > 1
+"""
+
+ASSIGN_ACCOUNT_KEYS = """
+SELECT acc, row_number() OVER (ORDER BY min((posted_at, posting_id))) AS account_key
+FROM postings GROUP BY acc
+"""

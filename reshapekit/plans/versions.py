@@ -2,18 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit.functions.decimals import exact_sum
 from reshapekit.operators.aggregates import latest_per_key, nest_rows
 from reshapekit.operators.json_parsing import parse_json_array, with_record_array
+from reshapekit.operators.positional import with_previous
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.files import sink_json
 from reshapekit.sources.archive import read_table
 from reshapekit.storage import working_folder
 
+# The order in which reports were sent; the id settles equal times.
+REPORT_ORDER = ("reported_at", "report_id")
+
 VERSION_COUNT = T.StructType().add("version", "string").add("count", T.DecimalType(38, 0))
 
 # An exported summary, with the member names that its readers expect.
@@ -45,7 +49,7 @@ def export_version_summaries(
 
 def nest_version_totals(spark: SparkSession, data_dir: str, total_users: int = 100500) -> DataFrame:
     """Wrap the totals per version of all reports into one record, beside a given user total."""
-    total = F.when(F.count("count") > 0, exact_sum("count", scale=0)).alias("count")
+    total = _count_total(F.col("count")).alias("count")
     totals = parse_version_arrays(spark, data_dir).groupBy("version").agg(total)
     header = {"total_users": F.lit(total_users)}
     return nest_rows(totals, "version_data", VERSION_COUNT.names, header=header)
@@ -56,7 +60,7 @@ def version_major_pivot(
 ) -> DataFrame:
     """Show each app's latest report as one row, with its counts summed by major version."""
     reports = read_table(spark, data_dir, "version_reports")
-    latest = latest_per_key(reports, ["app"], ["reported_at", "report_id"])
+    latest = latest_per_key(reports, ["app"], REPORT_ORDER)
     parsed = with_record_array(latest, "versions_json", "elements", VERSION_COUNT)
     header = ["app", "report_id", "total_users"]
     major = F.substring_index("version", ".", 1)
@@ -71,6 +75,32 @@ def version_major_pivot(
     return counts.groupBy(*header).agg(*cells)
 
 
+def version_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each report with its app's one before, listing the versions whose count changed.
+
+    A count is NULL where a report has none for the version. Reports without elements are skipped.
+    """
+    reports = _distinct_reports(spark, data_dir, "app", "reported_at", "versions_json")
+    parsed = with_record_array(reports, "versions_json", "elements", VERSION_COUNT)
+    usable = parsed.where(F.size("elements") > 0).drop("versions_json")
+    pairs = with_previous(usable, ["app"], REPORT_ORDER, ["report_id", "elements"])
+    sides = F.posexplode(F.array("previous.elements", "elements")).alias("side", "counts")
+    old, new = [_count_total(F.when(F.col("side") == side, F.col("count"))) for side in (0, 1)]
+    return (
+        pairs.dropna(subset="previous")
+        .select("app", "report_id", F.col("previous.report_id").alias("previous_report_id"), sides)
+        .select("*", F.inline("counts"))
+        .groupBy("app", "report_id", "previous_report_id", "version")
+        .agg(old.alias("old_count"), new.alias("new_count"))
+        .where(~F.col("old_count").eqNullSafe(F.col("new_count")))
+    )
+
+
+def _count_total(count: Column) -> Column:
+    """The exact sum of a group's counts; NULL if it has none."""
+    return F.when(F.count(count) > 0, exact_sum(count, scale=0))
+
+
 def _distinct_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each report once. Rows that share a ``report_id`` are redelivered copies."""
     return read_table(spark, data_dir, "version_reports").select("report_id", *columns).distinct()

@@ -52,3 +52,18 @@ SELECT app, report_id, total_users,
 FROM latest LEFT JOIN majors USING (report_id)
 GROUP BY app, report_id, total_users
 """
+
+VERSION_COUNT_CHANGES = f"""
+{_ELEMENTS}, pairs AS (
+    SELECT app, report_id,
+           lag(report_id) OVER (PARTITION BY app ORDER BY reported_at, report_id) AS previous_id
+    FROM reports SEMI JOIN elements USING (report_id) QUALIFY previous_id IS NOT NULL
+), totals AS (
+    SELECT report_id AS id, version, sum(count) AS total FROM elements GROUP BY ALL
+)
+SELECT app, report_id, previous_id AS previous_report_id, version,
+       max(total) FILTER (id = previous_id) AS old_count,
+       max(total) FILTER (id = report_id) AS new_count
+FROM (SELECT *, unnest([previous_id, report_id]) AS id FROM pairs) JOIN totals USING (id)
+GROUP BY ALL HAVING old_count IS DISTINCT FROM new_count
+"""

@@ -1,19 +1,28 @@
-"""Headerless CSV files, read under a column descriptor."""
+"""CSV files, read under a column descriptor."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from reshapekit.functions.columns import as_column
-from reshapekit.functions.csv_fields import DATE_FORMAT, NULL_TOKEN, parse_as
+from reshapekit.functions.columns import as_column, evaluate_once
+from reshapekit.functions.csv_fields import (
+    DATE_FORMAT,
+    NULL_TOKEN,
+    field_value,
+    parse_as,
+    split_fields,
+)
+from reshapekit.functions.headers import field_positions
+from reshapekit.functions.text import is_blank
+from reshapekit.operators.joins import join_summary
 from reshapekit.schemas.descriptor import Descriptor
 
 
 def scan_csv_descriptor(
     spark: SparkSession, path: str, descriptor_path: str, **options
 ) -> DataFrame:
-    """Read the CSV files at ``path`` under the descriptor file at ``descriptor_path``.
+    """Read the headerless files at ``path`` under the descriptor file at ``descriptor_path``.
 
     See :func:`read_described` for the rules and options.
     """
@@ -27,7 +36,7 @@ def read_described(
     date_format: str = DATE_FORMAT,
     **options,
 ) -> DataFrame:
-    """Read CSV files as they were delivered, with a batch or a stream reader.
+    """Read headerless files as they were delivered, with a batch or a stream reader.
 
     Every line that is not blank gives a row, and surplus fields are dropped. A field is NULL
     if it is missing, unquoted and empty, the null token, or not of its type. Only doubles may
@@ -46,3 +55,34 @@ def read_described(
         value = parse_as(text, column.type_name, date_format)
         columns.append(value.alias(column.name, metadata=column.metadata))
     return fields.select(*columns)
+
+
+def scan_csv_by_header(spark: SparkSession, path: str, descriptor_path: str) -> DataFrame:
+    """Read files whose headers differ, taking each column from wherever its file has it.
+
+    Spark's reader goes by position, so a sender who drops or swaps a column silently fills the
+    wrong ones. Here a column that a file lacks is NULL, and one that it respells is still found.
+    Fields are trimmed where the descriptor says so. Blank lines and repeated headers are skipped.
+    """
+    columns = Descriptor.load(spark, descriptor_path).columns
+    lines = (
+        spark.read.text(path)
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .where(~is_blank("value"))
+    )
+    names = F.lit([column.name for column in columns])
+    # One task reads a file's first block, in order, so the header has the least id in it.
+    layouts = (
+        lines.where(F.col("file_block_start") == 0)
+        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("value", "number").alias("header"))
+        .withColumn("positions", field_positions(split_fields("header"), names))
+    )
+    records = join_summary(lines, layouts, "file_path").where(F.col("value") != F.col("header"))
+
+    typed = []
+    for number, column in enumerate(columns):
+        text = field_value(F.get("fields", F.col("positions")[number]), column.trim)
+        typed.append(parse_as(text, column.type_name).alias(column.name, metadata=column.metadata))
+    return evaluate_once(records, "fields", split_fields("value")).select(*typed)

@@ -9,6 +9,7 @@ from reshapekit.operators.hierarchy import lookups
 from reshapekit.operators.hierarchy.cycles import find_cycles
 from reshapekit.operators.hierarchy.documents import tree_documents
 from reshapekit.operators.hierarchy.rollup import subtree_sums
+from reshapekit.operators.hierarchy.routes import common_ancestors, nested_sets
 from reshapekit.operators.hierarchy.walks import ancestor_closure, rebuild_paths
 from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows
@@ -75,6 +76,13 @@ def status(parents: dict, node: int) -> str:
     return "cyclic" if beyond in parents else "rooted" if beyond in (None, -1) else "orphaned"
 
 
+def route(parents: dict, node: int) -> list[int]:
+    steps = walk(parents, node)
+    if status(parents, node) == "cyclic":
+        steps = steps[: steps.index(min(walk(parents, steps[-1]))) + 1]
+    return steps[::-1]
+
+
 def test_closure(nodes, parents):
     expected = [(n, a, d) for n in parents for d, a in enumerate(walk(parents, n))]
     assert_rows(ancestor_closure(nodes), expected)
@@ -130,6 +138,33 @@ def test_documents_hold_every_node_once_below_its_parent(nodes, parents, page_si
         assert all(pages[number] == page_size for number in range(len(pages) - 1))
 
 
+def test_a_nested_set_is_exactly_the_subtree(nodes, parents):
+    routes = {node: route(parents, node) for node in parents}
+    numbers = {node: n for n, node in enumerate(sorted(parents, key=routes.get))}
+    sets = nested_sets(nodes).collect()
+    assert sorted(row.id for row in sets) == sorted(parents)
+    for node, top, first, last in sets:
+        assert (top, first) == (routes[node][0], numbers[node])
+        assert {numbers[n] for n in parents if node in routes[n]} == set(range(first, last + 1))
+
+
+def test_common_ancestors(spark, nodes, parents):
+    rng = random.Random(5)
+    in_order = sorted(parents, key=lambda node: route(parents, node))
+    groups = {n: rng.choices(in_order[n : n + 9], k=4) for n in range(len(in_order))}
+
+    def lowest(group):
+        shared = [a for a in route(parents, group[0]) if all(a in route(parents, n) for n in group)]
+        return (shared[-1], len(shared) - 1) if shared else (None, None)
+
+    unknown = 7777
+    rows = [(key, node) for key, group in groups.items() for node in [*group, unknown]]
+    assert_rows(
+        common_ancestors(inline_table(spark, rows, "key int, id bigint"), nodes, ["key"]),
+        [(key, len(set(group)), *lowest(group)) for key, group in groups.items()],
+    )
+
+
 def test_a_very_long_loop_stays_cheap(spark):
     size = 20_000
     ring = spark.range(size).withColumns({"parent_id": (F.col("id") + 7) % size, "one": F.lit(1)})
@@ -182,3 +217,18 @@ def test_audit(spark):
         [(3, "missing_parent"), (4, "own_parent"), (7, "bad_path")]
         + [(node, problem) for node in (4, 5) for problem in ("bad_path", "bad_depth")],
     )
+
+
+def test_orphans_are_adopted_by_their_nearest_surviving_ancestor(spark):
+    rows = [
+        (1, "root", -1, "", 0),
+        (2, "child", 1, "/1", 1),
+        (3, "lost its parent", 90, "/1/2/90", 3),
+        (4, "names itself", 91, "/1/x/4/91", 4),
+        (5, "no survivor", 92, "/93/92", 2),
+        (6, "no path", 92, None, None),
+    ]
+    assert_rows(
+        lookups.adoptive_parents(inline_table(spark, rows, STORED)),
+        [(3, 90, 2), (4, 91, 1), (5, 92, None), (6, 92, None)],
+    )

@@ -201,6 +201,21 @@ def test_key_cardinality_counts_only_strings(lines, documents):
     assert_rows(json_keys.json_key_cardinality(lines, "line", ["b"]), expected)
 
 
+def test_drafted_record_types_are_ddl_that_fits_the_values(spark):
+    table = lines_of(
+        spark,
+        '{"s": "a", "o": {"n": 1, "x": 1, "on": true, "a`.b": 1, "void": null}}',
+        '{"s": "a", "o": {"n": 2, "x": 2.0, "on": null, "a`.b": {}}}',
+        '{"s": 1, "o": []}',
+    )
+    drafted = json_keys.draft_record_types(table, "line", ["o"], "s")
+    drafts = {row.source: row for row in drafted.collect()}
+    assert (drafts["a"].n_rows, drafts[None][1:]) == (2, (1, ""))
+    assert T.StructType.fromDDL(drafts["a"].record_type) == T.StructType.fromDDL(
+        "`a``.b` string not null, n bigint not null, on boolean, void string, x double not null"
+    )
+
+
 def test_sample_drift(lines, documents):
     sample = {"a": "x", "b": {"c": "x", "größe": "x"}}
     counts = Counter()

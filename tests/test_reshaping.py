@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import count, groupby
 
 import pytest
 from hypothesis import given
@@ -9,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reshapekit.operators import aggregates, positional
-from reshapekit.operators.joins import set_difference
-from reshapekit.operators.keys import key_collisions
+from reshapekit.operators.history import merge_patches, record_history
+from reshapekit.operators.joins import dangling_references, set_difference
 from reshapekit.operators.pivot import pivot_conflicts, pivot_first
-from reshapekit.operators.ranges import expand_range, step_counts
+from reshapekit.operators.ranges import collapse_ranges, expand_range, step_counts
 from reshapekit.operators.spread import array_widths, arrays_to_columns, column_totals
 from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, session_settings
@@ -169,6 +170,47 @@ def test_previous_row_crosses_blocks_but_not_groups(table, block_rows):
     assert_rows(paired.select("seq", "last"), expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_sums_carry_over_from_range_to_range(spark, table, keys):
+    expected = []
+    for rows in groups().values() if keys else [ROWS]:
+        for end, row in enumerate(rows, start=1):
+            values = [r[2] for r in rows[:end] if r[2] is not None]
+            expected.append((row[0], end, sum(values) if values else None))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        summed = positional.running_sums(table, keys, ["seq"], n=F.lit(1), sum=F.col("attribute"))
+    assert len(summed.inputFiles()) > 1
+    assert_rows(summed.select("seq", "n", "sum"), expected)
+
+
+def test_history_has_a_row_for_each_run_of_equal_records(table):
+    expected = []
+    for key, rows in groups().items():
+        starts = [next(run) for _, run in groupby(rows, key=lambda row: row[3])]
+        for number, (row, after) in enumerate(zip(starts, [*starts[1:], [None]])):
+            expected.append((key, row[0], row[3], ["value"] if number else None, after[0]))
+    assert_rows(record_history(table.select("key", "seq", "value"), ["key"], ["seq"]), expected)
+
+
+def test_patches_replace_and_remove_only_the_entries_that_they_name(spark):
+    rows = [
+        ("a", 3, {"y": None, "z": ""}),
+        ("a", 1, {"x": "old", "y": "removed", "w": "kept", "z": None}),
+        ("a", 2, {"x": "new"}),
+        ("a", 4, None),
+        (None, 1, {}),
+    ]
+    table = inline_table(spark, rows, "key string, seq int, state map<string,string>")
+    merged = merge_patches(table, ["key"], "state", ["seq"])
+    assert dict(merged.collect()) == {"a": {"w": "kept", "x": "new", "z": ""}, None: {}}
+
+
+def test_references_with_a_null_part_do_not_dangle(spark):
+    rows = inline_table(spark, [(1, "a"), (1, "b"), (1, "b"), (None, "c")], "n int, code string")
+    keys = inline_table(spark, [(1, "a"), (1, "a"), (2, "b"), (1, None)], "id int, name string")
+    assert_rows(dangling_references(rows, ["n", "code"], keys), [(1, "b", 2)])
+
+
 def test_preview_is_repeatable(table):
     assert [row.seq for row in positional.limit_rows(table, 3, ["seq"]).collect()] == [0, 3, 6]
     assert positional.limit_rows(table).count() == 20
@@ -194,6 +236,18 @@ def test_ranges_and_their_step_counts(spark, rows):
     assert_rows(step_counts(table, "n", "owner", chunk=4), counts)
 
 
+@given(CREDITS)
+def test_collapsed_ranges_are_the_longest_runs(spark, rows):
+    present = {row for row in rows if row[1] is not None}
+    expected = [
+        (owner, n, next(end for end in count(n) if (owner, end + 1) not in present))
+        for owner, n in present
+        if (owner, n - 1) not in present
+    ]
+    table = inline_table(spark, rows, "owner int, n int")
+    assert_rows(collapse_ranges(table, ["owner"], "n"), expected)
+
+
 def test_one_long_range_is_shared_among_tasks(spark):
     n = 3_000_000
     expanded = expand_range(inline_table(spark, [(n,)], "n int"), "n")
@@ -216,12 +270,3 @@ def test_arrays_spread_in_place(spark):
     assert array_widths(table, ["a", "c"]) == {"a": 3, "c": 1}
     with pytest.raises(ValueError, match="no columns"):
         arrays_to_columns(table, {"absent": 1})
-
-
-def test_key_collisions_ignore_repeats_and_nulls(spark):
-    rows = [(7, "14-1"), (7, "14-1"), (71, "4-1"), (714, "-1"), (8, "x"), (8, "x"), (None, "8x")]
-    found = key_collisions(inline_table(spark, rows, "acc int, day string"), ["acc", "day"])
-    assert_rows(
-        found.select("acc", "day", "n_sharing"), [(7, "14-1", 3), (71, "4-1", 3), (714, "-1", 3)]
-    )
-    assert found.agg(F.count_distinct("key"), F.count_distinct("separated_key")).first() == (1, 3)

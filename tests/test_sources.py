@@ -7,11 +7,11 @@ from pyspark.errors import AnalysisException
 from reshapekit.plans.people import read_priced_people
 from reshapekit.schemas.binding import BindingError
 from reshapekit.sources.archive import read_schema_text
-from reshapekit.sources.csv_files import scan_csv_descriptor
+from reshapekit.sources.csv_files import scan_csv_by_header, scan_csv_descriptor
 from reshapekit.sources.json_files import scan_json_inferred, scan_json_sample
 from reshapekit.sources.small_tables import inline_table, temp_view
 from reshapekit.sources.whole_files import scan_whole_text
-from tests.helpers import assert_rows, descriptor_text, write_file
+from tests.helpers import assert_rows, descriptor_text, session_settings, write_file
 from tests.json_model import UNSOUND
 
 
@@ -64,6 +64,27 @@ def test_csv_fields_fail_one_by_one(spark, tmp_path):
     assert loaded.count() == len(rows)
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "16"])
+def test_csv_columns_are_found_by_each_files_own_header(spark, tmp_path, split_bytes):
+    files = {
+        "plain": "id,geo_lat,note\n1,1.5,a\n\nid,geo_lat,note\n2,x,null\n",
+        "swapped": '"note",,id,extra\n"b, c",?,3,?\nshort',
+        "respelled": "GEO.LAT,ID,id\r\n4.5,?,4",
+        "header only": "id\n",
+        "empty": "",
+    }
+    for name, text in files.items():
+        write_file(tmp_path / "in" / name, text)
+    descriptor = descriptor_text(id="integer", geo_lat="double", note="string")
+    described = write_file(tmp_path / "descriptor.json", descriptor)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(
+            scan_csv_by_header(spark, str(tmp_path / "in"), described),
+            [(1, 1.5, "a"), (2, None, None), (3, None, "b, c"), (None, None, "short")]
+            + [(4, 4.5, None)],
+        )
+
+
 def test_csv_options(spark, tmp_path):
     loaded = scan_csv_descriptor(
         spark,
