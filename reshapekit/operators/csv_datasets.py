@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit import storage
-from reshapekit.functions.columns import as_column
+from reshapekit.operators.spread import filled_counts
 from reshapekit.schemas.descriptor import Descriptor, DescriptorError
 from reshapekit.sinks.versioned_table import VersionedTable
 from reshapekit.sources.csv_files import read_described
@@ -82,15 +82,12 @@ def null_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
 
 
 def _null_counts(dataset: str, table: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(dataset).alias("dataset"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.metadata["_type"]).alias("type_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(as_column(field.name).isNull()).alias("n_null"),
-        )
-        for field in table.schema
-    ]
-    counts = table.agg(F.array(*columns).alias("columns"))
-    return counts.select(F.inline("columns")).where(F.col("n_rows") > 0)
+    type_names = F.lit([field.metadata["_type"] for field in table.schema])
+    counts = filled_counts(table).where(F.col("n_rows") > 0)
+    return counts.select(
+        F.lit(dataset),
+        "column_name",
+        F.map_from_arrays(F.lit(table.columns), type_names)[F.col("column_name")],
+        "n_rows",
+        F.col("n_rows") - F.col("n_filled"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_columns
+from reshapekit.storage import materialize
 
 
 def join_summary(
@@ -13,11 +14,11 @@ def join_summary(
 ) -> DataFrame:
     """Join rows to an aggregate that has one row per join key.
 
-    Adaptive execution splits the partition of a hot key over many tasks, but only if both sides
-    come straight from a shuffle. An aggregate would lend the join its own partitioning, so it
-    is redistributed first. Spark still broadcasts it if it turns out to be small.
+    The aggregate is written first, so that Spark knows its size before it plans the join. A small
+    one is broadcast and the rows stay where they are. With a large one, both sides come straight
+    from a shuffle, which adaptive execution needs in order to split a hot key over many tasks.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(materialize(summary, "summary"), on, how)
 
 
 def set_difference(

@@ -38,6 +38,12 @@ def with_members(
     return parsed.where(sound).withColumns(found).drop(_PARSED)
 
 
+def infer_records(df: DataFrame, column: str, expected: T.StructType | None = None) -> T.StructType:
+    """One nested schema for all sound objects. ``expected`` settles the types they leave open."""
+    documents = with_members(df, column, {"_document": ()})
+    return infer_schema(documents, F.col("_document"), expected)
+
+
 def with_typed(
     df: DataFrame, column: str, into: str, data_type: T.StructType | T.MapType
 ) -> DataFrame:

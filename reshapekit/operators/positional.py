@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import ColumnOrName, as_column, as_columns
-from reshapekit.operators.joins import join_summary
 from reshapekit.sources.small_tables import inline_table
 from reshapekit.storage import materialize
 
@@ -39,13 +38,8 @@ def row_ids_by_key(
     df: DataFrame, name: str, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Number each group's rows from 0. Unlike a window, this sorts a hot group in parallel."""
-    numbered = row_ids(df, name, [*keys, *order])
-    if not keys:
-        return numbered
-    grouped = numbered.withColumn("_group", F.struct(*as_columns(keys)))
-    starts = grouped.groupBy("_group").agg(F.min(as_column(name)).alias("_start"))
-    within = as_column(name) - F.col("_start")
-    return join_summary(grouped, starts, "_group").withColumn(name, within).drop("_group", "_start")
+    counted = running_sums(df, keys, order, _count=F.lit(1))
+    return counted.withColumn(name, F.col("_count") - 1).drop("_count")
 
 
 def zip_by_position(

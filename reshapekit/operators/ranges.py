@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from reshapekit.functions.columns import as_column, as_columns
 from reshapekit.operators.positional import row_ids
+from reshapekit.session import task_slots
 
 # The longest stretch of a range that is ever built as one array.
 CHUNK = 65_536
@@ -25,7 +26,7 @@ def expand_range(df: DataFrame, column: str, chunk: int = CHUNK) -> DataFrame:
 
     start = F.col("_start")
     # The pieces are small until they expand, so adaptive execution must not merge them.
-    tasks = df.sparkSession.sparkContext.defaultParallelism
+    tasks = task_slots(df.sparkSession)
     long = (
         df.where(n >= chunk)
         .withColumn("_start", _chunk_starts(n, chunk))

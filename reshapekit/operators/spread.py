@@ -42,3 +42,11 @@ def column_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count("value").alias("n_filled"), F.sum("value").alias("total")
     )
     return totals.select(F.get(names, "position").alias("column_name"), "n_filled", "total")
+
+
+def filled_counts(df: DataFrame) -> DataFrame:
+    """``column_name``, the table's ``n_rows`` and ``n_filled`` for each column of any type."""
+    filled = F.array(*[F.count(as_column(name)) for name in df.columns]).alias("n_filled")
+    columns = F.inline(F.arrays_zip(F.lit(df.columns).alias("column_name"), "n_filled"))
+    counts = df.agg(F.count("*").alias("n_rows"), filled).select("n_rows", columns)
+    return counts.select("column_name", "n_rows", "n_filled")

@@ -1,6 +1,7 @@
 """Jobs on ``person_lines``: JSON documents of people, each with a free price text."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from reshapekit.functions.money import USD_PATTERN, usd_double, usd_matches
 from reshapekit.functions.text import hash_key, nth_regex_match
 from reshapekit.operators import json_flatten
 from reshapekit.operators.json_checks import check_json_lines
-from reshapekit.operators.json_parsing import parse_records, with_members, with_typed
+from reshapekit.operators.json_parsing import infer_records, parse_records, with_members, with_typed
 from reshapekit.operators.json_tree import json_field_types, json_type_conflicts
 from reshapekit.operators.prices import amount_totals, explode_amounts
+from reshapekit.operators.relational import split_into_tables
 from reshapekit.operators.sketches import approx_quantiles
+from reshapekit.operators.spread import filled_counts
 from reshapekit.schemas.binding import bind_schema
+from reshapekit.sinks.files import sink_parquet
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.quarantine import sink_checked
 from reshapekit.sources.archive import read_for_parsing
@@ -80,6 +84,22 @@ def flattened_record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.select("first_line_id", "fields", "n_rows")
 
 
+def split_person_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the feed as flat tables, one more for each array, and count their filled cells.
+
+    The schema is inferred. ``line_id`` links the tables. Columns without a value are not listed.
+    """
+    lines = _lines(spark, data_dir).select("line_id", "raw_line")
+    typed = with_typed(lines, "raw_line", "person", infer_records(lines, "raw_line"))
+    output = output or working_folder(spark, "person-tables")
+    reports = [
+        filled_counts(sink_parquet(table, f"{output}/{name}")).select(F.lit(name), "*")
+        for name, table in split_into_tables(typed.drop("raw_line"), "people", ["line_id"]).items()
+    ]
+    counts = reduce(DataFrame.union, reports).where(F.col("n_filled") > 0)
+    return counts.toDF("table_name", "column_name", "n_rows", "n_filled")
+
+
 def quarantine_person_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -23,6 +23,17 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to plan for where Spark cannot size the work by itself.
+
+    This is the number of cores, unless the cluster grows on demand and may not have them yet.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open, for the length of a ``with`` block."""

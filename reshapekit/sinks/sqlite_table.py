@@ -18,6 +18,7 @@ from reshapekit import storage
 from reshapekit.functions.columns import as_columns
 from reshapekit.operators.aggregates import latest_per_key
 from reshapekit.schemas.binding import bind_schema
+from reshapekit.session import task_slots
 from reshapekit.sinks.partitions import DEFAULT_BATCH_SIZE, execute_batches, for_each_partition
 from reshapekit.task_files import mounted_path
 
@@ -51,7 +52,7 @@ class SqliteTable:
         self._files = _ShardFiles(mounted_path(folder), columns, stored, keys, order)
         layout = f"{folder}/layout.json"
         if not storage.exists(spark, layout):
-            shards = shards or spark.sparkContext.defaultParallelism
+            shards = shards or task_slots(spark)
             storage.write_small_file(spark, layout, json.dumps({"shards": shards}))
         self._shards = json.loads(storage.read_small_file(spark, layout))["shards"]
 

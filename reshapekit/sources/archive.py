@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit import storage
+from reshapekit.session import task_slots
 
 TABLES = {
     "schema_files": "dataset string, schema_kind string, schema_text string",
@@ -54,7 +55,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     size = storage.file_size(spark, f"{data_dir}/{name}.parquet")
     if size is None or size > _ROW_GROUP_BYTES:
         return table
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    tasks = min(task_slots(spark), size // _BYTES_WORTH_A_TASK)
     return table.repartition(tasks, table.columns[0]) if tasks > 1 else table
 
 

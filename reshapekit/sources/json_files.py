@@ -6,13 +6,12 @@ blank gives exactly one row, which is all NULL unless the line is one complete J
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit import storage
 from reshapekit.functions.text import is_blank
-from reshapekit.operators.json_parsing import parse_records, with_members
-from reshapekit.schemas.json_schema import infer_schema, schema_from_sample
+from reshapekit.operators.json_parsing import infer_records, parse_records
+from reshapekit.schemas.json_schema import schema_from_sample
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -32,8 +31,7 @@ def scan_json_inferred(
 
     ``expected`` settles the types that the data leaves open.
     """
-    documents = with_members(_lines(spark, path), "value", {"document": ()})
-    return scan_json(spark, path, infer_schema(documents, F.col("document"), expected))
+    return scan_json(spark, path, infer_records(_lines(spark, path), "value", expected))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

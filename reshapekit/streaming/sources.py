@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reshapekit.session import task_slots
 from reshapekit.sources.archive import TABLES
 
 # Left alone, Spark passes over a file that is a week older than the newest one it has seen.
@@ -23,8 +24,7 @@ def file_stream(spark: SparkSession, **options) -> DataStreamReader:
     """
     defaults = {"maxFileAge": _ANY_AGE}
     if "maxFilesPerTrigger" not in options:
-        cores = spark.sparkContext.defaultParallelism
-        defaults["maxBytesPerTrigger"] = str(cores * _BATCH_BYTES_PER_CORE)
+        defaults["maxBytesPerTrigger"] = str(task_slots(spark) * _BATCH_BYTES_PER_CORE)
     return spark.readStream.options(**defaults | options)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reshapekit.session import unless_set
+from reshapekit.session import task_slots, unless_set
 from reshapekit.sinks.keyed_table import KeyedTable
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -41,16 +41,17 @@ class Stream(ABC):
         """Look for new data every ``interval``; with None, take what is waiting and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self._folder}/_checkpoint")
-        # A stream copies the session's settings as it starts.
-        with unless_set(self._spark, _STATE_SETTINGS):
+        # A stream copies the session's settings as it starts, and keeps its number of partitions.
+        partitions = {"spark.sql.shuffle.partitions": str(task_slots(self._spark))}
+        with unless_set(self._spark, _STATE_SETTINGS | partitions):
             return writer.trigger(**trigger).start()
 
     def run(self, interval: str | None = DEFAULT_INTERVAL) -> None:
         """:meth:`start` the stream and wait until it stops."""
-        cores = self._spark.sparkContext.defaultParallelism
+        tasks = str(task_slots(self._spark))
         # Left alone, Spark looks up each new file in a task of its own, and reads only 32 per task.
         many_small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
             "spark.sql.files.openCostInBytes": "128k",
         }
         with unless_set(self._spark, many_small_files):

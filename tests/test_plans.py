@@ -1,17 +1,18 @@
 """The shapes of physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reshapekit.operators import header_drift
-from reshapekit.operators.aggregates import latest_per_key, union_arrays_by_key
+from reshapekit.operators.aggregates import latest_per_key, nest_pages, union_arrays_by_key
 from reshapekit.operators.csv_checks import check_csv_lines
 from reshapekit.operators.hierarchy import lookups
-from reshapekit.operators.joins import set_difference
+from reshapekit.operators.joins import join_summary, set_difference
 from reshapekit.operators.pivot import pivot_first
-from reshapekit.operators.positional import row_ids, row_ids_by_key
+from reshapekit.operators.positional import row_ids, row_ids_by_key, running_sums, with_previous
 from reshapekit.plans import all_jobs
 from reshapekit.sources.small_tables import inline_table
 from tests.helpers import descriptor_text, physical_plan, session_settings
@@ -149,8 +150,25 @@ def test_a_hot_header_is_split(spark, skewed):
     assert splits_a_hot_partition(header_drift.best_schemas(files, schemas))
 
 
-def test_a_hot_group_is_numbered_in_parallel(skewed):
-    assert splits_a_hot_partition(row_ids_by_key(skewed, "n", ["key"], ["id"]))
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: row_ids_by_key(rows, "n", ["key"], ["id"]),
+        lambda rows: running_sums(rows, ["key"], ["id"], total=F.col("id")),
+        lambda rows: with_previous(rows, ["key"], ["id"], ["text"], block_rows=100),
+        lambda rows: nest_pages(rows, "rows", ["text"], ["key"], ["id"], page_size=10),
+    ],
+)
+def test_one_group_that_holds_every_row_is_worked_on_in_parallel(skewed, operator):
+    result = operator(skewed.withColumn("key", F.lit(0))).withColumn("task", F.spark_partition_id())
+    per_task = Counter(row.task for row in result.collect())
+    assert max(per_task.values()) < per_task.total() / 5
+
+
+def test_rows_are_not_shuffled_to_meet_a_small_summary(spark):
+    rows = spark.range(50_000_000).withColumn("key", F.col("id") > 0)
+    plan = physical_plan(join_summary(rows, rows.groupBy("key").count(), "key"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_a_mass_of_equal_rows_is_sorted_by_several_tasks(spark, skewed):

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from reshapekit import storage
-from reshapekit.session import unless_set
+from reshapekit.session import task_slots, unless_set
 from reshapekit.task_files import mounted_path
 from tests.helpers import session_settings
 
@@ -53,3 +53,10 @@ def test_filled_in_settings_respect_the_sessions_own(spark):
         with unless_set(spark, {own: "2", unset: "3"}):
             assert (spark.conf.get(own), spark.conf.get(unset)) == ("1", "3")
         assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("1", None)
+
+
+@pytest.mark.parametrize(("grows", "expected"), [("false", 2), ("true", 200)])
+def test_a_cluster_that_grows_on_demand_is_not_sized_by_its_present_cores(grows, expected):
+    conf = {"spark.dynamicAllocation.enabled": grows, "spark.sql.shuffle.partitions": "200"}
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(defaultParallelism=2))
+    assert task_slots(session) == expected
