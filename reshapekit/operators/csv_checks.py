@@ -47,7 +47,7 @@ def check_csv_lines(lines: DataFrame, descriptors: DataFrame) -> DataFrame:
     usable = _layouts(descriptors).where(F.forall(columns, lambda c: c["type_name"].isin(*TYPES)))
     joined = lines.where(~is_blank("raw_line")).join(usable, "dataset", "left")
     split = evaluate_once(joined, "_fields", split_fields("raw_line"))
-    judged = evaluate_once(split, "_faults", F.zip_with(fields, columns, _fault))
+    checked = evaluate_once(split, "_faults", F.zip_with(fields, columns, _fault))
 
     reason = (
         F.when(columns.isNull(), "no_descriptor")
@@ -56,7 +56,7 @@ def check_csv_lines(lines: DataFrame, descriptors: DataFrame) -> DataFrame:
         .when(F.array_contains(faults, "required"), "required")
     )
     leftmost = (F.array_position(faults, F.col("reason")) - 1).cast("int")
-    return judged.withColumn("reason", reason).select(
+    return checked.withColumn("reason", reason).select(
         *as_columns(lines.columns), "reason", F.get(columns, leftmost)["name"].alias("column_name")
     )
 

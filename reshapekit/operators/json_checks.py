@@ -11,6 +11,7 @@ from reshapekit.functions.json_values import is_filled, is_object, is_string, st
 from reshapekit.functions.text import is_blank
 from reshapekit.operators.json_parsing import with_members
 
+# The keys that lead from the top of a document to one of its members.
 Path = tuple[str, ...]
 
 

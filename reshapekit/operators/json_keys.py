@@ -94,6 +94,7 @@ def draft_record_types(
         .select("source", entries)
         .groupBy("source", "field")
         .agg(
+            # Each row is counted once, under its first key.
             F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_opening"),
             F.count_if(kind != "VOID").alias("n_filled"),
             *[F.bool_and(F.when(kind != "VOID", fit)).alias(name) for name, fit in fits.items()],

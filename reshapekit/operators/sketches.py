@@ -6,7 +6,7 @@ swamp a single merge, so they are first merged in groups.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import ColumnOrName, as_column
@@ -31,9 +31,8 @@ def approx_quantiles(df: DataFrame, value: ColumnOrName, percents: Sequence[int]
     The value is one of the column's own. Without values there are no rows.
     """
     values = df.select(as_column(value).cast("double").alias("value"))
-    sketch = F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch")
-    groups = with_merge_group(values).groupBy("merge_group").agg(sketch)
-    merged = groups.agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    sketch = F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE)
+    merged = _summarize(values, sketch, F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE))
 
     count = F.kll_sketch_get_n_double("sketch")
     quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
@@ -54,12 +53,17 @@ def heavy_keys(df: DataFrame, key: str, min_share: float, error_share: float) ->
     most = min(slots, int(1 / (min_share - 2 * error_share)) + 1)
 
     sketch = F.call_function("approx_top_k_accumulate", as_column(key), F.lit(slots))
-    groups = with_merge_group(df).groupBy("merge_group")
-    merged = groups.agg(sketch.alias("sketch"), F.count("*").alias("total")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots)).alias("sketch"),
-        F.sum("total").alias("total"),
-    )
+    merge = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
-    candidates = merged.where(F.col("total") > 0).select(F.inline(top), "total")
-    heavy = candidates.where(F.col("count") >= F.col("total") * (min_share - error_share))
+    candidates = _summarize(df, sketch, merge).select(F.inline(top), "n_rows")
+    heavy = candidates.where(F.col("count") >= F.col("n_rows") * (min_share - error_share))
     return heavy.select(F.col("item").alias(key), F.col("count").alias("approx_rows"))
+
+
+def _summarize(df: DataFrame, sketch: Column, merge: Column) -> DataFrame:
+    """The whole table's ``sketch`` and ``n_rows`` in one row, or no row for an empty table."""
+    groups = with_merge_group(df).groupBy("merge_group")
+    sketches = groups.agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+    # Without a key, a task that has no rows would still have to send a sketch, and some cannot.
+    whole = sketches.groupBy(F.lit(True).alias("whole"))
+    return whole.agg(merge.alias("sketch"), F.sum("n_rows").alias("n_rows"))

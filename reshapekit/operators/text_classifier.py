@@ -68,7 +68,7 @@ class TextClassifier:
 
 
 class Score(NamedTuple):
-    """How many rows were judged, and the share that was right; None if there were none."""
+    """How many rows were compared, and the share that was right; None if there were none."""
 
     rows: int
     accuracy: float | None

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from reshapekit.functions.money import USD_PATTERN
 from reshapekit.operators.json_keys import json_key_cardinality
-from reshapekit.operators.sketches import heavy_keys
+from reshapekit.operators.sketches import approx_quantiles, heavy_keys
 from reshapekit.operators.text_classifier import TextClassifier
 from reshapekit.plans import devices, messages, people, places, postings
 from reshapekit.sources.small_tables import inline_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, session_settings
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
@@ -111,6 +111,16 @@ def test_heavy_keys_among_many_light_ones_include_null(spark):
     assert found == pytest.approx({None: 165_000, -1: 5_000}, abs=1_000)
 
 
+def test_full_sketches_merge_while_most_tasks_have_none(spark):
+    numbers = spark.range(1_000_000, numPartitions=3)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        quantiles = approx_quantiles(numbers, "id", [1, 50]).collect()
+        capped = numbers.select(F.least("id", F.lit(900_000)).alias("key"))
+        heavy = heavy_keys(capped, "key", min_share=0.01, error_share=0.002).collect()
+    assert [row.value for row in quantiles] == pytest.approx([10_000, 500_000], abs=2_000)
+    assert dict(heavy) == pytest.approx({900_000: 100_000}, abs=2_000)
+
+
 def test_row_ids_are_unique_and_rows_unchanged(spark, archive):
     tagged = postings.unique_row_ids(spark, archive)
     stored = rows_of(archive, "postings", "posting_id", "acc", "date_text")
