@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit import storage
+from reshapekit.session import task_slots
 from reshapekit.sources.small_tables import inline_table
 from reshapekit.task_files import open_filesystem
 
+# Spark weighs each file as at least 4 MB, which gives a task only a few small ones.
+_BYTES_PER_OPENED_FILE = 128 * 2**10
+_BYTES_PER_TASK = 128 * 2**20
+
+_LISTING = "path string, size bigint"
+
 
 def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFrame:
     """Read every UTF-8 file at any depth in the folders of ``root`` that match a glob pattern.
@@ -30,17 +37,19 @@ def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFr
             raise FileNotFoundError(f"There is no folder at {root}.")
         return inline_table(spark, [], "path string, content string")
 
+    # Spark's file sources pass over files without content, so tasks list the folders as well.
+    listed, seen = storage.materialize_measured(
+        inline_table(spark, matched, "folder string").mapInArrow(_list_files, _LISTING),
+        "listing",
+        work=F.sum(F.col("size") + _BYTES_PER_OPENED_FILE),
+    )
+    empty = listed.where(F.col("size") == 0).select("path", F.lit("").alias("content"))
     filled = (
         spark.read.format("binaryFile")
         .load(pattern, recursiveFileLookup=True)
         .where(F.col("length") > 0)
         .select("path", F.col("content").cast("string"))
-    )
-    # Spark's file sources pass over files without content, so tasks list those.
-    empty = (
-        inline_table(spark, matched, "folder string")
-        .mapInArrow(_list_empty_files, "path string")
-        .withColumn("content", F.lit(""))
+        .coalesce(max(task_slots(spark), (seen["work"] or 0) // _BYTES_PER_TASK))
     )
     relative = F.substr("path", F.lit(len(root) + 2))
     files = filled.unionByName(empty).withColumn("path", relative)
@@ -49,17 +58,13 @@ def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFr
     return files.where(F.col("path").rlike(rf"\A(?:[^._/][^/]*/){{{depth},}}[^._/][^/]*\z"))
 
 
-def _list_empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            filesystem, base = open_filesystem(folder)
-            names = [
-                entry.path.removeprefix(base)
-                for entry in filesystem.get_file_info(fs.FileSelector(base, recursive=True))
-                if entry.is_file and entry.size == 0
-            ]
-            paths = [folder + name for name in names if not _is_hidden(name)]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+        filesystem, base = open_filesystem(folder)
+        entries = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
+        sizes = {folder + e.path.removeprefix(base): e.size for e in entries if e.is_file}
+        if sizes:
+            yield from pa.table({"path": [*sizes], "size": [*sizes.values()]}).to_batches(10_000)
 
 
 def _is_hidden(relative_path: str) -> bool:

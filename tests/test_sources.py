@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from reshapekit.plans.people import read_priced_people
 from reshapekit.schemas.binding import BindingError
@@ -37,6 +38,15 @@ def test_whole_files_keep_their_names_and_contents(spark, tmp_path):
         scan_whole_text(spark, str(tmp_path / "absent"))
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    for number in range(200):
+        write_file(tmp_path / f"m{number}", "x")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        tasks = scan_whole_text(spark, str(tmp_path)).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 200
+    assert len(set(tasks)) <= spark.sparkContext.defaultParallelism
+
+
 def test_csv_fields_fail_one_by_one(spark, tmp_path):
     descriptor = descriptor_text(id="integer", pay="double", born="date", on="bool", note="string")
     day = date(2016, 2, 29)
