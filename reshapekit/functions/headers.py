@@ -9,13 +9,18 @@ from reshapekit.functions.columns import ColumnOrName, as_column, let
 _DDL_ENTRY = r"(?:[^,(]++|\([^)]*+\)?)++"
 
 
-def declared_names(ddl: ColumnOrName) -> Column:
-    """The distinct names in text such as ``id int, cost decimal(18,14)``, in order."""
+def names_in_order(ddl: ColumnOrName) -> Column:
+    """The distinct names in text such as ``id int, cost decimal(18,14)``, as declared."""
     entries = F.regexp_extract_all(as_column(ddl), F.lit(_DDL_ENTRY), 0)
     names = F.transform(entries, lambda entry: F.substring_index(F.trim(entry), " ", 1))
     return F.array_distinct(F.array_remove(names, ""))
 
 
+def declared_names(ddl: ColumnOrName) -> Column:
+    """:func:`names_in_order`, sorted."""
+    return F.sort_array(names_in_order(ddl))
+
+
 def header_pieces(header: ColumnOrName) -> Column:
     """The comma-separated pieces of a header line, untrimmed. NULL counts as empty text."""
     return F.split(F.coalesce(as_column(header), F.lit("")), ",")

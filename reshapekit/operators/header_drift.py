@@ -15,6 +15,7 @@ from reshapekit.functions.headers import (
     folded_name,
     header_names,
     header_pieces,
+    names_in_order,
 )
 from reshapekit.operators.joins import join_summary
 from reshapekit.operators.positional import with_previous
@@ -169,7 +170,7 @@ def header_alignments(files: DataFrame, schemas: DataFrame) -> DataFrame:
     See :func:`reshapekit.functions.headers.field_positions`. Each distinct header is aligned once.
     """
     digested = _with_digest(files.select("file_id", "dataset", "header_line"))
-    declarations = schemas.select("dataset", declared_names("schema_text").alias("declared"))
+    declarations = schemas.select("dataset", names_in_order("schema_text").alias("declared"))
     headers = digested.drop("file_id").distinct().join(declarations, "dataset")
     positions = field_positions(header_pieces("header_line"), F.col("declared")).alias("positions")
     aligned = headers.select("dataset", "digest", positions)
@@ -184,7 +185,7 @@ def _with_digest(files: DataFrame) -> DataFrame:
 
 
 def _declarations(schemas: DataFrame) -> DataFrame:
-    return schemas.select("dataset", F.sort_array(declared_names("schema_text")).alias("declared"))
+    return schemas.select("dataset", declared_names("schema_text").alias("declared"))
 
 
 def _missing() -> Column:

@@ -33,7 +33,11 @@ def flatten_arrays_to_csv(
 def spread_arrays_full_width(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the codes as a table wide enough for every element, and total its new columns."""
+    """Write the codes as a table wide enough for every element, and total its new columns.
+
+    The width comes from the data, so nothing is cut off as it is in the fixed delivery. The counts
+    and totals per column show how sparse the far columns are.
+    """
     codes = read_table(spark, data_dir, "code_rows").select("row_no", "c2", "c1", "c3")
     wide = arrays_to_columns(codes, array_widths(codes, ["c1", "c3"]))
     written = sink_parquet(wide, output or working_folder(spark, "wide-codes"))
@@ -43,12 +47,19 @@ def spread_arrays_full_width(
 def bind_record_schema(
     spark: SparkSession, data_dir: str, record: str = WIDE_CODE_RECORD
 ) -> DataFrame:
-    """Widen the codes to a record type, keeping the columns that it does not name."""
+    """Widen the codes to a record type, keeping the columns that it does not name.
+
+    A missing field or a narrowing fails at once and names the field, before any row is read.
+    """
     return bind_schema(read_table(spark, data_dir, "code_rows"), record)
 
 
 def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair labels with codes by their places in two lists that share no key."""
+    """Pair labels with codes by their places in two lists that share no key.
+
+    Each list is numbered in its own order, so the way that either is stored does not matter. The
+    longer list's surplus is dropped.
+    """
     labels = read_table(spark, data_dir, "code_labels")
     codes = read_table(spark, data_dir, "code_rows").select("row_no", F.col("c2").alias("val2"))
     paired = positional.zip_by_position(labels, codes, ["label_no"], ["row_no"])

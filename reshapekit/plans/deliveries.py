@@ -34,7 +34,11 @@ MAX_DATASETS = 10_000
 def load_csv_by_descriptor(
     spark: SparkSession, data_dir: str, dataset: str = "employee"
 ) -> DataFrame:
-    """Restore a dataset's CSV files and load them under the schema in its descriptor file."""
+    """Restore a dataset's CSV files and load them under the schema in its descriptor file.
+
+    Senders describe their own layouts, so a new dataset needs no new code. Every line gives a row,
+    and a field that does not fit its type is NULL.
+    """
     files = restore_lines(_lines_of(spark, data_dir, dataset))
     return scan_csv_descriptor(spark, files, restore_schema(spark, data_dir, "descriptor", dataset))
 
@@ -58,14 +62,21 @@ def load_all_described_datasets(
 def quarantine_csv_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Set aside the lines that break their descriptor, with a reason, and file the others."""
+    """Set aside the lines that break their descriptor, with a reason, and file the others.
+
+    A plain load turns bad fields into NULLs that nobody notices. Returns the quarantined lines'
+    ids, reasons and columns, for sending back to the sender.
+    """
     checked = csv_checks.check_csv_lines(*_lines_and_descriptors(spark, data_dir))
     bad = sink_checked(checked, output or working_folder(spark, "checked-csv"), ["dataset"])
     return bad.select("line_id", "dataset", "reason", "column_name")
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the primary keys that one delivered file holds more than once."""
+    """Find the primary keys that one delivered file holds more than once.
+
+    ``n_variants`` tells harmless repeats of one line from lines that contradict each other.
+    """
     lines, descriptors = _lines_and_descriptors(spark, data_dir)
     repeated = csv_checks.repeated_keys(lines, descriptors, ["file_name"], "line_id")
     return repeated.select(
@@ -76,7 +87,11 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_employee_deliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, dataset: str = "employee"
 ) -> DataFrame:
-    """Upsert successive deliveries into a stored table on the descriptor's primary key."""
+    """Upsert successive deliveries into a stored table on the descriptor's primary key.
+
+    Each key keeps its latest line as a whole, so deliveries may be applied late or twice. Returns
+    the current records.
+    """
     descriptor = _descriptor(spark, data_dir, dataset)
     waves = time_waves(_lines_of(spark, data_dir, dataset), "delivered_at")
     deliveries = [_keyed_records(lines, descriptor) for lines in waves]
@@ -88,7 +103,10 @@ def merge_employee_deliveries(
 
 
 def employee_history(spark: SparkSession, data_dir: str, dataset: str = "employee") -> DataFrame:
-    """List every version of every record, with what changed and when it was valid."""
+    """List every version of every record, with what changed and when it was valid.
+
+    The merged table only knows the present. This one answers what a record said on a given day.
+    """
     descriptor = _descriptor(spark, data_dir, dataset)
     records = _keyed_records(_lines_of(spark, data_dir, dataset), descriptor)
     history = record_history(records, descriptor.primary_key, DELIVERY_ORDER)
@@ -102,7 +120,11 @@ def unknown_shift_employees(
     columns: Sequence[str] = ("employee_id",),
     referenced: str = "employee",
 ) -> DataFrame:
-    """Find the references in one dataset that match no primary key of another."""
+    """Find the references in one dataset that match no primary key of another.
+
+    By default: the employees who have shifts but were never delivered, with their number of
+    shifts. An inner join would silently lose those.
+    """
     own, other = [_descriptor(spark, data_dir, name) for name in (dataset, referenced)]
     rows = csv_checks.clean_records(_lines_of(spark, data_dir, dataset), own)
     targets = csv_checks.clean_records(_lines_of(spark, data_dir, referenced), other)
@@ -112,7 +134,11 @@ def unknown_shift_employees(
 def draft_csv_descriptors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Guess each dataset's field types from its values, and write a draft descriptor for it."""
+    """Guess each dataset's field types from its values, and write a draft descriptor for it.
+
+    This is the starting point for a dataset that arrives undescribed. Returns each field's type
+    with the evidence for it.
+    """
     lines = read_for_parsing(spark, data_dir, "csv_lines")
     types = materialize(csv_checks.guess_field_types(lines), "field-types")
     name = F.concat(F.lit("draft-"), F.url_encode("dataset"), F.lit(".json"))

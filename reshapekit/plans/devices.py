@@ -33,26 +33,39 @@ DEVICE_REPORT = (
 
 
 def load_json_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the feed's files and load them under the keys of its sample document, as text."""
+    """Restore the feed's files and load them under the keys of its sample document, as text.
+
+    The schema costs no pass over the data and stays the same from run to run. See
+    :func:`sample_schema_drift` for what it leaves out.
+    """
     files = restore_lines(_lines(spark, data_dir))
     return scan_json_sample(spark, files, restore_schema(spark, data_dir, "sample", SAMPLE))
 
 
 def sample_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per source, the keys that loading by the sample drops or leaves null."""
+    """Show, per source, the keys that loading by the sample drops or leaves null.
+
+    Many ``extra`` rows for a key are the sign that the sample needs updating.
+    """
     sample = parse_sample(read_schema_text(spark, data_dir, "sample", SAMPLE))
     return json_keys.sample_drift(_lines(spark, data_dir), "raw_line", sample, SOURCE_KEY)
 
 
 def discover_nested_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every key that the nested object takes, with the number of lines that have it."""
+    """List every key that the nested object takes, with the number of lines that have it.
+
+    Unlike a sample document, this misses no key, however rare.
+    """
     return json_keys.discover_json_keys(_lines(spark, data_dir), "raw_line", PAYLOAD)
 
 
 def sampled_key_discovery(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Estimate the nested keys and their counts by parsing only a random share of the lines."""
+    """Estimate the nested keys and their counts by parsing only a random share of the lines.
+
+    Parsing is most of the cost of :func:`discover_nested_keys`. Rare keys may be missed.
+    """
     lines = read_table(spark, data_dir, "json_lines")
     return json_keys.sample_json_keys(lines, "raw_line", PAYLOAD, fraction, seed)
 
@@ -63,19 +76,29 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_json_all_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a wide table with a column for every nested key, and list its filled cells."""
+    """Write a wide table with a column for every nested key, and list its filled cells.
+
+    The columns depend on the data, so the result is the written table in long form: one row per
+    line and key.
+    """
     wide = json_keys.widen_json(_lines(spark, data_dir), "raw_line", PAYLOAD, keep=["line_id"])
     written = sink_parquet(wide, output or working_folder(spark, "wide-devices"))
     return json_keys.wide_cells(written, keep=["line_id"])
 
 
 def draft_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write out, for each source, the flat record type that its nested objects need."""
+    """Write out, for each source, the flat record type that its nested objects need.
+
+    The DDL can be passed to ``StructType.fromDDL`` and on to a typed reader.
+    """
     return json_keys.draft_record_types(_lines(spark, data_dir), "raw_line", PAYLOAD, SOURCE_KEY)
 
 
 def merge_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each device's nested objects into its current settings; a null removes a key."""
+    """Merge each device's nested objects into its current settings; a null removes a key.
+
+    Devices report only some keys at a time, so no single line tells their whole state.
+    """
     lines = with_typed(_lines(spark, data_dir), "raw_line", "report", DEVICE_REPORT)
     reports = lines.select("report.*", "received_at", "line_id").dropna(subset="device")
     merged = merge_patches(reports, ["device"], "state", order=["received_at", "line_id"])
@@ -84,7 +107,10 @@ def merge_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_json_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every leaf of every document a row under its JSON Pointer, at any depth."""
+    """Give every leaf of every document a row under its JSON Pointer, at any depth.
+
+    Nothing collides or is dropped, so this suits documents whose shape nobody knows yet.
+    """
     return json_leaves(_lines(spark, data_dir), "raw_line", keep=["line_id"])
 
 

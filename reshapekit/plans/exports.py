@@ -13,40 +13,62 @@ from reshapekit.streaming.streams import AppendingStream, Stream
 
 
 def missing_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for every file, the columns that its dataset declares but its header lacks."""
+    """List, for every file, the columns that its dataset declares but its header lacks.
+
+    Such a file cannot be loaded by position. Files of undeclared datasets give no rows.
+    """
     files = read_for_parsing(spark, data_dir, "export_headers")
     return header_drift.schema_drift(files, read_schemas(spark, data_dir, "ddl"))
 
 
 def header_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise which columns go missing or appear unannounced, from whom and since when."""
+    """Summarise which columns go missing or appear unannounced, from whom and since when.
+
+    One sender points to a fault on their side; many point to a schema that is out of date.
+    """
     return header_drift.drift_summary(*_files_and_schemas(spark, data_dir))
 
 
 def suggest_column_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell columns that were merely respelled from those that were lost."""
+    """Tell columns that were merely respelled from those that were lost.
+
+    Returns pairs of declared and delivered names with their number of files, ready for a rename
+    rule.
+    """
     return header_drift.likely_renames(*_files_and_schemas(spark, data_dir))
 
 
 def header_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the columns that each sender adds and removes from one export to the next."""
+    """Log the columns that each sender adds and removes from one export to the next.
+
+    The log names the file with which a change began. It needs no declared schema.
+    """
     return header_drift.header_changes(read_table(spark, data_dir, "export_headers"))
 
 
 def merge_dataset_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, per dataset, the column list under which all its files can be read together."""
+    """Build, per dataset, the column list under which all its files can be read together.
+
+    Columns keep the order in which they first appeared, so new ones are added at the end.
+    """
     return header_drift.superset_columns(read_table(spark, data_dir, "export_headers"))
 
 
 def match_headers_to_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the schema that fits each header best, to route misfiled and unnamed files."""
+    """Find the schema that fits each header best, to route misfiled and unnamed files.
+
+    ``as_filed`` says whether that is the dataset under which the file came in.
+    """
     matched = header_drift.best_schemas(*_files_and_schemas(spark, data_dir))
     as_filed = F.coalesce(F.col("best_dataset") == F.col("dataset"), F.lit(False))
     return matched.select("file_id", "best_dataset", "similarity", as_filed.alias("as_filed"))
 
 
 def align_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say, for every file, which field holds each declared column, even under another spelling."""
+    """Say, for every file, which field holds each declared column, even under another spelling.
+
+    ``positions`` follows the order of the declaration and is NULL where a file lacks the column.
+    """
     return header_drift.header_alignments(*_files_and_schemas(spark, data_dir))
 
 

@@ -31,7 +31,10 @@ _FILE_COLUMNS = {"file_path": "path", "file_text": "content"}
 
 
 def load_directory_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the folder tree, read each file whole and make a record of its id and message."""
+    """Restore the folder tree, read each file whole and make a record of its id and message.
+
+    A message can span lines, so files cannot be read line by line. Empty files give records too.
+    """
     files = scan_whole_text(spark, restore_files(_files(spark, data_dir)), folders="*")
     return bind_schema(file_records.extract_file_records(files), FILE_RECORD)
 

@@ -51,35 +51,53 @@ def read_priced_people(spark: SparkSession, path: str, index: int = 2) -> DataFr
 
 
 def extract_third_usd_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the feed's files, load them by inference and pick each third USD amount."""
+    """Restore the feed's files, load them by inference and pick each third USD amount.
+
+    ``price_in_dollars`` is empty where a price has fewer amounts, and NULL without a price.
+    """
     people = read_priced_people(spark, restore_lines(_lines(spark, data_dir)))
     address = [f"address.{name}" for name in ADDRESS.names]
     return people.select("name", "phone", *address, "price", "price_in_dollars")
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every member that the feed holds, with its type and the number of lines that have it."""
+    """List every member that the feed holds, with its type and the number of lines that have it.
+
+    As a table, a schema can be stored and compared with yesterday's.
+    """
     return json_field_types(_lines(spark, data_dir), "raw_line")
 
 
 def person_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, by type, the values of members that senders do not agree on."""
+    """Count, by type, the values of members that senders do not agree on.
+
+    These are the members that inference has to widen or to read as text.
+    """
     return json_type_conflicts(_lines(spark, data_dir), "raw_line")
 
 
 def flatten_json_one_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each document into text fields, hoisting the children of its objects."""
+    """Flatten each document into text fields, hoisting the children of its objects.
+
+    Gives one row per line and field. :func:`flatten_key_collisions` shows what this overwrites.
+    """
     flat = json_flatten.flatten_json(_lines(spark, data_dir), "raw_line")
     return flat.select("line_id", F.explode("fields").alias("field", "field_value"))
 
 
 def flatten_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that flattening by one level overwrites."""
+    """Find the values that flattening by one level overwrites.
+
+    Hoisted children have no prefix, so an employer's ``name`` can replace the person's own.
+    """
     return json_flatten.flatten_collisions(_lines(spark, data_dir), "raw_line", keep=["line_id"])
 
 
 def flattened_record_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the flat record types that the feed needs, with the number of documents of each."""
+    """List the flat record types that the feed needs, with the number of documents of each.
+
+    ``first_line_id`` points to an example of each.
+    """
     shapes = json_flatten.flattened_shapes(_lines(spark, data_dir), "raw_line", "line_id")
     return shapes.select("first_line_id", "fields", "n_rows")
 
@@ -103,7 +121,10 @@ def split_person_tables(spark: SparkSession, data_dir: str, output: str | None =
 def quarantine_person_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Set aside the lines that are no person with a price, and write the others typed."""
+    """Set aside the lines that are no person with a price, and write the others typed.
+
+    Run this before extracting prices. Returns the quarantined lines' ids, reasons and fields.
+    """
     checked = check_json_lines(_lines(spark, data_dir), "raw_line", PRICED_PERSON, ["price"])
     # Accepted lines live on as typed columns; only the others need their text.
     checked = checked.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
@@ -114,7 +135,11 @@ def quarantine_person_lines(
 def merge_people_by_hash_key(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert the feed into a stored, flat table of people, keyed by name and phone."""
+    """Upsert the feed into a stored, flat table of people, keyed by name and phone.
+
+    The feed has no id of its own. Each person keeps their latest line as a whole, so lines may be
+    applied late or twice.
+    """
     waves = time_waves(_lines(spark, data_dir), "received_at")
     arrivals = [_keyed_people(lines) for lines in waves]
     folder = output or working_folder(spark, "current-people")
@@ -125,12 +150,18 @@ def merge_people_by_hash_key(
 
 
 def all_usd_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every USD amount from the price texts, with its position and exact value."""
+    """Extract every USD amount from the price texts, with its position and exact value.
+
+    A match that is no number, such as ``USD 12/50``, keeps its row with a NULL amount.
+    """
     return explode_amounts(_prices(spark, data_dir), "price")
 
 
 def usd_totals_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and total the USD amounts per postcode, exactly."""
+    """Count and total the USD amounts per postcode, exactly.
+
+    People without a postcode form one group. Lines count even if they quote no amount.
+    """
     wanted = T.StructType.fromDDL("price variant, address struct<postcode:string>")
     people = with_typed(_lines(spark, data_dir), "raw_line", "person", wanted)
     price = string_of(F.col("person.price")).alias("price")
@@ -140,7 +171,10 @@ def usd_totals_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_usd_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimate the spread of the USD amounts without sorting them."""
+    """Estimate the spread of the USD amounts without sorting them.
+
+    Gives one actual amount for each of ``percents``, and the exact number of amounts.
+    """
     matches = _prices(spark, data_dir).select(F.explode(usd_matches("price")).alias("match"))
     amounts = matches.select(usd_double("match").alias("amount"))
     return approx_quantiles(amounts, "amount", percents).toDF("pct", "n_amounts", "amount")

@@ -27,33 +27,52 @@ _CHILDREN = "array<struct<place_id:bigint, place_name:string>>"
 
 
 def flatten_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every place one row per segment of its stored path, each naming its parent."""
+    """Give every place one row per segment of its stored path, each naming its parent.
+
+    A place at depth d gets d + 1 equal rows. For one row per ancestor, use
+    :func:`ancestors_from_paths`.
+    """
     return lookups.flatten_hierarchy(_nodes(spark, data_dir))
 
 
 def parent_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add its parent's name to every place, and whether that parent exists."""
+    """Add its parent's name to every place, and whether that parent exists.
+
+    ``parent_found`` tells a missing parent from one without a name.
+    """
     nodes = _nodes(spark, data_dir).select("id", "name", "parent_id")
     return _as_places(lookups.parent_lookup(nodes))
 
 
 def explode_place_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every stored path into one row per segment."""
+    """Split every stored path into one row per segment.
+
+    Segments stay text, empty ones included, so that damaged paths can be inspected.
+    """
     return _as_places(lookups.explode_path(_nodes(spark, data_dir).select("id", "path")))
 
 
 def ancestors_from_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the ancestors that each place's stored path lists."""
+    """Name the ancestors that each place's stored path lists.
+
+    This takes one join, but trusts the paths. :func:`place_ancestor_closure` does not.
+    """
     return _as_places(lookups.path_ancestors(_nodes(spark, data_dir)))
 
 
 def place_level_columns(spark: SparkSession, data_dir: str, levels: int = 5) -> DataFrame:
-    """Build a dimension table of places, with a column per level and a breadcrumb."""
+    """Build a dimension table of places, with a column per level and a breadcrumb.
+
+    Reports can then group by any level without knowing about the hierarchy.
+    """
     return _as_places(lookups.level_columns(_nodes(spark, data_dir), levels))
 
 
 def nest_place_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every place the list of its direct children."""
+    """Give every place the list of its direct children.
+
+    One row holds all children of a place. Where that is too many, use :func:`page_place_children`.
+    """
     return _as_places(lookups.nest_children(_nodes(spark, data_dir))).select(
         "place_id",
         "place_name",
@@ -70,44 +89,69 @@ def page_place_children(spark: SparkSession, data_dir: str, page_size: int = 50)
 
 
 def audit_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the places whose link, stored path or depth disagrees with their parent."""
+    """Find the places whose link, stored path or depth disagrees with their parent.
+
+    Run this before any job that trusts the stored paths.
+    """
     return _as_places(lookups.audit_hierarchy(_nodes(spark, data_dir)))
 
 
 def reattach_orphan_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a new parent for each place that lost its own, from its stored path."""
+    """Propose a new parent for each place that lost its own, from its stored path.
+
+    Deleting a place cuts off everything below it, but the paths there still say where it hung.
+    """
     return _as_places(lookups.adoptive_parents(_nodes(spark, data_dir)))
 
 
 def rebuild_place_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute all paths and depths from parent links, marking orphaned and looping branches."""
+    """Recompute all paths and depths from parent links, marking orphaned and looping branches.
+
+    Stored paths go stale when a place is moved. The result is what they should say.
+    """
     return _as_places(rebuild_paths(_nodes(spark, data_dir)))
 
 
 def place_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every place with each place that its parent links lead to."""
+    """Pair every place with each place that its parent links lead to.
+
+    With this table, all ancestors or descendants of a place are one join away.
+    """
     return _as_places(ancestor_closure(_nodes(spark, data_dir)))
 
 
 def place_nested_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the places so that everything at and below a place is one range of numbers."""
+    """Number the places so that everything at and below a place is one range of numbers.
+
+    This answers the same questions as the closure table with only one row per place.
+    """
     return _as_places(nested_sets(_nodes(spark, data_dir)))
 
 
 def account_common_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each account, the lowest place that covers all the places it has posted to."""
+    """Find, for each account, the lowest place that covers all the places it has posted to.
+
+    That is the region that an account belongs to. There is none if its places lie in several
+    trees.
+    """
     visits = read_table(spark, data_dir, "postings").select("acc", F.col("place_id").alias("id"))
     covering = common_ancestors(visits, _nodes(spark, data_dir), ["acc"])
     return covering.withColumnRenamed("n_nodes", "n_places")
 
 
 def find_parent_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the places whose parent links lead back to themselves."""
+    """Find the places whose parent links lead back to themselves.
+
+    Such loops have no root and need mending by hand. Each is named after its least id.
+    """
     return _as_places(find_cycles(_nodes(spark, data_dir)))
 
 
 def subtree_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the places, postings and exact costs at and below every place."""
+    """Total the places, postings and exact costs at and below every place.
+
+    Redelivered postings count once, and those of unknown places count nowhere.
+    """
     postings = read_table(spark, data_dir, "postings")
     costs = with_exact_cost(postings.select("posting_id", "place_id", "cost_amount").distinct())
     high, low = summable_parts("cost")

@@ -52,46 +52,67 @@ def with_exact_cost(postings: DataFrame) -> DataFrame:
 
 
 def union_account_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each account's currencies once, in the order in which it first used them."""
+    """List each account's currencies once, in the order in which it first used them.
+
+    An account that used none has an empty list.
+    """
     postings = read_table(spark, data_dir, "postings")
     return union_arrays_by_key(postings, ["acc"], "ccy", POSTING_ORDER)
 
 
 def collect_currency_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather each account's currency arrays of a day, unchanged and in posting order."""
+    """Gather each account's currency arrays of a day, unchanged and in posting order.
+
+    One row holds an account's whole day; :func:`approx_hot_accounts` says where that gets large.
+    """
     postings = read_table(spark, data_dir, "postings").withColumn("posted_day", _posted_day())
     lists = collect_by_key(postings, ["acc", "posted_day"], "ccy", POSTING_ORDER)
     return lists.withColumnRenamed("ccy", "ccy_lists")
 
 
 def approx_hot_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Spot the accounts that hold a large share of all currency codes, before collecting them."""
+    """Spot the accounts that hold a large share of all currency codes, before collecting them.
+
+    Estimates are within a fifth of ``min_share`` of all codes.
+    """
     codes = read_table(spark, data_dir, "postings").select("acc", F.explode("ccy"))
     heavy = heavy_keys(codes, "acc", min_share, error_share=min_share / 5)
     return heavy.withColumnRenamed("approx_rows", "approx_elements")
 
 
 def expand_credit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every row one row for each step from 0 to its credit."""
+    """Give every row one row for each step from 0 to its credit.
+
+    Negative and missing credits give no rows. Very large ones are expanded by many tasks.
+    """
     postings = read_table(spark, data_dir, "postings")
     return expand_range(postings.select("posting_id", "acc", "credit", "date_text"), "credit")
 
 
 def credit_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the postings and accounts whose credit reaches each step."""
+    """Count the postings and accounts whose credit reaches each step.
+
+    This equals grouping the expanded ranges by step, without the cost of expanding them.
+    """
     postings = read_table(spark, data_dir, "postings").select("posting_id", "acc", "credit")
     counts = step_counts(postings.distinct(), "credit", owner="acc")
     return counts.withColumnsRenamed({"n_rows": "n_postings", "n_owners": "n_accounts"})
 
 
 def account_active_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the days on which each account posted into ranges of consecutive days."""
+    """Collapse the days on which each account posted into ranges of consecutive days.
+
+    The gaps between an account's ranges are the times when it was quiet.
+    """
     postings = read_table(spark, data_dir, "postings").withColumn("posted_day", _posted_day())
     return collapse_ranges(postings, ["acc"], "posted_day").toDF("acc", "first_day", "last_day")
 
 
 def costs_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing credits and costs with zero, and turn costs into exact decimals."""
+    """Fill missing credits and costs with zero, and turn costs into exact decimals.
+
+    A cost of 7.35 becomes exactly 7.35, so sums agree to the cent. One that does not fit is NULL.
+    """
     postings = with_exact_cost(read_table(spark, data_dir, "postings").fillna({"credit": 0}))
     return bind_schema(postings.select("posting_id", "date_text", "credit", "cost"), COST_RECORD)
 
@@ -99,7 +120,11 @@ def costs_to_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_statements_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export one JSON statement per account and day: exact total, currencies and entries."""
+    """Export one JSON statement per account and day: exact total, currencies and entries.
+
+    Redelivered postings count once. An existing ``output`` is refused. Returns the statements as
+    read back; :func:`page_account_statements` suits accounts that are too busy for one row a day.
+    """
     statements = nest_rows(
         _distinct_costs(spark, data_dir, "ccy").withColumn("posted_day", _posted_day()),
         into="entries",
@@ -134,13 +159,19 @@ def account_running_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every row, copies included, with an id of its own, without a shuffle."""
+    """Tag every row, copies included, with an id of its own, without a shuffle.
+
+    The ids have gaps and can differ between runs. Use :func:`dense_row_index` for repeatable ones.
+    """
     tagged = row_ids(read_table(spark, data_dir, "postings"), "row_id")
     return tagged.select("row_id", "posting_id", "acc", "date_text")
 
 
 def dense_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all rows from 0 in posting order, without gaps."""
+    """Number all rows from 0 in posting order, without gaps.
+
+    The numbers are the same on every run, and no single task sorts the table.
+    """
     postings = read_table(spark, data_dir, "postings").select("posting_id", "acc", "posted_at")
     return row_ids(postings, "row_index", POSTING_ORDER).select("row_index", *postings.columns)
 
@@ -155,21 +186,30 @@ def preview_top_rows(spark: SparkSession, data_dir: str, rows: int = 20) -> Data
 def set_difference_by_period(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-04-01 00:00:00"
 ) -> DataFrame:
-    """Find the pairs of account and place that occur before a cutoff, but never from then on."""
+    """Find the pairs of account and place that occur before a cutoff, but never from then on.
+
+    These are the places that an account has left. The rows come sorted.
+    """
     postings = read_table(spark, data_dir, "postings")
     earlier = F.col("posted_at") < F.lit(cutoff).cast("timestamp_ntz")
     return set_difference(postings.where(earlier), postings.where(~earlier), ["acc", "place_id"])
 
 
 def hash_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find different accounts and dates that run together into one database key."""
+    """Find different accounts and dates that run together into one database key.
+
+    An upsert keeps only one of them. ``safe_id`` is the key that a separator would give.
+    """
     return key_collisions(read_table(spark, data_dir, "postings"), KEY_COLUMNS).toDF(
         *KEY_COLUMNS, "db_id", "n_pairs", "safe_id"
     )
 
 
 def hash_key_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts and dates that get several database keys, as the date's spelling varies."""
+    """Find the accounts and dates that get several database keys, as the date's spelling varies.
+
+    An upsert takes them for different records. This is the reverse of :func:`hash_key_collisions`.
+    """
     meanings = {"date_text": parse_date(F.trim("date_text"), *VALUE_DATE_FORMATS)}
     splits = key_splits(read_table(spark, data_dir, "postings"), KEY_COLUMNS, meanings)
     return splits.withColumnsRenamed({"date_text_meaning": "value_date", "key": "db_id"})
@@ -190,7 +230,11 @@ def assign_account_keys(spark: SparkSession, data_dir: str, output: str | None =
 def hash_keys_to_database(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert each account and date into a database under its surrogate key; read it back."""
+    """Upsert each account and date into a database under its surrogate key; read it back.
+
+    The key is a hash, so tasks need no shared counter, and retries and reruns add no rows. Rows
+    without an account or a date have no key and are left out.
+    """
     keyed = _keyed(read_table(spark, data_dir, "postings").select(*KEY_COLUMNS, *POSTING_ORDER))
     database = _database_for(keyed, output or working_folder(spark, "database"))
     database.upsert(keyed)

@@ -36,12 +36,18 @@ def pivot_first_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_listed_attributes(
     spark: SparkSession, data_dir: str, listed: Sequence[int] = LISTED_ATTRIBUTES
 ) -> DataFrame:
-    """Pivot on a given list of attributes, so that the columns never depend on the data."""
+    """Pivot on a given list of attributes, so that the columns never depend on the data.
+
+    Every product gets a row, even if it has none of the listed attributes.
+    """
     return wide_products(read_table(spark, data_dir, "product_attributes"), listed, "attr_")
 
 
 def pivot_cell_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the attributes that were entered with different values for one product."""
+    """Find the attributes that were entered with different values for one product.
+
+    The pivots keep the value entered first, so a later correction would go unseen.
+    """
     attributes = read_table(spark, data_dir, "product_attributes")
     return pivot_conflicts(attributes, ["p_col"], "attr_id", "attr_value", "seq_no")
 
@@ -52,7 +58,10 @@ def label_with_inline_table(
     labels: Sequence[tuple[int, str]] = ATTRIBUTE_LABELS,
     view: str | None = None,
 ) -> DataFrame:
-    """Label every value with its attribute's name, from a literal table shared as a view."""
+    """Label every value with its attribute's name, from a literal table shared as a view.
+
+    Values without a label are kept. A ``view`` name that is already in use is refused.
+    """
     attributes = read_table(spark, data_dir, "product_attributes")
     with temp_view(inline_table(spark, labels, "attr_id int, attr_label string"), view) as name:
         labelled = attributes.join(spark.table(name), "attr_id", "left")

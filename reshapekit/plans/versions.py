@@ -30,7 +30,10 @@ SUMMARY = (
 
 
 def parse_version_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each report's array text into one typed row per element."""
+    """Turn each report's array text into one typed row per element.
+
+    Redelivered reports count once, and text that is cut off gives no rows.
+    """
     reports = _distinct_reports(spark, data_dir, "versions_json")
     return parse_json_array(reports, "versions_json", VERSION_COUNT)
 
@@ -38,7 +41,11 @@ def parse_version_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_version_summaries(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export one JSON line per report, with its version counts nested beside its user total."""
+    """Export one JSON line per report, with its version counts nested beside its user total.
+
+    The total is the one that the app supplied. An existing ``output`` is refused. Returns the
+    summaries as read back.
+    """
     reports = _distinct_reports(spark, data_dir, "total_users", "versions_json")
     parsed = with_record_array(reports, "versions_json", "version_data", VERSION_COUNT)
     summaries = parsed.select("report_id", "total_users", "version_data")
@@ -48,7 +55,10 @@ def export_version_summaries(
 
 
 def nest_version_totals(spark: SparkSession, data_dir: str, total_users: int = 100500) -> DataFrame:
-    """Wrap the totals per version of all reports into one record, beside a given user total."""
+    """Wrap the totals per version of all reports into one record, beside a given user total.
+
+    Counts are summed first, so the record grows with the versions and not with the reports.
+    """
     total = _count_total(F.col("count")).alias("count")
     totals = parse_version_arrays(spark, data_dir).groupBy("version").agg(total)
     header = {"total_users": F.lit(total_users)}
@@ -58,7 +68,10 @@ def nest_version_totals(spark: SparkSession, data_dir: str, total_users: int = 1
 def version_major_pivot(
     spark: SparkSession, data_dir: str, majors: Sequence[int] = (6, 7, 8, 9)
 ) -> DataFrame:
-    """Show each app's latest report as one row, with its counts summed by major version."""
+    """Show each app's latest report as one row, with its counts summed by major version.
+
+    Versions outside ``majors`` are summed in ``major_other``, so each row adds up to its report.
+    """
     reports = read_table(spark, data_dir, "version_reports")
     latest = latest_per_key(reports, ["app"], REPORT_ORDER)
     parsed = with_record_array(latest, "versions_json", "elements", VERSION_COUNT)

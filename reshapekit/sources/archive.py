@@ -7,30 +7,40 @@ from reshapekit import storage
 from reshapekit.session import task_slots
 
 TABLES = {
+    # One schema per dataset: a column descriptor, a sample document or DDL text.
     "schema_files": "dataset string, schema_kind string, schema_text string",
+    # The lines of delivered CSV files, which have no headers.
     "csv_lines": (
         "line_id bigint, dataset string, file_name string, delivered_at timestamp_ntz, "
         "raw_line string"
     ),
+    # JSON Lines from devices, and about people.
     "json_lines": "line_id bigint, received_at timestamp_ntz, raw_line string",
     "person_lines": "line_id bigint, received_at timestamp_ntz, raw_line string",
+    # Counts per version as JSON array text. Rows with equal ids are redelivered copies.
     "version_reports": (
         "report_id bigint, app string, reported_at timestamp_ntz, total_users int, "
         "versions_json string"
     ),
+    # One row per message file. Some have a topic, given by hand.
     "text_files": "file_path string, modified_at timestamp_ntz, file_text string, topic string",
+    # The first line of each exported file.
     "export_headers": (
         "file_id bigint, dataset string, sender_id bigint, exported_at timestamp_ntz, "
         "header_line string"
     ),
+    # Account postings. Rows with equal ids are redelivered copies.
     "postings": (
         "posting_id bigint, acc bigint, place_id bigint, date_text string, credit int, "
         "cost_amount double, ccy array<string>, posted_at timestamp_ntz"
     ),
+    # A hierarchy. The path lists a place's ancestors from the root down, as /5/7.
     "places": (
         "place_id bigint, place_name string, parent_id bigint, place_path string, place_depth int"
     ),
+    # One row per value entered for a product, p_col, in the order of seq_no.
     "product_attributes": "seq_no bigint, attr_id int, attr_value string, p_col string",
+    # Two lists, each ordered by its number, that belong together by position.
     "code_rows": "row_no bigint, c1 array<int>, c2 int, c3 array<int>",
     "code_labels": "label_no bigint, val1 string",
 }
