@@ -6,13 +6,14 @@ not one complete JSON object are skipped.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit.functions.columns import as_column, as_columns, distinct_names, evaluate_once
-from reshapekit.functions.json_types import JSON_KEY
+from reshapekit.functions.json_types import JSON_KEY, read_as
 from reshapekit.functions.json_values import is_string, keys_of, members, string_of
 from reshapekit.operators.aggregates import ordered_list
 from reshapekit.operators.json_parsing import with_members, with_typed
@@ -20,6 +21,9 @@ from reshapekit.operators.json_parsing import with_members, with_typed
 # The map column that takes the keys for which a wide table has no more columns.
 OTHER_KEYS = "other_keys"
 
+# Spark reads in column batches, and generates code, only for rows of up to 100 fields.
+_COLUMNS_PER_SCAN = 48
+
 # 2^15 registers per sketch: a standard error of about 0.6 percent in at most 32 kB.
 _SKETCH_BITS = 15
 
@@ -168,9 +172,13 @@ def widen_json(
     keys = found[:max_columns]
     safe = [re.sub(r"[^A-Za-z0-9]+", "_", key)[:64] or "_" for key in keys]
     names = distinct_names([*keep, OTHER_KEYS, *safe])[len(keep) + 1 :]
+    row = T.StructType()
+    for key, name in zip(keys, names):
+        row.add(name, T.StringType(), metadata={JSON_KEY: key})
 
+    # One cast visits only the keys that a row has, where lookups would visit every column.
     cells = F.col("_cells")
-    columns = [cells[key].alias(name, metadata={JSON_KEY: key}) for key, name in zip(keys, names)]
+    columns = [F.inline(F.array(read_as(F.to_variant_object(cells), "$", row).cast(row)))]
     if len(found) > len(keys):
         columns.append(F.map_filter(cells, lambda key, _: ~key.isin(keys)).alias(OTHER_KEYS))
     return _with_cells(df, column, path).select(*as_columns(keep), *columns)
@@ -188,13 +196,22 @@ def _with_cells(df: DataFrame, column: str, path: Sequence[str]) -> DataFrame:
 def wide_cells(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The non-NULL cells of a :func:`widen_json` table, as ``field`` and ``field_value``."""
     keyed = [field for field in wide.schema if JSON_KEY in field.metadata]
-    keys = _text_list([field.metadata[JSON_KEY] for field in keyed])
-    values = F.array(*as_columns(field.name for field in keyed)).cast("array<string>")
-    cells = wide.select(*as_columns(keep), F.posexplode(values).alias("_position", "field_value"))
-    cells = cells.select(*as_columns(keep), F.get(keys, "_position").alias("field"), "field_value")
+    starts = range(0, max(len(keyed), 1), _COLUMNS_PER_SCAN)
+    parts = [_cells_of(wide, keep, keyed[start : start + _COLUMNS_PER_SCAN]) for start in starts]
     if OTHER_KEYS in wide.columns:
-        cells = cells.union(wide.select(*as_columns(keep), F.explode(OTHER_KEYS)))
-    return cells.where(F.col("field_value").isNotNull())
+        parts.append(wide.select(*as_columns(keep), F.explode(OTHER_KEYS)))
+    return reduce(DataFrame.union, parts).where(F.col("field_value").isNotNull())
+
+
+def _cells_of(wide: DataFrame, keep: Sequence[str], fields: list[T.StructField]) -> DataFrame:
+    keys = _text_list([field.metadata[JSON_KEY] for field in fields])
+    columns = as_columns(field.name for field in fields)
+    values = F.posexplode(F.array(*columns).cast("array<string>")).alias("_position", "field_value")
+    return (
+        wide.where(F.coalesce(*columns, F.lit(None)).isNotNull())
+        .select(*as_columns(keep), values)
+        .select(*as_columns(keep), F.get(keys, "_position").alias("field"), "field_value")
+    )
 
 
 def _text_list(texts: list[str]) -> Column:

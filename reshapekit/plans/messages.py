@@ -85,7 +85,7 @@ def classify_file_messages(
     """
     held_out = F.substring(F.sha2("file_path", 256), 1, 1).isin(*TEST_DIGITS)
     split = F.when(F.col("topic").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    files = read_table(spark, data_dir, "text_files").withColumns(
+    files = read_for_parsing(spark, data_dir, "text_files").withColumns(
         {"split": split, "message": file_records.message("file_text")}
     )
     classifier = TextClassifier.train(files.where(F.col("split") == "train"), "message", "topic")

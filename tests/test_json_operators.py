@@ -244,6 +244,14 @@ def test_wide_table_loses_no_value(lines, documents, tmp_path, max_columns):
     assert_rows(json_keys.wide_cells(written, ["id"]), [c for c in cells if c[2] is not None])
 
 
+def test_a_table_of_many_sparse_columns_gives_all_its_cells_back(spark, tmp_path):
+    table = lines_of(spark, *[f'{{"k{n}": {n}.50}}' for n in range(150)], "{}")
+    written = sink_parquet(json_keys.widen_json(table, "line", [], ["id"]), str(tmp_path / "wide"))
+    assert (len(written.columns), written.count()) == (151, 151)
+    cells = [(n, f"k{n}", f"{n}.50") for n in range(150)]
+    assert_rows(json_keys.wide_cells(written, ["id"]), cells)
+
+
 def test_array_elements_are_typed_strictly(spark):
     element = T.StructType.fromDDL("version string, count decimal(38,0)")
     counts = ["-3", "-0", "9" * 38, "9" * 39, '"12"', '"-0"', "12.0", "1e2", "9" * 20 + ".0"]
