@@ -1,10 +1,12 @@
 """Shared storage: working folders, durable intermediate tables and small control files.
 
 Intermediate results go below ``spark.checkpoint.dir``, which every machine of the cluster can
-reach, so losing an executor never loses data. Nothing here deletes: results are read lazily
-from their working folders, so the folder's owner decides how long they are kept.
+reach, so losing an executor never loses data. Results are read lazily from their working
+folders, so the folder's owner decides how long they are kept. Only :class:`Scratch` deletes, and
+only the folder that it made.
 """
 
+import gc
 import re
 import tempfile
 import uuid
@@ -49,9 +51,46 @@ def materialize_measured(
     df: DataFrame, purpose: str, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also compute the named aggregates during the write."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(df.observe(observation, *named), purpose), observation.get
+    observed, observation = _observe(df, aggregates)
+    return materialize(observed, purpose), observation.get
+
+
+class Scratch:
+    """Intermediate tables in shared storage that last until the end of a ``with`` block.
+
+    Whatever outlives the block must have been written with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = working_folder(spark, purpose)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        filesystem, location = _locate(self._spark, self._folder)
+        filesystem.delete(location, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return the written table."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        df.write.parquet(folder, compression="zstd")
+        return self._spark.read.schema(df.schema).parquet(folder)
+
+    def store_measured(self, df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`store`, and also compute the named aggregates during the write."""
+        observed, observation = _observe(df, aggregates)
+        return self.store(observed), observation.get
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps before the next large one starts.
+
+    Spark does so when their plans are garbage-collected, by default only every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -117,6 +156,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_FINISHED}")
 
 
+def _observe(df: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return df.observe(observation, *named), observation
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which know the session's schemes and credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
