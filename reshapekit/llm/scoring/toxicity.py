@@ -3,7 +3,8 @@
 A text's *terms* are its words and their stems. Abuse is a small share of a toxic text's words,
 so over all terms its nearest neighbours would merely share its topic. The vocabulary therefore
 holds the terms that go with the label, and all others count as one catch-all term. Texts are
-compared by the exact cosine of their TF-IDF vectors over that vocabulary.
+compared by the exact cosine of their TF-IDF vectors over that vocabulary. Term frequencies enter
+as square roots, so one stray word means less the longer the text is.
 """
 
 from collections import Counter
@@ -25,8 +26,8 @@ from reshapekit.llm.scoring.block_max import BlockMaxIndex, SparseRows
 from reshapekit.llm.scoring.logistic import logistic, platt_scaling
 from reshapekit.storage import Scratch
 
-# A stem is this many bytes at the start of a longer word.
-_STEM_BYTES = (4,)
+# Stems are this many bytes at the start of a longer word.
+_STEM_BYTES = (5, 7)
 # A term enters the vocabulary with at least this G statistic and this odds ratio for toxic texts.
 _MIN_EVIDENCE = 10.83
 _MIN_ODDS_RATIO = 10.0
@@ -93,7 +94,7 @@ class ToxicityModel:
 
     def _unit_vectors(self, counts: SparseRows) -> SparseRows:
         rows = arrays.owners(counts.lengths)
-        weights = (1 + np.log(counts.values)) * self._idf[counts.terms]
+        weights = np.sqrt(counts.values) * self._idf[counts.terms]
         return counts._replace(values=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
     def _votes(self, numbers: np.ndarray, cosines: np.ndarray) -> np.ndarray:
@@ -108,7 +109,7 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 5,
     max_examples: int = 32_768,
-    max_terms: int = 2048,
+    max_terms: int = 8192,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks toxic, 1, or not, 0.
 
@@ -188,7 +189,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
 def _count_labels_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts, labels in slices(batch.columns):
-            sizes, hashes = arrays.from_lists(arrays.to_sets(*_terms(texts), len(texts)))
+            rows, hashes = _terms(texts)
+            order = np.argsort(rows, kind="stable")
+            sizes, hashes = arrays.from_lists(arrays.to_sets(rows[order], hashes[order], len(texts)))
             terms, term, total = np.unique(hashes, return_inverse=True, return_counts=True)
             toxic = np.bincount(term[labels.to_numpy().repeat(sizes) == 1], minlength=len(terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": total - toxic})
