@@ -1,6 +1,6 @@
 """Deep-shallow suffix sorting (Manzini and Ferragina, 2004), with all groups advancing together.
 
-Suffixes are bucketed by their first two bytes. Multikey quicksort then orders them eight bytes at
+Suffixes are bucketed by their first six bytes. Multikey quicksort then orders them eight bytes at
 a time, down to a shallow depth. Groups that still tie there have long common prefixes and go into
 blind tries, which look only at the bits where members differ. A group too large for a trie stays
 with the quicksort until it has fallen apart.
@@ -14,6 +14,7 @@ from reshapekit.llm.common import arrays
 
 SHALLOW_DEPTH = 16
 TRIE_CAPACITY = 32
+_BUCKET_BYTES = 6
 
 # Masks that keep the first 0 to 8 bytes of a big-endian number.
 _FIRST_BYTES = np.array([2**64 - (1 << 64 - 8 * count) for count in range(9)], np.uint64)
@@ -44,7 +45,7 @@ class _Suffixes:
     def __init__(self, data: np.ndarray, depth: int):
         self.depth = depth
         self.data = np.append(data, np.zeros(8, np.uint8))
-        self._words = arrays.eight_byte_view(self.data, ">u8")
+        self._words = arrays.eight_byte_view(self.data, ">u8").astype(np.uint64)
 
     def word(self, positions: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from ``depths`` on, as numbers that compare as the bytes do."""
@@ -72,10 +73,10 @@ def sort_suffixes(data: np.ndarray, positions: np.ndarray, depth: int) -> Suffix
     Every suffix must be at least that long.
     """
     suffixes = _Suffixes(data, depth)
-    buckets = (suffixes.word(positions, 0) >> np.uint64(48)).astype(np.uint16)
-    result = SuffixArray(np.argsort(buckets, kind="stable"), np.zeros(len(positions), bool))
+    buckets = suffixes.word(positions, 0) & _FIRST_BYTES[_BUCKET_BYTES]
+    result = SuffixArray(np.argsort(buckets), np.zeros(len(positions), bool))
     starts, sizes = arrays.runs(buckets[result.order])
-    groups, deep = _Groups(starts, sizes, np.zeros_like(starts)), []
+    groups, deep = _Groups(starts, sizes, np.zeros_like(starts)).where(sizes > 1), []
     random = np.random.default_rng(0)
     while len(groups.starts):
         groups = _partition(suffixes, positions, result.order, groups, random)
@@ -109,15 +110,16 @@ def _partition(
     Returns the parts with several members. The middle part has got eight bytes deeper.
     """
     slots = arrays.ranges(groups.starts, groups.sizes)
-    members = order[slots]
-    words = suffixes.word(positions[members], np.repeat(groups.depths, groups.sizes))
+    members, group = order[slots], arrays.owners(groups.sizes)
+    words = suffixes.word(positions[members], groups.depths[group])
     firsts = arrays.offsets_of(groups.sizes)[:-1]
-    pivots = np.repeat(words[firsts + random.integers(groups.sizes)], groups.sizes)
+    pivots = words[firsts + random.integers(groups.sizes)][group]
 
     parts, starts = [], groups.starts
     for side, advance in ((words < pivots, 0), (words == pivots, 8), (words > pivots, 0)):
-        sizes = np.add.reduceat(side, firsts, dtype=np.int64)
-        order[arrays.ranges(starts, sizes)] = members[np.flatnonzero(side)]
+        chosen = np.flatnonzero(side)
+        sizes = np.bincount(group[chosen], minlength=len(starts))
+        order[arrays.ranges(starts, sizes)] = members[chosen]
         parts.append(_Groups(starts, sizes, groups.depths + advance).where(sizes > 1))
         starts = starts + sizes
     return _Groups(*map(np.concatenate, zip(*parts, strict=True)))

@@ -218,13 +218,16 @@ def _repeated_windows(
     contents: np.ndarray, windows: np.ndarray, ids: np.ndarray, length: int
 ) -> np.ndarray:
     """For each stretch of a shard, a bit for each window that a smaller id has too."""
+    rows = np.arange(len(ids))
+    copies = _Copies(_Stretches(rows, windows.astype(np.int64), ids, rows), contents)
+    rows, windows, ids, _ = copies.distinct
     stretch, window = arrays.owners(windows), arrays.ranges(0, windows)
     positions = stretch * 8 * contents.shape[1] + window
-    order, tied = sort_suffixes(contents.view(np.uint8).ravel(), positions, length)
+    order, tied = sort_suffixes(contents[rows].view(np.uint8).ravel(), positions, length)
     sorted_ids = ids[stretch[order]]
     earliest = np.minimum.reduceat(sorted_ids, np.flatnonzero(~tied))
     repeated = order[sorted_ids > earliest[np.cumsum(~tied) - 1]]
-    return np.bincount(stretch[repeated], 1 << window[repeated], len(windows))
+    return copies.masks(np.bincount(stretch[repeated], 1 << window[repeated], len(windows)))
 
 
 def _cut(block: pa.Table, repeats: np.ndarray, length: int) -> pa.Table:
