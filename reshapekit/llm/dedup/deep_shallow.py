@@ -35,7 +35,7 @@ class _Groups(NamedTuple):
     sizes: np.ndarray
     depths: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "_Groups":
+    def take(self, chosen: np.ndarray) -> "_Groups":
         return _Groups(self.starts[chosen], self.sizes[chosen], self.depths[chosen])
 
 
@@ -76,18 +76,19 @@ def sort_suffixes(data: np.ndarray, positions: np.ndarray, depth: int) -> Suffix
     buckets = suffixes.word(positions, 0) & _FIRST_BYTES[_BUCKET_BYTES]
     result = SuffixArray(np.argsort(buckets), np.zeros(len(positions), bool))
     starts, sizes = arrays.runs(buckets[result.order])
-    groups, deep = _Groups(starts, sizes, np.zeros_like(starts)).where(sizes > 1), []
+    groups, deep = _Groups(starts, sizes, np.zeros_like(starts)).take(sizes > 1), []
     random = np.random.default_rng(0)
     while len(groups.starts):
         groups = _partition(suffixes, positions, result.order, groups, random)
         equal = groups.depths >= depth
         result.tied[arrays.ranges(groups.starts[equal] + 1, groups.sizes[equal] - 1)] = True
         for_trie = ~equal & (groups.depths >= SHALLOW_DEPTH) & (groups.sizes <= TRIE_CAPACITY)
-        deep.append(groups.where(for_trie))
-        groups = groups.where(~equal & ~for_trie)
+        deep.append(groups.take(for_trie))
+        groups = groups.take(~equal & ~for_trie)
 
     if deep:
         groups = _Groups(*map(np.concatenate, zip(*deep, strict=True)))
+        groups = groups.take(np.argsort(groups.starts))
         slots = arrays.ranges(groups.starts, groups.sizes)
         members = result.order[slots]
         places = _BlindTries(suffixes, positions[members], groups.sizes).ranks()
@@ -120,7 +121,7 @@ def _partition(
         chosen = np.flatnonzero(side)
         sizes = np.bincount(group[chosen], minlength=len(starts))
         order[arrays.ranges(starts, sizes)] = members[chosen]
-        parts.append(_Groups(starts, sizes, groups.depths + advance).where(sizes > 1))
+        parts.append(_Groups(starts, sizes, groups.depths + advance).take(sizes > 1))
         starts = starts + sizes
     return _Groups(*map(np.concatenate, zip(*parts, strict=True)))
 
