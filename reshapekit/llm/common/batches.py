@@ -14,11 +14,13 @@ from reshapekit.llm.common import arrays
 SLICE_SIZE = 2**20
 
 
-def sliced_udf(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def sliced_udf(
+    compute: Callable[..., pa.Array], returns: str, size: int = SLICE_SIZE
+) -> Callable[..., Column]:
     """A column function that applies ``compute`` to slices of its text or list arguments."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*part) for part in slices(columns)])
+        return pa.concat_arrays([compute(*part) for part in slices(columns, size)])
 
     return F.arrow_udf(in_slices, returns)
 

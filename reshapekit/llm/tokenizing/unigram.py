@@ -1,5 +1,7 @@
 """SentencePiece unigram encoding and decoding as column functions."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,6 +20,9 @@ _MARKER = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
+# The more text is encoded at once, the more of its words are repeats.
+_SLICE_BYTES = 2 * 2**20
+
 
 class UnigramTokenizer:
     """Splits text into the pieces with the greatest sum of log scores, by Viterbi search.
@@ -55,7 +60,7 @@ class UnigramTokenizer:
 
         Of splits with equal scores, the one whose later pieces are longest wins.
         """
-        return sliced_udf(self.encode_batch, "array<int>")(as_column(text))
+        return sliced_udf(self.encode_batch, "array<int>", _SLICE_BYTES)(as_column(text))
 
     def decode(self, piece_ids: ColumnOrName) -> Column:
         """The text of piece ids, with markers as spaces and without the space that encoding adds.
@@ -137,12 +142,13 @@ def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: i
 
     best = np.full(size + 1, -np.inf)
     arriving = np.zeros(size + 1, np.int64)
-    for first, count in zip(*(part.tolist() for part in arrays.runs(step[order])), strict=True):
-        edges = order[first : first + count]
-        totals = scores[edges] + best[starts[edges]] if first else scores[edges]
-        better = totals > best[ends[edges]]
-        edges = edges[better]
-        best[ends[edges]], arriving[ends[edges]] = totals[better], edges
+    for first, last in pairwise(arrays.offsets_of(np.bincount(step)).tolist()):
+        edges = order[first:last]
+        totals = scores.take(edges) + (best.take(starts.take(edges)) if first else 0)
+        targets = ends.take(edges).astype(np.intp)
+        better = np.flatnonzero(totals > best.take(targets))
+        targets = targets.take(better)
+        best[targets], arriving[targets] = totals.take(better), edges.take(better)
 
     on_path = np.zeros(size + 1, bool)
     positions = np.flatnonzero(visited)[1:]
