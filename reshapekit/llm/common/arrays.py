@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -59,10 +60,10 @@ def to_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The lengths and the flat values of an Arrow column of lists. A NULL list is empty."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-    return lengths, lists.flatten().to_numpy(zero_copy_only=False)
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+    return lengths, pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
 def to_sets(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> pa.ListArray:

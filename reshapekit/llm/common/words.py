@@ -9,8 +9,6 @@ import pyarrow as pa
 from reshapekit.llm.common import arrays
 
 SPACE = ord(" ")
-# The same words as WHITE_SPACE gives, as a pattern for Spark.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
 FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 

@@ -123,16 +123,14 @@ def _postings(sets: RankedSets, boundary: int | None) -> DataFrame:
         boundary = cheapest_boundary(sets)
     shared, prefix, size = F.col("shared"), F.col("prefix"), F.col("size")
 
-    def posting(key: Column, skipped: Column, probes: Column) -> Column:
+    def posting(key: Column, skipped: Column, probes: Column | bool) -> Column:
         reach = F.size(shared) - skipped
-        return F.struct(key.alias("key"), reach.alias("reach"), probes.alias("probes"))
+        return F.struct(key.alias("key"), reach.alias("reach"), F.lit(probes).alias("probes"))
 
     def subsets_ending_at(second: Column) -> Column:
         # Past the last shingle lies NULL, which pairs the sets that need only one in common.
-        return F.transform(
-            F.slice(shared, 1, second),
-            lambda first: posting(F.xxhash64(first, F.get(shared, second)), second - 1, F.lit(True)),
-        )
+        last, firsts = F.get(shared, second), F.slice(shared, 1, second)
+        return F.transform(firsts, lambda one: posting(F.xxhash64(one, last), second - 1, True))
 
     subsets = F.flatten(F.transform(F.sequence(F.lit(1), prefix), subsets_ending_at))
     listed = F.transform(
@@ -140,7 +138,6 @@ def _postings(sets: RankedSets, boundary: int | None) -> DataFrame:
     )
     # A small set is in the inverted lists too if its size allows a link with a large one.
     near_large = size * sets.threshold.denominator >= (boundary + 1) * sets.threshold.numerator
-    postings = (
-        F.when(size > boundary, listed).when(near_large, F.concat(subsets, listed)).otherwise(subsets)
-    )
+    of_small = F.when(near_large, F.concat(subsets, listed)).otherwise(subsets)
+    postings = F.when(size > boundary, listed).otherwise(of_small)
     return sets.distinct.select("doc_id", "size", F.inline(postings))

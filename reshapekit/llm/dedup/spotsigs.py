@@ -68,7 +68,7 @@ class SpotSigs:
         with Scratch(docs.sparkSession, "spotsigs") as scratch:
             prints = scratch.store(docs.select(long_id(), self.fingerprint("text").alias("print")))
             blocks = Blocks(prints, block_count(prints, F.size("print") * 8))
-            sets = rank_sets(blocks, lambda rows: rows["print"].combine_chunks(), threshold, scratch)
+            sets = rank_sets(blocks, lambda block: block["print"], threshold, scratch)
             classes = ListMatcher(sets, _postings(sets), scratch).components()
             return materialize(classes.toDF("doc_id", "n_signatures", "class_id"), "classes")
 

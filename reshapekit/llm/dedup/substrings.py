@@ -123,7 +123,8 @@ class _Survey:
         self._is_crowded = counts[np.searchsorted(keys, distinct.keys)] > crowd
         self._crowded = crowded = distinct.take(self._is_crowded)
         starts = arrays.ranges(crowded.starts, crowded.windows)
-        singles = _Stretches(starts, np.ones_like(starts), crowded.ids.repeat(crowded.windows), None)
+        singles = crowded.take(arrays.owners(crowded.windows))
+        singles = singles._replace(starts=starts, windows=np.ones_like(starts))
         contents = self._contents(singles)
         self._singles = _Copies(singles._replace(keys=_hash_rows(contents)), contents)
 

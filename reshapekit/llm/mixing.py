@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshapekit.llm.common.rows import long_id, repeat_rows, text_or_empty
-from reshapekit.llm.common.words import WORD_PATTERN
-from reshapekit.operators.positional import row_ids, row_ids_by_key
+from reshapekit.operators.positional import row_ids_by_key
 from reshapekit.storage import Scratch, materialize
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 # Newton's method stops once every source is this close to its target, as a share of its size.
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
@@ -32,7 +33,7 @@ _MAX_NEWTON_STEPS = 100
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: ``cycle`` repeated over the sources by code point, NULL last."""
     order = [F.col("source").isNull(), F.col("source")]
-    ranked = row_ids(docs.select("source").distinct(), "rank", order)
+    ranked = row_ids_by_key(docs.select("source").distinct(), "rank", [], order)
     weight = F.get(F.lit([float(w) for w in cycle]), (F.col("rank") % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
 
@@ -51,7 +52,7 @@ def plan_mix(
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies``
     and ``content``, a hash that tells apart rows with one id.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("bigint")
+    size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
     with Scratch(docs.sparkSession, "mix") as scratch:
         rows = scratch.store(docs.select(long_id(), _content(), _source(), size.alias("size")))
         classes = scratch.store(rows.groupBy("source", "size").agg(F.count("*").alias("n")))

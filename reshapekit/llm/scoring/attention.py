@@ -69,7 +69,8 @@ class AttentionNetwork(NamedTuple):
         d_gated = np.outer(d_interest, self.attention)
         d_content = d_gated * gate * (1 - content**2)
         d_gate = d_gated * content * gate * (1 - gate)
-        d_encoded = np.outer(d_share, self.output) + d_content @ self.content.T + d_gate @ self.gate.T
+        d_encoded = np.outer(d_share, self.output)
+        d_encoded += d_content @ self.content.T + d_gate @ self.gate.T
         d_encoded *= 1 - encoded**2
         return AttentionNetwork(
             encoder=bags.instances.T @ d_encoded,

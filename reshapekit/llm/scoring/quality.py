@@ -29,7 +29,9 @@ _N_KINDS = len(_KINDS_OF_BYTES) + 2
 _N_LENGTHS, _N_WORD_BUCKETS, _N_REPEATS = 12, 64, 3
 _N_FEATURES = _N_KINDS + _N_LENGTHS + _N_WORD_BUCKETS + _N_REPEATS + 1
 
-_ASSESSMENT = "score double, n_passages int, key_passage struct<start: long, end: long, weight: double>"
+_ASSESSMENT = (
+    "score double, n_passages int, key_passage struct<start: long, end: long, weight: double>"
+)
 
 
 class QualityModel:
@@ -88,7 +90,7 @@ def fit_quality(
     described = sample.where(fits).select("doc_id", "label", features)
     drawn = running_sums(described, [], [F.xxhash64("doc_id"), "doc_id"], cells=F.size("features"))
     table = drawn.where(F.col("cells") <= max_passages * _N_FEATURES).toArrow().sort_by("cells")
-    cells, instances = arrays.from_lists(table["features"].combine_chunks())
+    cells, instances = arrays.from_lists(table["features"])
     bags = Bags(cells // _N_FEATURES, instances.reshape(-1, _N_FEATURES))
     return QualityModel(bags, table["label"].to_numpy())
 

@@ -45,8 +45,8 @@ class ToxicityModel:
 
     def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, examples: pa.Table, k: int):
         self._vocabulary, self._idf, self._k = vocabulary, idf, k
-        lengths, terms = arrays.from_lists(examples["terms"].combine_chunks())
-        counts = arrays.from_lists(examples["counts"].combine_chunks())[1]
+        lengths, terms = arrays.from_lists(examples["terms"])
+        counts = arrays.from_lists(examples["counts"])[1]
         vectors = self._unit_vectors(SparseRows(lengths, terms, counts))
         ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
 
@@ -60,7 +60,8 @@ class ToxicityModel:
         numbers, cosines = self._index.search(vectors, k + 1)
         others = np.append(indexed, -1)[numbers] != np.arange(len(ids))[:, None]
         others &= np.cumsum(others, axis=1) <= k
-        self._calibration = platt_scaling(self._votes(np.where(others, numbers, -1), cosines), labels)
+        votes = self._votes(np.where(others, numbers, -1), cosines)
+        self._calibration = platt_scaling(votes, labels)
 
     def assess(self, text: ColumnOrName) -> Column:
         """A record of ``score``, the probability that a text is toxic, and ``evidence``.
@@ -81,12 +82,13 @@ class ToxicityModel:
         slope, intercept = self._calibration
         scores = logistic(slope * self._votes(numbers, cosines) + intercept) * (len(self._ids) > 1)
         found = numbers >= 0
-        evidence = arrays.to_records(
+        nearest = arrays.to_records(
             doc_id=self._ids[numbers[found]],
             cosine=cosines[found],
             label=self._labels[numbers[found]].astype(np.int32),
         )
-        return arrays.to_records(score=scores, evidence=arrays.to_lists(found.sum(axis=1), evidence))
+        evidence = arrays.to_lists(found.sum(axis=1), nearest)
+        return arrays.to_records(score=scores, evidence=evidence)
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """The TF-IDF vectors of texts, at unit length."""
@@ -191,7 +193,8 @@ def _count_labels_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for texts, labels in slices(batch.columns):
             rows, hashes = _terms(texts)
             order = np.argsort(rows, kind="stable")
-            sizes, hashes = arrays.from_lists(arrays.to_sets(rows[order], hashes[order], len(texts)))
+            distinct = arrays.to_sets(rows[order], hashes[order], len(texts))
+            sizes, hashes = arrays.from_lists(distinct)
             terms, term, total = np.unique(hashes, return_inverse=True, return_counts=True)
             toxic = np.bincount(term[labels.to_numpy().repeat(sizes) == 1], minlength=len(terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": total - toxic})

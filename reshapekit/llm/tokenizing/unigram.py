@@ -122,7 +122,8 @@ class UnigramTokenizer:
         fallback = Matches(loose, loose + 1, self._byte_ids[data[loose]])
 
         lattice = Matches(*map(np.concatenate, zip(pieces, fallback, strict=True)))
-        scores = np.append(self._scores[pieces.values], opens_character[loose] * self._unknown_score)
+        penalties = opens_character[loose] * self._unknown_score
+        scores = np.append(self._scores[pieces.values], penalties)
         path = _best_path(lattice.starts, lattice.ends, scores, len(data))
         path = path[(lattice.values[path] != self._unknown) | opens_character[lattice.starts[path]]]
         return np.searchsorted(lattice.starts[path], offsets), lattice.values[path]

@@ -65,7 +65,7 @@ def tokens(text: str | None) -> list[str]:
 
 def similar_pairs(sets: Iterable[tuple[int | None, set]], threshold: float) -> list[tuple]:
     """All pairs of ids whose sets have at least that Jaccard similarity, with the similarity."""
-    named = sorted(((doc_id, s) for doc_id, s in sets if doc_id is not None and s), key=lambda r: r[0])
+    named = sorted(((n, s) for n, s in sets if n is not None and s), key=lambda row: row[0])
     least = Fraction(str(threshold))
     return [
         (a, b, both / (len(x) + len(y) - both))

@@ -61,7 +61,9 @@ def quality(spark):
 @pytest.mark.parametrize(("n_vectors", "block_size", "k"), [(0, 4, 2), (3, 4, 5), (300, 8, 5)])
 def test_block_max_search_equals_scoring_every_vector(n_vectors, block_size, k):
     rng = np.random.default_rng(0)
-    vectors, queries = (rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < 0.08) for n in (n_vectors, 200))
+    vectors, queries = (
+        rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < 0.08) for n in (n_vectors, 200)
+    )
     numbers, scores = BlockMaxIndex(sparse(vectors), 40, block_size).search(sparse(queries), k)
     for found, found_scores, exact in zip(numbers, scores, queries @ vectors.T):
         best = sorted(np.flatnonzero(exact), key=lambda n: (-exact[n], n))[:k]
@@ -73,7 +75,7 @@ def test_blocks_that_cannot_matter_are_not_opened(monkeypatch):
     vectors = np.column_stack([np.arange(1.0, 801), np.ones(800)])
     index, opened = BlockMaxIndex(sparse(vectors), 2, 8), []
     score = index._scores
-    monkeypatch.setattr(index, "_scores", lambda q, blocks: opened.extend(*blocks) or score(q, blocks))
+    monkeypatch.setattr(index, "_scores", lambda q, some: opened.extend(*some) or score(q, some))
     assert index.search(sparse(np.ones((1, 2))), 3)[0].tolist() == [[799, 798, 797]]
     assert opened == [99]
 
@@ -124,7 +126,8 @@ def test_attention_finds_the_junk_that_spoils_a_new_document(quality):
     rng = random.Random(12)
     truth = [n % 2 == 0 for n in range(40)]
     texts = [maybe_spoiled(rng, good) for good in truth]
-    for text, good, result in zip(texts, truth, quality[0].assess_batch(pa.array(texts)).to_pylist()):
+    results = quality[0].assess_batch(pa.array(texts)).to_pylist()
+    for text, good, result in zip(texts, truth, results):
         assert (result["score"] >= 0.5) == good
         key = result["key_passage"]
         assert good or b"$$$" in text.encode()[key["start"] : key["end"]]

@@ -19,7 +19,8 @@ def test_the_largest_id_of_each_text_stays(spark, tmp_path):
         for digest, ids in groups.items()
         for place, doc_id in enumerate(ids)
     ]
-    assert_rows(DigestIndex(spark, str(tmp_path / "it's here")).add(documents(spark, rows)), expected)
+    index = DigestIndex(spark, str(tmp_path / "it's here"))
+    assert_rows(index.add(documents(spark, rows)), expected)
 
 
 def test_later_deliveries_only_add_new_texts_and_can_be_repeated(spark, tmp_path):

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from reshapekit.llm import jobs, jobs_sql
+from reshapekit.llm.__main__ import main
 from reshapekit.llm.dedup.substrings import remove_repeats
 from reshapekit.storage import materialize
 from tests.helpers import assert_rows
@@ -59,8 +60,9 @@ def test_classifiers_are_right_on_held_out_documents(spark, data_root, job, labe
 
 
 def test_secrets_equal_those_of_the_base_patterns(spark, folder):
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
+    kinds += [("hex", "[0-9a-f]+", 0, 24)]
     expected = []
     for doc_id, text in column(folder, "documents", "text").items():
         found = [
@@ -105,6 +107,13 @@ def test_each_source_comes_near_its_target(spark, folder):
     assert taken.total() == pytest.approx(1.5 * sum(row.size for row in result), rel=0.005)
 
 
+def test_the_command_line_passes_on_a_jobs_options(spark, folder, tmp_path):
+    output, ledger = str(tmp_path / "found"), tmp_path / "ledger"
+    main(["scan_secrets", "--input", folder, "--output", output, "--ledger", str(ledger)])
+    assert spark.read.parquet(output).count() == len(column(folder, "documents", "source"))
+    assert len(list(ledger.iterdir())) == 1
+
+
 def test_block_exchanges_survive_tasks_that_die_halfway(spark):
     def fail_once(batches):
         yield from batches
@@ -142,4 +151,4 @@ def test_the_pipeline_runs_on_an_empty_folder(spark, folder, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{folder}/{table}")[:0], tmp_path / table)
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert (result.columns, result.count()) == (["doc_id", "piece_ids", "n_pieces", "round_trip"], 0)
+    assert result.columns == ["doc_id", "piece_ids", "n_pieces", "round_trip"] and result.isEmpty()

@@ -66,7 +66,7 @@ def test_familiar_spelling_and_word_order_take_fewer_bits(scored):
     result = {row.doc_id: row for row in scored}
     assert result[-1].bits == result[-5].bits < result[-2].bits / 2
     assert result[-3].bits_per_byte < 2 and result[-4].bits_per_byte > 5
-    assert all(row.score == pytest.approx(-row.bits * math.log10(2)) and row.bits > 0 for row in scored)
+    assert all(0 > row.score == pytest.approx(-row.bits * math.log10(2)) for row in scored)
 
 
 def test_scores_depend_neither_on_untrained_rows_nor_on_partitions(spark, scored, rows):
@@ -124,8 +124,6 @@ def test_the_mixer_learns_which_predictor_to_trust_and_stays_a_distribution():
 
 def test_without_training_every_byte_costs_eight_bits(spark):
     result = score_texts(documents(spark, [(1, "ab  c"), (2, None)]), F.lit(False))
-    assert sorted(result.select("n_bytes", F.round("bits_per_byte", 4), "base_score").collect()) == [
-        (1, 8, 0),
-        (6, 8, 0),
-    ]
+    found = result.select("n_bytes", F.round("bits_per_byte", 4), "base_score")
+    assert sorted(found.collect()) == [(1, 8, 0), (6, 8, 0)]
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0

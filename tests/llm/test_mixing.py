@@ -67,7 +67,8 @@ def test_rates_meet_the_targets_and_are_tilted_exponentially(plan):
 def test_whole_copies_come_near_the_targets(plan):
     for group in by_source(plan).values():
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in group)
-        assert sum(row.copies * row.size for row in group) == pytest.approx(group[0].target, rel=0.01)
+        taken = sum(row.copies * row.size for row in group)
+        assert taken == pytest.approx(group[0].target, rel=0.01)
 
 
 def test_the_mix_holds_the_planned_copies_however_it_is_partitioned(spark, plan, rows):

@@ -127,12 +127,14 @@ def test_components_of_a_long_chain_and_a_hub_across_tasks(spark, monkeypatch):
     expected = [(node, root) for node, root in least_reachable(links).items() if node != root]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         with Scratch(spark, "test") as scratch:
-            assert_rows(component_roots(inline_table(spark, links, "a long, b long"), scratch), expected)
+            table = inline_table(spark, links, "a long, b long")
+            assert_rows(component_roots(table, scratch), expected)
 
 
 @pytest.mark.parametrize(("chain_length", "distance"), [(2, 1), (3, 2)])
 def test_signatures_are_chains_of_content_words_after_anchors(chain_length, distance):
-    texts = [text for _, text in families()[:60]] + ["The cat, of the mat!", "the CAT the mat", None]
+    texts = [text for _, text in families()[:60]]
+    texts += ["The cat, of the mat!", "the CAT the mat", None]
     model = SpotSigs(chain_length=chain_length, distance=distance)
     found = [set(one) for one in model.fingerprint_batch(pa.array(texts)).to_pylist()]
     expected = [spot_signatures(text, chain_length, distance) for text in texts]

@@ -37,7 +37,8 @@ def repetitive_rows() -> list[tuple]:
         for _ in range(300)
     ]
     texts += [edited(rng, text, 2) for text in texts[:40]] + [texts[1]] * 150
-    texts += ["x" * size for size in (49, 50, 51, 50, 400)] + ["\x00" * 90, "\x00" * 70 + "\x01"] * 2
+    texts += ["x" * size for size in (49, 50, 51, 50, 400)]
+    texts += ["\x00" * 90, "\x00" * 70 + "\x01"] * 2
     rng.shuffle(texts)
     return list(enumerate(texts))
 

@@ -46,8 +46,8 @@ def unigram_model_file(pieces: list[Piece]) -> bytes:
         return bytes([number << 3 | 2, len(data)]) + data
 
     listed = [
-        field(1, field(1, p.text.encode()) + b"\x15" + struct.pack("<f", p.score) + bytes([24, p.kind]))
-        for p in pieces
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
+        for text, score, kind in pieces
     ]
     return b"".join(listed) + field(2, b"\x18\x01\x98\x02\x01") + field(3, b"\x18\x01\x20\x00")
 
@@ -61,7 +61,10 @@ def test_the_trie_finds_every_occurrence_of_every_key(keys, text):
         np.frombuffer(data, np.uint8), starts, np.full(len(data), len(data))
     )
     assert sorted(zip(*found)) == sorted(
-        (at, at + len(key), n) for key, n in entries.items() for at in starts if data.startswith(key, at)
+        (at, at + len(key), n)
+        for key, n in entries.items()
+        for at in starts
+        if data.startswith(key, at)
     )
 
 
