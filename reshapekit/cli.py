@@ -6,10 +6,13 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
+from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from reshapekit.functions.csv_fields import DEFAULT_DIALECT, CsvDialect
 from reshapekit.operators.file_records import extract_file_records
 from reshapekit.operators.json_flatten import flatten_json
 from reshapekit.plans import all_jobs, all_streams
@@ -43,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             _follow(spark, args)
         else:
             _write_or_show(args.read(spark, args), args)
-    except (AnalysisException, FileNotFoundError, LookupError, ValueError) as error:
+    except (AnalysisException, OSError, LookupError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -57,7 +60,8 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV files under a descriptor."""
     scan = scan_csv_by_header if args.by_header else scan_csv_descriptor
-    return scan(spark, args.input, args.descriptor)
+    dialect = CsvDialect(args.delimiter, args.date_format, args.null_token)
+    return scan(spark, args.input, args.descriptor, dialect)
 
 
 def _load_json(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -92,7 +96,7 @@ def _write_or_show(result: DataFrame, args: Arguments) -> None:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the files that land in a folder."""
     stream = _call(all_streams()[args.stream], [spark, args.input, args.output], args.set)
-    stream.run(None if args.once else args.interval)
+    stream.run(None if args.once else args.interval, args.state_partitions)
 
 
 def _call(function: Callable, arguments: list, settings: list[str]):
@@ -103,14 +107,25 @@ def _call(function: Callable, arguments: list, settings: list[str]):
         name, _, text = setting.partition("=")
         if name not in parameters:
             raise ValueError(f"There is no setting {name!r}; there are only {list(parameters)}.")
-        is_text = parameters[name].annotation in (str, str | None)
-        options[name] = text if is_text else json.loads(text)
+        options[name] = _setting(text, parameters[name].annotation)
     for name, parameter in parameters.items():
         if parameter.default is parameter.empty and name not in options:
             raise ValueError(f"Add --set {name}=VALUE.")
     return function(*arguments, **options)
 
 
+def _setting(text: str, annotation: type):
+    """A parameter's value. A JSON object gives the fields of a dataclass, such as a dialect."""
+    if annotation in (str, str | None):
+        return text
+    value = json.loads(text)
+    kind = next(filter(is_dataclass, [annotation, *get_args(annotation)]), None)
+    try:
+        return kind(**value) if kind else value
+    except TypeError as error:
+        raise ValueError(f"{text} does not describe a {kind.__name__}: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reshapekit", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -131,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     load_csv = add_batch("load-csv", _load_csv)
     load_csv.add_argument("--descriptor", required=True)
     load_csv.add_argument("--by-header", action="store_true", help="each file has its own header")
+    load_csv.add_argument("--delimiter", default=DEFAULT_DIALECT.delimiter)
+    load_csv.add_argument("--date-format", default=DEFAULT_DIALECT.date_format)
+    load_csv.add_argument("--null-token", default=DEFAULT_DIALECT.null_token)
     add_batch("load-json", _load_json).add_argument("--sample")
     load_files = add_batch("load-files", _load_files, "the top folder")
     load_files.add_argument("--folders", default="", help="a glob pattern for folders within it")
@@ -144,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--output", required=True, help="the table's folder; reuse it to resume")
     follow.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often to look for files")
     follow.add_argument("--once", action="store_true", help="take the waiting files and stop")
+    follow.add_argument("--state-partitions", type=int, help="fixed by a stream's first run")
 
     for command in (run, follow):
         command.add_argument(

@@ -14,15 +14,6 @@ def flatten_distinct(arrays: ColumnOrName) -> Column:
     return F.array_distinct(F.flatten(F.array_compact(as_column(arrays))))
 
 
-def sorted_union(array: ColumnOrName) -> Column:
-    """Aggregate arrays into the sorted set of their non-NULL elements.
-
-    The group's distinct arrays are held together, so use this only beside an aggregate that
-    keeps the whole group anyway. ``union_arrays_by_key`` copes with groups of any size.
-    """
-    return F.sort_array(F.array_compact(flatten_distinct(F.collect_set(as_column(array)))))
-
-
 def length(array: ColumnOrName) -> Column:
     """The number of elements; 0 for a NULL array."""
     return F.coalesce(F.array_size(as_column(array)), F.lit(0))

@@ -1,6 +1,7 @@
 """Helpers for naming and referring to columns."""
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +47,9 @@ def distinct_names(wanted: Iterable[str]) -> list[str]:
         taken.add(candidate.lower())
         names.append(candidate)
     return names
+
+
+def safe_names(keys: Iterable[str], taken: Sequence[str] = ()) -> list[str]:
+    """A distinct column name for each key that any file format accepts and that is not taken."""
+    wanted = [re.sub(r"[^A-Za-z0-9]+", "_", key)[:64] or "_" for key in keys]
+    return distinct_names([*taken, *wanted])[len(taken) :]

@@ -1,15 +1,18 @@
-"""The fields of a CSV line, and their conversion to the types that descriptors name."""
+"""The fields of a CSV line, and their conversion to declared types.
+
+Loading, checking and converting all split lines here, so they agree on what a field is.
+"""
+
+import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reshapekit.functions.columns import ColumnOrName, as_column
 from reshapekit.functions.dates import parse_date
-from reshapekit.functions.text import matches_whole
-
-# How the feeds write a missing value and a date.
-NULL_TOKEN = "null"
-DATE_FORMAT = "yyyy.MM.dd"
+from reshapekit.functions.text import is_blank, matches_whole
 
 # Spark's casts also take padding, "NaN", "1d" and the like, so a field's form is checked first.
 _INTEGER = r"[+-]?\d+"
@@ -18,11 +21,47 @@ _DECIMAL_NUMBER = r"[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """All fields of a line. Enclosing double quotes protect commas and are removed."""
-    line = as_column(line)
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
+@dataclass(frozen=True)
+class CsvDialect:
+    """How files separate fields, and write a date and a missing value."""
+
+    delimiter: str = ","
+    date_format: str = "yyyy.MM.dd"
+    null_token: str = "null"
+
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise ValueError(f"{self.delimiter!r} cannot separate fields.")
+
+
+DEFAULT_DIALECT = CsvDialect()
+
+
+def written_fields(line: ColumnOrName, dialect: CsvDialect = DEFAULT_DIALECT) -> Column:
+    """All fields of a line, however many, with the double quotes that protect delimiters."""
+    line, delimiter = as_column(line), re.escape(dialect.delimiter)
+    pattern = f"({_QUOTED}|[^{delimiter}]*+){delimiter}"
+    protected = F.regexp_extract_all(F.concat(line, F.lit(dialect.delimiter)), F.lit(pattern), 1)
+    return F.when(line.contains('"'), protected).otherwise(F.split(line, delimiter))
+
+
+def split_fields(line: ColumnOrName, dialect: CsvDialect = DEFAULT_DIALECT) -> Column:
+    """:func:`written_fields` without their enclosing quotes."""
+    written = written_fields(line, dialect)
+    return F.when(as_column(line).contains('"'), F.transform(written, _unquoted)).otherwise(written)
+
+
+def written_value(field: Column, dialect: CsvDialect = DEFAULT_DIALECT) -> Column:
+    """The text of a field as written; NULL if it is bare and empty, or the null token."""
+    text = _unquoted(field)
+    return F.when((field != "") & (text != dialect.null_token), text)
+
+
+def write_field(value: Column, dialect: CsvDialect = DEFAULT_DIALECT) -> Column:
+    """The reverse of :func:`written_value`, with quotes only where they are needed."""
+    needs_quotes = is_blank(value) | value.contains(dialect.delimiter) | value.contains('"')
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.isNull(), dialect.null_token).when(needs_quotes, quoted).otherwise(value)
 
 
 def _unquoted(field: Column) -> Column:
@@ -31,23 +70,39 @@ def _unquoted(field: Column) -> Column:
     return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column, trim: Column | bool = True) -> Column:
+def field_value(
+    field: Column, trim: Column | bool = True, dialect: CsvDialect = DEFAULT_DIALECT
+) -> Column:
     """A field without padding where ``trim`` holds; NULL if it is then empty or the null token."""
     text = F.when(F.lit(trim), F.trim(field)).otherwise(field)
-    return F.when(~text.isin("", NULL_TOKEN), text)
+    return F.when(~text.isin("", dialect.null_token), text)
 
 
-def parse_as(text: Column, type_name: str, date_format: str = DATE_FORMAT) -> Column:
+def parse_as(text: Column, type_name: str, dialect: CsvDialect = DEFAULT_DIALECT) -> Column:
     """Read text as a descriptor type; NULL unless all of it is a value of that type."""
     match type_name:
         case "string":
             return text
         case "integer":
-            return F.when(matches_whole(text, _INTEGER), text.try_cast("int"))
+            return parse_declared(text, T.IntegerType())
         case "double":
-            return F.when(matches_whole(text, _DECIMAL_NUMBER), text.try_cast("double"))
+            return parse_declared(text, T.DoubleType())
         case "bool":
             return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
         case "date":
-            return parse_date(text, date_format)
+            return parse_date(text, dialect.date_format)
     raise ValueError(f"Unknown type {type_name!r}.")
+
+
+def parse_declared(text: Column, data_type: T.DataType) -> Column:
+    """Read text as a Spark type; NULL if it does not fit. Decimals round half away from zero."""
+    match data_type:
+        case T.IntegralType():
+            text = F.when(matches_whole(text, _INTEGER), text)
+        case T.DecimalType():
+            # Rounding would write out all the zeros of a number such as 1e-999999999.
+            size = F.abs(parse_declared(text, T.DoubleType()))
+            text = F.when(size < 1e-40, "0").when(size < 1e40, text)
+        case T.FractionalType():
+            text = F.when(matches_whole(text, _DECIMAL_NUMBER), text)
+    return text.try_cast(data_type)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from reshapekit.functions.columns import ColumnOrName, as_column, let
 
 # One "name type" entry: everything up to the next comma outside parentheses.
-_DDL_ENTRY = r"(?:[^,(]++|\([^)]*+\)?)++"
+DDL_ENTRY = r"(?:[^,(]++|\([^)]*+\)?)++"
 
 
 def names_in_order(ddl: ColumnOrName) -> Column:
     """The distinct names in text such as ``id int, cost decimal(18,14)``, as declared."""
-    entries = F.regexp_extract_all(as_column(ddl), F.lit(_DDL_ENTRY), 0)
+    entries = F.regexp_extract_all(as_column(ddl), F.lit(DDL_ENTRY), 0)
     names = F.transform(entries, lambda entry: F.substring_index(F.trim(entry), " ", 1))
     return F.array_distinct(F.array_remove(names, ""))
 

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_columns, evaluate_once
-from reshapekit.functions.csv_fields import field_value, parse_as, split_fields
+from reshapekit.functions.csv_fields import (
+    DEFAULT_DIALECT,
+    CsvDialect,
+    field_value,
+    parse_as,
+    split_fields,
+)
 from reshapekit.functions.text import is_blank
 from reshapekit.operators.aggregates import ordered_list
 from reshapekit.schemas.descriptor import TYPES, Descriptor, described_columns
@@ -19,21 +25,28 @@ from reshapekit.schemas.descriptor import TYPES, Descriptor, described_columns
 _STRICT_TYPES = ["integer", "double", "date", "bool"]
 
 
-def clean_records(lines: DataFrame, descriptor: Descriptor, keep: Sequence[str] = ()) -> DataFrame:
+def clean_records(
+    lines: DataFrame,
+    descriptor: Descriptor,
+    keep: Sequence[str] = (),
+    dialect: CsvDialect = DEFAULT_DIALECT,
+) -> DataFrame:
     """The descriptor's typed columns, followed by those in ``keep``.
 
     Fields are trimmed where the descriptor says so. One that is then empty, the null token or
     not of its type is NULL.
     """
-    columns = [
-        parse_as(field_value(F.get("_fields", i), c.trim), c.type_name).alias(c.name)
-        for i, c in enumerate(descriptor.columns)
-    ]
-    split = evaluate_once(lines.where(~is_blank("raw_line")), "_fields", split_fields("raw_line"))
+    columns = []
+    for number, column in enumerate(descriptor.columns):
+        text = field_value(F.get("_fields", number), column.trim, dialect)
+        columns.append(parse_as(text, column.type_name, dialect).alias(column.name))
+    split = _with_fields(lines.where(~is_blank("raw_line")), dialect)
     return split.select(*columns, *as_columns(keep))
 
 
-def check_csv_lines(lines: DataFrame, descriptors: DataFrame) -> DataFrame:
+def check_csv_lines(
+    lines: DataFrame, descriptors: DataFrame, dialect: CsvDialect = DEFAULT_DIALECT
+) -> DataFrame:
     """Add ``reason`` and ``column_name`` to every line that is not blank.
 
     ``reason`` is NULL for a good line, and otherwise the first of:
@@ -46,8 +59,8 @@ def check_csv_lines(lines: DataFrame, descriptors: DataFrame) -> DataFrame:
     columns, fields, faults = F.col("_columns"), F.col("_fields"), F.col("_faults")
     usable = _layouts(descriptors).where(F.forall(columns, lambda c: c["type_name"].isin(*TYPES)))
     joined = lines.where(~is_blank("raw_line")).join(usable, "dataset", "left")
-    split = evaluate_once(joined, "_fields", split_fields("raw_line"))
-    checked = evaluate_once(split, "_faults", F.zip_with(fields, columns, _fault))
+    found = F.zip_with(fields, columns, lambda field, column: _fault(field, column, dialect))
+    checked = evaluate_once(_with_fields(joined, dialect), "_faults", found)
 
     reason = (
         F.when(columns.isNull(), "no_descriptor")
@@ -61,17 +74,25 @@ def check_csv_lines(lines: DataFrame, descriptors: DataFrame) -> DataFrame:
     )
 
 
-def _fault(field: Column, column: Column) -> Column:
-    value = field_value(field, column["trim"])
+def _with_fields(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    return evaluate_once(lines, "_fields", split_fields("raw_line", dialect))
+
+
+def _fault(field: Column, column: Column, dialect: CsvDialect) -> Column:
+    value = field_value(field, column["trim"], dialect)
     fault = F.when(value.isNull(), F.when(~column["nullable"], "required"))
     for type_name in _STRICT_TYPES:
-        misfit = F.when(parse_as(value, type_name).isNull(), "bad_value")
+        misfit = F.when(parse_as(value, type_name, dialect).isNull(), "bad_value")
         fault = fault.when(column["type_name"] == type_name, misfit)
     return fault
 
 
 def repeated_keys(
-    lines: DataFrame, descriptors: DataFrame, within: Sequence[str], line_id: str
+    lines: DataFrame,
+    descriptors: DataFrame,
+    within: Sequence[str],
+    line_id: str,
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """The primary keys that occur on several lines of one dataset and value of ``within``.
 
@@ -82,8 +103,10 @@ def repeated_keys(
     key_columns = F.filter(numbered, lambda column: column["primary_key"]).alias("_key")
     keyed = _layouts(descriptors).select("dataset", key_columns).where(F.size("_key") > 0)
 
-    split = evaluate_once(lines.join(keyed, "dataset"), "_fields", split_fields("raw_line"))
-    values = F.transform("_key", lambda c: field_value(F.get("_fields", c["index"]), c["trim"]))
+    split = _with_fields(lines.join(keyed, "dataset"), dialect)
+    values = F.transform(
+        "_key", lambda key: field_value(F.get("_fields", key["index"]), key["trim"], dialect)
+    )
     complete = evaluate_once(split, "key_values", values).where(
         F.forall("key_values", lambda value: value.isNotNull())
     )
@@ -99,24 +122,33 @@ def _layouts(descriptors: DataFrame) -> DataFrame:
     return descriptors.select("dataset", described_columns(F.col("schema_text")).alias("_columns"))
 
 
-def guess_field_types(lines: DataFrame, min_percent: int = 90) -> DataFrame:
+def guess_field_types(
+    lines: DataFrame, min_percent: int = 90, dialect: CsvDialect = DEFAULT_DIALECT
+) -> DataFrame:
     """Per ``dataset`` and ``pos``, the most specific type that ``min_percent`` of values fit.
 
     Gives ``type_name``, ``n_values`` and ``n_fitting``. Fields are trimmed, and positions that
     never hold a value are left out.
     """
     value = F.col("value")
-    values = (
-        lines.select("dataset", F.posexplode(split_fields("raw_line")).alias("pos", "field"))
-        .withColumn("value", field_value(F.col("field")))
-        .where(value.isNotNull())
-    )
-    parsed = {type_name: parse_as(value, type_name) for type_name in _STRICT_TYPES}
-    # Codes such as 12E4 would pass for numbers, so an exponent is no evidence of a double.
-    parsed["double"] = F.when(~F.lower(value).contains("e"), parsed["double"])
-    counts = values.groupBy("dataset", "pos").agg(
-        F.count("*").alias("string"), *[F.count(c).alias(name) for name, c in parsed.items()]
-    )
+    fields = F.posexplode(split_fields("raw_line", dialect)).alias("pos", "field")
+    values = evaluate_once(
+        lines.select("dataset", fields), "value", field_value(F.col("field"), dialect=dialect)
+    ).where(value.isNotNull())
+    # A value's ends rule out most types, so that only the one or two that can fit are tried.
+    ends_in_digit = value.substr(-1, 1).between("0", "9")
+    may_fit = {
+        "integer": ends_in_digit & ~value.contains("."),
+        # Codes such as 12E4 would pass for numbers, so an exponent is no evidence of a double.
+        "double": ends_in_digit & ~value.contains("e") & ~value.contains("E"),
+        "date": ends_in_digit | F.lit(not dialect.date_format.endswith(("y", "d"))),
+        "bool": value.endswith("e") | value.endswith("E"),
+    }
+    fitting = [
+        F.count(F.when(may_fit[name], parse_as(value, name, dialect))).alias(name)
+        for name in _STRICT_TYPES
+    ]
+    counts = values.groupBy("dataset", "pos").agg(F.count("*").alias("string"), *fitting)
     total = F.col("string")
     choices = [
         F.when(

@@ -1,7 +1,7 @@
 """Load many CSV datasets, each into a typed table of its own."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit import storage
+from reshapekit.functions.csv_fields import DEFAULT_DIALECT, CsvDialect
 from reshapekit.operators.spread import filled_counts
 from reshapekit.schemas.descriptor import Descriptor, DescriptorError
 from reshapekit.sinks.versioned_table import VersionedTable
-from reshapekit.sources.csv_files import read_described
+from reshapekit.sources.csv_files import typed_rows
 from reshapekit.sources.small_tables import inline_table
 
 logger = logging.getLogger(__name__)
 
 # Small datasets would leave most of the cluster idle if they were loaded one after another.
-_CONCURRENT_LOADS = 4
+_CONCURRENT_LOADS = 8
 
 # How Spark spells an empty value in the name of a partition folder.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -38,31 +39,70 @@ class LoadReport:
 
 
 def load_datasets(
-    spark: SparkSession, landing: str, descriptors: Mapping[str, str], output: str
+    spark: SparkSession,
+    landing: str,
+    descriptors: Mapping[str, str],
+    output: str,
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> LoadReport:
     """Load each ``dataset=<name>`` folder of ``landing`` into its :func:`dataset_table`.
 
     ``descriptors`` maps dataset names to descriptor text. A dataset without a usable one is
-    logged and skipped. A rerun replaces the tables.
+    listed in the :func:`skipped_table`. A rerun replaces all tables.
     """
+    folders = dataset_folders(spark, landing)
+    usable, skipped = usable_descriptors(spark, folders, descriptors, output)
+
+    def rows_of(dataset: str) -> DataFrame:
+        return typed_rows(spark.read.text(folders[dataset]), "value", usable[dataset], dialect)
+
+    return LoadReport(replace_tables(spark, output, usable, rows_of), skipped)
+
+
+def usable_descriptors(
+    spark: SparkSession, datasets: Iterable[str], descriptors: Mapping[str, str], output: str
+) -> tuple[dict[str, Descriptor], dict[str, str]]:
+    """The datasets' parsed descriptors, and why the others have none, which is also written."""
     usable, skipped = {}, {}
-    for folder in storage.matching_folders(spark, f"{landing}/dataset=*"):
-        dataset = _dataset_in(folder)
+    for dataset in datasets:
         try:
             if dataset not in descriptors:
                 raise DescriptorError("It has no descriptor.")
-            usable[dataset] = folder, Descriptor.parse(descriptors[dataset])
+            usable[dataset] = Descriptor.parse(descriptors[dataset])
         except DescriptorError as error:
             logger.warning("Skipping dataset %r. %s", dataset, error)
             skipped[dataset] = str(error)
+    reasons = inline_table(spark, list(skipped.items()), "dataset string, reason string")
+    skipped_table(spark, output).replace(reasons)
+    return usable, skipped
+
+
+def replace_tables(
+    spark: SparkSession, output: str, datasets: Iterable[str], rows_of: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Write each dataset's table, and empty the other tables of ``output`` so none is stale."""
 
     def load(dataset: str) -> DataFrame:
-        rows = read_described(spark.read, *usable[dataset])
-        return dataset_table(spark, output, dataset).replace(rows)
+        return dataset_table(spark, output, dataset).replace(rows_of(dataset))
 
     with ThreadPoolExecutor(_CONCURRENT_LOADS) as pool:
-        loads = {name: pool.submit(inheritable_thread_target(spark)(load), name) for name in usable}
-    return LoadReport({name: done.result() for name, done in loads.items()}, skipped)
+        loads = {
+            name: pool.submit(inheritable_thread_target(spark)(load), name) for name in datasets
+        }
+    tables = {name: done.result() for name, done in loads.items()}
+    for dataset in dataset_folders(spark, output).keys() - tables.keys():
+        dataset_table(spark, output, dataset).clear()
+    return tables
+
+
+def dataset_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The ``dataset=<name>`` folders of ``root`` by name."""
+    return {_dataset_in(f): f for f in storage.matching_folders(spark, f"{root}/dataset=*")}
+
+
+def skipped_table(spark: SparkSession, output: str) -> VersionedTable:
+    """What the last load into ``output`` left out, with a ``reason`` for each row."""
+    return VersionedTable(spark, f"{output}/skipped")
 
 
 def dataset_table(spark: SparkSession, output: str, dataset: str) -> VersionedTable:

@@ -43,7 +43,10 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         climbing, seen = materialize_measured(doubled, "sums", remaining=F.count("*"))
         remaining = seen["remaining"]
 
-    totals = reduce(DataFrame.union, received).groupBy(F.col("id").alias("owner")).agg(*sums)
+    received = reduce(DataFrame.union, received)
+    off_loops = forest.where(F.col("cycle_id").isNull()).select("id")
     # A loop was opened at its least node, whose subtree is that of every member.
-    owners = forest.select("id", F.coalesce("cycle_id", "id").alias("owner"))
-    return join_summary(owners, totals, "owner").drop("owner")
+    members = forest.select("id", "cycle_id").dropna()
+    by_loop = received.withColumnRenamed("id", "cycle_id").join(members, "cycle_id", "semi")
+    loops = join_summary(members, by_loop.groupBy("cycle_id").agg(*sums), "cycle_id")
+    return received.groupBy("id").agg(*sums).join(off_loops, "id").union(loops.drop("cycle_id"))

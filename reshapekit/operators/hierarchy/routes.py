@@ -11,24 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_columns
+from reshapekit.operators.hierarchy.cycles import open_cycles
 from reshapekit.operators.hierarchy.walks import walk_up
 from reshapekit.operators.positional import row_ids
 
 
 def node_routes(nodes: DataFrame) -> DataFrame:
-    """Each node's ``id``, ``route`` and the ``status`` that ``walk_up`` gives it."""
-    walk, is_cyclic = F.col("walk"), F.col("status") == "cyclic"
-    walks = walk_up(nodes, around_loops=True)
-    # A cyclic walk ends with its loop, which begins at the parent of the walk's last node.
-    parents = nodes.select(F.col("id").alias("last"), F.col("parent_id").alias("loop_entry"))
-    loop = F.slice(walk, F.array_position(walk, F.col("loop_entry")), F.size(walk))
-    opened = (
-        walks.where(is_cyclic)
-        .join(parents, F.element_at(walk, -1) == F.col("last"))
-        .select("id", "status", F.slice(walk, 1, F.array_position(walk, F.array_min(loop))))
-    )
-    ended = walks.where(~is_cyclic).union(opened)
-    return ended.select("id", F.reverse(walk).alias("route"), "status")
+    """Each node's ``id``, ``route`` and the ``status`` that ``walk_up`` gives it.
+
+    Loops are opened first, so no walk goes around one. Nodes that already have these columns, from
+    a stored result, are taken at their word and not climbed again.
+    """
+    if {"route", "status"} <= set(nodes.columns):
+        return nodes.select("id", "route", "status")
+    forest = open_cycles(nodes.select("id", "parent_id"))
+    top_status = F.when(F.col("cycle_id").isNotNull(), "opened").otherwise("rooted")
+    walks = walk_up(forest, root_status=top_status).replace("opened", "cyclic", "status")
+    return walks.select("id", F.reverse("walk").alias("route"), "status")
 
 
 def nested_sets(nodes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ never again, and each pass is stored, so a lost executor repeats only its own ta
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.paths import path_of
@@ -16,15 +16,17 @@ from reshapekit.operators.hierarchy.lookups import parent_lookup
 from reshapekit.storage import materialize_measured
 
 
-def walk_up(nodes: DataFrame, around_loops: bool = False) -> DataFrame:
+def walk_up(
+    nodes: DataFrame, around_loops: bool = False, root_status: Column | str = "rooted"
+) -> DataFrame:
     """Each node's ``id``, ``status`` and ``walk``: itself, its parent and so on up to the top.
 
-    The status is ``rooted`` if the top is a root, ``orphaned`` if the top's parent is missing,
+    The status is the top's ``root_status`` if it is a root, ``orphaned`` if its parent is missing,
     and ``cyclic`` on or below a loop. A cyclic walk goes once around its loop if
     ``around_loops`` is set. Otherwise it is NULL, and the length of loops costs nothing.
     """
     status, walk = F.col("status"), F.col("walk")
-    walks = _first_steps(nodes)
+    walks = _first_steps(nodes, F.lit(root_status))
     finished = []
     longest_finishable = 1
     while True:
@@ -47,11 +49,12 @@ def walk_up(nodes: DataFrame, around_loops: bool = False) -> DataFrame:
     return walks if around_loops else walks.withColumn("walk", F.when(status != "cyclic", walk))
 
 
-def _first_steps(nodes: DataFrame) -> DataFrame:
+def _first_steps(nodes: DataFrame, root_status: Column) -> DataFrame:
     found = F.col("parent_found")
-    return parent_lookup(nodes.select("id", "parent_id"), columns=[]).select(
+    links = nodes.select("id", "parent_id", root_status.alias("status"))
+    return parent_lookup(links, columns=[]).select(
         "id",
-        F.when(~found, F.when(is_root(), "rooted").otherwise("orphaned")).alias("status"),
+        F.when(~found, F.when(is_root(), F.col("status")).otherwise("orphaned")).alias("status"),
         F.when(found, F.array("id", "parent_id")).otherwise(F.array("id")).alias("walk"),
     )
 

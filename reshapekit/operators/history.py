@@ -1,13 +1,13 @@
 """How records change from one delivery to the next. No key's rows ever meet in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_column, as_columns
 from reshapekit.operators.aggregates import latest_per_key, ordered_list
-from reshapekit.operators.positional import with_previous
+from reshapekit.operators.positional import sorted_ranges
 
 
 def record_history(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -16,20 +16,44 @@ def record_history(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ``order`` begins with a time column, and all other columns outside ``keys`` are compared.
     Adds ``changed``, the names of those that differ from the version before (NULL for the
     first), and ``valid_to``, the time of the version after (NULL for the current one).
+
+    The table is sorted once, and a window holds only what a key has in one range of it. Each
+    range borrows the last row of the range before, and lends its first version to earlier ones.
     """
     tracked = [name for name in df.columns if name not in (*keys, *order)]
+    key, time = F.struct(*as_columns(keys)).alias("_key"), as_column(order[0])
+    window = Window.partitionBy(*as_columns(keys), "_range").orderBy("_position")
+    rows = sorted_ranges(df, [*keys, *order], "_position").withColumn("_own", F.lit(True))
+    borrowed = _one_per_range(rows, F.max_by).withColumns(
+        {"_range": F.col("_range") + 1, "_own": F.lit(False)}
+    )
+
     previous, changed = F.col("_previous"), F.col("changed")
     differences = [F.when(~previous[name].eqNullSafe(as_column(name)), name) for name in tracked]
     names = F.array_compact(F.array(*differences).cast("array<string>"))
     versions = (
-        with_previous(df, keys, order, tracked, into="_previous")
+        rows.union(borrowed)
+        .withColumn("_previous", F.lag(F.struct(*as_columns(tracked))).over(window))
         .withColumn("changed", F.when(previous.isNotNull(), names))
-        .where(changed.isNull() | (F.size(changed) > 0))
-        .drop("_previous")
+        .where(F.col("_own") & (changed.isNull() | (F.size(changed) > 0)))
+        .drop("_previous", "_own")
     )
-    newest_first = [column.desc() for column in as_columns(order)]
-    closed = with_previous(versions, keys, newest_first, order[:1], into="_next")
-    return closed.withColumn("valid_to", F.col("_next")[order[0]]).drop("_next")
+
+    # One row per range, whatever the size of the table.
+    start = F.struct("_range", time.alias("time"))
+    firsts = _one_per_range(versions, F.min_by)
+    firsts = firsts.groupBy(key).agg(ordered_list(start).alias("_firsts"))
+    later = F.get(F.filter("_firsts", lambda first: first["_range"] > F.col("_range")), 0)
+    valid_to = F.coalesce("_next", later)["time"].alias("valid_to")
+    return (
+        versions.select("*", key, F.lead(start).over(window).alias("_next"))
+        .join(F.broadcast(firsts), "_key", "left")
+        .select(*as_columns(df.columns), changed, valid_to)
+    )
+
+
+def _one_per_range(rows: DataFrame, pick: Callable[[Column, str], Column]) -> DataFrame:
+    return rows.groupBy("_range").agg(pick(F.struct("*"), "_position").alias("row")).select("row.*")
 
 
 def merge_patches(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_column, as_columns, evaluate_once, let
+from reshapekit.functions.json_limits import shorten_numbers
 from reshapekit.functions.json_source import quote_numbers
 from reshapekit.functions.json_values import is_container, is_string, keys_of, members
 from reshapekit.operators.json_parsing import with_members
@@ -66,7 +67,8 @@ def _with_candidates(df: DataFrame, column: str) -> DataFrame:
     """
     line = as_column(column)
     quoted = quote_numbers(line)
-    reread = _candidates(*[F.from_json(text, "map<string,variant>") for text in (line, quoted)])
+    twins = (shorten_numbers(line), quoted)
+    reread = _candidates(*[F.from_json(text, "map<string,variant>") for text in twins])
     numbered = F.transform(reread, lambda entry, i: F.struct(entry["key"], i, entry.alias("entry")))
 
     def corrected(found: Column) -> Column:

@@ -4,23 +4,19 @@
 not one complete JSON object are skipped.
 """
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reshapekit.functions.columns import as_column, as_columns, distinct_names, evaluate_once
+from reshapekit.functions.columns import as_column, as_columns, evaluate_once, safe_names
 from reshapekit.functions.json_types import JSON_KEY, read_as
 from reshapekit.functions.json_values import is_string, keys_of, members, string_of
 from reshapekit.operators.aggregates import ordered_list
 from reshapekit.operators.json_parsing import with_members, with_typed
 
-# The map column that takes the keys for which a wide table has no more columns.
-OTHER_KEYS = "other_keys"
-
 # Spark reads in column batches, and generates code, only for rows of up to 100 fields.
 _COLUMNS_PER_SCAN = 48
 
@@ -83,7 +79,10 @@ def draft_record_types(
     """Per ``source``: its ``n_rows``, and the DDL of a flat ``record_type`` for its objects.
 
     A key is ``bigint``, ``double`` or ``boolean`` if all its values are, and otherwise ``string``.
-    It is ``not null`` if every row of the source fills it. Keys are sorted.
+    It is ``not null`` if every row of the source fills it. Fields are sorted by key.
+
+    Spark cannot tell names apart by case, so all but the greatest of such keys get a suffix.
+    ``json_keys`` lists the exact key of each field; :func:`drafted_schema` puts the two together.
     """
     entries = F.posexplode_outer(members(F.col("_object"))).alias("pos", "field", "value")
     kind = F.substring_index(F.schema_of_variant("value"), "(", 1)
@@ -105,18 +104,34 @@ def draft_record_types(
         )
         .withColumn("type", F.coalesce(*[F.when(F.col(n), n) for n in fits], F.lit("string")))
     )
-    described = F.when(F.col("field").isNotNull(), F.struct("field", "type", "n_filled"))
-    sources = fields.groupBy("source").agg(
+    key = F.col("field")
+    is_greatest = key == F.max(key).over(Window.partitionBy("source", F.lower(key)))
+    name = F.when(is_greatest, key).otherwise(F.concat_ws("_", key, F.md5(key).substr(1, 8)))
+    described = F.when(key.isNotNull(), F.struct("field", "name", "type", "n_filled"))
+    named = fields.repartition("source").withColumn("name", name)
+    sources = named.groupBy("source").agg(
         F.sum("n_opening").alias("n_rows"), ordered_list(described).alias("fields")
     )
 
     def declaration(field: Column) -> Column:
-        name = F.replace(field["field"], F.lit("`"), F.lit("``"))
+        name = F.replace(field["name"], F.lit("`"), F.lit("``"))
         required = F.when(field["n_filled"] == F.col("n_rows"), " not null").otherwise("")
         return F.format_string("`%s` %s%s", name, field["type"], required)
 
     ddl = F.array_join(F.transform("fields", declaration), ", ")
-    return sources.select("source", "n_rows", ddl.alias("record_type"))
+    json_keys = F.col("fields.field").alias("json_keys")
+    return sources.select("source", "n_rows", ddl.alias("record_type"), json_keys)
+
+
+def drafted_schema(record_type: str, json_keys: Sequence[str]) -> T.StructType:
+    """A draft as a schema under which the JSON readers fill each field from its exact key."""
+    fields = T.StructType.fromDDL(record_type) if json_keys else []
+    return T.StructType(
+        [
+            T.StructField(field.name, field.dataType, field.nullable, {JSON_KEY: key})
+            for field, key in zip(fields, json_keys, strict=True)
+        ]
+    )
 
 
 def sample_drift(df: DataFrame, column: str, sample: Mapping, source_key: str) -> DataFrame:
@@ -158,30 +173,23 @@ def _objects_in(obj: Mapping, path: tuple[str, ...] = ()) -> Iterator[tuple[tupl
             yield from _objects_in(value, (*path, key))
 
 
-def widen_json(
-    df: DataFrame, column: str, path: Sequence[str], keep: Sequence[str], max_columns: int = 10_000
-) -> DataFrame:
+def widen_json(df: DataFrame, column: str, path: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns in ``keep`` and one text column for every key that the object has anywhere.
 
     Column names are made safe for any file format, and each column's metadata records its
-    exact key. If the feed has more than ``max_columns`` keys, the rarest are kept in the map
-    column :data:`OTHER_KEYS`, so no value is lost.
+    exact key. Common keys come first.
     """
-    common = discover_json_keys(df, column, path).orderBy(F.desc("n_rows"), "field")
-    found = [row.field for row in common.take(max_columns + 1)]
-    keys = found[:max_columns]
-    safe = [re.sub(r"[^A-Za-z0-9]+", "_", key)[:64] or "_" for key in keys]
-    names = distinct_names([*keep, OTHER_KEYS, *safe])[len(keep) + 1 :]
-    row = T.StructType()
-    for key, name in zip(keys, names):
-        row.add(name, T.StringType(), metadata={JSON_KEY: key})
-
+    found = discover_json_keys(df, column, path).collect()
+    keys = [key for key, _ in sorted(found, key=lambda row: (-row.n_rows, row.field))]
+    row = T.StructType(
+        [
+            T.StructField(name, T.StringType(), metadata={JSON_KEY: key})
+            for key, name in zip(keys, safe_names(keys, keep))
+        ]
+    )
     # One cast visits only the keys that a row has, where lookups would visit every column.
-    cells = F.col("_cells")
-    columns = [F.inline(F.array(read_as(F.to_variant_object(cells), "$", row).cast(row)))]
-    if len(found) > len(keys):
-        columns.append(F.map_filter(cells, lambda key, _: ~key.isin(keys)).alias(OTHER_KEYS))
-    return _with_cells(df, column, path).select(*as_columns(keep), *columns)
+    cells = read_as(F.to_variant_object("_cells"), "$", row).cast(row)
+    return _with_cells(df, column, path).select(*as_columns(keep), F.inline(F.array(cells)))
 
 
 def _with_cells(df: DataFrame, column: str, path: Sequence[str]) -> DataFrame:
@@ -194,24 +202,19 @@ def _with_cells(df: DataFrame, column: str, path: Sequence[str]) -> DataFrame:
 
 
 def wide_cells(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The non-NULL cells of a :func:`widen_json` table, as ``field`` and ``field_value``."""
+    """The non-NULL cells of a table's keyed columns, as ``field`` and the text ``field_value``."""
     keyed = [field for field in wide.schema if JSON_KEY in field.metadata]
     starts = range(0, max(len(keyed), 1), _COLUMNS_PER_SCAN)
     parts = [_cells_of(wide, keep, keyed[start : start + _COLUMNS_PER_SCAN]) for start in starts]
-    if OTHER_KEYS in wide.columns:
-        parts.append(wide.select(*as_columns(keep), F.explode(OTHER_KEYS)))
-    return reduce(DataFrame.union, parts).where(F.col("field_value").isNotNull())
+    return reduce(DataFrame.union, parts)
 
 
 def _cells_of(wide: DataFrame, keep: Sequence[str], fields: list[T.StructField]) -> DataFrame:
     keys = _text_list([field.metadata[JSON_KEY] for field in fields])
-    columns = as_columns(field.name for field in fields)
-    values = F.posexplode(F.array(*columns).cast("array<string>")).alias("_position", "field_value")
-    return (
-        wide.where(F.coalesce(*columns, F.lit(None)).isNotNull())
-        .select(*as_columns(keep), values)
-        .select(*as_columns(keep), F.get(keys, "_position").alias("field"), "field_value")
-    )
+    values = F.array(*[as_column(field.name).cast("string") for field in fields])
+    cells = F.arrays_zip(keys.alias("field"), values.cast("array<string>").alias("field_value"))
+    filled = F.filter(cells, lambda cell: cell["field_value"].isNotNull())
+    return wide.select(*as_columns(keep), F.inline(filled))
 
 
 def _text_list(texts: list[str]) -> Column:

@@ -1,8 +1,9 @@
 """Strict parsing of JSON text columns.
 
-Text is *sound* if it is exactly one JSON value, with nothing but white space around it. Spark's
-parser also refuses an object that repeats a key, and nesting or numbers beyond about 1,000
-levels or digits. See :mod:`reshapekit.functions.json_types` for how values are typed.
+Text is *sound* if it is exactly one JSON value, with nothing but white space around it, in which
+no object repeats a key. Sound text is never dropped: where it is too deep or too long for Spark's
+parser (see :mod:`reshapekit.functions.json_limits`), the job fails and quotes it. See
+:mod:`reshapekit.functions.json_types` for how values are typed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,11 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reshapekit.functions.columns import as_column, as_columns, evaluate_once
+from reshapekit.functions.columns import as_column, as_columns, evaluate_once, safe_names
+from reshapekit.functions.json_limits import fail_if_beyond_limits, shorten_numbers
 from reshapekit.functions.json_source import quote_numbers
-from reshapekit.functions.json_types import finish, finish_fields, read_as
-from reshapekit.functions.json_values import is_object, member
-from reshapekit.schemas.json_schema import infer_schema
+from reshapekit.functions.json_types import JSON_KEY, finish, finish_fields, read_as
+from reshapekit.functions.json_values import is_object, member, members
+from reshapekit.functions.text import matches_whole
+from reshapekit.schemas.json_schema import described_type, infer_schema, pruned
+
+# Field metadata that names the kind of JSON values for which a type was inferred.
+JSON_KIND = "json_kind"
 
 # The column in which _parse leaves its result, and the path of the text's value within it.
 _PARSED = "_parsed"
@@ -38,10 +44,18 @@ def with_members(
     return parsed.where(sound).withColumns(found).drop(_PARSED)
 
 
-def infer_records(df: DataFrame, column: str, expected: T.StructType | None = None) -> T.StructType:
-    """One nested schema for all sound objects. ``expected`` settles the types they leave open."""
-    documents = with_members(df, column, {"_document": ()})
-    return infer_schema(documents, F.col("_document"), expected)
+def infer_records(
+    df: DataFrame, column: str, expected: T.StructType | None = None, extra: bool = True
+) -> T.StructType:
+    """One nested schema for all sound objects. ``expected`` settles the types they leave open.
+
+    Without ``extra``, only the expected fields are inferred, and other keys cost next to nothing.
+    """
+    documents, document = with_members(df, column, {"_document": ()}), F.col("_document")
+    if extra:
+        return infer_schema(documents, document, expected)
+    wanted = F.map_filter(members(document), lambda key, _: key.isin(expected.names))
+    return pruned(infer_schema(documents, F.to_variant_object(wanted), expected), expected)
 
 
 def with_typed(
@@ -61,22 +75,40 @@ def parse_records(
     return _read(df, column, schema).select(*as_columns(keep), *fields)
 
 
+def with_object_array(df: DataFrame, column: str, into: str) -> DataFrame:
+    """Add the objects, as variants, of text that is one array of objects or a lone object.
+
+    Any other text gives NULL, which tells it from an empty array.
+    """
+    parsed, sound = _parse(df, column)
+    lone = F.array(F.variant_get(_PARSED, _VALUE, "variant"))
+    listed = F.coalesce(F.try_variant_get(_PARSED, _VALUE, "array<variant>"), lone)
+    objects = F.when(sound & F.forall(listed, is_object), listed)
+    return evaluate_once(parsed, into, objects).drop(_PARSED)
+
+
 def with_record_array(
-    df: DataFrame, column: str, into: str, element: T.StructType | None = None
+    df: DataFrame,
+    column: str,
+    into: str,
+    element: T.StructType | None = None,
+    keep_unsound: bool = True,
 ) -> DataFrame:
     """Parse text that holds an array of objects into an array of records named ``into``.
 
-    A lone object counts as an array of one, and any other text has no elements. Without
-    ``element``, the record type is inferred in one more pass over the data.
+    A lone object counts as an array of one. Any other text has no elements, or without
+    ``keep_unsound`` no row. Without ``element``, :func:`infer_element` reads the data first.
     """
     if element is None:
-        element = _infer_element(df, column)
+        element = infer_element(df, column)
     records, value, text = T.ArrayType(element), F.col(_PARSED), as_column(column)
     parsed, sound = _parse(df, column, as_written=True)
     listed = F.coalesce(read_as(value, _VALUE, records), F.array(read_as(value, _VALUE, element)))
     parsed = evaluate_once(parsed, "_read", F.when(sound, listed))
 
     only_objects = F.forall("_read", lambda record: record.isNotNull())
+    if not keep_unsound:
+        parsed = parsed.where(only_objects)
     source = F.when(_holds_object(), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     finished = F.when(only_objects, finish(F.col("_read"), source, records)).otherwise(F.array())
     return evaluate_once(parsed, into, finished).drop(_PARSED, "_read")
@@ -89,19 +121,57 @@ def parse_json_array(
 
     Elements are found as in :func:`with_record_array`.
     """
+    if element is None:
+        element = infer_element(df, column, taken=[*df.columns, position])
     others = as_columns(name for name in df.columns if name != column)
     exploded = with_record_array(df, column, "_records", element).select(
         *others, F.posexplode("_records").alias(position, "_record")
     )
-    return exploded.select(*others, position, "_record.*")
+    fields = [F.col("_record")[f.name].alias(f.name, metadata=f.metadata) for f in element]
+    return exploded.select(*others, position, *fields)
 
 
-def _infer_element(df: DataFrame, column: str) -> T.StructType:
-    parsed, sound = _parse(df, column)
-    lone = F.array(F.variant_get(_PARSED, _VALUE, "variant"))
-    listed = F.coalesce(F.try_variant_get(_PARSED, _VALUE, "array<variant>"), lone)
-    objects = parsed.where(sound & F.forall(listed, is_object)).select(F.explode(listed))
-    return infer_schema(objects, F.col("col"))
+def infer_element(df: DataFrame, column: str, taken: Sequence[str] = ()) -> T.StructType:
+    """A record type with a field for every key of every element, under a name that is not taken.
+
+    A field's :data:`JSON_KIND` is the first that fits all its values: ``bigint``, ``decimal`` for
+    integers of up to 38 digits, ``double``, ``boolean``, ``struct``, ``array`` or ``string``.
+    """
+    objects = with_object_array(df.select(as_column(column)), column, "_objects")
+    # Parsing hides whether a number had a fraction, and quoting it hides that it was a number.
+    quoted, _ = _parse(objects.dropna(subset="_objects"), column, as_written=True)
+    listed = F.try_variant_get(_PARSED, _VALUE, "array<map<string,string>>")
+    texts = F.coalesce(listed, F.array(F.try_variant_get(_PARSED, _VALUE, "map<string,string>")))
+    elements = quoted.select(F.inline(F.arrays_zip("_objects", texts)).alias("object", "texts"))
+    entries = elements.select("texts", F.explode(members(F.col("object"))).alias("key", "value"))
+
+    kind = F.substring_index(F.schema_of_variant("value"), "(", 1)
+    text = F.col("texts")[F.col("key")]
+    is_number = kind.isin("BIGINT", "DECIMAL", "DOUBLE")
+    is_integer = is_number & matches_whole(text, r"-?\d{1,38}")
+    fits = {
+        "bigint": is_integer & text.try_cast("decimal(38,0)").between(-(2**63), 2**63 - 1),
+        "decimal": is_integer,
+        "double": is_number,
+        "boolean": kind == "BOOLEAN",
+        "struct": kind.startswith("OBJECT"),
+        "array": kind.startswith("ARRAY"),
+    }
+    first_fit = F.coalesce(*[F.when(F.bool_and(fit), name) for name, fit in fits.items()])
+    keys = (
+        entries.withColumn("value", F.when(kind != "VOID", F.col("value")))
+        .groupBy("key")
+        .agg(F.coalesce(first_fit, F.lit("string")), F.schema_of_variant_agg("value"))
+    )
+    found = sorted(keys.collect())
+    fields = []
+    for (key, fit, described), name in zip(found, safe_names([row.key for row in found], taken)):
+        if fit in ("struct", "array"):
+            data_type = described_type(described)
+        else:
+            data_type = T.DecimalType(38, 0) if fit == "decimal" else T.DataType.fromDDL(fit)
+        fields.append(T.StructField(name, data_type, True, {JSON_KEY: key, JSON_KIND: fit}))
+    return T.StructType(fields)
 
 
 def _read(df: DataFrame, column: str, data_type: T.DataType) -> DataFrame:
@@ -119,9 +189,10 @@ def _parse(df: DataFrame, column: str, as_written: bool = False) -> tuple[DataFr
     """
     text = as_column(column)
     checksum = F.xxhash64(text)
-    protected = quote_numbers(text) if as_written else text
+    protected = quote_numbers(text) if as_written else shorten_numbers(text)
     enclosed = F.concat(F.lit("["), protected, F.lit(","), checksum, F.lit("]"))
-    parsed = evaluate_once(df, _PARSED, F.try_parse_json(enclosed))
+    value = F.coalesce(F.try_parse_json(enclosed), fail_if_beyond_limits(text))
+    parsed = evaluate_once(df, _PARSED, value)
     return parsed, F.try_variant_get(_PARSED, "$[1]", "bigint") == checksum
 
 

@@ -2,10 +2,11 @@
 
 Spark's expressions cannot recurse, so these operators visit each document in a Python task,
 fed with Arrow batches. Members are named by JSON Pointers (RFC 6901), which cannot collide.
-Lines that are not one complete JSON object are skipped.
+Lines that are not one sound object, as :mod:`.json_parsing` defines it, are skipped.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -37,6 +38,9 @@ _KINDS = {
     list: ("array", "array"),
 }
 
+# A string, a bracket or separator, or whatever else stands between those.
+_TOKEN = re.compile(r'''"(?:[^"\\]++|\\.)*+"|[][{},:"]|[^][{},:" \t\r\n]++''')
+
 _LEAF_COLUMNS = ["pointer", "kind", "leaf_value"]
 
 
@@ -135,11 +139,13 @@ def _type_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _nodes(lines: pa.Array, enter_arrays: bool) -> Iterator[tuple[int, str, object]]:
     """The row number, pointer and value of everything inside each sound document."""
-    decoder = json.JSONDecoder(parse_int=_Integer, parse_float=_Real, parse_constant=_refuse)
+    decoder = json.JSONDecoder(
+        parse_int=_Integer, parse_float=_Real, parse_constant=_refuse, object_pairs_hook=_object
+    )
     for row, line in enumerate(lines.to_pylist()):
         try:
-            document = decoder.decode(line or "")
-        except (ValueError, RecursionError):
+            document = _decode(decoder, line or "")
+        except ValueError:
             continue
         unvisited = [("", document.items())] if isinstance(document, dict) else []
         while unvisited:
@@ -153,6 +159,37 @@ def _nodes(lines: pa.Array, enter_arrays: bool) -> Iterator[tuple[int, str, obje
                     unvisited.append((pointer, enumerate(value)))
 
 
+def _decode(decoder: json.JSONDecoder, text: str) -> object:
+    """The value of JSON text. One too deep for recursion is decoded a container at a time."""
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        # The tokens of each open container, with [] for those inside it, and the values of these.
+        unclosed = [([], [])]
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            unclosed[-1][0].append("[]")
+            unclosed.append(([], []))
+        unclosed[-1][0].append(token)
+        if token in ("]", "}") and len(unclosed) > 1:
+            tokens, inner = unclosed.pop()
+            value = decoder.decode(" ".join(tokens))
+            steps = value if isinstance(value, dict) else range(len(value))
+            for step, child in zip([step for step in steps if value[step] == []], inner):
+                value[step] = child
+            unclosed[-1][1].append(value)
+    if len(unclosed) > 1 or unclosed[0][0] != ["[]"]:
+        raise ValueError("The text is not one complete JSON value.")
+    return unclosed[0][1][0]
+
+
+def _object(pairs: list[tuple[str, object]]) -> dict:
+    members = dict(pairs)
+    if len(members) < len(pairs):
+        raise ValueError("An object repeats a key.")
+    return members
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON.")
 

@@ -22,7 +22,7 @@ def row_ids(df: DataFrame, name: str, order: Sequence[ColumnOrName] = ()) -> Dat
     if not order:
         return df.withColumn(name, F.monotonically_increasing_id())
 
-    ranged = _sorted_ranges(df, order, name)
+    ranged = sorted_ranges(df, order, name)
     # One row per partition, whatever the size of the table.
     ranges = ranged.groupBy("_range").agg(F.count("*"), F.min(as_column(name))).collect()
     shifts, rows_before = [], 0
@@ -90,7 +90,7 @@ def running_sums(
     earlier ranges join that window as an extra first row.
     """
     keys = as_columns(keys)
-    ranged = _sorted_ranges(df.withColumns(summands), [*keys, *order], "_position")
+    ranged = sorted_ranges(df.withColumns(summands), [*keys, *order], "_position")
     by_range = Window.partitionBy(*keys).orderBy("_range")
     earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -115,7 +115,7 @@ def limit_rows(df: DataFrame, n: int = 20, order: Sequence[ColumnOrName] = ()) -
     return (df.orderBy(*as_columns(order)) if order else df).limit(n)
 
 
-def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
+def sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
     """Sort into ranges of similar size. Adds their number, ``_range``, and a rising ``position``.
 
     The result is written, because range bounds are sampled and would differ between evaluations.

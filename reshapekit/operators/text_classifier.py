@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_column
 from reshapekit.operators.sketches import with_merge_group
-from reshapekit.sources.small_tables import collect_at_most
 
 # Words are hashed into this many features, so the model's size does not grow with the corpus.
+# It has one weight per label and feature, and every task gets a copy.
 DEFAULT_FEATURES = 2**16
 
-# The model has one weight per label and feature, and every task gets a copy.
-MAX_LABELS = 256
-
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -37,8 +34,7 @@ class TextClassifier:
         """Learn from the whole text of every row whose label is not NULL."""
         examples = df.select(as_column(text).alias("text"), as_column(label).alias("name"))
         examples = examples.dropna(subset="name")
-        names = collect_at_most(examples.select("name").distinct(), MAX_LABELS, "labels")
-        labels = sorted(row.name for row in names)
+        labels = sorted(row.name for row in examples.select("name").distinct().collect())
         if not labels:
             return cls(labels, None, features)
         numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("name")) - 1)

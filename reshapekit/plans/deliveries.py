@@ -7,32 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit.functions.columns import as_columns
+from reshapekit.functions.csv_fields import DEFAULT_DIALECT, CsvDialect
 from reshapekit.operators import csv_checks
-from reshapekit.operators.csv_datasets import load_datasets, null_counts
+from reshapekit.operators.csv_conversion import changed_datasets, convert_lines
+from reshapekit.operators.csv_datasets import load_datasets, null_counts, usable_descriptors
 from reshapekit.operators.history import record_history
 from reshapekit.operators.joins import dangling_references
 from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.sinks.files import sink_lines, sink_whole_files
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.quarantine import sink_checked
-from reshapekit.sources.archive import read_for_parsing, read_schema_text, read_schemas, read_table
-from reshapekit.sources.csv_files import read_described, scan_csv_descriptor
+from reshapekit.sources.archive import read_schema_text, read_schemas, read_schemas_of, read_table
+from reshapekit.sources.csv_files import scan_csv_descriptor, typed_rows
 from reshapekit.sources.restore import restore_lines, restore_schema
-from reshapekit.sources.small_tables import collect_at_most
 from reshapekit.storage import materialize, working_folder
 from reshapekit.streaming.backfill import backfill, time_waves
-from reshapekit.streaming.sources import file_stream
+from reshapekit.streaming.sources import stream_files
 from reshapekit.streaming.streams import AppendingStream, Stream
 
 # Of two lines with one key, the greater by these columns is the current one.
 DELIVERY_ORDER = ("delivered_at", "line_id")
 
-# Every described dataset becomes a table with a Spark job of its own.
-MAX_DATASETS = 10_000
+# What receivers with continental spreadsheet settings ask for.
+SEMICOLON_DIALECT = CsvDialect(delimiter=";", date_format="dd/MM/yyyy", null_token="\\N")
 
 
 def load_csv_by_descriptor(
-    spark: SparkSession, data_dir: str, dataset: str = "employee"
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "employee",
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Restore a dataset's CSV files and load them under the schema in its descriptor file.
 
@@ -40,52 +44,93 @@ def load_csv_by_descriptor(
     and a field that does not fit its type is NULL.
     """
     files = restore_lines(_lines_of(spark, data_dir, dataset))
-    return scan_csv_descriptor(spark, files, restore_schema(spark, data_dir, "descriptor", dataset))
+    descriptor = restore_schema(spark, data_dir, "descriptor", dataset)
+    return scan_csv_descriptor(spark, files, descriptor, dialect)
 
 
 def load_all_described_datasets(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Load every dataset with a usable descriptor into a typed table, and count its nulls.
 
-    The other datasets are logged. A rerun with the same ``output`` replaces the tables.
+    The other datasets are listed in the table ``skipped``. A rerun with the same ``output``
+    replaces all tables; that of a dataset which is no longer loaded becomes empty.
     """
     landing = working_folder(spark, "lines")
     lines = read_table(spark, data_dir, "csv_lines").select("dataset", "raw_line")
     lines.write.partitionBy("dataset").text(landing)
-    described = read_schemas(spark, data_dir, "descriptor")
-    descriptors = dict(collect_at_most(described, MAX_DATASETS, "descriptors"))
-    report = load_datasets(spark, landing, descriptors, output or working_folder(spark, "datasets"))
+    descriptors = read_schemas_of(lines, data_dir, "descriptor")
+    output = output or working_folder(spark, "datasets")
+    report = load_datasets(spark, landing, descriptors, output, dialect)
     return null_counts(spark, report.tables)
 
 
+def convert_csv_dialect(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    source: CsvDialect = DEFAULT_DIALECT,
+    target: CsvDialect = SEMICOLON_DIALECT,
+) -> DataFrame:
+    """Rewrite the described datasets in another CSV dialect, for a receiver that expects it.
+
+    The files go to ``files/dataset=<name>``, and undescribed datasets are listed in ``skipped``.
+    The job fails unless the files load as the same typed rows. Returns the converted lines.
+    """
+    output = output or working_folder(spark, "converted")
+    lines = read_table(spark, data_dir, "csv_lines").select("line_id", "dataset", "raw_line")
+    delivered = [row.dataset for row in lines.select("dataset").distinct().collect()]
+    described = read_schemas_of(lines, data_dir, "descriptor")
+    descriptors, _ = usable_descriptors(spark, delivered, described, output)
+    converted = materialize(convert_lines(lines, descriptors, source, target), "converted-lines")
+    converted.select("dataset", "new_line").write.partitionBy("dataset").text(f"{output}/files")
+
+    files = spark.read.schema("value string, dataset string").text(f"{output}/files")
+    written = files.fillna({"dataset": ""}).withColumnRenamed("value", "raw_line")
+    if changed := changed_datasets(descriptors, (lines, source), (written, target)):
+        raise ValueError(f"The target dialect cannot hold all values of the datasets {changed}.")
+    return converted.select("line_id", "dataset", "new_line")
+
+
 def quarantine_csv_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Set aside the lines that break their descriptor, with a reason, and file the others.
 
     A plain load turns bad fields into NULLs that nobody notices. Returns the quarantined lines'
     ids, reasons and columns, for sending back to the sender.
     """
-    checked = csv_checks.check_csv_lines(*_lines_and_descriptors(spark, data_dir))
+    checked = csv_checks.check_csv_lines(*_lines_and_descriptors(spark, data_dir), dialect)
     bad = sink_checked(checked, output or working_folder(spark, "checked-csv"), ["dataset"])
     return bad.select("line_id", "dataset", "reason", "column_name")
 
 
-def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_violations(
+    spark: SparkSession, data_dir: str, dialect: CsvDialect = DEFAULT_DIALECT
+) -> DataFrame:
     """Find the primary keys that one delivered file holds more than once.
 
     ``n_variants`` tells harmless repeats of one line from lines that contradict each other.
     """
     lines, descriptors = _lines_and_descriptors(spark, data_dir)
-    repeated = csv_checks.repeated_keys(lines, descriptors, ["file_name"], "line_id")
+    repeated = csv_checks.repeated_keys(lines, descriptors, ["file_name"], "line_id", dialect)
     return repeated.select(
         "first_line_id", "dataset", "file_name", "key_values", "n_lines", "n_variants"
     )
 
 
 def merge_employee_deliveries(
-    spark: SparkSession, data_dir: str, output: str | None = None, dataset: str = "employee"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dataset: str = "employee",
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Upsert successive deliveries into a stored table on the descriptor's primary key.
 
@@ -94,7 +139,7 @@ def merge_employee_deliveries(
     """
     descriptor = _descriptor(spark, data_dir, dataset)
     waves = time_waves(_lines_of(spark, data_dir, dataset), "delivered_at")
-    deliveries = [_keyed_records(lines, descriptor) for lines in waves]
+    deliveries = [_keyed_records(lines, descriptor, dialect) for lines in waves]
     folder = output or working_folder(spark, "current-records")
     table = KeyedTable(spark, folder, deliveries[0].schema, descriptor.primary_key, DELIVERY_ORDER)
     for delivery in deliveries:
@@ -102,13 +147,18 @@ def merge_employee_deliveries(
     return table.read()
 
 
-def employee_history(spark: SparkSession, data_dir: str, dataset: str = "employee") -> DataFrame:
+def employee_history(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "employee",
+    dialect: CsvDialect = DEFAULT_DIALECT,
+) -> DataFrame:
     """List every version of every record, with what changed and when it was valid.
 
     The merged table only knows the present. This one answers what a record said on a given day.
     """
     descriptor = _descriptor(spark, data_dir, dataset)
-    records = _keyed_records(_lines_of(spark, data_dir, dataset), descriptor)
+    records = _keyed_records(_lines_of(spark, data_dir, dataset), descriptor, dialect)
     history = record_history(records, descriptor.primary_key, DELIVERY_ORDER)
     return history.withColumnRenamed("delivered_at", "valid_from")
 
@@ -119,6 +169,7 @@ def unknown_shift_employees(
     dataset: str = "shift",
     columns: Sequence[str] = ("employee_id",),
     referenced: str = "employee",
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Find the references in one dataset that match no primary key of another.
 
@@ -126,41 +177,56 @@ def unknown_shift_employees(
     shifts. An inner join would silently lose those.
     """
     own, other = [_descriptor(spark, data_dir, name) for name in (dataset, referenced)]
-    rows = csv_checks.clean_records(_lines_of(spark, data_dir, dataset), own)
-    targets = csv_checks.clean_records(_lines_of(spark, data_dir, referenced), other)
+    rows = csv_checks.clean_records(_lines_of(spark, data_dir, dataset), own, (), dialect)
+    targets = csv_checks.clean_records(_lines_of(spark, data_dir, referenced), other, (), dialect)
     return dangling_references(rows, columns, targets.select(*as_columns(other.primary_key)))
 
 
 def draft_csv_descriptors(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> DataFrame:
     """Guess each dataset's field types from its values, and write a draft descriptor for it.
 
     This is the starting point for a dataset that arrives undescribed. Returns each field's type
     with the evidence for it.
     """
-    lines = read_for_parsing(spark, data_dir, "csv_lines")
-    types = materialize(csv_checks.guess_field_types(lines), "field-types")
+    lines = read_table(spark, data_dir, "csv_lines")
+    types = materialize(csv_checks.guess_field_types(lines, dialect=dialect), "field-types")
     name = F.concat(F.lit("draft-"), F.url_encode("dataset"), F.lit(".json"))
     drafts = csv_checks.draft_descriptors(types).withColumn("path", name)
     sink_whole_files(drafts, output or working_folder(spark, "drafts"), text="schema_text")
     return types
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, dataset: str = "shift") -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "shift",
+    dialect: CsvDialect = DEFAULT_DIALECT,
+) -> DataFrame:
     """Backfill a dataset's typed table by streaming its restored CSV files."""
     descriptor = restore_schema(spark, data_dir, "descriptor", dataset)
     return backfill(
-        partial(follow_csv, descriptor=descriptor),
+        partial(follow_csv, descriptor=descriptor, dialect=dialect),
         _lines_of(spark, data_dir, dataset),
         "delivered_at",
         deliver=partial(sink_lines, column="raw_line", append=True),
     )
 
 
-def follow_csv(spark: SparkSession, landing: str, output: str, descriptor: str) -> Stream:
+def follow_csv(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    descriptor: str,
+    dialect: CsvDialect = DEFAULT_DIALECT,
+) -> Stream:
     """Append the rows of CSV files to a table, typed by the descriptor file, exactly once."""
-    rows = read_described(file_stream(spark), landing, Descriptor.load(spark, descriptor))
+    lines = stream_files(spark, lambda reader: reader.text(landing))
+    rows = typed_rows(lines, "value", Descriptor.load(spark, descriptor), dialect)
     return AppendingStream(rows, output)
 
 
@@ -168,8 +234,8 @@ def _descriptor(spark: SparkSession, data_dir: str, dataset: str) -> Descriptor:
     return Descriptor.parse(read_schema_text(spark, data_dir, "descriptor", dataset))
 
 
-def _keyed_records(lines: DataFrame, descriptor: Descriptor) -> DataFrame:
-    records = csv_checks.clean_records(lines, descriptor, keep=DELIVERY_ORDER)
+def _keyed_records(lines: DataFrame, descriptor: Descriptor, dialect: CsvDialect) -> DataFrame:
+    records = csv_checks.clean_records(lines, descriptor, DELIVERY_ORDER, dialect)
     return records.dropna(subset=descriptor.primary_key)
 
 
@@ -178,5 +244,5 @@ def _lines_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def _lines_and_descriptors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_for_parsing(spark, data_dir, "csv_lines")
+    lines = read_table(spark, data_dir, "csv_lines")
     return lines, read_schemas(spark, data_dir, "descriptor")

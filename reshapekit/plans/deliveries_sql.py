@@ -161,3 +161,20 @@ ANTI JOIN (FROM cells WHERE dataset = 'employee' AND column_name = 'id') USING (
 WHERE dataset = 'shift' AND column_name = 'employee_id' AND as_integer IS NOT NULL
 GROUP BY as_integer
 """
+
+CONVERT_CSV_DIALECT = rf"""
+{_FIELDS}, cells AS (
+    SELECT line_id, dataset, place,
+           if(cell IN ('', 'null', '"null"'), NULL, trim(cell, '"')) AS text
+    FROM lines, unnest(written) WITH ORDINALITY w(cell, place)
+    WHERE dataset IN (SELECT dataset FROM described WHERE usable)
+), converted AS (
+    SELECT *, if(type_name = 'date', strftime(as_date, '%d/%m/%Y'), text) AS value
+    FROM (SELECT *, {_TYPED} FROM cells) LEFT JOIN described USING (dataset, place)
+)
+SELECT line_id, dataset,
+       string_agg(CASE WHEN value IS NULL THEN '\N'
+                       WHEN trim(value, ' ') = '' OR contains(value, ';') THEN '"' || value || '"'
+                       ELSE value END, ';' ORDER BY place) AS new_line
+FROM converted GROUP BY line_id, dataset
+"""

@@ -11,7 +11,7 @@ from reshapekit.operators.json_parsing import with_typed
 from reshapekit.operators.json_tree import json_leaves
 from reshapekit.schemas.json_schema import parse_sample
 from reshapekit.sinks.files import sink_parquet
-from reshapekit.sources.archive import read_for_parsing, read_schema_text, read_table
+from reshapekit.sources.archive import read_schema_text, read_table
 from reshapekit.sources.json_files import scan_json_sample
 from reshapekit.sources.restore import restore_lines, restore_schema
 from reshapekit.storage import working_folder
@@ -89,7 +89,8 @@ def load_json_all_keys(spark: SparkSession, data_dir: str, output: str | None =
 def draft_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out, for each source, the flat record type that its nested objects need.
 
-    The DDL can be passed to ``StructType.fromDDL`` and on to a typed reader.
+    The DDL can be passed to ``StructType.fromDDL`` and on to a typed reader. To read keys that
+    differ only in case, pass it and ``json_keys`` to ``json_keys.drafted_schema`` instead.
     """
     return json_keys.draft_record_types(_lines(spark, data_dir), "raw_line", PAYLOAD, SOURCE_KEY)
 
@@ -114,9 +115,12 @@ def flatten_json_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_leaves(_lines(spark, data_dir), "raw_line", keep=["line_id"])
 
 
-def stream_key_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_key_registry(
+    spark: SparkSession, data_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Backfill the registry of each source's nested keys by streaming the archived lines."""
-    return backfill(follow_key_registry, _lines(spark, data_dir), "received_at")
+    lines = _lines(spark, data_dir)
+    return backfill(follow_key_registry, lines, "received_at", state_partitions=state_partitions)
 
 
 def follow_key_registry(spark: SparkSession, landing: str, output: str) -> Stream:
@@ -127,4 +131,4 @@ def follow_key_registry(spark: SparkSession, landing: str, output: str) -> Strea
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "json_lines")
+    return read_table(spark, data_dir, "json_lines")

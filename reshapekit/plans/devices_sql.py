@@ -84,15 +84,18 @@ WHERE pointer <> '' AND (json_kind NOT IN ('OBJECT', 'ARRAY') OR length(node::VA
 DRAFT_SOURCE_RECORDS = f"""
 {_DOCUMENTS}, fields AS (
     SELECT source, field, count(kind) AS n_filled,
+           if(field = max(field) OVER (PARTITION BY source, lower(field)), field,
+              field || '_' || left(md5(field), 8)) AS name,
            CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
                 WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
                 WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' ELSE 'string' END AS type_name
     FROM (SELECT *, nullif(json_kind, 'NULL') AS kind FROM nested) GROUP BY source, field
 )
 SELECT s.source, n_rows,
-       coalesce(string_agg('`' || replace(field, '`', '``') || '` ' || type_name
+       coalesce(string_agg('`' || replace(name, '`', '``') || '` ' || type_name
                            || if(n_filled = n_rows, ' not null', ''), ', ' ORDER BY field), '')
-           AS record_type
+           AS record_type,
+       coalesce(list(field ORDER BY field) FILTER (field IS NOT NULL), []) AS json_keys
 FROM (SELECT source, count(*) AS n_rows FROM documents GROUP BY source) s
 LEFT JOIN fields f ON f.source IS NOT DISTINCT FROM s.source
 GROUP BY s.source, n_rows

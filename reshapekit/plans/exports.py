@@ -1,12 +1,19 @@
-"""Jobs on ``export_headers``, the header lines of exported files, and their declared schemas."""
+"""Jobs on exported files, ``export_headers`` and ``export_lines``, and their declared schemas."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshapekit.operators import header_drift
-from reshapekit.sources.archive import read_for_parsing, read_schemas, read_table
+from reshapekit.functions.csv_fields import DEFAULT_DIALECT, CsvDialect
+from reshapekit.operators import csv_exports, header_drift
+from reshapekit.operators.csv_datasets import replace_tables, skipped_table
+from reshapekit.schemas.ddl import declared_schemas
+from reshapekit.sinks.files import sink_lines
+from reshapekit.sources.archive import read_schemas, read_schemas_of, read_table
+from reshapekit.sources.csv_files import scan_headed_files
+from reshapekit.sources.restore import restore_exports
+from reshapekit.storage import materialize, working_folder
 from reshapekit.streaming.backfill import backfill
 from reshapekit.streaming.sources import stream_feed
 from reshapekit.streaming.streams import AppendingStream, Stream
@@ -17,7 +24,7 @@ def missing_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such a file cannot be loaded by position. Files of undeclared datasets give no rows.
     """
-    files = read_for_parsing(spark, data_dir, "export_headers")
+    files = read_table(spark, data_dir, "export_headers")
     return header_drift.schema_drift(files, read_schemas(spark, data_dir, "ddl"))
 
 
@@ -72,6 +79,60 @@ def align_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift.header_alignments(*_files_and_schemas(spark, data_dir))
 
 
+def load_csv_by_header(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dialect: CsvDialect = DEFAULT_DIALECT,
+) -> DataFrame:
+    """Restore the exported files and load them by column name, into a typed table per dataset.
+
+    Senders drop, swap and respell columns, so positions cannot be trusted. Files without a schema
+    or without any declared column are listed in ``skipped``. Returns each line's values as text.
+    """
+    headers = read_table(spark, data_dir, "export_headers")
+    schemas = declared_schemas(read_schemas_of(headers, data_dir, "ddl"))
+    folder = restore_exports(headers, read_table(spark, data_dir, "export_lines"))
+    file_id = F.regexp_extract("file_path", r"([^/]+)\.csv$", 1).cast("bigint")
+    found, lines = [df.withColumn("file_id", file_id) for df in scan_headed_files(spark, folder)]
+    files = found.join(headers.select("file_id", "dataset"), "file_id")
+    layouts = materialize(csv_exports.file_layouts(files, schemas, dialect), "layouts")
+
+    # One pass sorts the lines into a folder per dataset, so each table reads only its own.
+    staging = working_folder(spark, "cells")
+    cells = csv_exports.declared_cells(lines, layouts, schemas, dialect)
+    cells = cells.withColumn("part", F.sha2("dataset", 256))
+    cells.write.partitionBy("part").parquet(staging)
+    cells = spark.read.schema(cells.schema).parquet(staging)
+
+    def rows_of(dataset: str) -> DataFrame:
+        own = cells.where(F.col("part") == F.sha2(F.lit(dataset), 256))
+        return csv_exports.typed_cells(own, schemas[dataset])
+
+    output = output or working_folder(spark, "exported-datasets")
+    skipped = layouts.select("file_id", "dataset", "reason").dropna(subset="reason")
+    skipped_table(spark, output).replace(skipped)
+    replace_tables(spark, output, schemas, rows_of)
+    return cells.drop("part")
+
+
+def nest_dotted_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    dialect: CsvDialect = DEFAULT_DIALECT,
+) -> DataFrame:
+    """Write the exported lines as JSON Lines, rebuilding objects from dotted column names.
+
+    Each file's own header decides, so this needs no declared schema. Returns the documents.
+    """
+    lines = read_table(spark, data_dir, "export_lines")
+    files = read_table(spark, data_dir, "export_headers")
+    nested = materialize(csv_exports.nest_dotted(lines, files, dialect), "documents")
+    sink_lines(nested, output or working_folder(spark, "nested-exports"), "document")
+    return nested.select("line_id", "file_id", "dataset", "document")
+
+
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the alerts about incomplete headers by streaming the archived ones."""
     files = read_table(spark, data_dir, "export_headers")

@@ -11,7 +11,7 @@ from reshapekit.operators import file_records
 from reshapekit.operators.text_classifier import TextClassifier, accuracy
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.files import sink_parquet, sink_whole_files
-from reshapekit.sources.archive import read_for_parsing, read_table
+from reshapekit.sources.archive import read_table
 from reshapekit.sources.restore import restore_files
 from reshapekit.sources.whole_files import scan_whole_text
 from reshapekit.storage import working_folder, write_small_file
@@ -52,9 +52,12 @@ def follow_text(
     return AppendingStream(lines, output)
 
 
-def stream_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_records(
+    spark: SparkSession, data_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Backfill each id's number of files and latest message by streaming the archived files."""
-    return backfill(follow_file_records, read_table(spark, data_dir, "text_files"), "modified_at")
+    files = read_table(spark, data_dir, "text_files")
+    return backfill(follow_file_records, files, "modified_at", state_partitions=state_partitions)
 
 
 def follow_file_records(spark: SparkSession, landing: str, output: str) -> Stream:
@@ -63,9 +66,12 @@ def follow_file_records(spark: SparkSession, landing: str, output: str) -> Strea
     return RunningSummary(file_records.latest_file_records(files), output, keys=["id"])
 
 
-def stream_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_counts(
+    spark: SparkSession, data_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Backfill the counts of files and lines over time by streaming the archived files."""
-    return backfill(follow_line_counts, read_table(spark, data_dir, "text_files"), "modified_at")
+    files = read_table(spark, data_dir, "text_files")
+    return backfill(follow_line_counts, files, "modified_at", state_partitions=state_partitions)
 
 
 def follow_line_counts(spark: SparkSession, landing: str, output: str) -> Stream:
@@ -85,7 +91,7 @@ def classify_file_messages(
     """
     held_out = F.substring(F.sha2("file_path", 256), 1, 1).isin(*TEST_DIGITS)
     split = F.when(F.col("topic").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    files = read_for_parsing(spark, data_dir, "text_files").withColumns(
+    files = read_table(spark, data_dir, "text_files").withColumns(
         {"split": split, "message": file_records.message("file_text")}
     )
     classifier = TextClassifier.train(files.where(F.col("split") == "train"), "message", "topic")
@@ -103,4 +109,4 @@ def classify_file_messages(
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "text_files").withColumnsRenamed(_FILE_COLUMNS)
+    return read_table(spark, data_dir, "text_files").withColumnsRenamed(_FILE_COLUMNS)

@@ -16,17 +16,17 @@ from reshapekit.operators.json_checks import check_json_lines
 from reshapekit.operators.json_parsing import infer_records, parse_records, with_members, with_typed
 from reshapekit.operators.json_tree import json_field_types, json_type_conflicts
 from reshapekit.operators.prices import amount_totals, explode_amounts
-from reshapekit.operators.relational import split_into_tables
+from reshapekit.operators.relational import flatten_records, split_into_tables
 from reshapekit.operators.sketches import approx_quantiles
 from reshapekit.operators.spread import filled_counts
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.files import sink_parquet
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.quarantine import sink_checked
-from reshapekit.sources.archive import read_for_parsing
+from reshapekit.sources.archive import read_table
 from reshapekit.sources.json_files import scan_json_inferred
 from reshapekit.sources.restore import restore_lines
-from reshapekit.storage import working_folder
+from reshapekit.storage import materialize, working_folder
 from reshapekit.streaming.backfill import time_waves
 
 ADDRESS = T.StructType().add("street", "string").add("number", "string").add("postcode", "string")
@@ -39,12 +39,14 @@ PRICED_PERSON = T.StructType(
 ARRIVAL_ORDER = ("received_at", "line_id")
 
 
-def read_priced_people(spark: SparkSession, path: str, index: int = 2) -> DataFrame:
+def read_priced_people(
+    spark: SparkSession, path: str, index: int = 2, extra: bool = True
+) -> DataFrame:
     """Read people from JSON Lines files and add the USD amount at ``index`` of each price.
 
-    The schema is inferred and must fit :data:`PERSON`. Extra members are kept as columns.
+    The schema is inferred and must fit :data:`PERSON`. With ``extra``, other members are kept.
     """
-    people = bind_schema(scan_json_inferred(spark, path, expected=PRICED_PERSON), PERSON)
+    people = bind_schema(scan_json_inferred(spark, path, PRICED_PERSON, extra), PERSON)
     if "price" not in people.columns:
         people = people.withColumn("price", F.lit(None).cast("string"))
     return people.withColumn("price_in_dollars", nth_regex_match("price", USD_PATTERN, index))
@@ -55,7 +57,7 @@ def extract_third_usd_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``price_in_dollars`` is empty where a price has fewer amounts, and NULL without a price.
     """
-    people = read_priced_people(spark, restore_lines(_lines(spark, data_dir)))
+    people = read_priced_people(spark, restore_lines(_lines(spark, data_dir)), extra=False)
     address = [f"address.{name}" for name in ADDRESS.names]
     return people.select("name", "phone", *address, "price", "price_in_dollars")
 
@@ -109,10 +111,11 @@ def split_person_tables(spark: SparkSession, data_dir: str, output: str | None =
     """
     lines = _lines(spark, data_dir).select("line_id", "raw_line")
     typed = with_typed(lines, "raw_line", "person", infer_records(lines, "raw_line"))
+    typed = materialize(flatten_records(typed.drop("raw_line")), "people")
     output = output or working_folder(spark, "person-tables")
     reports = [
         filled_counts(sink_parquet(table, f"{output}/{name}")).select(F.lit(name), "*")
-        for name, table in split_into_tables(typed.drop("raw_line"), "people", ["line_id"]).items()
+        for name, table in split_into_tables(typed, "people", ["line_id"]).items()
     ]
     counts = reduce(DataFrame.union, reports).where(F.col("n_filled") > 0)
     return counts.toDF("table_name", "column_name", "n_rows", "n_filled")
@@ -181,7 +184,7 @@ def approx_usd_quantiles(
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "person_lines")
+    return read_table(spark, data_dir, "person_lines")
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:

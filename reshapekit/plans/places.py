@@ -8,12 +8,12 @@ from reshapekit.operators.hierarchy import lookups
 from reshapekit.operators.hierarchy.cycles import find_cycles
 from reshapekit.operators.hierarchy.documents import DEFAULT_PAGE_SIZE, tree_documents
 from reshapekit.operators.hierarchy.rollup import subtree_sums
-from reshapekit.operators.hierarchy.routes import common_ancestors, nested_sets
+from reshapekit.operators.hierarchy.routes import common_ancestors, nested_sets, node_routes
 from reshapekit.operators.hierarchy.walks import ancestor_closure, rebuild_paths
 from reshapekit.plans.postings import with_exact_cost
-from reshapekit.sinks.files import sink_lines
+from reshapekit.sinks.files import sink_lines, sink_parquet
 from reshapekit.sources.archive import read_table
-from reshapekit.storage import materialize, working_folder
+from reshapekit.storage import working_folder
 
 # What the hierarchy operators call each column, and what the table calls it.
 _PLACE_COLUMNS = {
@@ -120,22 +120,33 @@ def place_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_places(ancestor_closure(_nodes(spark, data_dir)))
 
 
-def place_nested_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_place_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each place's route from the top of its tree, so that other jobs need not climb.
+
+    Pass ``output`` as ``routes`` to the jobs that take it, for as long as the places stay the same.
+    """
+    routes = _as_places(node_routes(_nodes(spark, data_dir)))
+    return sink_parquet(routes, output or working_folder(spark, "routes"))
+
+
+def place_nested_sets(spark: SparkSession, data_dir: str, routes: str | None = None) -> DataFrame:
     """Number the places so that everything at and below a place is one range of numbers.
 
     This answers the same questions as the closure table with only one row per place.
     """
-    return _as_places(nested_sets(_nodes(spark, data_dir)))
+    return _as_places(nested_sets(_nodes(spark, data_dir, routes)))
 
 
-def account_common_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_common_places(
+    spark: SparkSession, data_dir: str, routes: str | None = None
+) -> DataFrame:
     """Find, for each account, the lowest place that covers all the places it has posted to.
 
     That is the region that an account belongs to. There is none if its places lie in several
     trees.
     """
     visits = read_table(spark, data_dir, "postings").select("acc", F.col("place_id").alias("id"))
-    covering = common_ancestors(visits, _nodes(spark, data_dir), ["acc"])
+    covering = common_ancestors(visits, _nodes(spark, data_dir, routes), ["acc"])
     return covering.withColumnRenamed("n_nodes", "n_places")
 
 
@@ -173,19 +184,23 @@ def export_nested_trees(
     data_dir: str,
     output: str | None = None,
     page_size: int = DEFAULT_PAGE_SIZE,
+    routes: str | None = None,
 ) -> DataFrame:
     """Export every tree of places as JSON Lines, children nested inside their parents.
 
     Returns the written documents with their tree, status, page and number of places.
     """
-    documents = materialize(tree_documents(_nodes(spark, data_dir), page_size), "documents")
+    documents = tree_documents(_nodes(spark, data_dir, routes), page_size)
     sink_lines(documents, output or working_folder(spark, "trees"), "document")
     return documents.withColumnRenamed("n_nodes", "n_places")
 
 
-def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _nodes(spark: SparkSession, data_dir: str, routes: str | None = None) -> DataFrame:
     names = {place: node for node, place in _PLACE_COLUMNS.items()}
-    return read_table(spark, data_dir, "places").withColumnsRenamed(names)
+    places = read_table(spark, data_dir, "places")
+    if routes:
+        places = places.join(spark.read.parquet(routes), "place_id")
+    return places.withColumnsRenamed(names)
 
 
 def _as_places(nodes: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Jobs on ``postings``. Rows that share a ``posting_id`` are redelivered copies of one posting."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reshapekit.functions.arrays import sorted_union
+from reshapekit.functions.arrays import flatten_distinct
 from reshapekit.functions.dates import parse_date
 from reshapekit.functions.decimals import cast_decimal, exact_sum, summable_parts, total_of_parts
 from reshapekit.functions.text import hash_key
 from reshapekit.operators.aggregates import (
     collect_by_key,
     nest_pages,
-    nest_rows,
+    ordered_list,
     union_arrays_by_key,
 )
 from reshapekit.operators.joins import set_difference
@@ -63,13 +65,25 @@ def union_account_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_currency_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each account's currency arrays of a day, unchanged and in posting order.
 
-    One row holds an account's whole day; :func:`approx_hot_accounts` says where that gets large.
+    One row holds an account's whole day. Where that is too much, use :func:`page_currency_arrays`.
     """
     postings = read_table(spark, data_dir, "postings").withColumn("posted_day", _posted_day())
     lists = collect_by_key(postings, ["acc", "posted_day"], "ccy", POSTING_ORDER)
     return lists.withColumnRenamed("ccy", "ccy_lists")
 
 
+def page_currency_arrays(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Gather each account's currency arrays of a day in pages, however busy the account is.
+
+    ``ccy`` lists a page's codes once each, in order of first use.
+    """
+    postings = read_table(spark, data_dir, "postings").select("acc", *POSTING_ORDER, "ccy")
+    listed = postings.dropna(subset="ccy").withColumn("posted_day", _posted_day())
+    pages = nest_pages(listed, "entries", ["ccy"], ["acc", "posted_day"], POSTING_ORDER, page_size)
+    lists = F.col("entries.ccy")
+    return pages.withColumns({"ccy_lists": lists, "ccy": flatten_distinct(lists)}).drop("entries")
+
+
 def approx_hot_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Spot the accounts that hold a large share of all currency codes, before collecting them.
 
@@ -125,13 +139,15 @@ def account_statements_json(
     Redelivered postings count once. An existing ``output`` is refused. Returns the statements as
     read back; :func:`page_account_statements` suits accounts that are too busy for one row a day.
     """
-    statements = nest_rows(
-        _distinct_costs(spark, data_dir, "ccy").withColumn("posted_day", _posted_day()),
-        into="entries",
-        fields=["posting_id", "cost"],
-        keys=["acc", "posted_day"],
-        order=POSTING_ORDER,
-        header={"total_cost": exact_sum("cost"), "ccy": sorted_union("ccy")},
+    postings = _distinct_costs(spark, data_dir, "ccy").withColumn("posted_day", _posted_day())
+    # A row per code lets a statement hold each code once. A posting counts with its first row.
+    codes = postings.select("*", F.posexplode_outer("ccy").alias("place", "code"))
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    entry = F.when(is_first, F.struct("posting_id", "cost"))
+    statements = codes.groupBy("acc", "posted_day").agg(
+        exact_sum(F.when(is_first, F.col("cost"))).alias("total_cost"),
+        F.sort_array(F.collect_set("code")).alias("ccy"),
+        ordered_list(entry, POSTING_ORDER).alias("entries"),
     )
     return sink_json(statements, output or working_folder(spark, "statements"))
 
@@ -228,47 +244,69 @@ def assign_account_keys(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def hash_keys_to_database(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, database: str | None = None, shards: int | None = None
 ) -> DataFrame:
     """Upsert each account and date into a database under its surrogate key; read it back.
 
     The key is a hash, so tasks need no shared counter, and retries and reruns add no rows. Rows
-    without an account or a date have no key and are left out.
+    without an account or a date have no key and are left out. ``database`` is a folder, mounted
+    on every executor, for ``shards`` SQLite files. It is needed unless working folders are mounted.
     """
     keyed = _keyed(read_table(spark, data_dir, "postings").select(*KEY_COLUMNS, *POSTING_ORDER))
-    database = _database_for(keyed, output or working_folder(spark, "database"))
-    database.upsert(keyed)
-    return database.read().select("db_id", *KEY_COLUMNS)
+    table = _database_for(keyed, database or working_folder(spark, "database"), shards)
+    table.upsert(keyed)
+    return table.read().select("db_id", *KEY_COLUMNS)
 
 
-def stream_hash_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hash_key_upsert(
+    spark: SparkSession, data_dir: str, database: str | None = None, shards: int | None = None
+) -> DataFrame:
     """Backfill the database of each surrogate key's latest posting by streaming the archive."""
     postings = read_table(spark, data_dir, "postings").select(*LEDGER_COLUMNS)
-    return backfill(follow_database_keys, postings, "posted_at")
+    follow = partial(follow_database_keys, database=database, shards=shards)
+    return backfill(follow, postings, "posted_at")
 
 
-def follow_database_keys(spark: SparkSession, landing: str, output: str) -> Stream:
-    """Keep a database that holds the latest posting under each surrogate key."""
+def follow_database_keys(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    database: str | None = None,
+    shards: int | None = None,
+) -> Stream:
+    """Keep a database that holds the latest posting under each surrogate key.
+
+    The checkpoint is in ``output``, and so is the ``database`` unless it gets a mounted folder.
+    """
     keyed = _keyed(stream_feed(spark, landing, "postings").select(*LEDGER_COLUMNS))
-    return UpsertingStream(keyed, output, _database_for(keyed, output))
+    return UpsertingStream(keyed, output, _database_for(keyed, database or output, shards))
 
 
-def stream_dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_postings(
+    spark: SparkSession, data_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Backfill the table that holds each posting once by streaming the archive."""
     postings = read_table(spark, data_dir, "postings").select(*LEDGER_COLUMNS)
-    return backfill(follow_new_postings, postings, "posted_at")
+    return backfill(follow_new_postings, postings, "posted_at", state_partitions=state_partitions)
+
 
+def follow_new_postings(
+    spark: SparkSession, landing: str, output: str, thin: bool = False
+) -> Stream:
+    """Append each posting to a table once, however late its copies come.
 
-def follow_new_postings(spark: SparkSession, landing: str, output: str) -> Stream:
-    """Append each posting to a table once, however late its copies come."""
+    Set ``thin`` where one posting can make up a large share of a delivery.
+    """
     postings = stream_feed(spark, landing, "postings").select(*LEDGER_COLUMNS)
-    return AppendingStream(drop_redeliveries(postings, ["posting_id"]), output)
+    return AppendingStream(drop_redeliveries(postings, ["posting_id"], thin), output)
 
 
-def stream_currency_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_currency_union(
+    spark: SparkSession, data_dir: str, state_partitions: int | None = None
+) -> DataFrame:
     """Backfill each account's set of currencies by streaming the archive."""
     postings = read_table(spark, data_dir, "postings").select("acc", "ccy", "posted_at")
-    return backfill(follow_currencies, postings, "posted_at")
+    return backfill(follow_currencies, postings, "posted_at", state_partitions=state_partitions)
 
 
 def follow_currencies(spark: SparkSession, landing: str, output: str) -> Stream:
@@ -294,8 +332,8 @@ def _keyed(postings: DataFrame) -> DataFrame:
     return postings.dropna(subset=KEY_COLUMNS).select(hash_key(*KEY_COLUMNS).alias("db_id"), "*")
 
 
-def _database_for(keyed: DataFrame, folder: str) -> SqliteTable:
-    return SqliteTable(keyed.sparkSession, folder, keyed.schema, ["db_id"], POSTING_ORDER)
+def _database_for(keyed: DataFrame, folder: str, shards: int | None) -> SqliteTable:
+    return SqliteTable(keyed.sparkSession, folder, keyed.schema, ["db_id"], POSTING_ORDER, shards)
 
 
 def _posted_day() -> Column:

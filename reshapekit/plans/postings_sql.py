@@ -26,6 +26,19 @@ SELECT acc, posted_at::DATE AS posted_day,
 FROM postings GROUP BY acc, posted_day
 """
 
+PAGE_CURRENCY_ARRAYS = """
+WITH pages AS (
+    SELECT acc, posted_day, number // 100 AS page, list(ccy ORDER BY number) AS ccy_lists
+    FROM (SELECT *, posted_at::DATE AS posted_day, row_number()
+              OVER (PARTITION BY acc, posted_at::DATE ORDER BY posted_at, posting_id) - 1 AS number
+          FROM postings WHERE ccy IS NOT NULL)
+    GROUP BY ALL
+)
+SELECT acc, posted_day, page, ccy_lists,
+       [code FOR code, place IN codes IF list_position(codes, code) = place] AS ccy
+FROM (SELECT *, flatten(ccy_lists) AS codes FROM pages)
+"""
+
 EXPAND_CREDIT_RANGES = """
 SELECT posting_id, acc, unnest(generate_series(0, credit))::INTEGER AS credit, date_text
 FROM postings

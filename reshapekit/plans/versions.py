@@ -1,19 +1,31 @@
 """Jobs on ``version_reports``: each app's counts per version, sent as JSON array text."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reshapekit.functions.decimals import exact_sum
+from reshapekit.functions.json_types import json_key
+from reshapekit.functions.json_values import member, string_of
 from reshapekit.operators.aggregates import latest_per_key, nest_rows
-from reshapekit.operators.json_parsing import parse_json_array, with_record_array
+from reshapekit.operators.json_keys import wide_cells
+from reshapekit.operators.json_parsing import (
+    JSON_KIND,
+    parse_json_array,
+    with_object_array,
+    with_record_array,
+)
 from reshapekit.operators.positional import with_previous
 from reshapekit.schemas.binding import bind_schema
-from reshapekit.sinks.files import sink_json
+from reshapekit.session import task_slots
+from reshapekit.sinks.files import sink_json, sink_parquet
+from reshapekit.sinks.mirror import Database, mirror, read_database
 from reshapekit.sources.archive import read_table
-from reshapekit.storage import working_folder
+from reshapekit.storage import make_folder, materialize, working_folder
+from reshapekit.task_files import mounted_path
 
 # The order in which reports were sent; the id settles equal times.
 REPORT_ORDER = ("reported_at", "report_id")
@@ -28,6 +40,9 @@ SUMMARY = (
     .add("versionData", T.ArrayType(VERSION_COUNT))
 )
 
+# The columns of the database table that mirrors each app's current counts.
+MIRRORED = "app string, version string, count decimal(38,0), written_in int"
+
 
 def parse_version_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each report's array text into one typed row per element.
@@ -38,6 +53,25 @@ def parse_version_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_json_array(reports, "versions_json", VERSION_COUNT)
 
 
+def load_json_arrays_inferred(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the elements as a table whose columns and types come from the data, losing no member.
+
+    The result is the written table in long form: a row per filled cell, with its column's
+    ``data_type``. ``field_value`` is NULL for doubles, records and arrays.
+    """
+    reports = _distinct_reports(spark, data_dir, "versions_json")
+    elements = parse_json_array(reports, "versions_json")
+    written = sink_parquet(elements, output or working_folder(spark, "elements"))
+    kinds = [text for f in written.schema[2:] for text in (json_key(f), f.metadata[JSON_KIND])]
+    data_type = F.create_map(*map(F.lit, kinds)).cast("map<string,string>")[F.col("field")]
+    value = F.when(~data_type.isin("double", "struct", "array"), F.col("field_value"))
+    return wide_cells(written, ["report_id", "pos"]).select(
+        "report_id", "pos", "field", data_type.alias("data_type"), value.alias("field_value")
+    )
+
+
 def export_version_summaries(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -91,11 +125,13 @@ def version_major_pivot(
 def version_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each report with its app's one before, listing the versions whose count changed.
 
-    A count is NULL where a report has none for the version. Reports without elements are skipped.
+    A count is NULL where a report has none for the version, so an empty report ends all counts.
+    Only reports whose text is no array of objects and no object are skipped.
     """
     reports = _distinct_reports(spark, data_dir, "app", "reported_at", "versions_json")
-    parsed = with_record_array(reports, "versions_json", "elements", VERSION_COUNT)
-    usable = parsed.where(F.size("elements") > 0).drop("versions_json")
+    usable = with_record_array(
+        reports, "versions_json", "elements", VERSION_COUNT, keep_unsound=False
+    ).drop("versions_json")
     pairs = with_previous(usable, ["app"], REPORT_ORDER, ["report_id", "elements"])
     sides = F.posexplode(F.array("previous.elements", "elements")).alias("side", "counts")
     old, new = [_count_total(F.when(F.col("side") == side, F.col("count"))) for side in (0, 1)]
@@ -109,6 +145,58 @@ def version_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_versions_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    cutoffs: Sequence[str] = ("2025-06-01 00:00:00",),
+) -> DataFrame:
+    """Mirror each app's current counts into a database, touching only the rows that changed.
+
+    The table is synchronised with the reports before each cutoff, and then with all of them.
+    ``written_in`` counts these steps from 1. Give the ``database`` of your own table, which has
+    the columns :data:`MIRRORED`; the default is a new SQLite file. Returns the table's rows.
+    """
+    database = database or _new_database(spark)
+    reports = read_table(spark, data_dir, "version_reports").dropna(subset="app")
+    parsed = with_object_array(reports, "versions_json", "objects").dropna(subset="objects")
+    versions = F.transform("objects", lambda one: string_of(member(one, "version")))
+    usable = materialize(parsed.withColumn("versions", versions).drop("objects"), "reports")
+
+    limits = [F.col("reported_at") < F.lit(cutoff).cast("timestamp_ntz") for cutoff in cutoffs]
+    for step, is_known in enumerate([*limits, F.lit(True)], start=1):
+        counts = _current_counts(usable.where(is_known))
+        mirror(counts, database, ["app", "version"], written_in=F.lit(step))
+    return read_database(spark, database, T.StructType.fromDDL(MIRRORED))
+
+
+def _current_counts(reports: DataFrame) -> DataFrame:
+    """The ``count`` per ``app`` and ``version`` that is a string, from each app's latest report."""
+    latest = latest_per_key(reports, ["app"], REPORT_ORDER)
+    counted = with_record_array(latest, "versions_json", "elements", VERSION_COUNT[1:])
+    entries = F.inline(F.arrays_zip("versions", "elements.count")).alias("version", "count")
+    named = counted.select("app", entries).dropna(subset="version")
+    return named.groupBy("app", "version").agg(_count_total(F.col("count")).alias("count"))
+
+
+def _new_database(spark: SparkSession) -> Database:
+    folder, readers = working_folder(spark, "versions"), task_slots(spark)
+    make_folder(spark, folder)
+    database = Database(
+        connect="sqlite3:connect",
+        options={"database": f"{mounted_path(folder)}/versions.db", "timeout": 600},
+        upsert="INSERT OR REPLACE INTO versions VALUES (?, ?, ?, ?)",
+        delete="DELETE FROM versions WHERE app = ? AND version = ?",
+        selects=[f"SELECT * FROM versions WHERE rowid % {readers} = {n}" for n in range(readers)],
+    )
+    with closing(database.open()) as connection:
+        connection.execute(
+            "CREATE TABLE versions "
+            "(app TEXT, version TEXT, count TEXT, written_in INT, PRIMARY KEY (app, version))"
+        )
+    return database
+
+
 def _count_total(count: Column) -> Column:
     """The exact sum of a group's counts; NULL if it has none."""
     return F.when(F.count(count) > 0, exact_sum(count, scale=0))

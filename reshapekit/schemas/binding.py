@@ -6,8 +6,13 @@ from pyspark.sql import types as T
 
 from reshapekit.functions.columns import as_column
 
-# Each numeric type widens to those after it.
-_NUMERIC_ORDER = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType]
+# The types that hold every value of each numeric type exactly.
+_WIDER_NUMBERS = {
+    T.ByteType: (T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType),
+    T.ShortType: (T.IntegerType, T.LongType, T.FloatType, T.DoubleType),
+    T.IntegerType: (T.LongType, T.DoubleType),
+    T.FloatType: (T.DoubleType,),
+}
 
 # The decimal digits of the largest value of each integer type.
 _INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
@@ -76,7 +81,7 @@ def _widened(column: Column, found: T.DataType, wanted: T.DataType, path: str) -
 
 
 def _widens(found: T.DataType, wanted: T.DataType) -> bool:
-    """Whether every value of one scalar type lies within the range of the other."""
+    """Whether one scalar type becomes the other without any value changing."""
     match found, wanted:
         case (T.NullType(), _) | (T.AtomicType(), T.StringType()):
             return True
@@ -88,9 +93,7 @@ def _widens(found: T.DataType, wanted: T.DataType) -> bool:
             return _INTEGER_DIGITS[type(found)] <= _whole_digits(wanted)
         case T.DecimalType(scale=0), T.IntegralType():
             return found.precision < _INTEGER_DIGITS[type(wanted)]
-    if type(found) in _NUMERIC_ORDER and type(wanted) in _NUMERIC_ORDER:
-        return _NUMERIC_ORDER.index(type(found)) <= _NUMERIC_ORDER.index(type(wanted))
-    return False
+    return found == wanted or isinstance(wanted, _WIDER_NUMBERS.get(type(found), ()))
 
 
 def _whole_digits(decimal: T.DecimalType) -> int:

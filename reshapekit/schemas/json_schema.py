@@ -37,18 +37,41 @@ def infer_schema(df: DataFrame, obj: Column, expected: T.StructType | None = Non
     """Infer one nested schema from a column of parsed objects, looking at every row.
 
     Where the data leaves a type open, because it holds only nulls or values of several kinds,
-    the type comes from ``expected`` and is text otherwise. Scalars that are expected as text
+    the type comes from ``expected`` and is text otherwise. Values that are expected as text
     become text, so that they can be read as written.
     """
     (described,) = df.agg(F.schema_of_variant_agg(obj)).first()
     if not described.startswith("OBJECT"):
         return expected or T.StructType()
+    return T.StructType() if described == "OBJECT<>" else described_type(described, expected)
+
+
+def described_type(described: str, expected: T.DataType | None = None) -> T.DataType:
+    """The type under which to read values that ``schema_of_variant_agg`` describes."""
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", described)
     return _settled(T.DataType.fromDDL(ddl), expected)
 
 
+def pruned(found: T.DataType, wanted: T.DataType) -> T.DataType:
+    """``found`` without the fields, at any depth of records, that ``wanted`` does not name."""
+    if not isinstance(found, T.StructType) or not isinstance(wanted, T.StructType):
+        return found
+    return T.StructType(
+        [
+            T.StructField(f.name, pruned(f.dataType, wanted[f.name].dataType), True, f.metadata)
+            for f in found
+            if f.name in wanted.names
+        ]
+    )
+
+
 def _settled(found: T.DataType, expected: T.DataType | None) -> T.DataType:
     match found:
+        case _ if isinstance(expected, T.StringType):
+            return expected
+        # No file format holds a record without fields.
+        case T.StructType(fields=[]) if expected is None:
+            return T.StringType()
         case T.StructType():
             known = expected if isinstance(expected, T.StructType) else T.StructType()
             hints = {field.name: field.dataType for field in known}
@@ -58,8 +81,6 @@ def _settled(found: T.DataType, expected: T.DataType | None) -> T.DataType:
             return T.ArrayType(_settled(found.elementType, getattr(expected, "elementType", None)))
         case T.VariantType() | T.NullType():
             return expected or T.StringType()
-        case _ if isinstance(expected, T.StringType):
-            return expected
         # Small whole decimals were written with a fraction, as in 5.0.
         case T.DecimalType() if found.scale > 0 or found.precision < 19:
             return T.DoubleType()

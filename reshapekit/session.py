@@ -1,7 +1,7 @@
 """Session settings. The library works with any session; the command line builds its own."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -34,14 +34,32 @@ def task_slots(spark: SparkSession) -> int:
     return cores
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark``, and ``settings`` where it leaves them open."""
+    session = spark.newSession()
+    for key, value in {**settings, **spark.conf.getAll}.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for the length of a ``with`` block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Fill in settings that the session leaves open, for the length of a ``with`` block."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return overridden(spark, unset)

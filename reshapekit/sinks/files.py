@@ -5,15 +5,16 @@ import io
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reshapekit import storage
-from reshapekit.functions.columns import as_column
+from reshapekit.functions.columns import as_column, as_columns
 from reshapekit.sinks.partitions import for_each_partition
 from reshapekit.sources.small_tables import inline_table
 from reshapekit.task_files import open_filesystem, write_then_rename
@@ -44,14 +45,17 @@ def sink_csv(df: DataFrame, path: str, header: bool = True) -> DataFrame:
 def sink_csv_single(df: DataFrame, path: str, name: str = "data.csv") -> DataFrame:
     """Like :func:`sink_csv`, for receivers that accept exactly one file.
 
-    The folder may exist: the new file overwrites an earlier delivery in one step. All tasks
+    The folder may exist: the new file overwrites an earlier delivery in one step. A folder with
+    any other data in it raises ``FileExistsError``, as readers would get that data too. All tasks
     format the rows. Because a file has one writer, a last task then joins their bytes.
     """
     spark = df.sparkSession
+    storage.make_folder(spark, path)
+    if other := next((n for n in storage.visible_names(spark, path) if n != name), None):
+        raise FileExistsError(f"{path} holds {other!r}, but may hold only {name!r}.")
     staged = sink_csv(df, storage.working_folder(spark, "csv-parts"), header=False)
     parts = inline_table(spark, [(unquote(p),) for p in sorted(staged.inputFiles())], "uri string")
     target = storage.qualified(spark, f"{path}/{name}")
-    storage.make_folder(spark, path)
     for_each_partition(parts.coalesce(1), partial(_join_files, target, _header_line(df.columns)))
     return _read_csv_like(df, target, header=True)
 
@@ -73,6 +77,18 @@ def sink_whole_files(df: DataFrame, root: str, path: str = "path", text: str = "
     for_each_partition(files, partial(_write_files, storage.qualified(spark, root)))
 
 
+def sink_line_files(df: DataFrame, root: str, name: str, line: str, order: Sequence[str]) -> None:
+    """Write the lines of each file ``name`` to that file in ``root``, in order and unchanged.
+
+    A file is streamed by one task and never held whole. A retried task writes it again.
+    """
+    spark = df.sparkSession
+    storage.make_folder(spark, root)
+    lines = df.repartition(as_column(name)).sortWithinPartitions(*as_columns([name, *order]))
+    lines = lines.select(as_column(name), as_column(line).cast("binary")).toDF("name", "line")
+    for_each_partition(lines, partial(_write_line_files, storage.qualified(spark, root)))
+
+
 def _read_csv_like(df: DataFrame, path: str, header: bool) -> DataFrame:
     # Only text can hold line breaks; files without any can be read in parallel pieces.
     has_text = any(type_name == "string" for _, type_name in df.dtypes)
@@ -110,3 +126,13 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
                 folders.add(folder)
             with write_then_rename(filesystem, target) as stream:
                 stream.write(data or b"")
+
+
+def _write_line_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
+    filesystem, base = open_filesystem(root)
+    rows = (row for b in batches for row in zip(b["name"].to_pylist(), b["line"].to_pylist()))
+    for name, lines in groupby(rows, key=lambda row: row[0]):
+        if name in (None, "", ".", "..") or "/" in name:
+            raise ValueError(f"{name!r} is not the name of a file.")
+        with write_then_rename(filesystem, f"{base}/{name}") as stream:
+            stream.writelines((line or b"") + b"\n" for _, line in lines)

@@ -32,7 +32,8 @@ class SqliteTable:
     SQLite allows one writer per file, so keys are hashed to ``shards`` files and one task
     writes or reads each. The folder must be mounted on every executor; for a database server
     use :func:`reshapekit.sinks.partitions.sink_partitions`. A folder that already holds a
-    table keeps its number of shards. Key and order columns must not be NULL.
+    table keeps its number of shards, and a shard that has gone missing fails the job. Key and
+    order columns must not be NULL.
     """
 
     def __init__(
@@ -53,6 +54,8 @@ class SqliteTable:
         layout = f"{folder}/layout.json"
         if not storage.exists(spark, layout):
             shards = shards or task_slots(spark)
+            storage.make_folder(spark, folder)
+            for_each_partition(spark.range(shards), self._files.create)
             storage.write_small_file(spark, layout, json.dumps({"shards": shards}))
         self._shards = json.loads(storage.read_small_file(spark, layout))["shards"]
 
@@ -82,6 +85,18 @@ class _ShardFiles:
     keys: Sequence[str]
     order: Sequence[str]
 
+    def create(self, batches: Iterator[pa.RecordBatch]) -> None:
+        columns = [
+            _listed([name]) + (" NOT NULL" if name in self.order else "")
+            for name in self.schema.names
+        ]
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            with closing(sqlite3.connect(self._path(shard))) as connection:
+                connection.execute(
+                    f"CREATE TABLE IF NOT EXISTS records "
+                    f"({', '.join(columns)}, PRIMARY KEY ({_listed(self.keys)})) WITHOUT ROWID"
+                )
+
     def write(self, batches: Iterator[pa.RecordBatch]) -> None:
         shard = TaskContext.get().partitionId()
         columns = self.schema.names
@@ -97,8 +112,6 @@ class _ShardFiles:
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = (shard for batch in batches for shard in batch["id"].to_pylist())
         for shard in shards:
-            if not os.path.exists(self._path(shard)):
-                continue
             with closing(self._connect(shard)) as connection:
                 cursor = connection.execute(f"SELECT {_listed(self.schema.names)} FROM records")
                 while rows := cursor.fetchmany(DEFAULT_BATCH_SIZE):
@@ -110,16 +123,9 @@ class _ShardFiles:
         return f"{self.folder}/shard-{shard:05d}.db"
 
     def _connect(self, shard: int) -> sqlite3.Connection:
-        connection = sqlite3.connect(self._path(shard), timeout=_LOCK_TIMEOUT_SECONDS)
-        columns = [
-            _listed([name]) + (" NOT NULL" if name in self.order else "")
-            for name in self.schema.names
-        ]
-        connection.execute(
-            f"CREATE TABLE IF NOT EXISTS records "
-            f"({', '.join(columns)}, PRIMARY KEY ({_listed(self.keys)})) WITHOUT ROWID"
-        )
-        return connection
+        if not os.path.exists(self._path(shard)):
+            raise FileNotFoundError(f"The shard {self._path(shard)} is lost.")
+        return sqlite3.connect(self._path(shard), timeout=_LOCK_TIMEOUT_SECONDS)
 
 
 def _stored_type(field: pa.Field) -> pa.DataType:

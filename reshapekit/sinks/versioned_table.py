@@ -25,6 +25,11 @@ class VersionedTable:
         storage.mark_finished(self._spark, folder)
         return written
 
+    def clear(self) -> None:
+        """Replace the table by one with the same columns and no rows, unless it has none."""
+        if self._current(self._versions()) and not (rows := self.read()).isEmpty():
+            self.replace(rows.limit(0))
+
     def read(self) -> DataFrame:
         """The table's rows as of now. Raises ``FileNotFoundError`` before the first write."""
         versions = self._versions()

@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reshapekit import storage
-from reshapekit.session import task_slots
-
 TABLES = {
     # One schema per dataset: a column descriptor, a sample document or DDL text.
     "schema_files": "dataset string, schema_kind string, schema_text string",
@@ -29,6 +26,8 @@ TABLES = {
         "file_id bigint, dataset string, sender_id bigint, exported_at timestamp_ntz, "
         "header_line string"
     ),
+    # The other lines of those files, in the order of line_id.
+    "export_lines": "line_id bigint, file_id bigint, raw_line string",
     # Account postings. Rows with equal ids are redelivered copies.
     "postings": (
         "posting_id bigint, acc bigint, place_id bigint, date_text string, credit int, "
@@ -45,36 +44,24 @@ TABLES = {
     "code_labels": "label_no bigint, val1 string",
 }
 
-# A Parquet file up to this size is usually one row group, which only one task can read.
-_ROW_GROUP_BYTES = 128 * 2**20
-_BYTES_WORTH_A_TASK = 128 * 2**10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of :data:`TABLES` from the archive at ``data_dir``."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for a table of raw text whose first column is a unique id.
-
-    Parsing costs far more than moving text. A table that is one small file would be parsed by
-    a single task, so it is shared out first. Larger tables are left as they are stored.
-    """
-    table = read_table(spark, data_dir, name)
-    size = storage.file_size(spark, f"{data_dir}/{name}.parquet")
-    if size is None or size > _ROW_GROUP_BYTES:
-        return table
-    tasks = min(task_slots(spark), size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks, table.columns[0]) if tasks > 1 else table
-
-
 def read_schemas(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """``dataset`` and ``schema_text`` of all schemas of a kind: descriptor, sample or ddl."""
     schemas = read_table(spark, data_dir, "schema_files")
     return schemas.where(F.col("schema_kind") == kind).select("dataset", "schema_text")
 
 
+def read_schemas_of(rows: DataFrame, data_dir: str, kind: str) -> dict[str, str]:
+    """The schema texts of just the datasets that ``rows`` name, however large the catalogue is."""
+    schemas = read_schemas(rows.sparkSession, data_dir, kind)
+    return dict(schemas.join(rows.select("dataset").distinct(), "dataset").collect())
+
+
 def read_schema_text(spark: SparkSession, data_dir: str, kind: str, dataset: str) -> str:
     """The text of one dataset's schema. Raises ``LookupError`` if the archive has none."""
     row = read_schemas(spark, data_dir, kind).where(F.col("dataset") == dataset).first()

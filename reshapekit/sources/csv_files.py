@@ -1,63 +1,77 @@
 """CSV files, read under a column descriptor."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
-from reshapekit.functions.columns import as_column, evaluate_once
+from reshapekit.functions.columns import evaluate_once
 from reshapekit.functions.csv_fields import (
-    DATE_FORMAT,
-    NULL_TOKEN,
+    DEFAULT_DIALECT,
+    CsvDialect,
     field_value,
     parse_as,
     split_fields,
+    written_fields,
+    written_value,
 )
 from reshapekit.functions.headers import field_positions
 from reshapekit.functions.text import is_blank
-from reshapekit.operators.joins import join_summary
 from reshapekit.schemas.descriptor import Descriptor
+from reshapekit.storage import materialize
 
 
 def scan_csv_descriptor(
-    spark: SparkSession, path: str, descriptor_path: str, **options
+    spark: SparkSession, path: str, descriptor_path: str, dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
     """Read the headerless files at ``path`` under the descriptor file at ``descriptor_path``.
 
-    See :func:`read_described` for the rules and options.
+    See :func:`typed_rows` for the rules.
     """
-    return read_described(spark.read, path, Descriptor.load(spark, descriptor_path), **options)
+    descriptor = Descriptor.load(spark, descriptor_path)
+    return typed_rows(spark.read.text(path), "value", descriptor, dialect)
 
 
-def read_described(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    descriptor: Descriptor,
-    date_format: str = DATE_FORMAT,
-    **options,
+def typed_rows(
+    lines: DataFrame, column: str, descriptor: Descriptor, dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
-    """Read headerless files as they were delivered, with a batch or a stream reader.
+    """The records in a column of lines as they were delivered. Works on streams.
 
     Every line that is not blank gives a row, and surplus fields are dropped. A field is NULL
     if it is missing, unquoted and empty, the null token, or not of its type. Only doubles may
     be padded. The descriptor's ``trim`` and ``nullable`` are left to the checks in
-    :mod:`reshapekit.operators.csv_checks`. ``options`` go to Spark's CSV reader.
+    :mod:`reshapekit.operators.csv_checks`.
     """
-    as_text = T.StructType([T.StructField(c.name, T.StringType()) for c in descriptor.columns])
-    settings = {"nullValue": NULL_TOKEN, "escape": '"', **options}
-    fields = reader.schema(as_text).options(**settings).csv(path)
-
-    columns = []
-    for column in descriptor.columns:
-        text = as_column(column.name)
-        if column.type_name == "double":
+    values = []
+    for number, described in enumerate(descriptor.columns):
+        text = written_value(F.get("_fields", number), dialect)
+        if described.type_name == "double":
             text = F.trim(text)
-        value = parse_as(text, column.type_name, date_format)
-        columns.append(value.alias(column.name, metadata=column.metadata))
-    return fields.select(*columns)
+        value = parse_as(text, described.type_name, dialect)
+        values.append(value.alias(described.name, metadata=described.metadata))
+    records = lines.where(~is_blank(column))
+    return evaluate_once(records, "_fields", written_fields(column, dialect)).select(*values)
+
+
+def scan_headed_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Each file's first line as ``header_line``, and all its others as ``raw_line``.
 
+    Both tables have ``file_path``.
+    """
+    # One task reads a file's first block, in order, so the header has the least id in it.
+    number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = spark.read.text(path).select("_metadata.file_path", "value", number.alias("number"))
+    lines = materialize(lines.hint("rebalance"), "lines")
+    firsts = lines.groupBy("file_path").agg(
+        F.min_by("value", "number").alias("header_line"), F.min("number").alias("first")
+    )
+    firsts = materialize(firsts, "headers")
+    others = lines.join(firsts.drop("header_line"), "file_path")
+    others = others.where(~F.col("number").eqNullSafe(F.col("first")))
+    return firsts.drop("first"), others.select("file_path", F.col("value").alias("raw_line"))
 
-def scan_csv_by_header(spark: SparkSession, path: str, descriptor_path: str) -> DataFrame:
+
+def scan_csv_by_header(
+    spark: SparkSession, path: str, descriptor_path: str, dialect: CsvDialect = DEFAULT_DIALECT
+) -> DataFrame:
     """Read files whose headers differ, taking each column from wherever its file has it.
 
     Spark's reader goes by position, so a sender who drops or swaps a column silently fills the
@@ -65,24 +79,15 @@ def scan_csv_by_header(spark: SparkSession, path: str, descriptor_path: str) ->
     Fields are trimmed where the descriptor says so. Blank lines and repeated headers are skipped.
     """
     columns = Descriptor.load(spark, descriptor_path).columns
-    lines = (
-        spark.read.text(path)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .where(~is_blank("value"))
-    )
+    headers, lines = scan_headed_files(spark, path)
     names = F.lit([column.name for column in columns])
-    # One task reads a file's first block, in order, so the header has the least id in it.
-    layouts = (
-        lines.where(F.col("file_block_start") == 0)
-        .withColumn("number", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("value", "number").alias("header"))
-        .withColumn("positions", field_positions(split_fields("header"), names))
+    positions = field_positions(split_fields("header_line", dialect), names)
+    records = lines.join(headers.withColumn("positions", positions), "file_path").where(
+        ~is_blank("raw_line") & (F.col("raw_line") != F.col("header_line"))
     )
-    records = join_summary(lines, layouts, "file_path").where(F.col("value") != F.col("header"))
-
     typed = []
     for number, column in enumerate(columns):
-        text = field_value(F.get("fields", F.col("positions")[number]), column.trim)
-        typed.append(parse_as(text, column.type_name).alias(column.name, metadata=column.metadata))
-    return evaluate_once(records, "fields", split_fields("value")).select(*typed)
+        text = field_value(F.get("fields", F.col("positions")[number]), column.trim, dialect)
+        value = parse_as(text, column.type_name, dialect)
+        typed.append(value.alias(column.name, metadata=column.metadata))
+    return evaluate_once(records, "fields", split_fields("raw_line", dialect)).select(*typed)

@@ -25,13 +25,14 @@ def scan_json_sample(spark: SparkSession, path: str, sample_path: str) -> DataFr
 
 
 def scan_json_inferred(
-    spark: SparkSession, path: str, expected: T.StructType | None = None
+    spark: SparkSession, path: str, expected: T.StructType | None = None, extra: bool = True
 ) -> DataFrame:
     """Read under a schema inferred from all the files, which costs one more pass over them.
 
-    ``expected`` settles the types that the data leaves open.
+    ``expected`` settles the types that the data leaves open. Without ``extra``, only its
+    fields are read, so that other keys do not grow the plan.
     """
-    return scan_json(spark, path, infer_records(_lines(spark, path), "value", expected))
+    return scan_json(spark, path, infer_records(_lines(spark, path), "value", expected, extra))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

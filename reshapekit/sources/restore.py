@@ -4,8 +4,9 @@ Each function writes to a new working folder and returns the location. No text i
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reshapekit.sinks.files import sink_lines, sink_whole_files
+from reshapekit.sinks.files import sink_line_files, sink_lines, sink_whole_files
 from reshapekit.sources.archive import read_schema_text
 from reshapekit.storage import working_folder, write_small_file
 
@@ -24,6 +25,16 @@ def restore_files(files: DataFrame) -> str:
     return folder
 
 
+def restore_exports(headers: DataFrame, lines: DataFrame) -> str:
+    """Write each ``header_line``, followed by its file's ``raw_line``s, as ``<file_id>.csv``."""
+    folder = working_folder(lines.sparkSession, "exports")
+    bodies = lines.join(headers, "file_id", "semi").select("file_id", "line_id", "raw_line")
+    whole = bodies.union(headers.select("file_id", F.lit(None), "header_line"))
+    named = whole.withColumn("name", F.concat("file_id", F.lit(".csv")))
+    sink_line_files(named, folder, "name", "raw_line", order=["line_id"])
+    return folder
+
+
 def restore_schema(spark: SparkSession, data_dir: str, kind: str, dataset: str) -> str:
     """Write a dataset's descriptor or sample as a file."""
     path = f"{working_folder(spark, kind)}/{kind}.json"

@@ -1,6 +1,13 @@
-"""Files read whole, one row each."""
+"""Files read whole, one row each.
 
+Spark's file sources keep a folder's whole listing in memory and pass over empty files. Here
+tasks list the tree, level by level, into a table of paths, and other tasks read their share.
+"""
+
+import os
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,10 +19,13 @@ from reshapekit.session import task_slots
 from reshapekit.sources.small_tables import inline_table
 from reshapekit.task_files import open_filesystem
 
-# Spark weighs each file as at least 4 MB, which gives a task only a few small ones.
+# Opening a file costs about as much as reading this many bytes.
 _BYTES_PER_OPENED_FILE = 128 * 2**10
 _BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_BATCH = 16 * 2**20
+_ENTRIES_PER_BATCH = 10_000
 
+# A folder has no size.
 _LISTING = "path string, size bigint"
 
 
@@ -26,46 +36,66 @@ def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFr
     escaped, and ``content``. Empty files are included; hidden ones (``.x``, ``_x``) are not.
     """
     root = storage.qualified(spark, root).rstrip("/")
-    pattern = f"{root}/{folders}"
-    matched = [
-        (folder,)
-        for folder in storage.matching_folders(spark, pattern)
-        if not _is_hidden(folder.removeprefix(root))
-    ]
-    if not matched:
-        if not storage.exists(spark, root):
-            raise FileNotFoundError(f"There is no folder at {root}.")
-        return inline_table(spark, [], "path string, content string")
-
-    # Spark's file sources pass over files without content, so tasks list the folders as well.
-    listed, seen = storage.materialize_measured(
-        inline_table(spark, matched, "folder string").mapInArrow(_list_files, _LISTING),
-        "listing",
-        work=F.sum(F.col("size") + _BYTES_PER_OPENED_FILE),
-    )
-    empty = listed.where(F.col("size") == 0).select("path", F.lit("").alias("content"))
-    filled = (
-        spark.read.format("binaryFile")
-        .load(pattern, recursiveFileLookup=True)
-        .where(F.col("length") > 0)
-        .select("path", F.col("content").cast("string"))
-        .coalesce(max(task_slots(spark), (seen["work"] or 0) // _BYTES_PER_TASK))
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"There is no folder at {root}.")
+    matched = [f.removeprefix(root) for f in storage.matching_folders(spark, f"{root}/{folders}")]
+    tops = [(top,) for top in matched if not any(map(storage.is_hidden, top.split("/")))]
+
+    unlisted, levels, work = inline_table(spark, tops, "path string"), [], 0
+    while unlisted is not None:
+        listed, seen = storage.materialize_measured(
+            unlisted.mapInArrow(lambda batches: _list_folders(root, batches), _LISTING),
+            "listing",
+            work=F.sum(F.col("size") + _BYTES_PER_OPENED_FILE),
+            folders=F.count_if(F.col("size").isNull()),
+        )
+        levels.append(listed.dropna(subset="size"))
+        work += seen["work"] or 0
+        tasks = min(seen["folders"], task_slots(spark))
+        unlisted = listed.where("size IS NULL").repartition(tasks, "path") if tasks else None
+
+    tasks = max(task_slots(spark), work // _BYTES_PER_TASK)
+    paths = reduce(DataFrame.union, levels).repartition(tasks, "path")
+    files = paths.mapInArrow(lambda batches: _read_files(root, batches), "path string, data binary")
+    return files.select("path", F.col("data").cast("string").alias("content"))
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = open_filesystem(root)
+    entries = (
+        (f"{folder}/{name}", size)
+        for folder in _paths(batches)
+        for name, size in _entries(filesystem, base + folder)
+        if not storage.is_hidden(name)
     )
-    relative = F.substr("path", F.lit(len(root) + 2))
-    files = filled.unionByName(empty).withColumn("path", relative)
-    # A pattern can also match hidden folders, and files that lie beside the folders.
-    depth = len([part for part in folders.split("/") if part])
-    return files.where(F.col("path").rlike(rf"\A(?:[^._/][^/]*/){{{depth},}}[^._/][^/]*\z"))
+    schema = pa.schema({"path": pa.string(), "size": pa.int64()})
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The names and sizes in one folder. Only a mounted one can be listed bit by bit."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((e.name, None if e.is_dir() else e.stat().st_size) for e in entries)
+    else:
+        entries = filesystem.get_file_info(fs.FileSelector(folder))
+        yield from ((entry.base_name, entry.size) for entry in entries)
 
 
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-        filesystem, base = open_filesystem(folder)
-        entries = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
-        sizes = {folder + e.path.removeprefix(base): e.size for e in entries if e.is_file}
-        if sizes:
-            yield from pa.table({"path": [*sizes], "size": [*sizes.values()]}).to_batches(10_000)
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = open_filesystem(root)
+    contents, size = {}, 0
+    for path in _paths(batches):
+        with filesystem.open_input_file(base + path) as file:
+            contents[path.removeprefix("/")] = file.read()
+            size += file.size() + len(path)
+        if size >= _BYTES_PER_BATCH:
+            yield pa.record_batch({"path": [*contents], "data": [*contents.values()]})
+            contents, size = {}, 0
+    if contents:
+        yield pa.record_batch({"path": [*contents], "data": [*contents.values()]})
 
 
-def _is_hidden(relative_path: str) -> bool:
-    return any(part.startswith((".", "_")) for part in relative_path.split("/"))
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())

@@ -10,6 +10,7 @@ import gc
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -105,10 +106,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of a file in bytes; None if ``path`` is a folder or does not exist."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getFileStatus(location).getLen() if filesystem.isFile(location) else None
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of that name."""
+    return name.startswith((".", "_"))
+
+
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files and folders in ``folder`` that are not hidden, one at a time."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        if not is_hidden(name := entries.next().getPath().getName()):
+            yield name
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

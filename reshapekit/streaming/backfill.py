@@ -44,6 +44,7 @@ def backfill(
     time: str,
     deliver: Callable[[DataFrame, str], None] = _append_parquet,
     waves: int = DEFAULT_WAVES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run the stream ``follow(spark, landing, output)`` over ``archive`` and return its table.
 
@@ -55,5 +56,5 @@ def backfill(
     stream = follow(spark, landing, storage.working_folder(spark, "streamed"))
     for wave in time_waves(archive, time, waves):
         deliver(wave, landing)
-        stream.catch_up()
+        stream.catch_up(state_partitions)
     return stream.read()

@@ -8,14 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def drop_redeliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_redeliveries(stream: DataFrame, keys: Sequence[str], thin: bool = False) -> DataFrame:
     """Keep one row per key, however long after the first a copy arrives.
 
-    Spark's streaming deduplication sends every copy of a key to one task. Copies within a batch
-    of rows are therefore dropped before the shuffle, so that a flood of one row stays small.
+    Spark's streaming deduplication sends every copy of a key to one task. Where one row can come
+    in floods, ``thin`` drops the copies within a batch of rows first, in a pass through Python.
     """
-    thinned = stream.mapInArrow(partial(_first_copies, list(keys)), stream.schema)
-    return thinned.dropDuplicates(list(keys))
+    if thin:
+        stream = stream.mapInArrow(partial(_first_copies, list(keys)), stream.schema)
+    return stream.dropDuplicates(list(keys))
 
 
 def _first_copies(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

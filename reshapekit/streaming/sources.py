@@ -1,13 +1,14 @@
 """Streams of files that land in watched folders."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reshapekit.session import task_slots
+from reshapekit.session import side_session, task_slots
 from reshapekit.sources.archive import TABLES
 
 # Left alone, Spark passes over a file that is a week older than the newest one it has seen.
@@ -17,20 +18,34 @@ _ANY_AGE = "365000d"
 _BATCH_BYTES_PER_CORE = 2**30
 
 
-def file_stream(spark: SparkSession, **options) -> DataStreamReader:
-    """A stream reader that takes every new file, however old its modification time.
+def stream_files(
+    spark: SparkSession, read: Callable[[DataStreamReader], DataFrame], **options
+) -> DataFrame:
+    """``read(reader)``, with a reader that takes every new file, however old it is.
 
-    ``options`` go to Spark's file source.
+    ``options`` go to Spark's file source. A source keeps consulting the session that made it, so
+    it is made in one of its own, set up for many small files, and ``spark`` stays as it is.
     """
     defaults = {"maxFileAge": _ANY_AGE}
     if "maxFilesPerTrigger" not in options:
         defaults["maxBytesPerTrigger"] = str(task_slots(spark) * _BATCH_BYTES_PER_CORE)
-    return spark.readStream.options(**defaults | options)
+    # Left alone, Spark looks up each new file in a task of its own, and reads only 32 per task.
+    many_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    reader = side_session(spark, many_small_files).readStream.options(**defaults | options)
+    view = f"files_{uuid.uuid4().hex}"
+    read(reader).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def stream_feed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """The rows of the Parquet files that land in a folder, laid out like an archive's table."""
-    return file_stream(spark).schema(TABLES[name]).parquet(landing)
+    return stream_files(spark, lambda reader: reader.schema(TABLES[name]).parquet(landing))
 
 
 def stream_text_dirs(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
@@ -44,8 +59,8 @@ def stream_text_dirs(spark: SparkSession, paths: Sequence[str], **options) -> Da
     escaped = F.element_at(F.split("_metadata.file_path", "/"), -2)
     # The decoder is made for web forms, where a plus stands for a space.
     folder = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("folder")
-    streams = [
-        file_stream(spark, recursiveFileLookup=True, **options).text(path).select(folder, "value")
-        for path in paths
-    ]
-    return reduce(DataFrame.union, streams)
+
+    def read(reader: DataStreamReader) -> DataFrame:
+        return reduce(DataFrame.union, [reader.text(p).select(folder, "value") for p in paths])
+
+    return stream_files(spark, read, recursiveFileLookup=True, **options)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reshapekit.session import task_slots, unless_set
+from reshapekit.session import overridden, task_slots, unless_set
 from reshapekit.sinks.keyed_table import KeyedTable
 
 DEFAULT_INTERVAL = "5 seconds"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No row is dropped for being late, so state never expires. It belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,29 +39,33 @@ class Stream(ABC):
         self._rows = rows
         self._folder = folder
 
-    def start(self, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Look for new data every ``interval``; with None, take what is waiting and stop."""
+    def start(
+        self, interval: str | None = DEFAULT_INTERVAL, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Look for new data every ``interval``; with None, take what is waiting and stop.
+
+        The first start fixes the number of ``state_partitions`` for good, so choose it for the
+        state to come. The default is the session's shuffle partitions if set, or else its cores.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self._folder}/_checkpoint")
-        # A stream copies the session's settings as it starts, and keeps its number of partitions.
-        partitions = {"spark.sql.shuffle.partitions": str(task_slots(self._spark))}
-        with unless_set(self._spark, _STATE_SETTINGS | partitions):
+        chosen = {_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        # A stream copies the session's settings as it starts, so they are changed only until then.
+        with (
+            unless_set(self._spark, _STATE_SETTINGS | {_PARTITIONS: str(task_slots(self._spark))}),
+            overridden(self._spark, chosen),
+        ):
             return writer.trigger(**trigger).start()
 
-    def run(self, interval: str | None = DEFAULT_INTERVAL) -> None:
+    def run(
+        self, interval: str | None = DEFAULT_INTERVAL, state_partitions: int | None = None
+    ) -> None:
         """:meth:`start` the stream and wait until it stops."""
-        tasks = str(task_slots(self._spark))
-        # Left alone, Spark looks up each new file in a task of its own, and reads only 32 per task.
-        many_small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-            "spark.sql.files.openCostInBytes": "128k",
-        }
-        with unless_set(self._spark, many_small_files):
-            self.start(interval).awaitTermination()
-
-    def catch_up(self) -> None:
+        self.start(interval, state_partitions).awaitTermination()
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.run(interval=None)
+        self.run(None, state_partitions)
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -24,7 +24,7 @@ def mounted_path(uri: str) -> str:
     """The operating system's path for a ``file:`` URI."""
     scheme, _, rest = uri.partition(":")
     if scheme != "file":
-        raise ValueError(f"{uri} is not on a mounted file system.")
+        raise ValueError(f"{uri} is not on a mounted file system. Give a folder that is.")
     return "/" + rest.lstrip("/")
 
 
@@ -32,6 +32,6 @@ def mounted_path(uri: str) -> str:
 def write_then_rename(filesystem: fs.FileSystem, path: str) -> Iterator[NativeFile]:
     """Write a file under a hidden name, which becomes ``path`` once the file is complete."""
     hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(hidden) as stream:
+    with filesystem.open_output_stream(hidden, buffer_size=2**16) as stream:
         yield stream
     filesystem.move(hidden, path)

@@ -61,6 +61,8 @@ _REPORTS = [
     (4, "A", at(2), 2, '[\n{"version":null,"count":2}, {"version":"06.1","count":"4"}]'),
     (5, "b", at(3), 0, "[]"),
     (6, "c", at(3), 0, None),
+    (8, "a", at(4), 0, " [ ] "),
+    (9, "d", at(160), 0, '[{"version":"","count":null},{"version":7.5,"count":1}]'),
     (7, "d", at(3), 0, '[{"version":"","count":1.5},{"version":"9.β","count":0}]'),
 ]
 
@@ -117,6 +119,16 @@ ODD_TABLES = {
         (7, None, 1, at(4), "id;shelf"),
         (8, "employee", 1, at(4), "id"),
     ],
+    "export_lines": [
+        (1, 1, '+07,0.000000000000005,"a, b",2147483648,surplus'),
+        (2, 1, "id,geo_lat,Geo_Lat,_"),
+        (3, 1, "  "),
+        (4, 2, '1,"",x,-9999.999999999999995,"null",5'),
+        (5, 2, " 1,é\t,,1e-999999999"),
+        (6, 3, "1,2,3E2,4,5"),
+        (7, 3, "1,2,3E2,4,5"),
+        *[(number, number - 4, "1,2") for number in range(8, 14)],
+    ],
     "postings": _POSTINGS + _POSTINGS[:4],
     "places": [
         (1, "Top", -1, "", 0),

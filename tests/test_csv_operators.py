@@ -3,7 +3,12 @@ from datetime import date
 import pytest
 
 from reshapekit.operators import csv_checks
-from reshapekit.operators.csv_datasets import dataset_table, load_datasets, null_counts
+from reshapekit.operators.csv_datasets import (
+    dataset_table,
+    load_datasets,
+    null_counts,
+    skipped_table,
+)
 from reshapekit.schemas.descriptor import Descriptor
 from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, descriptor_text, write_file
@@ -106,3 +111,16 @@ def test_unusable_datasets_are_reported_and_a_rerun_replaces_tables(spark, tmp_p
             ("a/b", "note", "string", 2, 2),
         ],
     )
+
+
+def test_a_rerun_leaves_no_old_table_current_and_lists_what_it_skips(spark, tmp_path):
+    output = str(tmp_path / "tables")
+    for run, datasets in enumerate([["gone", "spoilt"], ["spoilt"]]):
+        for dataset in datasets:
+            write_file(tmp_path / str(run) / f"dataset={dataset}" / "1.csv", "1")
+        descriptors = {"gone": STAFF, "spoilt": RATES if run else STAFF}
+        load_datasets(spark, str(tmp_path / str(run)), descriptors, output)
+    for dataset in descriptors:
+        table = dataset_table(spark, output, dataset).read()
+        assert (table.columns, table.count()) == (["id", "day", "away", "note"], 0)
+    assert_rows(skipped_table(spark, output).read().select("dataset"), [("spoilt",)])

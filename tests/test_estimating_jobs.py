@@ -160,6 +160,13 @@ def test_classifier_labels_empty_and_unseen_texts(spark):
     assert_rows(untrained.predict(texts, "text", "topic"), [(text, None) for text, _ in expected])
 
 
+def test_classifier_learns_hundreds_of_labels(spark):
+    examples = [(f"word{number}", f"topic {number}") for number in range(300)]
+    table = inline_table(spark, examples, "text string, topic string")
+    predicted = TextClassifier.train(table, "text", "topic", 2**13).predict(table, "text", "guess")
+    assert predicted.where("guess = topic").count() > 280
+
+
 def test_exported_trees_hold_every_place_once(spark, archive, tmp_path):
     def places_in(node):
         if not node.get("continued"):

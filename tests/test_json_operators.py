@@ -160,6 +160,38 @@ def test_leaves_at_great_depth_and_with_half_a_surrogate_pair(spark):
     )
 
 
+def test_leaves_beyond_any_recursion(spark):
+    opening, closing = '{"k":[' * 15_000, "]}" * 15_000
+    inner = '{"a": [], "b\\"]": {"c": 1.0}, "d": [2]}'
+    broken = [opening + inner, opening + "1 2" + closing, opening + closing + "{}"]
+    leaves = json_leaves(lines_of(spark, opening + inner + closing, *broken), "line")
+    ends = [("/a", "array", None), ('/b"]/c', "number", "1.0"), ("/d/0", "number", "2")]
+    assert_rows(leaves, [("/k/0" * 15_000 + pointer, *leaf) for pointer, *leaf in ends])
+
+
+def test_all_operators_agree_on_very_long_numbers_and_on_repeated_keys(spark):
+    number = "9" * 1100
+    table = lines_of(spark, f'{{"a": "{number}", "b": {{"n": -{number}.5}}}}', '{"a": 1, "a": 2}')
+    expected = [("a", number), ("n", f"-{number}.5")]
+    assert_rows(flatten_json(table, "line").select(F.explode("fields")), expected)
+    assert_rows(json_keys.discover_json_keys(table, "line", []), [("a", 1), ("b", 1)])
+    assert_rows(json_leaves(table, "line").select("leaf_value"), [row[1:] for row in expected])
+    checked = check_json_lines(table, "line", T.StructType().add("a", "string"))
+    assert_rows(checked.select("reason", "a"), [(None, number), ("malformed", None)])
+
+
+@pytest.mark.parametrize("kind", ["deep", "long key"])
+def test_sound_text_that_spark_cannot_parse_is_never_dropped_silently(spark, kind):
+    value = "[{}, " * 1100 + '"x"' + "]" * 1100 if kind == "deep" else f'{{"{"k" * 60_000}": true}}'
+    line = f'{{"marker": -1.5e3, "a": {value}}}'
+    broken = [line[:-1], line[:-1] + ",}", line[:-1] + "]", line.replace("-1.5e3", "s")]
+    assert with_members(lines_of(spark, *broken), "line", {}).count() == 0
+    with pytest.raises(Exception, match='too long a key or string: {"marker"'):
+        json_keys.discover_json_keys(lines_of(spark, line), "line", []).collect()
+    with pytest.raises(Exception, match='too long a key or string: {"marker"'):
+        parse_records(lines_of(spark, line), "line", schema_from_sample('{"a": 0}')).collect()
+
+
 def test_field_types_merge_and_hide_members_of_mixed_fields(spark):
     table = lines_of(
         spark,
@@ -210,7 +242,7 @@ def test_drafted_record_types_are_ddl_that_fits_the_values(spark):
     )
     drafted = json_keys.draft_record_types(table, "line", ["o"], "s")
     drafts = {row.source: row for row in drafted.collect()}
-    assert (drafts["a"].n_rows, drafts[None][1:]) == (2, (1, ""))
+    assert (drafts["a"].n_rows, drafts[None][1:]) == (2, (1, "", []))
     assert T.StructType.fromDDL(drafts["a"].record_type) == T.StructType.fromDDL(
         "`a``.b` string not null, n bigint not null, on boolean, void string, x double not null"
     )
@@ -228,9 +260,8 @@ def test_sample_drift(lines, documents):
     assert_rows(json_keys.sample_drift(lines, "line", sample, "a"), expected)
 
 
-@pytest.mark.parametrize("max_columns", [0, 3, 100])
-def test_wide_table_loses_no_value(lines, documents, tmp_path, max_columns):
-    wide = json_keys.widen_json(lines, "line", ["b"], ["id"], max_columns)
+def test_wide_table_has_a_column_per_key_and_loses_no_value(lines, documents, tmp_path):
+    wide = json_keys.widen_json(lines, "line", ["b"], ["id"])
     sink_parquet(wide, str(tmp_path / "wide"))
     written = lines.sparkSession.read.parquet(str(tmp_path / "wide"))
     cells = [
@@ -239,11 +270,16 @@ def test_wide_table_loses_no_value(lines, documents, tmp_path, max_columns):
         for key, value in document.get("b").members.items()
     ]
     keyed = [field for field in written.schema if JSON_KEY in field.metadata]
-    assert len(keyed) == min(max_columns, len({key for _, key, _ in cells}))
+    assert len(keyed) == len({key for _, key, _ in cells})
     assert written.count() == len(documents)
     assert_rows(json_keys.wide_cells(written, ["id"]), [c for c in cells if c[2] is not None])
 
 
+def test_every_one_of_very_many_keys_gets_a_column(spark):
+    table = lines_of(spark, json.dumps({f"k{n}": n for n in range(10_001)}))
+    assert len(json_keys.widen_json(table, "line", [], []).columns) == 10_001
+
+
 def test_a_table_of_many_sparse_columns_gives_all_its_cells_back(spark, tmp_path):
     table = lines_of(spark, *[f'{{"k{n}": {n}.50}}' for n in range(150)], "{}")
     written = sink_parquet(json_keys.widen_json(table, "line", [], ["id"]), str(tmp_path / "wide"))
@@ -278,6 +314,23 @@ def test_array_element_type_can_be_inferred(spark):
     assert_rows(parsed, [(0, 0, 1, "a"), (1, 0, 2, None)])
 
 
+def test_an_inferred_field_has_the_first_type_that_fits_all_its_values(spark):
+    values = {
+        "bigint": ["-0", "null", str(2**63 - 1)],
+        "decimal(38,0)": ["1", str(2**63)],
+        "double": ["1", "5.0", "9" * 39],
+        "boolean": ["true"],
+        "struct<a:bigint,b:string>": ['{"a": 1}', '{"b": {}}'],
+        "array<bigint>": ["[]", "[1]"],
+        "string": ["1", '"1"'],
+    }
+    texts = [f'{{"{key}": {value}}}' for key, some in values.items() for value in some]
+    parsed = parse_json_array(lines_of(spark, *texts, '{"id": null}'), "line")
+    found = {f.metadata[JSON_KEY]: f.dataType.simpleString() for f in parsed.schema[2:]}
+    assert found == {"id": "string", **{key: key for key in values}}
+    assert parsed.select("id").count() == len(texts) + 1
+
+
 def test_checks_give_the_first_reason(spark):
     record = T.StructType.fromDDL("name string, price string, home struct<street:string>")
     verdicts = {

@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reshapekit.operators import header_drift
+from reshapekit.operators import header_drift, positional
 from reshapekit.operators.aggregates import latest_per_key, nest_pages, union_arrays_by_key
 from reshapekit.operators.csv_checks import check_csv_lines
 from reshapekit.operators.hierarchy import lookups
+from reshapekit.operators.history import record_history
 from reshapekit.operators.joins import join_summary, set_difference
 from reshapekit.operators.pivot import pivot_first
 from reshapekit.operators.positional import row_ids, row_ids_by_key, running_sums, with_previous
@@ -103,6 +104,26 @@ def test_only_needed_columns_are_read(plan_of, job, columns):
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+@pytest.mark.parametrize("job", ["all_usd_amounts", "flatten_json_deep", "flatten_json_one_level"])
+def test_the_size_of_a_file_adds_no_shuffle(spark, data_root, job):
+    assert "Exchange" not in physical_plan(all_jobs()[job](spark, str(data_root / "sf0.1")))
+
+
+def test_a_history_takes_one_sort_and_one_window_shuffle(skewed, monkeypatch):
+    plans, materialize = [], positional.materialize
+
+    def recorded(df, purpose):
+        plans.append(physical_plan(df))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(positional, "materialize", recorded)
+    history = record_history(skewed, ["key"], ["id"])
+    history.collect()
+    plans.append(physical_plan(history).partition("Initial Plan")[0])
+    assert "".join(plans).count("rangepartitioning") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(key#\w+, _range", plans[-1])) == 1
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "LessThan(posted_at" in plan_of("set_difference_by_period")
     assert "GreaterThanOrEqual(credit,65536)" in plan_of("expand_credit_ranges")
@@ -156,6 +177,7 @@ def test_a_hot_header_is_split(spark, skewed):
         lambda rows: row_ids_by_key(rows, "n", ["key"], ["id"]),
         lambda rows: running_sums(rows, ["key"], ["id"], total=F.col("id")),
         lambda rows: with_previous(rows, ["key"], ["id"], ["text"], block_rows=100),
+        lambda rows: record_history(rows, ["key"], ["id"]),
         lambda rows: nest_pages(rows, "rows", ["text"], ["key"], ["id"], page_size=10),
     ],
 )

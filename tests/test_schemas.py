@@ -77,6 +77,9 @@ def test_binding_widens_by_name_and_keeps_extras(spark):
         ("a int", "b int", "b"),
         ("a int", "A int", "A"),
         ("a bigint", "a int", "a"),
+        ("a bigint", "a float", "a"),
+        ("a bigint", "a double", "a"),
+        ("a int", "a float", "a"),
         ("a bigint", "a decimal(18,0)", "a"),
         ("a double", "a decimal(38,18)", "a"),
         ("a decimal(10,2)", "a decimal(10,3)", "a"),

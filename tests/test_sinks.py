@@ -48,6 +48,13 @@ def test_single_csv_replaces_an_earlier_one(spark, tmp_path):
     assert (header, sorted(lines)) == ("a,b", [",", "1,2"])
 
 
+def test_single_csv_refuses_a_folder_with_other_data(spark, tmp_path):
+    (tmp_path / "part-00000.csv").write_text("id\n7\n")
+    with pytest.raises(FileExistsError, match="part-00000.csv"):
+        sink_csv_single(spark.range(2), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["part-00000.csv"]
+
+
 def test_a_failed_delivery_leaves_the_earlier_one(spark, tmp_path):
     sink_csv_single(spark.range(2), str(tmp_path))
     broken = spark.range(9).select(F.raise_error("out of order").cast("int").alias("id"))
@@ -196,6 +203,15 @@ def test_database_keeps_its_shards_and_its_types(spark, tmp_path):
     assert_rows(database.read(), rows)
 
 
+def test_a_lost_shard_is_not_read_as_an_empty_one(spark, tmp_path):
+    rows = inline_table(spark, [("a", 1, "x")], RECORD)
+    database = SqliteTable(spark, str(tmp_path), rows.schema, ["key"], ["version"], shards=1)
+    (tmp_path / "shard-00000.db").unlink()
+    for action in (database.read().collect, partial(database.upsert, rows)):
+        with pytest.raises(PythonException, match="is lost"):
+            action()
+
+
 def test_database_refuses_types_that_it_cannot_hold(spark, tmp_path):
     schema = inline_table(spark, [], "key int, codes array<int>").schema
     with pytest.raises(TypeError, match="'codes'"):

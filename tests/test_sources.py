@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from reshapekit.functions.csv_fields import CsvDialect
 from reshapekit.plans.people import read_priced_people
 from reshapekit.schemas.binding import BindingError
 from reshapekit.sources.archive import read_schema_text
@@ -12,7 +13,7 @@ from reshapekit.sources.csv_files import scan_csv_by_header, scan_csv_descriptor
 from reshapekit.sources.json_files import scan_json_inferred, scan_json_sample
 from reshapekit.sources.small_tables import inline_table, temp_view
 from reshapekit.sources.whole_files import scan_whole_text
-from tests.helpers import assert_rows, descriptor_text, session_settings, write_file
+from tests.helpers import assert_rows, descriptor_text, physical_plan, session_settings, write_file
 from tests.json_model import UNSOUND
 
 
@@ -47,6 +48,11 @@ def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
     assert len(set(tasks)) <= spark.sparkContext.defaultParallelism
 
 
+def test_files_are_listed_by_tasks_and_not_by_sparks_file_source(spark, tmp_path):
+    write_file(tmp_path / "a" / "m1", "x")
+    assert str(tmp_path) not in "".join(scan_whole_text(spark, str(tmp_path)).inputFiles())
+
+
 def test_csv_fields_fail_one_by_one(spark, tmp_path):
     descriptor = descriptor_text(id="integer", pay="double", born="date", on="bool", note="string")
     day = date(2016, 2, 29)
@@ -61,6 +67,8 @@ def test_csv_fields_fail_one_by_one(spark, tmp_path):
         "٧,.5,+12020.01.05,t, null": (None, None, None, None, " null"),
         "1e2,5.,0000.01.05": (None,) * 5,
         "#1,0x10,2016-02-29": (None,) * 5,
+        "\t": (None,) * 5,
+        "3" + ",x" * 21_000: (3, None, None, None, "x"),
         "-2147483648": (-2147483648, None, None, None, None),
     }
     loaded = scan_csv_descriptor(
@@ -100,9 +108,7 @@ def test_csv_options(spark, tmp_path):
         spark,
         write_file(tmp_path / "data.csv", "05/01/2020;n/a"),
         write_file(tmp_path / "descriptor.json", descriptor_text(day="date", note="string")),
-        date_format="dd/MM/yyyy",
-        sep=";",
-        nullValue="n/a",
+        CsvDialect(delimiter=";", date_format="dd/MM/yyyy", null_token="n/a"),
     )
     assert_rows(loaded, [(date(2020, 1, 5), None)])
 
@@ -171,6 +177,16 @@ def test_people_are_checked_and_keep_extra_members(spark, tmp_path):
         read_priced_people(spark, misfit)
 
 
+def test_unused_keys_do_not_grow_the_plan_and_containers_are_read_as_written(spark, tmp_path):
+    unused = {f"unused{number}": number for number in range(1000)}
+    address = {"street": {}, "number": 1, "postcode": None, **unused}
+    person = {"name": "Ada", "phone": [1, 2], "address": address, **unused}
+    feed = write_file(tmp_path / "feed.jsonl", json.dumps(person))
+    people = read_priced_people(spark, feed, extra=False)
+    assert "unused0" not in physical_plan(people)
+    assert_rows(people.select("phone", "address.street"), [("[1, 2]", "{}")])
+
+
 def test_a_view_name_in_use_is_refused_and_keeps_its_view(spark):
     with temp_view(inline_table(spark, [(1,)], "n int"), "shared") as name:
         with pytest.raises(AnalysisException, match="already exists"):

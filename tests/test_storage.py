@@ -44,7 +44,16 @@ def test_small_files(spark, tmp_path):
         storage.read_small_file(spark, path)
     storage.write_small_file(spark, path, "é𝔷\r\n")
     assert storage.read_small_file(spark, path) == "é𝔷\r\n"
-    assert (storage.file_size(spark, path), storage.file_size(spark, str(tmp_path))) == (8, None)
+    assert list(storage.visible_names(spark, str(tmp_path / "a b"))) == ["note.txt"]
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with pytest.raises(OSError), storage.Scratch(spark, "test") as scratch:
+        passing = scratch.store(spark.range(3))
+        lasting = storage.materialize(passing, "numbers")
+        raise OSError("the step failed")
+    assert not any(storage.exists(spark, file) for file in passing.inputFiles())
+    assert lasting.count() == 3
 
 
 def test_filled_in_settings_respect_the_sessions_own(spark):

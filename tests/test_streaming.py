@@ -2,6 +2,7 @@ import os
 import time
 from contextlib import contextmanager
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +13,10 @@ from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.sqlite_table import SqliteTable
 from reshapekit.sources.small_tables import inline_table
 from reshapekit.streaming.backfill import time_waves
+from reshapekit.streaming.dedup import drop_redeliveries
 from reshapekit.streaming.sources import stream_text_dirs
-from reshapekit.streaming.streams import AppendingStream
-from tests.helpers import assert_rows, at, write_archive, write_file
+from reshapekit.streaming.streams import AppendingStream, UpsertingStream
+from tests.helpers import assert_rows, at, physical_plan, write_archive, write_file
 
 FILES = "file_path string, file_text string, modified_at timestamp_ntz"
 LEDGER = "posting_id bigint, acc bigint, date_text string, credit int, posted_at timestamp_ntz"
@@ -139,14 +141,41 @@ def test_alerts_are_not_repeated_after_a_restart(spark, feed, tmp_path):
     )
 
 
-def test_copies_are_recognised_after_a_restart(spark, feed):
-    deliver = feed(postings.follow_new_postings, LEDGER)
+@pytest.mark.parametrize("thin", [False, True])
+def test_copies_are_recognised_after_a_restart(spark, feed, thin):
+    deliver = feed(partial(postings.follow_new_postings, thin=thin), LEDGER)
     old, new, late = (1, None, None, None, at(1)), (2, 7, "x", 0, at(170)), (3, 7, "x", 0, at(1))
     deliver([old] * 5000 + [new])
     assert_rows(deliver([old, late, late]), [old, new, late])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_dropping_copies_needs_no_python_by_default(spark):
+    assert "Arrow" not in physical_plan(drop_redeliveries(spark.range(3), ["id"]))
+
+
+def test_state_has_as_many_partitions_as_asked_for(spark, tmp_path):
+    inline_table(spark, [(1, 7, "x", 0, at(1))], LEDGER).write.parquet(str(tmp_path / "in"))
+    stream = postings.follow_new_postings(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    stream.catch_up(state_partitions=3)
+    assert len(list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_a_running_stream_leaves_the_sessions_settings_alone(spark, tmp_path):
+    write_file(tmp_path / "in" / "m1", "line")
+    before, during = spark.conf.getAll, []
+    watcher = SimpleNamespace(upsert=lambda _: during.append(spark.conf.getAll))
+    lines = stream_text_dirs(spark, [str(tmp_path / "in")])
+    UpsertingStream(lines, str(tmp_path / "out"), watcher).catch_up(state_partitions=3)
+    assert during == [before]
+
+
+def test_the_database_can_lie_apart_from_the_checkpoint(feed, tmp_path):
+    follow = partial(postings.follow_database_keys, database=str(tmp_path / "db"), shards=2)
+    assert feed(follow, LEDGER)([(1, 7, "a", 1, at(9))]).count() == 1
+    assert [path.parent.name for path in tmp_path.rglob("*.db")] == ["db", "db"]
+
+
 def test_late_and_replayed_rows_never_overwrite_newer_ones_in_the_database(feed):
     deliver = feed(postings.follow_database_keys, LEDGER)
     kept, replacing = (1, 7, "a", 1, at(9)), (4, 7, "b", None, at(9))
