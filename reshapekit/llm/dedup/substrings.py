@@ -56,13 +56,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, crowd: int = 8192) -> Data
     blocks = Blocks(texts, block_count(texts, F.octet_length("text")))
 
     def questions(block, counts):
-        return _Survey(block, counts, length, crowd).questions()
+        return _Inquiry(block, counts, length, crowd).questions()
 
     def answer(contents, windows, ids):
         return _repeated_windows(contents, windows, ids, length)
 
     def cut(block, counts, answers):
-        return _cut(block, _Survey(block, counts, length, crowd).repeats(answers), length)
+        return _cut(block, _Inquiry(block, counts, length, crowd).repeats(answers), length)
 
     counts = blocks.count(lambda block: _stretches(block, length).keys)
     fields = [(np.uint64, _row_words(length)), np.uint8, np.int64]
@@ -105,7 +105,7 @@ class _Copies:
         return np.where(earliest, distinct_masks[self._group], (1 << self._stretches.windows) - 1)
 
 
-class _Survey:
+class _Inquiry:
     """What a block asks about its shared stretches, and what the answers mean for its texts."""
 
     def __init__(self, block: pa.Table, counts: np.ndarray, length: int, crowd: int):
