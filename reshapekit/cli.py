@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
+from types import UnionType
 from typing import get_args
 
 from pyspark.errors import AnalysisException
@@ -116,10 +117,11 @@ def _call(function: Callable, arguments: list, settings: list[str]):
 
 def _setting(text: str, annotation: type):
     """A parameter's value. A JSON object gives the fields of a dataclass, such as a dialect."""
-    if annotation in (str, str | None):
+    kinds = get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
+    kind = next(filter(is_dataclass, kinds), None)
+    if str in kinds and not (kind and text.startswith("{")):
         return text
     value = json.loads(text)
-    kind = next(filter(is_dataclass, [annotation, *get_args(annotation)]), None)
     try:
         return kind(**value) if kind else value
     except TypeError as error:

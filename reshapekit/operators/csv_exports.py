@@ -28,7 +28,7 @@ from reshapekit.sources.small_tables import inline_table
 def file_layouts(
     files: DataFrame, schemas: Mapping[str, T.StructType], dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
-    """Per file, the ``positions`` and ``types`` of its dataset's columns.
+    """Replace ``header_line`` by the ``positions`` and ``types`` of the dataset's columns.
 
     ``reason`` is NULL for a file that can be loaded, and else ``no_schema`` or ``no_columns``.
     """
@@ -42,21 +42,17 @@ def file_layouts(
     is_matched = F.exists("positions", lambda position: position.isNotNull())
     reason = F.when(F.col("types").isNull(), "no_schema").when(~is_matched, "no_columns")
     aligned = headers.withColumn("positions", positions).drop("names")
-    return join_summary(files, aligned, ["dataset", "header_line"], "left").select(
-        "file_id", "dataset", "positions", "types", reason.alias("reason")
-    )
+    layouts = join_summary(files, aligned, ["dataset", "header_line"], "left")
+    return layouts.withColumn("reason", reason).drop("header_line")
 
 
 def declared_cells(
-    lines: DataFrame,
-    layouts: DataFrame,
-    schemas: Mapping[str, T.StructType],
-    dialect: CsvDialect = DEFAULT_DIALECT,
+    lines: DataFrame, schemas: Mapping[str, T.StructType], dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
     """``file_id``, ``dataset`` and the ``cells`` of each line that is not blank, in one pass.
 
-    Cells follow the declaration. Each is its value in its plain spelling, or NULL if the field
-    is missing or not of its type.
+    Lines come with their file's layout. Cells follow the declaration. Each is its value in its
+    plain spelling, or NULL if the field is missing or not of its type.
     """
 
     def cell(value: Column, type_name: Column) -> Column:
@@ -66,7 +62,7 @@ def declared_cells(
             spelled = spelled.when(type_name == data_type.simpleString(), parsed)
         return spelled
 
-    placed = lines.where(~is_blank("raw_line")).join(layouts.where("reason IS NULL"), "file_id")
+    placed = lines.where(~is_blank("raw_line"))
     values = F.transform("positions", lambda at: written_value(F.get("fields", at), dialect))
     split = evaluate_once(placed, "fields", written_fields("raw_line", dialect))
     return split.select("file_id", "dataset", F.zip_with(values, "types", cell).alias("cells"))

@@ -11,7 +11,7 @@ from reshapekit.operators.csv_datasets import replace_tables, skipped_table
 from reshapekit.schemas.ddl import declared_schemas
 from reshapekit.sinks.files import sink_lines
 from reshapekit.sources.archive import read_schemas, read_schemas_of, read_table
-from reshapekit.sources.csv_files import scan_headed_files
+from reshapekit.sources.csv_files import HeadedFiles
 from reshapekit.sources.restore import restore_exports
 from reshapekit.storage import materialize, working_folder
 from reshapekit.streaming.backfill import backfill
@@ -92,15 +92,18 @@ def load_csv_by_header(
     """
     headers = read_table(spark, data_dir, "export_headers")
     schemas = declared_schemas(read_schemas_of(headers, data_dir, "ddl"))
-    folder = restore_exports(headers, read_table(spark, data_dir, "export_lines"))
+    lines = read_table(spark, data_dir, "export_lines")
+    files = HeadedFiles(spark, restore_exports(headers, lines))
     file_id = F.regexp_extract("file_path", r"([^/]+)\.csv$", 1).cast("bigint")
-    found, lines = [df.withColumn("file_id", file_id) for df in scan_headed_files(spark, folder)]
-    files = found.join(headers.select("file_id", "dataset"), "file_id")
-    layouts = materialize(csv_exports.file_layouts(files, schemas, dialect), "layouts")
+    filed = files.headers.withColumn("file_id", file_id).join(
+        headers.select("file_id", "dataset"), "file_id"
+    )
+    layouts = materialize(csv_exports.file_layouts(filed, schemas, dialect), "layouts")
 
     # One pass sorts the lines into a folder per dataset, so each table reads only its own.
     staging = working_folder(spark, "cells")
-    cells = csv_exports.declared_cells(lines, layouts, schemas, dialect)
+    loadable = files.bodies(layouts.where(F.col("reason").isNull()))
+    cells = csv_exports.declared_cells(loadable, schemas, dialect)
     cells = cells.withColumn("part", F.sha2("dataset", 256))
     cells.write.partitionBy("part").parquet(staging)
     cells = spark.read.schema(cells.schema).parquet(staging)

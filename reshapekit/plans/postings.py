@@ -24,13 +24,20 @@ from reshapekit.operators.sketches import heavy_keys
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.sinks.files import sink_json
 from reshapekit.sinks.keyed_table import KeyedTable
+from reshapekit.sinks.mirror import Database, DatabaseTable
 from reshapekit.sinks.sqlite_table import SqliteTable
 from reshapekit.sources.archive import read_table
 from reshapekit.storage import working_folder
 from reshapekit.streaming.backfill import backfill
 from reshapekit.streaming.dedup import drop_redeliveries
 from reshapekit.streaming.sources import stream_feed
-from reshapekit.streaming.streams import AppendingStream, RunningSummary, Stream, UpsertingStream
+from reshapekit.streaming.streams import (
+    AppendingStream,
+    RunningSummary,
+    Stream,
+    UpsertingStream,
+    UpsertTarget,
+)
 
 # The order in which postings happened; the id settles equal times.
 POSTING_ORDER = ("posted_at", "posting_id")
@@ -244,13 +251,18 @@ def assign_account_keys(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def hash_keys_to_database(
-    spark: SparkSession, data_dir: str, database: str | None = None, shards: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: str | Database | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Upsert each account and date into a database under its surrogate key; read it back.
 
     The key is a hash, so tasks need no shared counter, and retries and reruns add no rows. Rows
-    without an account or a date have no key and are left out. ``database`` is a folder, mounted
-    on every executor, for ``shards`` SQLite files. It is needed unless working folders are mounted.
+    without an account or a date have no key and are left out.
+
+    ``database`` is your own, or a folder, mounted on every executor, for ``shards`` SQLite files.
+    It is needed unless working folders are mounted.
     """
     keyed = _keyed(read_table(spark, data_dir, "postings").select(*KEY_COLUMNS, *POSTING_ORDER))
     table = _database_for(keyed, database or working_folder(spark, "database"), shards)
@@ -259,7 +271,10 @@ def hash_keys_to_database(
 
 
 def stream_hash_key_upsert(
-    spark: SparkSession, data_dir: str, database: str | None = None, shards: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: str | Database | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Backfill the database of each surrogate key's latest posting by streaming the archive."""
     postings = read_table(spark, data_dir, "postings").select(*LEDGER_COLUMNS)
@@ -271,12 +286,12 @@ def follow_database_keys(
     spark: SparkSession,
     landing: str,
     output: str,
-    database: str | None = None,
+    database: str | Database | None = None,
     shards: int | None = None,
 ) -> Stream:
     """Keep a database that holds the latest posting under each surrogate key.
 
-    The checkpoint is in ``output``, and so is the ``database`` unless it gets a mounted folder.
+    The checkpoint is in ``output``, and so is the ``database`` unless another is given.
     """
     keyed = _keyed(stream_feed(spark, landing, "postings").select(*LEDGER_COLUMNS))
     return UpsertingStream(keyed, output, _database_for(keyed, database or output, shards))
@@ -332,8 +347,9 @@ def _keyed(postings: DataFrame) -> DataFrame:
     return postings.dropna(subset=KEY_COLUMNS).select(hash_key(*KEY_COLUMNS).alias("db_id"), "*")
 
 
-def _database_for(keyed: DataFrame, folder: str, shards: int | None) -> SqliteTable:
-    return SqliteTable(keyed.sparkSession, folder, keyed.schema, ["db_id"], POSTING_ORDER, shards)
+def _database_for(keyed: DataFrame, database: str | Database, shards: int | None) -> UpsertTarget:
+    table = (keyed.sparkSession, database, keyed.schema, ["db_id"], POSTING_ORDER)
+    return DatabaseTable(*table) if isinstance(database, Database) else SqliteTable(*table, shards)
 
 
 def _posted_day() -> Column:

@@ -1,4 +1,4 @@
-"""Keep a table in any database equal to a DataFrame, writing only what differs."""
+"""Keep a table in any database current, from the executors."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reshapekit.functions.columns import as_column, as_columns
+from reshapekit.operators.aggregates import latest_per_key
 from reshapekit.sinks.partitions import DEFAULT_BATCH_SIZE, sink_partitions
 from reshapekit.storage import Scratch
 
@@ -28,8 +29,8 @@ class Database:
 
     connect: Callable | str
     upsert: str
-    delete: str
     selects: Sequence[str]
+    delete: str | None = None
     options: dict = field(default_factory=dict)
 
     def open(self):
@@ -38,6 +39,26 @@ class Database:
         return connect(**self.options)
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """Like ``SqliteTable``, in any database. Its ``upsert`` must keep the row that is newer."""
+
+    spark: SparkSession
+    database: Database
+    schema: T.StructType
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def upsert(self, df: DataFrame) -> None:
+        """Write each key's row that is greatest by the ``order`` columns."""
+        winners = latest_per_key(df.select(*as_columns(self.schema.names)), self.keys, self.order)
+        _execute(winners, self.database, self.database.upsert)
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return read_database(self.spark, self.database, self.schema)
+
+
 def read_database(spark: SparkSession, database: Database, schema: T.StructType) -> DataFrame:
     """The table's rows."""
     parts = spark.range(len(database.selects), numPartitions=len(database.selects))
@@ -51,6 +72,8 @@ def mirror(df: DataFrame, database: Database, keys: Sequence[str], **stamps: Col
     written and are not compared. Keys must be unique and not NULL; elsewhere NULL equals NULL.
     The changes are stored before the first write, so a retry or a rerun changes nothing more.
     """
+    if not database.delete:
+        raise ValueError("A mirror needs a statement that deletes a row.")
     spark, wanted = df.sparkSession, df.withColumns(stamps)
     row = F.struct(*as_columns(df.columns))
     stored = read_database(spark, database, wanted.schema.toNullable())
@@ -58,18 +81,18 @@ def mirror(df: DataFrame, database: Database, keys: Sequence[str], **stamps: Col
         stored.select(*as_columns(keys), row.alias("_stored")), list(keys), "full"
     )
 
-    def parameters(names: Sequence[str]) -> list[Column]:
-        decimals = {f.name for f in wanted.schema if isinstance(f.dataType, T.DecimalType)}
-        return [as_column(n).try_cast("string") if n in decimals else as_column(n) for n in names]
-
     with Scratch(spark, "changes") as scratch:
         differing = compared.where(~F.col("_wanted").eqNullSafe(F.col("_stored")))
         gone = F.col("_wanted").isNull().alias("_gone")
         changes = scratch.store(differing.select(*as_columns(wanted.columns), gone))
-        upserts = changes.where("NOT _gone").select(*parameters(wanted.columns))
-        sink_partitions(upserts, database.open, database.upsert)
-        deletes = changes.where("_gone").select(*parameters(keys))
-        sink_partitions(deletes, database.open, database.delete)
+        _execute(changes.where("NOT _gone").drop("_gone"), database, database.upsert)
+        _execute(changes.where("_gone").select(*as_columns(keys)), database, database.delete)
+
+
+def _execute(rows: DataFrame, database: Database, statement: str) -> None:
+    decimals = [f.name for f in rows.schema if isinstance(f.dataType, T.DecimalType)]
+    as_text = {name: as_column(name).try_cast("string") for name in decimals}
+    sink_partitions(rows.withColumns(as_text), database.open, statement)
 
 
 def _fetch(

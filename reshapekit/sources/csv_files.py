@@ -16,6 +16,7 @@ from reshapekit.functions.csv_fields import (
 from reshapekit.functions.headers import field_positions
 from reshapekit.functions.text import is_blank
 from reshapekit.schemas.descriptor import Descriptor
+from reshapekit.session import task_slots
 from reshapekit.storage import materialize
 
 
@@ -51,22 +52,28 @@ def typed_rows(
     return evaluate_once(records, "_fields", written_fields(column, dialect)).select(*values)
 
 
-def scan_headed_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Each file's first line as ``header_line``, and all its others as ``raw_line``.
+class HeadedFiles:
+    """Files that each begin with a header. They are read once, however many and small they are.
 
-    Both tables have ``file_path``.
+    ``headers`` has a row per file, with its ``file_path`` and ``header_line``.
     """
-    # One task reads a file's first block, in order, so the header has the least id in it.
-    number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = spark.read.text(path).select("_metadata.file_path", "value", number.alias("number"))
-    lines = materialize(lines.hint("rebalance"), "lines")
-    firsts = lines.groupBy("file_path").agg(
-        F.min_by("value", "number").alias("header_line"), F.min("number").alias("first")
-    )
-    firsts = materialize(firsts, "headers")
-    others = lines.join(firsts.drop("header_line"), "file_path")
-    others = others.where(~F.col("number").eqNullSafe(F.col("first")))
-    return firsts.drop("first"), others.select("file_path", F.col("value").alias("raw_line"))
+
+    def __init__(self, spark: SparkSession, path: str):
+        # One task reads a file's first block, in order, so the header has the least id in it.
+        number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+        lines = spark.read.text(path).select("_metadata.file_path", "value", number)
+        tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        lines = lines.toDF("file_path", "raw_line", "_number").coalesce(tasks)
+        self._lines = materialize(lines, "lines")
+        firsts = self._lines.groupBy("file_path").agg(
+            F.min_by("raw_line", "_number").alias("header_line"), F.min("_number").alias("_first")
+        )
+        self.headers = materialize(firsts, "headers")
+
+    def bodies(self, files: DataFrame) -> DataFrame:
+        """Each ``raw_line`` after a header, with its row of ``files``, made from ``headers``."""
+        joined = self._lines.join(files, "file_path")
+        return joined.where(~F.col("_number").eqNullSafe(F.col("_first"))).drop("_number", "_first")
 
 
 def scan_csv_by_header(
@@ -79,10 +86,10 @@ def scan_csv_by_header(
     Fields are trimmed where the descriptor says so. Blank lines and repeated headers are skipped.
     """
     columns = Descriptor.load(spark, descriptor_path).columns
-    headers, lines = scan_headed_files(spark, path)
+    files = HeadedFiles(spark, path)
     names = F.lit([column.name for column in columns])
     positions = field_positions(split_fields("header_line", dialect), names)
-    records = lines.join(headers.withColumn("positions", positions), "file_path").where(
+    records = files.bodies(files.headers.withColumn("positions", positions)).where(
         ~is_blank("raw_line") & (F.col("raw_line") != F.col("header_line"))
     )
     typed = []

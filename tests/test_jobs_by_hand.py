@@ -205,3 +205,18 @@ def test_only_changes_are_written_to_the_users_own_database(spark, tmp_path):
         again = versions.sync_versions_to_database(spark, folder, versions.Database(**settings), [])
         assert_rows(again, expected)
         assert connection.execute("PRAGMA data_version").fetchall() == before
+
+
+def test_keys_are_upserted_through_the_users_own_connection(spark, tmp_path):
+    rows = [(1, 7, None, "14", 0, 0.0, [], at(0)), (2, 71, None, "4", 0, 0.0, [], at(0))]
+    settings = {
+        "connect": "sqlite3:connect",
+        "options": {"database": str(tmp_path / "own.db")},
+        "upsert": "INSERT OR REPLACE INTO own VALUES (?, ?, ?, ?, ?)",
+        "selects": ["SELECT * FROM own"],
+    }
+    with closing(sqlite3.connect(tmp_path / "own.db")) as connection:
+        connection.execute("CREATE TABLE own (id PRIMARY KEY, acc, day, time, posting)")
+        command = ["run", "hash_keys_to_database", "--set", f"database={json.dumps(settings)}"]
+        assert main([*command, "--input", write_archive(spark, tmp_path, postings=rows)]) == 0
+        assert connection.execute("SELECT acc, day FROM own").fetchall() == [(71, "4")]
