@@ -36,6 +36,15 @@ class Replies(NamedTuple):
     dtype: np.dtype
 
 
+class Text(NamedTuple):
+    """A field of ``dtype`` that holds text. It travels in half the space that a shuffle needs."""
+
+    dtype: DTypeLike
+
+
+Field = DTypeLike | Text
+
+
 def block_count(df: DataFrame, size: Column, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks ``df`` fills, given each row's size in bytes."""
     total = df.agg(F.sum(F.coalesce(size, F.lit(0)) + 32)).first()[0] or 0
@@ -79,7 +88,7 @@ class Blocks:
     def ask(
         self,
         questions: Callable[..., tuple[np.ndarray, ...]],
-        fields: list[DTypeLike],
+        fields: list[Field],
         answer: Callable[..., np.ndarray],
         dtype: DTypeLike,
         *earlier: Replies,
@@ -88,8 +97,8 @@ class Blocks:
         """Put every block's questions to the shards.
 
         ``questions(block, *earlier_answers)`` returns rising 64-bit hash keys and then one array
-        for each of ``fields``. ``answer(*fields)`` gets all the questions of a shard, among them
-        all with any one key, and returns a value of ``dtype`` for each.
+        for each of ``fields``, the first of which is no :class:`Text`. ``answer(*fields)`` gets a
+        shard's questions, among them all with any one key, and returns a ``dtype`` for each.
         """
         asked = self._send(questions, fields, self._count * shards_per_block, earlier)
 
@@ -158,7 +167,7 @@ class Blocks:
         return self.map(pack, schema, *earlier)
 
 
-def _open(mail: pa.Table, fields: list[DTypeLike]) -> list[np.ndarray]:
+def _open(mail: pa.Table, fields: list[Field]) -> list[np.ndarray]:
     return [_unpack(mail[f"field{number}"], dtype) for number, dtype in enumerate(fields)]
 
 
@@ -168,11 +177,18 @@ def _send_back(mail: pa.Table, first_field: DTypeLike, answers: np.ndarray, dtyp
     return pa.table({"address": mail["sender"], "sender": mail["address"], "answers": packed})
 
 
-def _pack(lengths: np.ndarray, values: np.ndarray, dtype: DTypeLike) -> pa.Array:
-    dtype = np.dtype(dtype)
+def _pack(lengths: np.ndarray, values: np.ndarray, field: Field) -> pa.Array:
+    if isinstance(field, Text):
+        codec, parts = pa.Codec("zstd"), _pack(lengths, values, field.dtype).to_pylist()
+        return pa.array([codec.compress(part, asbytes=True) for part in parts], pa.binary())
+    dtype = np.dtype(field)
     offsets = arrays.offsets_of(lengths) * dtype.itemsize
     return arrays.to_binary(offsets, values.astype(dtype.base, copy=False))
 
 
-def _unpack(packed: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
-    return np.frombuffer(arrays.from_binary(packed)[1], dtype)
+def _unpack(packed: pa.ChunkedArray, field: Field) -> np.ndarray:
+    data = arrays.from_binary(packed)[1]
+    if isinstance(field, Text):
+        with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as stream:
+            return np.frombuffer(stream.read(), field.dtype)
+    return np.frombuffer(data, field)

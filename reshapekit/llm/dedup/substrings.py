@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.llm.common import arrays
-from reshapekit.llm.common.blocks import Blocks, block_count
+from reshapekit.llm.common.blocks import Blocks, Text, block_count
 from reshapekit.llm.common.rows import long_id
 from reshapekit.llm.common.words import FIRST_BYTES
 from reshapekit.llm.dedup.deep_shallow import sort_suffixes
@@ -58,14 +58,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, crowd: int = 8192) -> Data
     def questions(block, counts):
         return _Inquiry(block, counts, length, crowd).questions()
 
-    def answer(contents, windows, ids):
+    def answer(windows, ids, contents):
         return _repeated_windows(contents, windows, ids, length)
 
     def cut(block, counts, answers):
         return _cut(block, _Inquiry(block, counts, length, crowd).repeats(answers), length)
 
     counts = blocks.count(lambda block: _stretches(block, length).keys)
-    fields = [(np.uint64, _row_words(length)), np.uint8, np.int64]
+    fields = [np.uint8, np.int64, Text((np.uint64, _row_words(length)))]
     repeated = blocks.ask(
         questions, fields, answer, np.uint32, counts, shards_per_block=_SHARDS_PER_BLOCK
     )
@@ -133,9 +133,9 @@ class _Inquiry:
         self._order = _sort_by_key_and_content(self._asked.keys, self._contents(self._asked))
 
     def questions(self) -> tuple[np.ndarray, ...]:
-        """The keys, bytes, numbers of windows and least ids of the distinct stretches."""
+        """The keys, numbers of windows, least ids and bytes of the distinct stretches."""
         asked = self._asked.take(self._order)
-        return asked.keys, self._contents(asked), asked.windows, asked.ids
+        return asked.keys, asked.windows, asked.ids, self._contents(asked)
 
     def repeats(self, answers: np.ndarray) -> np.ndarray:
         """The rising positions of all windows that an earlier document has too."""
