@@ -12,6 +12,7 @@ from reshapekit.llm.common.labels import in_fold
 from reshapekit.llm.common.rows import text_or_empty
 from reshapekit.llm.dedup.exact import DigestIndex
 from reshapekit.llm.dedup.jaccard_join import jaccard_components
+from reshapekit.llm.dedup.spotsigs import SpotSigs
 from reshapekit.llm.dedup.substrings import remove_repeats
 from reshapekit.llm.mixing import cyclic_weights, plan_mix
 from reshapekit.llm.scoring.language_model import score_texts
@@ -55,6 +56,11 @@ def encode_pieces(spark: SparkSession, data_dir: str, model: str | None = None)
     return encode_and_verify(read_documents(spark, data_dir), model)
 
 
+def match_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose running text is nearly the same, whatever menus surround it."""
+    return SpotSigs().near_duplicates(read_documents(spark, data_dir))
+
+
 def scan_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Locate credentials. With the ``ledger`` of an earlier run, only new content is scanned.
 
