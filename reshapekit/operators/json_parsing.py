@@ -18,7 +18,7 @@ from reshapekit.functions.json_source import quote_numbers
 from reshapekit.functions.json_types import JSON_KEY, finish, finish_fields, read_as
 from reshapekit.functions.json_values import is_object, member, members
 from reshapekit.functions.text import matches_whole
-from reshapekit.schemas.json_schema import described_type, infer_schema, pruned
+from reshapekit.schemas.json_schema import described_type, infer_schema, pruned, storable
 
 # Field metadata that names the kind of JSON values for which a type was inferred.
 JSON_KIND = "json_kind"
@@ -167,7 +167,7 @@ def infer_element(df: DataFrame, column: str, taken: Sequence[str] = ()) -> T.St
     fields = []
     for (key, fit, described), name in zip(found, safe_names([row.key for row in found], taken)):
         if fit in ("struct", "array"):
-            data_type = described_type(described)
+            data_type = storable(described_type(described))
         else:
             data_type = T.DecimalType(38, 0) if fit == "decimal" else T.DataType.fromDDL(fit)
         fields.append(T.StructField(name, data_type, True, {JSON_KEY: key, JSON_KIND: fit}))

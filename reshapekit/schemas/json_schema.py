@@ -43,7 +43,7 @@ def infer_schema(df: DataFrame, obj: Column, expected: T.StructType | None = Non
     (described,) = df.agg(F.schema_of_variant_agg(obj)).first()
     if not described.startswith("OBJECT"):
         return expected or T.StructType()
-    return T.StructType() if described == "OBJECT<>" else described_type(described, expected)
+    return described_type(described, expected)
 
 
 def described_type(described: str, expected: T.DataType | None = None) -> T.DataType:
@@ -52,6 +52,17 @@ def described_type(described: str, expected: T.DataType | None = None) -> T.Data
     return _settled(T.DataType.fromDDL(ddl), expected)
 
 
+def storable(found: T.DataType) -> T.DataType:
+    """``found`` with text in the place of records without fields, which no file can hold."""
+    match found:
+        case T.StructType():
+            fields = [T.StructField(f.name, storable(f.dataType), True, f.metadata) for f in found]
+            return T.StructType(fields) if fields else T.StringType()
+        case T.ArrayType():
+            return T.ArrayType(storable(found.elementType))
+    return found
+
+
 def pruned(found: T.DataType, wanted: T.DataType) -> T.DataType:
     """``found`` without the fields, at any depth of records, that ``wanted`` does not name."""
     if not isinstance(found, T.StructType) or not isinstance(wanted, T.StructType):
@@ -69,9 +80,6 @@ def _settled(found: T.DataType, expected: T.DataType | None) -> T.DataType:
     match found:
         case _ if isinstance(expected, T.StringType):
             return expected
-        # No file format holds a record without fields.
-        case T.StructType(fields=[]) if expected is None:
-            return T.StringType()
         case T.StructType():
             known = expected if isinstance(expected, T.StructType) else T.StructType()
             hints = {field.name: field.dataType for field in known}

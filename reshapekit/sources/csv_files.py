@@ -55,13 +55,16 @@ def typed_rows(
 class HeadedFiles:
     """Files that each begin with a header. They are read once, however many and small they are.
 
-    ``headers`` has a row per file, with its ``file_path`` and ``header_line``.
+    ``headers`` has a row per file, with its ``file_path`` and ``header_line``: its first line,
+    or with ``skip_blank`` its first that is not blank.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, skip_blank: bool = False):
         # One task reads a file's first block, in order, so the header has the least id in it.
         number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
         lines = spark.read.text(path).select("_metadata.file_path", "value", number)
+        if skip_blank:
+            lines = lines.where(~is_blank("value"))
         tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
         lines = lines.toDF("file_path", "raw_line", "_number").coalesce(tasks)
         self._lines = materialize(lines, "lines")
@@ -86,7 +89,7 @@ def scan_csv_by_header(
     Fields are trimmed where the descriptor says so. Blank lines and repeated headers are skipped.
     """
     columns = Descriptor.load(spark, descriptor_path).columns
-    files = HeadedFiles(spark, path)
+    files = HeadedFiles(spark, path, skip_blank=True)
     names = F.lit([column.name for column in columns])
     positions = field_positions(split_fields("header_line", dialect), names)
     records = files.bodies(files.headers.withColumn("positions", positions)).where(

@@ -47,10 +47,8 @@ def assert_maps(
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> None:
     """Compare column names and rows with DuckDB's result over the same archive."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         result = connection.execute(sql)
         assert actual.columns == [column[0] for column in result.description]
         assert_rows(actual, result.fetchall())

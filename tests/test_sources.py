@@ -88,7 +88,7 @@ def test_csv_columns_are_found_by_each_files_own_header(spark, tmp_path, split_b
         "plain": "id,geo_lat,note\n1,1.5,a\n\nid,geo_lat,note\n2,x,null\n",
         "swapped": '"note",,id,extra\n"b, c",?,3,?\nshort',
         "respelled": "GEO.LAT,ID,id\r\n4.5,?,4",
-        "header only": "id\n",
+        "header only": "\nid\n",
         "empty": "",
     }
     for name, text in files.items():
