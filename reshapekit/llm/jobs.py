@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit.llm.common.labels import in_fold
-from reshapekit.llm.common.rows import text_or_empty
 from reshapekit.llm.dedup.exact import DigestIndex
 from reshapekit.llm.dedup.jaccard_join import jaccard_components
 from reshapekit.llm.dedup.spotsigs import SpotSigs
@@ -41,14 +40,10 @@ def read_training_labels(spark: SparkSession, data_dir: str, name: str) -> DataF
 
 def encode_and_verify(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces``, and whether decoding them gives the text back."""
-    tokenizer = UnigramTokenizer(read_vocabulary(model))
-    encoded = docs.select("doc_id", "text", tokenizer.encode("text").alias("piece_ids"))
-    return encoded.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (tokenizer.decode("piece_ids") == text_or_empty()).alias("round_trip"),
-    )
+    checked = UnigramTokenizer(read_vocabulary(model)).encode_checked("text")
+    encoded = docs.select("doc_id", checked.alias("checked")).select("doc_id", "checked.*")
+    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", "piece_ids", n_pieces, "round_trip")
 
 
 def encode_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:

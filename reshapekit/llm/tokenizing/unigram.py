@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ class UnigramTokenizer:
 
     Text is not normalized. A character that is no piece falls back to its UTF-8 bytes, and so does
     a literal whitespace marker, so decoding restores every text exactly. Only a vocabulary
-    without byte pieces loses such characters, as one unknown piece each. Both functions work row
+    without byte pieces loses such characters, as one unknown piece each. All functions work row
     by row, without a shuffle; the tables that they take along are the size of the vocabulary.
     """
 
@@ -71,6 +72,20 @@ class UnigramTokenizer:
         decoded = sliced_udf(self.decode_batch, "binary")(as_column(piece_ids))
         return F.make_valid_utf8(decoded.cast("string"))
 
+    def encode_checked(self, text: ColumnOrName) -> Column:
+        """A record of ``piece_ids`` and ``round_trip``: whether decoding them restores the text.
+
+        Selecting both ``encode(text)`` and ``decode(encode(text))`` would encode twice.
+        """
+
+        def there_and_back(texts):
+            ids = self.encode_batch(texts)
+            restored = pc.equal(self.decode_batch(ids), texts.cast(pa.binary()).fill_null(b""))
+            return arrays.to_records(piece_ids=ids, round_trip=restored)
+
+        returns = "piece_ids array<int>, round_trip boolean"
+        return sliced_udf(there_and_back, returns, _SLICE_BYTES)(as_column(text))
+
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """:meth:`encode` for an Arrow column. Each distinct word is searched only once."""
         offsets, data = arrays.from_binary(texts)
