@@ -22,13 +22,14 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = links.toDF("node", "root")
     while True:
-        edges, size = scratch.store_measured(edges.distinct(), edges=F.count("*"))
+        # Removing repeats here would keep Spark from splitting a hub in the join that made them.
+        edges, size = scratch.store_measured(edges, edges=F.count("*"))
         # The more edges a task holds, the more of them it can contract.
         gathered = edges.coalesce(size["edges"] // _LOCAL_EDGES + 1)
         edges = scratch.store(gathered.mapInArrow(_contract, "node long, root long"))
         if _is_star_forest(edges):
             return edges.distinct()
-        edges = _small_star(scratch.store(_large_star(edges, scratch)), scratch)
+        edges = _small_star(scratch.store(_large_star(edges, scratch).distinct()), scratch)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -22,7 +22,7 @@ from reshapekit.llm.dedup.set_join import rank_sets
 from reshapekit.llm.dedup.spotsigs import SpotSigs, length_partitions, likeness
 from reshapekit.sources.small_tables import inline_table
 from reshapekit.storage import Scratch
-from tests.helpers import assert_rows, session_settings
+from tests.helpers import assert_rows, physical_plan, session_settings
 from tests.llm.corpora import (
     documents,
     edited,
@@ -32,6 +32,7 @@ from tests.llm.corpora import (
     similar_pairs,
     tokens,
 )
+from tests.test_plans import LARGE_TABLES
 
 
 def families() -> list[tuple[int, str]]:
@@ -109,6 +110,24 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(result, documents(spark, kept).collect())
 
 
+def test_the_comparisons_with_a_crowds_leader_are_split_over_tasks(spark, monkeypatch):
+    class Stored(Exception):
+        pass
+
+    def first_store(self, links, **aggregates):
+        links.collect()
+        raise Stored(re.findall("SortMergeJoin.{25}", physical_plan(links)))
+
+    text = prose(random.Random(16), 60)
+    crowd = documents(spark, [(n, f"{text} {n}") for n in range(400)])
+    monkeypatch.setattr(Scratch, "store_measured", first_store)
+    # Near copies compress to a few bytes each, so a hot partition has to count from very little.
+    small = {key: "256b" for key in LARGE_TABLES if key.endswith("InBytes")}
+    with session_settings(spark, LARGE_TABLES | small | {"spark.sql.shuffle.partitions": "4"}):
+        with pytest.raises(Stored, match=r"skew=true\) \[right_id"):
+            jaccard_components(crowd, boundary=0)
+
+
 def test_empty_tables(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
     assert SpotSigs().near_duplicates(documents(spark, [])).count() == 0
