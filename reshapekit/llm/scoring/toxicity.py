@@ -4,11 +4,13 @@ A text's *terms* are its words and their stems. Abuse is a small share of a toxi
 so over all terms its nearest neighbours would merely share its topic. The vocabulary therefore
 holds the terms that go with the label, and all others count as one catch-all term. Texts are
 compared by the exact cosine of their TF-IDF vectors over that vocabulary. Term frequencies enter
-as square roots, so one stray word means less the longer the text is.
+as square roots, so one stray word means less the longer the text is. Examples with equal vectors
+are equally near to any text, so each of them votes with the toxic share of them all.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,13 @@ from reshapekit.storage import Scratch
 
 # Stems are this many bytes at the start of a longer word.
 _STEM_BYTES = (5, 7)
-# A term enters the vocabulary with at least this G statistic and this odds ratio for toxic texts.
+# A term enters the vocabulary if toxic text uses it this many times as often as clean text, with
+# at least this G statistic, and in at least this many examples.
+_MIN_RATE_RATIO = 10.0
 _MIN_EVIDENCE = 10.83
-_MIN_ODDS_RATIO = 10.0
+_MIN_TOXIC_EXAMPLES = 2
+# Weights are multiples of this, so that their sums are exact in any order.
+_WEIGHT_STEP = 2**-16
 # A vote weighs 1 / (distance + this), so an exact copy weighs much, but not everything.
 _NEAR = 0.05
 
@@ -50,18 +56,23 @@ class ToxicityModel:
         vectors = self._unit_vectors(SparseRows(lengths, terms, counts))
         ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
 
-        indexed = _index_order(vectors, copies=k + 1)
+        groups = _equal_vectors(vectors)
+        sizes, toxic = np.bincount(groups)[groups], np.bincount(groups, labels)[groups]
+        indexed = _index_order(vectors, groups, copies=k + 1)
         self._index = BlockMaxIndex(vectors.take(indexed), len(idf))
         # The last entry stands for a place that no example fills.
         self._ids, self._labels = np.append(ids[indexed], 0), np.append(labels[indexed], 0)
+        self._shares = np.append((toxic / sizes)[indexed], 0)
         self._prior = (labels.sum() + 1) / (len(labels) + 2)
 
         # Each example is judged by the others, which shows what a share of the votes is worth.
         numbers, cosines = self._index.search(vectors, k + 1)
         others = np.append(indexed, -1)[numbers] != np.arange(len(ids))[:, None]
-        others &= np.cumsum(others, axis=1) <= k
-        votes = self._votes(np.where(others, numbers, -1), cosines)
-        self._calibration = platt_scaling(votes, labels)
+        others &= (np.cumsum(others, axis=1) <= k) & (numbers >= 0)
+        is_equal = np.append(groups[indexed], -1)[numbers] == groups[:, None]
+        without_own = (toxic - labels) / np.maximum(sizes - 1, 1)
+        shares = np.where(is_equal, without_own[:, None], self._shares[numbers])
+        self._calibration = platt_scaling(self._votes(others, shares, cosines), labels)
 
     def assess(self, text: ColumnOrName) -> Column:
         """A record of ``score``, the probability that a text is toxic, and ``evidence``.
@@ -80,8 +91,9 @@ class ToxicityModel:
         """:meth:`assess` for an Arrow column."""
         numbers, cosines = self._index.search(self.vectors(texts), self._k)
         slope, intercept = self._calibration
-        scores = logistic(slope * self._votes(numbers, cosines) + intercept) * (len(self._ids) > 1)
         found = numbers >= 0
+        votes = self._votes(found, self._shares[numbers], cosines)
+        scores = logistic(slope * votes + intercept) * (len(self._ids) > 1)
         nearest = arrays.to_records(
             doc_id=self._ids[numbers[found]],
             cosine=cosines[found],
@@ -99,10 +111,10 @@ class ToxicityModel:
         weights = np.sqrt(counts.values) * self._idf[counts.terms]
         return counts._replace(values=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
-    def _votes(self, numbers: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    def _votes(self, voting: np.ndarray, shares: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of each text's distance-weighted votes."""
-        weights = (numbers >= 0) / (1 - cosines + _NEAR)
-        toxic, total = (weights * self._labels[numbers]).sum(axis=1), weights.sum(axis=1)
+        weights = voting / (1 - cosines + _NEAR)
+        toxic, total = (weights * shares).sum(axis=1), weights.sum(axis=1)
         return np.divide(toxic, total, out=np.full(len(total), self._prior), where=total > 0)
 
 
@@ -120,7 +132,7 @@ def fit_toxicity(
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = scratch.store(labelled_sample(docs, labels, max_examples))
-        vocabulary = _telling_terms(sample, max_terms)
+        vocabulary = _telling_terms(sample, max_terms, scratch)
 
         def count_batch(texts):
             lengths, terms, counts = _term_counts(texts, vocabulary)
@@ -163,54 +175,80 @@ def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     return SparseRows(np.bincount(rows, minlength=len(texts)), terms, counts)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of the terms that most surely occur in more toxic examples than chance allows."""
-    n, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    toxic, clean = F.col("toxic"), F.col("clean")
-    toxic_without, clean_without = n_toxic - toxic, n - n_toxic - clean
+def _telling_terms(sample: DataFrame, max_terms: int, scratch: Scratch) -> np.ndarray:
+    """The hashes of the terms that toxic text most surely uses more often than clean text.
 
-    def spread(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+    Abuse recurs within a text, which tells it from the rare words that any long text has. An
+    example weighs no more than one of median length, so that a few long ones do not decide.
+    """
+    size = F.octet_length("text")
+    filled = sample.where(size > 0)
+    median = filled.agg(F.median(size)).first()[0] or 0
+    weight = F.ceil(F.least(F.lit(1), median / size) / _WEIGHT_STEP) * _WEIGHT_STEP
+    toxic, clean, examples = F.col("toxic"), F.col("clean"), F.col("examples")
+    uses, total = scratch.store_measured(
+        filled.select("text", "label", weight.alias("weight"))
+        .mapInArrow(_weigh_uses, "term long, toxic double, clean double, examples long")
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "examples"))),
+        toxic=F.sum(toxic),
+        clean=F.sum(clean),
+    )
+    if not (total["toxic"] and total["clean"]):
+        return np.zeros(0, np.int64)
+
+    def surprise(observed: Column, share: float) -> Column:
+        expected = (toxic + clean) * share
+        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
-    cells = spread(toxic, clean, toxic_without, clean_without, F.lit(n))
-    margins = spread(toxic + clean, n - toxic - clean, F.lit(n_toxic), F.lit(n - n_toxic))
-    odds_ratio = (toxic + 0.5) * (clean_without + 0.5) / (clean + 0.5) / (toxic_without + 0.5)
+    share = total["toxic"] / (total["toxic"] + total["clean"])
+    rate_ratio = (toxic + 0.5) / share / ((clean + 0.5) / (1 - share))
     chosen = (
-        sample.select("text", "label")
-        .mapInArrow(_count_labels_per_term, "term long, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("evidence", 2 * (cells - margins))
-        .where((F.col("evidence") >= _MIN_EVIDENCE) & (odds_ratio >= _MIN_ODDS_RATIO))
+        uses.where((rate_ratio >= _MIN_RATE_RATIO) & (examples >= _MIN_TOXIC_EXAMPLES))
+        .withColumn("evidence", 2 * (surprise(toxic, share) + surprise(clean, 1 - share)))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
     return np.array([row.term for row in chosen.collect()], np.int64)
 
 
-def _count_labels_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _weigh_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's weighted uses in ``toxic`` and ``clean`` text, and its toxic ``examples``."""
     for batch in batches:
-        for texts, labels in slices(batch.columns):
+        for texts, labels, weights in slices(batch.columns):
             rows, hashes = _terms(texts)
-            order = np.argsort(rows, kind="stable")
-            distinct = arrays.to_sets(rows[order], hashes[order], len(texts))
-            sizes, hashes = arrays.from_lists(distinct)
-            terms, term, total = np.unique(hashes, return_inverse=True, return_counts=True)
-            toxic = np.bincount(term[labels.to_numpy().repeat(sizes) == 1], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": total - toxic})
+            terms, term = np.unique(hashes, return_inverse=True)
+            is_toxic, weight = labels.to_numpy()[rows] == 1, weights.to_numpy()[rows]
+            in_examples = np.unique((term * len(texts) + rows)[is_toxic]) // len(texts)
+            yield pa.record_batch(
+                {
+                    "term": terms,
+                    "toxic": np.bincount(term, weight * is_toxic).astype(np.float64),
+                    "clean": np.bincount(term, weight * ~is_toxic).astype(np.float64),
+                    "examples": np.bincount(in_examples, minlength=len(terms)),
+                }
+            )
+
+
+def _equal_vectors(vectors: SparseRows) -> np.ndarray:
+    """For each vector, the number of the first one that equals it."""
+    firsts, groups = {}, []
+    for row, (start, end) in enumerate(pairwise(arrays.offsets_of(vectors.lengths))):
+        vector = vectors.terms[start:end].tobytes() + vectors.values[start:end].tobytes()
+        groups.append(firsts.setdefault(vector, row))
+    return np.array(groups, np.int64)
 
 
-def _index_order(vectors: SparseRows, copies: int) -> np.ndarray:
+def _index_order(vectors: SparseRows, groups: np.ndarray, copies: int) -> np.ndarray:
     """The examples worth indexing, by their heaviest term so that blocks hold alike ones.
 
-    Of equal vectors only the first ``copies`` can ever be among that many nearest.
+    Of a group of equal vectors only the first ``copies`` can ever be among that many nearest.
     """
     offsets, seen, ranked = arrays.offsets_of(vectors.lengths), Counter(), []
     for row in np.flatnonzero(vectors.lengths):
-        cells = slice(offsets[row], offsets[row + 1])
-        terms, values = vectors.terms[cells], vectors.values[cells]
-        vector = terms.tobytes() + values.tobytes()
-        seen[vector] += 1
-        if seen[vector] <= copies:
-            ranked.append((terms[values.argmax()], row))
+        seen[groups[row]] += 1
+        if seen[groups[row]] <= copies:
+            cells = slice(offsets[row], offsets[row + 1])
+            ranked.append((vectors.terms[cells][vectors.values[cells].argmax()], row))
     return np.array([row for _, row in sorted(ranked)], np.int64)

@@ -101,6 +101,29 @@ def test_new_toxic_texts_are_caught_and_the_evidence_is_the_nearest(toxicity):
         assert found == pytest.approx([cosines[n["doc_id"]] for n in result["evidence"]])
 
 
+def test_recurring_abuse_is_learned_from_two_examples_but_a_long_texts_topic_is_not(spark):
+    rng = random.Random(13)
+
+    def about(word: str, times: int, length: int = 100) -> str:
+        return " ".join(words(rng, length) + [word] * times)
+
+    # "blockhead" stands for a rare insult, and "sailing" for a harmless topic.
+    toxic = [maybe_abusive(rng, True) for _ in range(40)]
+    toxic += [about("blockhead", 4) for _ in range(2)]
+    toxic += [about("sailing", 3, length=5000) for _ in range(6)]
+    texts = toxic + [maybe_abusive(rng, False) for _ in range(250)]
+    labels = inline_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    scored = model.assess_batch(pa.array([about("blockhead", 4), about("sailing", 3, length=5000)]))
+    assert [score >= 0.5 for score in scored.field("score").to_pylist()] == [True, False]
+
+
+def test_examples_without_words_teach_no_terms(spark):
+    docs = documents(spark, [(1, " ... "), (2, "?"), (3, None)])
+    model = fit_toxicity(docs, inline_table(spark, [(1, 1), (2, 0), (3, 0)], LABELS))
+    assert model.assess_batch(pa.array(["some words"]))[0]["score"].as_py() < 0.5
+
+
 def test_dropping_toxic_rows_leaves_the_others_as_they_are(spark, toxicity):
     docs = documents(spark, [*odd_rows(), (1, maybe_abusive(random.Random(11), True))])
     assert_rows(toxicity[0].drop_toxic(docs), documents(spark, odd_rows()).collect())
