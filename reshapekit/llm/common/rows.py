@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reshapekit.operators.ranges import CHUNK
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with NULL as the empty text."""
@@ -19,6 +21,16 @@ def long_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def numbered_copies(df: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row ``count`` times, which is at least once, with a ``number`` from 1 on.
+
+    Copies are made a chunk at a time, so that billions of them need no array of that length.
+    """
+    chunks = df.withColumn(number, F.explode(F.sequence(F.lit(1), count, F.lit(CHUNK))))
+    last = F.least(F.col(number) + (CHUNK - 1), F.col(count))
+    return chunks.withColumn(number, F.explode(F.sequence(number, last)))
+
+
 def repeat_rows(df: DataFrame, key: Column, decisions: DataFrame, default: int = 0) -> DataFrame:
     """One row of ``df`` for each value of ``key``, as many times as ``decisions`` says.
 
@@ -34,6 +46,6 @@ def repeat_rows(df: DataFrame, key: Column, decisions: DataFrame, default: int =
         .where(F.col("copies") > 0)
         .groupBy("key")
         .agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"), F.max("copies").alias("n"))
-        .select("row", F.explode(F.sequence(F.lit(1), "n")))
+        .transform(numbered_copies, "n", "copy")
         .select("row.*")
     )

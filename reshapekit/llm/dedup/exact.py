@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reshapekit import storage
-from reshapekit.llm.common.rows import long_id, repeat_rows, text_digest
+from reshapekit.llm.common.rows import long_id, numbered_copies, repeat_rows, text_digest
 
 
 class DigestIndex:
@@ -63,7 +63,7 @@ class DigestIndex:
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
         return (
             rows.join(settled, "digest")
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+            .transform(numbered_copies, "count", "repeat")
             .select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
         )
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reshapekit.llm.dedup.exact import DigestIndex
+from reshapekit.operators.ranges import CHUNK
 from tests.helpers import assert_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows
 
@@ -23,6 +24,12 @@ def test_the_largest_id_of_each_text_stays(spark, tmp_path):
     assert_rows(index.add(documents(spark, rows)), expected)
 
 
+def test_a_row_that_repeats_beyond_one_chunk_gets_a_verdict_each_time(spark, tmp_path):
+    docs = spark.range(2 * CHUNK + 1).select(F.lit(1).alias("doc_id"), F.lit("a").alias("text"))
+    verdicts = DigestIndex(spark, str(tmp_path)).add(docs)
+    assert_rows(verdicts.groupBy("kept").count(), [(True, 1), (False, 2 * CHUNK)])
+
+
 def test_later_deliveries_only_add_new_texts_and_can_be_repeated(spark, tmp_path):
     def deliver(rows):
         return DigestIndex(spark, str(tmp_path), 3).deduplicate(documents(spark, rows))
