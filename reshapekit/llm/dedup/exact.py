@@ -19,7 +19,8 @@ class DigestIndex:
     appended. Only the delivery's digests are shuffled: never the index, and never a text.
 
     ``buckets`` is fixed when the index is created, by default at the session's number of shuffle
-    partitions. There must be one writer at a time.
+    partitions; see :meth:`absorb` for an index that outgrows them. There must be one writer at a
+    time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -53,9 +54,7 @@ class DigestIndex:
                     F.max("doc_id").alias("keep_id"), F.sum("count").alias("group_size")
                 )
             )
-            with self._table() as table:
-                new = self.unseen(texts.select("digest", "keep_id"))
-                new.repartition(self._buckets, "digest").write.insertInto(table)
+            self._append_unseen(texts.select("digest", "keep_id"))
             settled = texts.drop("keep_id").join(self.read().hint("merge"), "digest")
             # Both sides of the last join are stored, so Spark splits a digest with many copies.
             settled = storage.materialize(settled, "texts")
@@ -73,6 +72,14 @@ class DigestIndex:
         decisions = kept.select(F.struct("doc_id", "digest").alias("key"), F.lit(1).alias("copies"))
         return repeat_rows(docs, F.struct(long_id(), text_digest().alias("digest")), decisions)
 
+    def absorb(self, other: "DigestIndex") -> None:
+        """Enter the texts of another index, which stays as it is. A text in both keeps its id here.
+
+        Every delivery adds a file to each bucket. An empty index that absorbs an old one has one
+        sorted file per bucket again, and may have more buckets. After a crash, absorb it again.
+        """
+        self._append_unseen(other.read())
+
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index."""
         return digests.join(self.read().hint("merge"), "digest", "left_anti")
@@ -82,6 +89,10 @@ class DigestIndex:
         with self._table() as table:
             return self._spark.table(table)
 
+    def _append_unseen(self, entries: DataFrame) -> None:
+        with self._table() as table:
+            self.unseen(entries).repartition(self._buckets, "digest").write.insertInto(table)
+
     @contextmanager
     def _table(self) -> Iterator[str]:
         """Spark knows buckets only from its catalogue, so the folder is listed there for a while.

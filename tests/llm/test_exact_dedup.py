@@ -54,3 +54,20 @@ def test_the_index_is_merged_with_a_delivery_without_being_shuffled(spark, tmp_p
     for file in index.read().inputFiles():
         digests = [row.digest for row in spark.read.parquet(file).collect()]
         assert digests == sorted(digests)
+
+
+def test_a_new_index_absorbs_an_old_one_into_one_file_per_bucket(spark, tmp_path):
+    old = DigestIndex(spark, str(tmp_path / "old"), 2)
+    for first in (0, 100, 200):
+        old.add(documents(spark, [(n, str(n)) for n in range(first, first + 100)]))
+    new = DigestIndex(spark, str(tmp_path / "new"), 5)
+    for _ in range(2):
+        new.absorb(old)
+        assert_rows(new.read(), old.read().collect())
+    assert len(old.read().inputFiles()) == 6 and len(new.read().inputFiles()) == 5
+    verdicts = new.add(documents(spark, [(900, "7"), (901, "fresh")]))
+    assert_rows(verdicts.select("doc_id", "keep_id"), [(900, 7), (901, 901)])
+
+    old.add(documents(spark, [(902, "fresh")]))
+    new.absorb(old)
+    assert_rows(new.read().where("keep_id >= 900").select("keep_id"), [(901,)])
