@@ -21,10 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.llm.common import arrays
+from reshapekit.llm.common.rows import numbered_copies
+from reshapekit.storage import materialize
 
 BLOCK_BYTES = 4 * 2**20
 # Small tables are spread over this many blocks, so that they keep a few machines busy.
 _MIN_BLOCKS = 64
+# What a row weighs beyond its text.
+_ROW_BYTES = 32
+# A bundle of equal rows fills only a small part of a block, so that blocks stay even.
+_BUNDLES_PER_BLOCK = 16
 
 _REPLY_ROWS = "address int, sender int, answers binary"
 
@@ -45,18 +51,34 @@ class Text(NamedTuple):
 Field = DTypeLike | Text
 
 
-def block_count(df: DataFrame, size: Column, block_bytes: int = BLOCK_BYTES) -> int:
-    """How many blocks ``df`` fills, given each row's size in bytes."""
-    total = df.agg(F.sum(F.coalesce(size, F.lit(0)) + 32)).first()[0] or 0
-    return max(_MIN_BLOCKS, math.ceil(total / block_bytes))
+def deal(df: DataFrame, size: Column, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    """Deal any table into blocks of about ``block_bytes``, given each row's size in bytes.
+
+    Copies of a text under different ids are spread like any other rows, but no hash parts equal
+    rows. A *crowd* of them, too large for a block, is therefore counted before the shuffle and
+    travels in numbered bundles, which the blocks unpack.
+    """
+    weight = _weight(size)
+    hashed = df.withColumn("row_hash", F.xxhash64(*df.columns))
+    is_crowd = (F.count("*") > 1) & (F.sum(weight) > block_bytes)
+    groups = hashed.groupBy("row_hash").agg(F.sum(weight).alias("bytes"), is_crowd.alias("crowd"))
+    total, has_crowds = groups.agg(F.sum("bytes"), F.bool_or("crowd")).first()
+    if has_crowds:
+        crowds = materialize(groups.where("crowd").select("row_hash"), "crowds")
+        df = _bundled(hashed, crowds, F.ceil(block_bytes / _BUNDLES_PER_BLOCK / weight))
+    return Blocks(df, _block_count(total, block_bytes))
+
+
+def deal_distinct(df: DataFrame, size: Column, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    """:func:`deal` for a table without equal rows, which saves the search for crowds."""
+    return Blocks(df, _block_count(df.agg(F.sum(_weight(size))).first()[0], block_bytes))
 
 
 class Blocks:
-    """A table dealt into ``count`` blocks by a hash of each whole row.
+    """A table dealt into ``count`` blocks by a hash of each whole row. Made by :func:`deal`.
 
-    Copies of a text have different ids, so they are spread like any other rows. All steps of one
-    query read the same shuffle of the table. The order of a block's rows may differ from step
-    to step, so the order of its questions must not depend on it.
+    All steps of one query read the same shuffle of the table. The order of a block's rows may
+    differ from step to step, so the order of its questions must not depend on it.
     """
 
     def __init__(self, df: DataFrame, count: int):
@@ -68,7 +90,7 @@ class Blocks:
         """The rows of ``compute(block, *answers)`` for every block."""
         blocks = self._rows.groupBy("block")
         if not replies:
-            return blocks.applyInArrow(lambda block: compute(block), schema)
+            return blocks.applyInArrow(lambda block: compute(_unbundled(block)), schema)
 
         dtypes = [reply.dtype for reply in replies]
         inbox = replies[0].rows.withColumn("step", F.lit(0))
@@ -81,7 +103,7 @@ class Blocks:
                 _unpack(mail["answers"].filter(pc.equal(mail["step"], step)), dtype)
                 for step, dtype in enumerate(dtypes)
             ]
-            return compute(block, *answers)
+            return compute(_unbundled(block), *answers)
 
         return blocks.cogroup(inbox.groupBy("address")).applyInArrow(with_answers, schema)
 
@@ -167,6 +189,37 @@ class Blocks:
         return self.map(pack, schema, *earlier)
 
 
+def _weight(size: Column) -> Column:
+    return F.coalesce(size, F.lit(0)).cast("long") + _ROW_BYTES
+
+
+def _block_count(total: int | None, block_bytes: int) -> int:
+    return max(_MIN_BLOCKS, math.ceil((total or 0) / block_bytes))
+
+
+def _bundled(hashed: DataFrame, crowds: DataFrame, capacity: Column) -> DataFrame:
+    """Rows that each stand for ``repeats`` equal ones: up to ``capacity`` in a crowd, else one."""
+    alone = hashed.join(crowds, "row_hash", "left_anti")
+    remaining = F.col("n_equal") - (F.col("bundle") - 1) * capacity
+    return (
+        hashed.join(crowds, "row_hash", "left_semi")
+        .groupBy(*hashed.columns)
+        .agg(F.count("*").alias("n_equal"))
+        .withColumn("n_bundles", F.ceil(F.col("n_equal") / capacity))
+        .transform(numbered_copies, "n_bundles", "bundle")
+        .withColumn("repeats", F.least(capacity, remaining))
+        .drop("n_equal", "n_bundles")
+        .unionByName(alone.withColumns({"bundle": F.lit(0), "repeats": F.lit(1)}))
+        .drop("row_hash")
+    )
+
+
+def _unbundled(block: pa.Table) -> pa.Table:
+    if "repeats" not in block.column_names:
+        return block
+    return block.take(arrays.owners(block["repeats"].to_numpy()))
+
+
 def _open(mail: pa.Table, fields: list[Field]) -> list[np.ndarray]:
     return [_unpack(mail[f"field{number}"], dtype) for number, dtype in enumerate(fields)]
 

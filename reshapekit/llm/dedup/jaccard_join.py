@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.llm.common import arrays
-from reshapekit.llm.common.blocks import Blocks, block_count
+from reshapekit.llm.common.blocks import deal
 from reshapekit.llm.common.rows import long_id, repeat_rows
 from reshapekit.llm.common.words import split_words
 from reshapekit.llm.dedup.set_join import ListMatcher, RankedSets, rank_sets
@@ -110,7 +110,7 @@ def _rank(docs: DataFrame, width: int, threshold: float, scratch: Scratch) -> Ra
     if width < 1:
         raise ValueError(f"A shingle needs at least one word, not {width}.")
     texts = docs.select(long_id(), "text")
-    blocks = Blocks(texts, block_count(texts, F.octet_length("text")))
+    blocks = deal(texts, F.octet_length("text"))
     return rank_sets(blocks, lambda block: shingle_sets(block["text"], width), threshold, scratch)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reshapekit.functions.columns import ColumnOrName, as_column, let
 from reshapekit.llm.common import arrays
 from reshapekit.llm.common.batches import sliced_udf
-from reshapekit.llm.common.blocks import Blocks, block_count
+from reshapekit.llm.common.blocks import deal
 from reshapekit.llm.common.rows import long_id
 from reshapekit.llm.common.words import WHITE_SPACE_AND_PUNCTUATION, split_words
 from reshapekit.llm.dedup.set_join import ListMatcher, RankedSets, rank_sets
@@ -67,7 +67,7 @@ class SpotSigs:
         """
         with Scratch(docs.sparkSession, "spotsigs") as scratch:
             prints = scratch.store(docs.select(long_id(), self.fingerprint("text").alias("print")))
-            blocks = Blocks(prints, block_count(prints, F.size("print") * 8))
+            blocks = deal(prints, F.size("print") * 8)
             sets = rank_sets(blocks, lambda block: block["print"], threshold, scratch)
             classes = ListMatcher(sets, _postings(sets), scratch).components()
             return materialize(classes.toDF("doc_id", "n_signatures", "class_id"), "classes")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reshapekit.llm.common import arrays
-from reshapekit.llm.common.blocks import Blocks, Text, block_count
+from reshapekit.llm.common.blocks import Text, deal
 from reshapekit.llm.common.rows import long_id
 from reshapekit.llm.common.words import FIRST_BYTES
 from reshapekit.llm.dedup.deep_shallow import sort_suffixes
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, crowd: int = 8192) -> Data
     if length < 8:
         raise ValueError(f"Repeats must be at least 8 bytes long, not {length}.")
     texts = docs.select(long_id(), "text")
-    blocks = Blocks(texts, block_count(texts, F.octet_length("text")))
+    blocks = deal(texts, F.octet_length("text"))
 
     def questions(block, counts):
         return _Inquiry(block, counts, length, crowd).questions()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reshapekit.llm.common import arrays
 from reshapekit.llm.common.batches import slices
-from reshapekit.llm.common.blocks import BLOCK_BYTES, Blocks, Replies, block_count
+from reshapekit.llm.common.blocks import BLOCK_BYTES, Replies, deal, deal_distinct
 from reshapekit.llm.common.rows import long_id
 from reshapekit.llm.common.words import FIRST_BYTES, SPACE, split_words
 from reshapekit.llm.scoring.context_mixer import ContextMixer, to_states
@@ -85,7 +85,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     ends = tokens - (seen["words"] or 0)
     outcomes = tokens + seen["distinct_words"] + (ends > 0) + 1
 
-    blocks = Blocks(texts, block_count(texts, F.octet_length("text")))
+    blocks = deal(texts, F.octet_length("text"))
     facts = blocks.look_up(lambda block: _Units(block["text"]).keys, coded, _UNIT_FACTS)
     return blocks.map(lambda block, found: _add_up(block, found, ends), _TOTALS, facts).select(
         "doc_id",
@@ -144,7 +144,7 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _code_units(units: DataFrame, scratch: Scratch) -> DataFrame:
     """``key``, ``count`` and the cost in ``bits`` of every unit."""
-    blocks = Blocks(units, block_count(units, F.octet_length("unit"), _UNIT_BLOCK_BYTES))
+    blocks = deal_distinct(units, F.octet_length("unit"), _UNIT_BLOCK_BYTES)
 
     def questions(block):
         contexts = _contexts(block)
