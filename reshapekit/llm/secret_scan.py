@@ -22,14 +22,16 @@ from reshapekit.sources.small_tables import inline_table
 class Rule(NamedTuple):
     """A kind of secret: the span of ``group`` in each leftmost, non-overlapping match.
 
-    Spans shorter than ``min_length`` are dropped. The pattern must suit both RE2, which passes
-    over clean texts quickly, and Python. Classes and case folding cover ASCII only.
+    A match is dropped if its ``length_group``, by default ``group``, is shorter than
+    ``min_length``. The pattern must suit both RE2, which passes over clean texts quickly, and
+    Python. Classes and case folding cover ASCII only.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    length_group: int | None = None
 
     @property
     def version(self) -> str:
@@ -38,18 +40,22 @@ class Rule(NamedTuple):
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Start and exclusive end of each secret, in code points."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+        measured = self.group if self.length_group is None else self.length_group
+        return [
+            match.span(self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(measured) - match.start(measured) >= self.min_length
+        ]
 
 
-# Assigned values, access key ids and long hexadecimal strings.
+# Assignments from their keyword on, access key ids and long hexadecimal strings.
 BASE_RULES = (
     Rule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
-        group=2,
         min_length=6,
+        length_group=2,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),

@@ -66,7 +66,7 @@ def test_secrets_equal_those_of_the_base_patterns(spark, folder):
     expected = []
     for doc_id, text in column(folder, "documents", "text").items():
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in kinds
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least
@@ -78,6 +78,18 @@ def test_secrets_equal_those_of_the_base_patterns(spark, folder):
     assert_rows(jobs.scan_secrets(spark, folder).drop("spans"), expected)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, f"𝔷 api_key='AKIA{'Z' * 16}' token={'f' * 24}"), (2, "password=12345"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:31,access:11:31,assign:33:63,hex:39:63"
+    found, clean = [(hashlib.sha256(listed.encode()).hexdigest(), listed) for listed in (spans, "")]
+    assert_rows(
+        jobs.scan_secrets(spark, str(tmp_path)),
+        [(1, 2, 1, 1, *found), (2, 0, 0, 0, *clean), (3, 0, 0, 0, *clean)],
+    )
+
+
 def test_cut_passages_equal_those_of_looking_up_every_window(spark, data_root):
     folder = str(data_root / "sf0.001")
     removals = plain_removal(list(column(folder, "documents", "text").items()), 50)

@@ -9,8 +9,8 @@ from tests.llm.corpora import documents, odd_rows
 # Every credential in this module is made up for the tests.
 HEX = "0123456789abcdef" * 2
 CASES = {
-    "é𝔷 PassWord' :  \"hunter2\"": [("assign", 17, 24)],
-    f"token={HEX}": [("assign", 6, 38), ("hex", 6, 38)],
+    "é𝔷 PassWord' :  \"hunter2\"": [("assign", 3, 24)],
+    f"token={HEX}": [("assign", 0, 38), ("hex", 6, 38)],
     "token=token: abcdefg": [],
     "ſecret=abcdefg toKen=abcdefg secret\t=abcdefg": [],
     f"AKIA{'A' * 15} AKIA{'7' * 16}": [("access", 20, 40)],
@@ -19,7 +19,7 @@ CASES = {
     f"ghp_{'x' * 36} xoxb-{'y' * 10}": [("github_token", 0, 40), ("slack_token", 41, 56)],
     "-----BEGIN RSA PRIVATE KEY-----\nbm90IGEga2V5\n-": [("private_key", 0, 45)],
     f"Bearer eyJ{'x' * 8}.eyJ{'x' * 8}.{'x' * 8}": [("web_token", 7, 39), ("bearer", 7, 39)],
-    " " * 300_000 + "apikey:123456": [("assign", 300_007, 300_013)],
+    " " * 300_000 + "apikey:123456": [("assign", 300_000, 300_013)],
 }
 VERSIONS = "file string, commit int, text string"
 
