@@ -6,7 +6,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,25 +22,24 @@ from reshapekit.functions.csv_fields import (
 from reshapekit.functions.headers import field_positions
 from reshapekit.functions.text import is_blank
 from reshapekit.operators.joins import join_summary
+from reshapekit.session import task_slots
 from reshapekit.sources.small_tables import inline_table
 
 
 def file_layouts(
     files: DataFrame, schemas: Mapping[str, T.StructType], dialect: CsvDialect = DEFAULT_DIALECT
 ) -> DataFrame:
-    """Replace ``header_line`` by the ``positions`` and ``types`` of the dataset's columns.
+    """Replace ``header_line`` by the ``positions`` of the dataset's columns.
 
     ``reason`` is NULL for a file that can be loaded, and else ``no_schema`` or ``no_columns``.
     """
-    declarations = inline_table(
-        files.sparkSession,
-        [(name, s.names, [f.dataType.simpleString() for f in s]) for name, s in schemas.items()],
-        "dataset string, names array<string>, types array<string>",
-    )
+    spark = files.sparkSession
     positions = field_positions(split_fields("header_line", dialect), F.col("names"))
-    headers = files.select("dataset", "header_line").distinct().join(declarations, "dataset")
+    # Headers are small but slow to align; by their size, Spark would give them all to one task.
+    distinct = files.select("dataset", "header_line").distinct().repartition(task_slots(spark))
+    headers = distinct.join(_declarations(spark, schemas).drop("types"), "dataset")
     is_matched = F.exists("positions", lambda position: position.isNotNull())
-    reason = F.when(F.col("types").isNull(), "no_schema").when(~is_matched, "no_columns")
+    reason = F.when(F.col("positions").isNull(), "no_schema").when(~is_matched, "no_columns")
     aligned = headers.withColumn("positions", positions).drop("names")
     layouts = join_summary(files, aligned, ["dataset", "header_line"], "left")
     return layouts.withColumn("reason", reason).drop("header_line")
@@ -62,7 +61,8 @@ def declared_cells(
             spelled = spelled.when(type_name == data_type.simpleString(), parsed)
         return spelled
 
-    placed = lines.where(~is_blank("raw_line"))
+    types = _declarations(lines.sparkSession, schemas).drop("names")
+    placed = lines.where(~is_blank("raw_line")).join(F.broadcast(types), "dataset")
     values = F.transform("positions", lambda at: written_value(F.get("fields", at), dialect))
     split = evaluate_once(placed, "fields", written_fields("raw_line", dialect))
     return split.select("file_id", "dataset", F.zip_with(values, "types", cell).alias("cells"))
@@ -100,6 +100,14 @@ def nest_dotted(
     return split.withColumn("document", document).drop("raw_line", "fields", "template")
 
 
+def _declarations(spark: SparkSession, schemas: Mapping[str, T.StructType]) -> DataFrame:
+    return inline_table(
+        spark,
+        [(name, s.names, [f.dataType.simpleString() for f in s]) for name, s in schemas.items()],
+        "dataset string, names array<string>, types array<string>",
+    )
+
+
 def _template(pieces: Column) -> Column:
     """A header's document without values: the text before each value, and after the last."""
 

@@ -13,6 +13,7 @@ from reshapekit.sinks.files import sink_lines
 from reshapekit.sources.archive import read_schemas, read_schemas_of, read_table
 from reshapekit.sources.csv_files import HeadedFiles
 from reshapekit.sources.restore import restore_exports
+from reshapekit.sources.whole_files import scan_text_lines
 from reshapekit.storage import materialize, working_folder
 from reshapekit.streaming.backfill import backfill
 from reshapekit.streaming.sources import stream_feed
@@ -93,7 +94,7 @@ def load_csv_by_header(
     headers = read_table(spark, data_dir, "export_headers")
     schemas = declared_schemas(read_schemas_of(headers, data_dir, "ddl"))
     lines = read_table(spark, data_dir, "export_lines")
-    files = HeadedFiles(spark, restore_exports(headers, lines))
+    files = HeadedFiles(spark, restore_exports(headers, lines), scan=scan_text_lines)
     file_id = F.regexp_extract("file_path", r"([^/]+)\.csv$", 1).cast("bigint")
     filed = files.headers.withColumn("file_id", file_id).join(
         headers.select("file_id", "dataset"), "file_id"

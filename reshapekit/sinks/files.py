@@ -11,6 +11,7 @@ from itertools import groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from reshapekit import storage
@@ -78,7 +79,7 @@ def sink_whole_files(df: DataFrame, root: str, path: str = "path", text: str = "
 
 
 def sink_line_files(df: DataFrame, root: str, name: str, line: str, order: Sequence[str]) -> None:
-    """Write the lines of each file ``name`` to that file in ``root``, in order and unchanged.
+    """Write each file's lines, in order and unchanged, at the path ``name`` below ``root``.
 
     A file is streamed by one task and never held whole. A retried task writes it again.
     """
@@ -117,22 +118,26 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
     folders = set()
     for batch in batches:
         for path, data in zip(batch["path"].to_pylist(), batch["data"].to_pylist()):
-            if not path or {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"{path!r} is not a relative path below the output folder.")
-            target = f"{base}/{path}"
-            folder = posixpath.dirname(target)
-            if folder not in folders:
-                filesystem.create_dir(folder)
-                folders.add(folder)
-            with write_then_rename(filesystem, target) as stream:
+            with write_then_rename(filesystem, _place(filesystem, base, path, folders)) as stream:
                 stream.write(data or b"")
 
 
 def _write_line_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
     filesystem, base = open_filesystem(root)
+    folders = set()
     rows = (row for b in batches for row in zip(b["name"].to_pylist(), b["line"].to_pylist()))
     for name, lines in groupby(rows, key=lambda row: row[0]):
-        if name in (None, "", ".", "..") or "/" in name:
-            raise ValueError(f"{name!r} is not the name of a file.")
-        with write_then_rename(filesystem, f"{base}/{name}") as stream:
+        with write_then_rename(filesystem, _place(filesystem, base, name, folders)) as stream:
             stream.writelines((line or b"") + b"\n" for _, line in lines)
+
+
+def _place(filesystem: fs.FileSystem, base: str, path: str | None, folders: set[str]) -> str:
+    """Where a relative path lies below ``base``. Its folder is made, and noted in ``folders``."""
+    if not path or {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} is not a relative path below the output folder.")
+    target = f"{base}/{path}"
+    folder = posixpath.dirname(target)
+    if folder not in folders:
+        filesystem.create_dir(folder)
+        folders.add(folder)
+    return target

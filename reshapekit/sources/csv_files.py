@@ -1,5 +1,7 @@
 """CSV files, read under a column descriptor."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,22 +54,35 @@ def typed_rows(
     return evaluate_once(records, "_fields", written_fields(column, dialect)).select(*values)
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    # One task reads a file's first block, in order, so the header has the least id in it.
+    number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    return spark.read.text(path).select("_metadata.file_path", number, "value")
+
+
 class HeadedFiles:
     """Files that each begin with a header. They are read once, however many and small they are.
 
     ``headers`` has a row per file, with its ``file_path`` and ``header_line``: its first line,
     or with ``skip_blank`` its first that is not blank.
+
+    ``scan`` gives each line's file, a number that is least for the first line, and its text. The
+    default is Spark's reader, which takes patterns and compressed files but lists them all in one
+    process. For a tree of very many, use :func:`reshapekit.sources.whole_files.scan_text_lines`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, skip_blank: bool = False):
-        # One task reads a file's first block, in order, so the header has the least id in it.
-        number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-        lines = spark.read.text(path).select("_metadata.file_path", "value", number)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        skip_blank: bool = False,
+        scan: Callable[[SparkSession, str], DataFrame] = _numbered_lines,
+    ):
+        lines = scan(spark, path).toDF("file_path", "_number", "raw_line")
         if skip_blank:
-            lines = lines.where(~is_blank("value"))
+            lines = lines.where(~is_blank("raw_line"))
         tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        lines = lines.toDF("file_path", "raw_line", "_number").coalesce(tasks)
-        self._lines = materialize(lines, "lines")
+        self._lines = materialize(lines.coalesce(tasks), "lines")
         firsts = self._lines.groupBy("file_path").agg(
             F.min_by("raw_line", "_number").alias("header_line"), F.min("_number").alias("_first")
         )

@@ -10,6 +10,9 @@ from reshapekit.sinks.files import sink_line_files, sink_lines, sink_whole_files
 from reshapekit.sources.archive import read_schema_text
 from reshapekit.storage import working_folder, write_small_file
 
+# Writers to one folder wait for each other, and only one task can list it.
+_EXPORT_FOLDERS = 256
+
 
 def restore_lines(lines: DataFrame) -> str:
     """Write the ``raw_line`` column as text files."""
@@ -26,11 +29,15 @@ def restore_files(files: DataFrame) -> str:
 
 
 def restore_exports(headers: DataFrame, lines: DataFrame) -> str:
-    """Write each ``header_line``, followed by its file's ``raw_line``s, as ``<file_id>.csv``."""
+    """Write each ``header_line``, followed by its file's ``raw_line``s, as ``<file_id>.csv``.
+
+    The files are spread over numbered subfolders.
+    """
     folder = working_folder(lines.sparkSession, "exports")
     bodies = lines.join(headers, "file_id", "semi").select("file_id", "line_id", "raw_line")
     whole = bodies.union(headers.select("file_id", F.lit(None), "header_line"))
-    named = whole.withColumn("name", F.concat("file_id", F.lit(".csv")))
+    subfolder = F.pmod(F.xxhash64("file_id"), F.lit(_EXPORT_FOLDERS))
+    named = whole.withColumn("name", F.concat(subfolder, F.lit("/"), "file_id", F.lit(".csv")))
     sink_line_files(named, folder, "name", "raw_line", order=["line_id"])
     return folder
 

@@ -1,9 +1,11 @@
-"""Files read whole, one row each.
+"""Trees of very many files, read whole or line by line.
 
 Spark's file sources keep a folder's whole listing in memory and pass over empty files. Here
 tasks list the tree, level by level, into a table of paths, and other tasks read their share.
 """
 
+import codecs
+import io
 import os
 from collections.abc import Iterator
 from functools import reduce
@@ -22,11 +24,13 @@ from reshapekit.task_files import open_filesystem
 # Opening a file costs about as much as reading this many bytes.
 _BYTES_PER_OPENED_FILE = 128 * 2**10
 _BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_PIECE = 16 * 2**20
 _BYTES_PER_BATCH = 16 * 2**20
 _ENTRIES_PER_BATCH = 10_000
 
 # A folder has no size.
 _LISTING = "path string, size bigint"
+_LINES = "path string, offset bigint, data binary"
 
 
 def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFrame:
@@ -36,6 +40,32 @@ def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFr
     escaped, and ``content``. Empty files are included; hidden ones (``.x``, ``_x``) are not.
     """
     root = storage.qualified(spark, root).rstrip("/")
+    listing, tasks = _list_tree(spark, root, folders)
+    paths = listing.repartition(tasks, "path")
+    files = paths.mapInArrow(lambda batches: _read_files(root, batches), "path string, data binary")
+    return files.select("path", F.col("data").cast("string").alias("content"))
+
+
+def scan_text_lines(
+    spark: SparkSession, root: str, folders: str = "", piece_bytes: int = _BYTES_PER_PIECE
+) -> DataFrame:
+    """The lines of the files of :func:`scan_whole_text`: ``path``, byte ``offset`` and ``line``.
+
+    As in Spark's reader, a line ends at LF, CRLF or CR, and a file's byte order mark is dropped.
+    Tasks share a large file in pieces of ``piece_bytes``.
+    """
+    root = storage.qualified(spark, root).rstrip("/")
+    listing, tasks = _list_tree(spark, root, folders)
+    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes)))
+    pieces = listing.where(F.col("size") > 0).select("path", start.alias("start"))
+    lines = pieces.repartition(tasks, "path", "start").mapInArrow(
+        lambda batches: _read_pieces(root, piece_bytes, batches), _LINES
+    )
+    return lines.select("path", "offset", F.col("data").cast("string").alias("line"))
+
+
+def _list_tree(spark: SparkSession, root: str, folders: str) -> tuple[DataFrame, int]:
+    """The ``path`` and ``size`` of each file, and how many tasks should read them."""
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"There is no folder at {root}.")
     matched = [f.removeprefix(root) for f in storage.matching_folders(spark, f"{root}/{folders}")]
@@ -54,10 +84,7 @@ def scan_whole_text(spark: SparkSession, root: str, folders: str = "") -> DataFr
         tasks = min(seen["folders"], task_slots(spark))
         unlisted = listed.where("size IS NULL").repartition(tasks, "path") if tasks else None
 
-    tasks = max(task_slots(spark), work // _BYTES_PER_TASK)
-    paths = reduce(DataFrame.union, levels).repartition(tasks, "path")
-    files = paths.mapInArrow(lambda batches: _read_files(root, batches), "path string, data binary")
-    return files.select("path", F.col("data").cast("string").alias("content"))
+    return reduce(DataFrame.union, levels), max(task_slots(spark), work // _BYTES_PER_TASK)
 
 
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,5 +124,38 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"path": [*contents], "data": [*contents.values()]})
 
 
+def _read_pieces(
+    root: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    filesystem, base = open_filesystem(root)
+    schema = pa.schema({"path": pa.string(), "offset": pa.int64(), "data": pa.binary()})
+    pieces = (p for b in batches for p in zip(b["path"].to_pylist(), b["start"].to_pylist()))
+    rows, size = [], 0
+    for path, start in pieces:
+        with filesystem.open_input_file(base + path) as file:
+            for offset, line in _lines_between(file, start, start + piece_bytes):
+                rows.append((path.removeprefix("/"), offset, line))
+                size += len(line)
+                if size >= _BYTES_PER_BATCH or len(rows) >= _ENTRIES_PER_BATCH:
+                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+                    rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+
+def _lines_between(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and bytes of each line that begins in a range, wherever it ends."""
+    offset = max(start - 1, 0)
+    file.seek(offset)
+    # Latin-1 has a character for each byte, so lengths count bytes and none is altered.
+    lines = io.TextIOWrapper(file, encoding="latin-1", newline="")
+    if start:
+        offset += len(lines.readline())
+    while offset < end and (line := lines.readline()):
+        data = line.rstrip("\r\n").encode("latin-1")
+        yield offset, data if offset else data.removeprefix(codecs.BOM_UTF8)
+        offset += len(line)
+
+
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch["path"].to_pylist())

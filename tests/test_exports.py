@@ -7,11 +7,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from reshapekit.operators.csv_datasets import dataset_table, skipped_table
 from reshapekit.operators.csv_exports import nest_dotted
 from reshapekit.operators.json_keys import drafted_schema
 from reshapekit.plans import devices, exports
+from reshapekit.sources import restore
 from reshapekit.sources.json_files import scan_json
 from reshapekit.sources.small_tables import inline_table
 from tests.helpers import assert_rows, write_archive, write_file
@@ -95,6 +97,27 @@ def test_files_are_loaded_by_column_name(spark, archive, tmp_path):
     assert not skipped & {row[0] for row in expected}
 
 
+def test_many_exports_are_spread_over_folders_that_tasks_list(spark, tmp_path, monkeypatch):
+    numbers, restored = range(-100, 100), tmp_path / "restored"
+    archive = write_archive(
+        spark,
+        tmp_path,
+        schema_files=[("stock", "ddl", "id int, shelf string")],
+        export_headers=[(n, "stock", 1, None, "Shelf,id") for n in numbers],
+        export_lines=[(n, n, f"top,{n}") for n in numbers],
+    )
+    monkeypatch.setattr(restore, "working_folder", lambda *_: str(restored))
+    # Spark's text reader would list all the files in one process.
+    monkeypatch.delattr(DataFrameReader, "text")
+    loaded = exports.load_csv_by_header(spark, archive)
+    assert_rows(loaded, [(n, "stock", [str(n), "top"]) for n in numbers])
+    files = list(restored.rglob("*.csv"))
+    assert {f.name: f.read_text() for f in files} == {
+        f"{n}.csv": f"Shelf,id\ntop,{n}\n" for n in numbers
+    }
+    assert max(Counter(f.parent for f in files).values()) < 10
+
+
 def test_dotted_names_become_nested_objects(spark, archive, tmp_path):
     expected = {}
     for line, file, values in headed_lines(archive):

@@ -12,7 +12,7 @@ from reshapekit.sources.archive import read_schema_text
 from reshapekit.sources.csv_files import scan_csv_by_header, scan_csv_descriptor
 from reshapekit.sources.json_files import scan_json_inferred, scan_json_sample
 from reshapekit.sources.small_tables import inline_table, temp_view
-from reshapekit.sources.whole_files import scan_whole_text
+from reshapekit.sources.whole_files import scan_text_lines, scan_whole_text
 from tests.helpers import assert_rows, descriptor_text, physical_plan, session_settings, write_file
 from tests.json_model import UNSOUND
 
@@ -53,6 +53,18 @@ def test_files_are_listed_by_tasks_and_not_by_sparks_file_source(spark, tmp_path
     assert str(tmp_path) not in "".join(scan_whole_text(spark, str(tmp_path)).inputFiles())
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 4, 2**20])
+def test_pieces_of_files_give_each_line_once(spark, tmp_path, piece_bytes):
+    files = {"a/m %41": "\ufeffé\r\n\r \x0b\x85\n\ufeff𝔷", "b": "\nx\r", "empty": "", "_hidden": "x"}
+    for path, text in files.items():
+        write_file(tmp_path / path, text)
+    lines = scan_text_lines(spark, str(tmp_path), piece_bytes=piece_bytes)
+    marked = [(0, "é"), (7, ""), (8, " \x0b\x85"), (13, "\ufeff𝔷")]
+    assert_rows(lines, [*(("a/m %41", *line) for line in marked), ("b", 0, ""), ("b", 1, "x")])
+    by_spark = spark.read.text(str(tmp_path), recursiveFileLookup=True)
+    assert_rows(lines.select("line"), by_spark.collect())
+
+
 def test_csv_fields_fail_one_by_one(spark, tmp_path):
     descriptor = descriptor_text(id="integer", pay="double", born="date", on="bool", note="string")
     day = date(2016, 2, 29)
