@@ -225,7 +225,7 @@ def follow_csv(
     dialect: CsvDialect = DEFAULT_DIALECT,
 ) -> Stream:
     """Append the rows of CSV files to a table, typed by the descriptor file, exactly once."""
-    lines = stream_files(spark, lambda reader: reader.text(landing))
+    lines = stream_files(spark, lambda reader: reader.text(landing), [landing])
     rows = typed_rows(lines, "value", Descriptor.load(spark, descriptor), dialect)
     return AppendingStream(rows, output)
 

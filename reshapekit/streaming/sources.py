@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reshapekit import storage
 from reshapekit.session import side_session, task_slots
 from reshapekit.sources.archive import TABLES
 
@@ -17,14 +18,29 @@ _ANY_AGE = "365000d"
 # A backlog is taken in batches of this size, so that a failure repeats only one of them.
 _BATCH_BYTES_PER_CORE = 2**30
 
+# Millions of small texts fit into those bytes, and a batch's plan holds an entry for each file.
+_BATCH_TEXT_FILES = 100_000
+
+# Spark's file source lists the watched folders itself, and then has a job look up each new file
+# again and send its status back. On a mounted folder, asking directly is about as cheap as
+# receiving the answer, and there are no block locations to learn.
+_DIRECT_LOOKUPS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
+
 
 def stream_files(
-    spark: SparkSession, read: Callable[[DataStreamReader], DataFrame], **options
+    spark: SparkSession,
+    read: Callable[[DataStreamReader], DataFrame],
+    paths: Sequence[str] = (),
+    **options,
 ) -> DataFrame:
     """``read(reader)``, with a reader that takes every new file, however old it is.
 
     ``options`` go to Spark's file source. A source keeps consulting the session that made it, so
     it is made in one of its own, set up for many small files, and ``spark`` stays as it is.
+    Name the ``paths`` that ``read`` watches, so that no job is run to look up mounted files.
     """
     defaults = {"maxFileAge": _ANY_AGE}
     if "maxFilesPerTrigger" not in options:
@@ -34,6 +50,8 @@ def stream_files(
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
         "spark.sql.files.openCostInBytes": "128k",
     }
+    if paths and all(storage.qualified(spark, path).startswith("file:") for path in paths):
+        many_small_files |= _DIRECT_LOOKUPS
     reader = side_session(spark, many_small_files).readStream.options(**defaults | options)
     view = f"files_{uuid.uuid4().hex}"
     read(reader).createGlobalTempView(view)
@@ -45,14 +63,16 @@ def stream_files(
 
 def stream_feed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """The rows of the Parquet files that land in a folder, laid out like an archive's table."""
-    return stream_files(spark, lambda reader: reader.schema(TABLES[name]).parquet(landing))
+    schema = TABLES[name]
+    return stream_files(spark, lambda reader: reader.schema(schema).parquet(landing), [landing])
 
 
 def stream_text_dirs(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
     """Follow several directories as one stream of lines: ``folder`` (its name) and ``value``.
 
     A path may be a glob pattern, which also picks up directories that appear later. A file
-    must be complete when it appears, and must not match more than one path.
+    must be complete when it appears, and must not match more than one path. A backlog is taken
+    100,000 files at a time, unless ``options`` give another size for a batch.
     """
     if isinstance(paths, str) or not paths:
         raise ValueError("Give a list of one or more directories.")
@@ -63,4 +83,6 @@ def stream_text_dirs(spark: SparkSession, paths: Sequence[str], **options) -> Da
     def read(reader: DataStreamReader) -> DataFrame:
         return reduce(DataFrame.union, [reader.text(p).select(folder, "value") for p in paths])
 
-    return stream_files(spark, read, recursiveFileLookup=True, **options)
+    if "maxBytesPerTrigger" not in options:
+        options.setdefault("maxFilesPerTrigger", _BATCH_TEXT_FILES)
+    return stream_files(spark, read, paths, recursiveFileLookup=True, **options)

@@ -55,7 +55,8 @@ def test_files_are_listed_by_tasks_and_not_by_sparks_file_source(spark, tmp_path
 
 @pytest.mark.parametrize("piece_bytes", [1, 4, 2**20])
 def test_pieces_of_files_give_each_line_once(spark, tmp_path, piece_bytes):
-    files = {"a/m %41": "\ufeffé\r\n\r \x0b\x85\n\ufeff𝔷", "b": "\nx\r", "empty": "", "_hidden": "x"}
+    files = {"a/m %41": "\ufeffé\r\n\r \x0b\x85\n\ufeff𝔷", "b": "\nx\r"}
+    files |= {"empty": "", "_hidden": "x"}
     for path, text in files.items():
         write_file(tmp_path / path, text)
     lines = scan_text_lines(spark, str(tmp_path), piece_bytes=piece_bytes)

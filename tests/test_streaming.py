@@ -12,6 +12,7 @@ from reshapekit.plans import devices, exports, messages, postings
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.sqlite_table import SqliteTable
 from reshapekit.sources.small_tables import inline_table
+from reshapekit.streaming import sources
 from reshapekit.streaming.backfill import time_waves
 from reshapekit.streaming.dedup import drop_redeliveries
 from reshapekit.streaming.sources import stream_text_dirs
@@ -96,6 +97,29 @@ def test_a_backlog_is_taken_whole_in_bounded_batches(spark, tmp_path):
     assert stream.read().count() == 3
 
 
+def test_a_backlog_of_tiny_files_is_taken_whole_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources, "_BATCH_TEXT_FILES", 2)
+    for number in range(5):
+        write_file(tmp_path / "in" / "a" / f"m{number}", str(number))
+    stream = messages.follow_text(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    query = stream.start(interval=None)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 1]
+    assert_rows(stream.read(), [("a", str(number)) for number in range(5)])
+
+
+@pytest.mark.parametrize("folders", [1, 50])
+def test_no_job_collects_the_status_of_mounted_files(spark, tmp_path, folders):
+    rows = [(f"box{number % folders}", str(number)) for number in range(50)]
+    for folder, line in rows:
+        write_file(tmp_path / "in" / folder / f"m{line}", line)
+    stream = messages.follow_text(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    query = stream.start(interval=None)
+    query.awaitTermination()
+    assert_rows(stream.read(), rows)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+
+
 def test_late_files_count_but_do_not_replace_newer_ones(feed):
     deliver = feed(messages.follow_file_records, FILES)
     first = [("a/1@x", "h:tied:c", at(90)), ("a/2@x", "h:newest:c", at(90))]
