@@ -9,6 +9,7 @@ What one block asks of one shard is a single row of packed arrays. With more sha
 has keys, this comes down to the usual row per key.
 """
 
+import copy
 import math
 from collections.abc import Callable
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reshapekit.llm.common import arrays
 from reshapekit.llm.common.rows import numbered_copies
-from reshapekit.storage import materialize
+from reshapekit.storage import Scratch, materialize
 
 BLOCK_BYTES = 4 * 2**20
 # Small tables are spread over this many blocks, so that they keep a few machines busy.
@@ -31,6 +32,8 @@ _MIN_BLOCKS = 64
 _ROW_BYTES = 32
 # A bundle of equal rows fills only a small part of a block, so that blocks stay even.
 _BUNDLES_PER_BLOCK = 16
+# One task reads a bucket of stored blocks, so buckets grow in number and not in size.
+_BLOCKS_PER_BUCKET = 2
 
 _REPLY_ROWS = "address int, sender int, answers binary"
 
@@ -69,9 +72,14 @@ def deal(df: DataFrame, size: Column, block_bytes: int = BLOCK_BYTES) -> "Blocks
     return Blocks(df, _block_count(total, block_bytes))
 
 
-def deal_distinct(df: DataFrame, size: Column, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-    """:func:`deal` for a table without equal rows, which saves the search for crowds."""
-    return Blocks(df, _block_count(df.agg(F.sum(_weight(size))).first()[0], block_bytes))
+def deal_distinct(df: DataFrame, weight: int | None, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    """:func:`deal` without a scan, for a table of known :func:`total_weight` and no equal rows."""
+    return Blocks(df, _block_count(weight, block_bytes))
+
+
+def total_weight(size: Column) -> Column:
+    """Aggregate the bytes that rows of this size take up in blocks; NULL without any row."""
+    return F.sum(_weight(size))
 
 
 class Blocks:
@@ -86,6 +94,16 @@ class Blocks:
         block = F.pmod(F.xxhash64(*df.columns), F.lit(count)).cast("int")
         self._rows = df.withColumn("block", block)
 
+    def store(self, scratch: Scratch) -> "Blocks":
+        """The same blocks, dealt once for any number of queries."""
+        stored = copy.copy(self)
+        stored._rows = self._store_by_block(self._rows, "block", scratch)
+        return stored
+
+    def store_replies(self, replies: Replies, scratch: Scratch) -> Replies:
+        """The same replies, delivered once. Stored blocks read them without a shuffle."""
+        return Replies(self._store_by_block(replies.rows, "address", scratch), replies.dtype)
+
     def map(self, compute: Callable[..., pa.Table], schema: str, *replies: Replies) -> DataFrame:
         """The rows of ``compute(block, *answers)`` for every block."""
         blocks = self._rows.groupBy("block")
@@ -172,6 +190,9 @@ class Blocks:
         asked = self._send(questions, fields, shards, ()).groupBy("address")
         return Replies(asked.cogroup(facts).applyInArrow(reply, _REPLY_ROWS), dtype)
 
+    def _store_by_block(self, rows: DataFrame, block: str, scratch: Scratch) -> DataFrame:
+        return scratch.store_bucketed(rows, block, math.ceil(self._count / _BLOCKS_PER_BUCKET))
+
     def _send(self, questions, fields, shards: int, earlier) -> DataFrame:
         names = [f"field{number}" for number in range(len(fields))]
 

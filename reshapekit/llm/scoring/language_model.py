@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reshapekit.llm.common import arrays
 from reshapekit.llm.common.batches import slices
-from reshapekit.llm.common.blocks import BLOCK_BYTES, Replies, deal, deal_distinct
+from reshapekit.llm.common.blocks import BLOCK_BYTES, deal, deal_distinct, total_weight
 from reshapekit.llm.common.rows import long_id
 from reshapekit.llm.common.words import FIRST_BYTES, SPACE, split_words
 from reshapekit.llm.scoring.context_mixer import ContextMixer, to_states
@@ -75,9 +75,10 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
             words=F.sum(F.when(is_word, count)),
             tokens=F.sum(F.when(~is_word, count)),
             distinct_words=F.count_if(is_word & (count > 0)),
+            weight=total_weight(F.octet_length("unit")),
         )
         release_shuffles(spark)
-        coded = materialize(_code_units(units, scratch), "unit-costs")
+        coded = materialize(_code_units(units, seen["weight"], scratch), "unit-costs")
     release_shuffles(spark)
 
     # Every token follows one joint.
@@ -142,9 +143,10 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["key", "unit", "given", "count"])
 
 
-def _code_units(units: DataFrame, scratch: Scratch) -> DataFrame:
+def _code_units(units: DataFrame, weight: int | None, scratch: Scratch) -> DataFrame:
     """``key``, ``count`` and the cost in ``bits`` of every unit."""
-    blocks = deal_distinct(units, F.octet_length("unit"), _UNIT_BLOCK_BYTES)
+    # Asking, training and coding are separate queries, which cannot share a shuffle.
+    blocks = deal_distinct(units, weight, _UNIT_BLOCK_BYTES).store(scratch)
 
     def questions(block):
         contexts = _contexts(block)
@@ -152,7 +154,7 @@ def _code_units(units: DataFrame, scratch: Scratch) -> DataFrame:
         return contexts.keys, contexts.keys, counts
 
     asked = blocks.ask(questions, [np.uint64, np.float32], _bit_states, (np.uint16, 8))
-    states = Replies(scratch.store(asked.rows), asked.dtype)
+    states = blocks.store_replies(asked, scratch)
     release_shuffles(units.sparkSession)
 
     mean = F.sum(F.col("value") * F.col("experience")) / F.sum("experience")

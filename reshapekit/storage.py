@@ -84,6 +84,21 @@ class Scratch:
         observed, observation = _observe(df, aggregates)
         return self.store(observed), observation.get
 
+    def store_bucketed(self, df: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Like :meth:`store`, with one shuffle now so that grouping by ``column`` needs none later.
+
+        Spark knows buckets only from its catalogue, so the table is listed there for a moment. It
+        is external: dropping it leaves the files alone.
+        """
+        spark, name = self._spark, f"scratch_{uuid.uuid4().hex}"
+        buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        writer = df.repartition(buckets, column).write.bucketBy(buckets, column)
+        try:
+            writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}", compression="zstd")
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps before the next large one starts.

@@ -3,17 +3,20 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reshapekit.llm.common.blocks import BLOCK_BYTES, deal
+from reshapekit.llm.common.words import split_words
 from reshapekit.llm.dedup.jaccard_join import jaccard_components
 from reshapekit.llm.dedup.spotsigs import SpotSigs
 from reshapekit.llm.dedup.substrings import remove_repeats
 from reshapekit.llm.scoring.language_model import score_texts
-from tests.helpers import assert_rows
-from tests.llm.corpora import documents, odd_rows, prose
+from reshapekit.storage import Scratch
+from tests.helpers import assert_rows, physical_plan
+from tests.llm.corpora import documents, odd_rows, prose, tokens
 
 TEXT = prose(random.Random(3), 400)
 REPEATS = BLOCK_BYTES // len(TEXT.encode()) + 7
@@ -40,6 +43,26 @@ def test_equal_rows_are_spread_and_none_is_lost(spark):
     assert max(Counter(row.block for row in dealt).values()) < 150
 
 
+@pytest.mark.parametrize("rows", [odd_rows() + [(1, "one more")] * 300, []], ids=["odd", "none"])
+def test_stored_blocks_meet_their_stored_replies_without_a_shuffle(spark, rows):
+    def word_keys(block):
+        return split_words(block["text"]).hashes()
+
+    def summed_counts(block, counts):
+        word = np.unique(word_keys(block), return_inverse=True)[1]
+        sums = np.bincount(split_words(block["text"]).rows, counts[word], len(block))
+        return pa.table({"doc_id": block["doc_id"], "sum": sums.astype(np.int64)})
+
+    seen = Counter(word for _, text in rows for word in tokens(text))
+    texts = documents(spark, rows).select("doc_id", "text")
+    with Scratch(spark, "test") as scratch:
+        blocks = deal(texts, F.octet_length("text"), block_bytes=4096).store(scratch)
+        replies = blocks.store_replies(blocks.count(word_keys), scratch)
+        result = blocks.map(summed_counts, "doc_id long, sum long", replies)
+        assert_rows(result, [(n, sum(seen[word] for word in tokens(text))) for n, text in rows])
+        assert "Exchange" not in physical_plan(result)
+
+
 @pytest.mark.parametrize("group", [jaccard_components, SpotSigs().near_duplicates])
 def test_a_crowd_joins_the_group_of_its_original(crowded, group):
     groups = group(crowded).toDF("doc_id", "size", "group")

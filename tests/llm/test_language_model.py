@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reshapekit.llm.scoring import language_model
 from reshapekit.llm.scoring.context_mixer import ContextMixer, to_states
 from reshapekit.llm.scoring.language_model import ORDERS, score_texts
-from tests.helpers import session_settings
+from tests.helpers import physical_plan, session_settings
 from tests.llm.corpora import documents, odd_rows, prose, tokens
 
 SENTENCE = "alpha bravo charlie delta echo foxtrot"
@@ -76,6 +76,19 @@ def test_scores_depend_neither_on_untrained_rows_nor_on_partitions(spark, scored
         assert again.first().bits == pytest.approx(next(r.bits for r in scored if r.doc_id == -3))
 
 
+def test_units_are_coded_without_being_shuffled_again(spark, rows, monkeypatch):
+    plans, materialize = [], language_model.materialize
+
+    def recorded(df, purpose):
+        plans.append(physical_plan(df))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(language_model, "materialize", recorded)
+    score_texts(documents(spark, rows), F.col("doc_id") >= 0)
+    (coding,) = plans
+    assert "FlatMapCoGroupsInArrow" in coding and "Exchange" not in coding
+
+
 def test_bits_equal_those_of_counting_and_coding_bit_by_bit(spark, monkeypatch):
     class Unlearning(ContextMixer):
         def learn(self, states, occurrences):

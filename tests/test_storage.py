@@ -5,7 +5,7 @@ import pytest
 from reshapekit import storage
 from reshapekit.session import task_slots, unless_set
 from reshapekit.task_files import mounted_path
-from tests.helpers import session_settings
+from tests.helpers import assert_rows, physical_plan, session_settings
 
 
 def session_without_a_shared_folder(master: str) -> SimpleNamespace:
@@ -56,6 +56,20 @@ def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
     assert lasting.count() == 3
 
 
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_nothing_behind(spark):
+    listed = spark.catalog.listTables()
+    with (
+        session_settings(spark, {"spark.sql.sources.bucketing.maxBuckets": "4"}),
+        storage.Scratch(spark, "test") as scratch,
+    ):
+        table = scratch.store_bucketed(spark.range(9).selectExpr("nullif(id % 3, 0) key"), "key", 5)
+        counts = table.groupBy("key").count()
+        assert_rows(counts, [(None, 3), (1, 3), (2, 3)])
+        assert "Exchange" not in physical_plan(counts)
+        assert spark.catalog.listTables() == listed
+    assert not any(storage.exists(spark, file) for file in table.inputFiles())
+
+
 def test_filled_in_settings_respect_the_sessions_own(spark):
     own, unset = "spark.sql.files.openCostInBytes", "spark.sql.files.minPartitionNum"
     with session_settings(spark, {own: "1"}):
