@@ -45,6 +45,7 @@ _JOINT_BYTES, _JOINT_GIVEN, _WORD_GIVEN = 5, 4, 2
 _UNIT_BLOCK_BYTES = 2**20
 _BYTES_PER_STEP, _BYTES_PER_PASS = 256, 4096
 
+_UNIT_COUNTS = "unit binary, given int, count long"
 _UNIT_FACTS = np.dtype([("count", np.int64), ("bits", np.float32)])
 _TOTALS = "doc_id long, trained boolean, n_tokens long, n_known long, n_bytes long, "
 _TOTALS += "log_counts double, bits double"
@@ -69,9 +70,11 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         is_word, count = F.col("given") == _WORD_GIVEN, F.col("count")
         units, seen = scratch.store_measured(
             texts.select("text", "trained")
-            .mapInArrow(_count_units, "key long, unit binary, given int, count long")
-            .groupBy("key", "unit", "given")
-            .agg(F.sum("count").alias("count")),
+            .mapInArrow(_count_units, _UNIT_COUNTS)
+            .groupBy("unit", "given")
+            .agg(F.sum("count").alias("count"))
+            # Keys are hashes, which do not compress, so they are added after the shuffle.
+            .mapInArrow(_with_keys, f"key long, {_UNIT_COUNTS}"),
             words=F.sum(F.when(is_word, count)),
             tokens=F.sum(F.when(~is_word, count)),
             distinct_words=F.count_if(is_word & (count > 0)),
@@ -115,7 +118,7 @@ class _Units:
         for back in range(1, _JOINT_GIVEN):
             last = words.data[words.starts + np.maximum(words.lengths - back, -1)]
             self._joints[before + 1, _JOINT_GIVEN - 1 - back] = last
-        self.keys = np.append(words.hashes(), arrays.mix(self._joints.view("<u8").ravel()))
+        self.keys = np.append(words.hashes(), _joint_keys(self._joints))
         self.rows = np.append(word_rows, arrays.owners(words.per_text + 1))
 
     def spell(self, chosen: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -128,6 +131,11 @@ class _Units:
         return arrays.to_binary(arrays.offsets_of(lengths), data), given.astype(np.int32)
 
 
+def _joint_keys(joints: np.ndarray) -> np.ndarray:
+    """The keys of joints, given as rows that spaces fill up to eight bytes."""
+    return arrays.mix(joints.view("<u8").ravel())
+
+
 def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct units of each slice of texts, with their counts in its training rows."""
     for batch in batches:
@@ -139,8 +147,19 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             examples[unit] = np.arange(len(unit))
             in_training = trained.to_numpy(zero_copy_only=False)[units.rows]
             counts = np.bincount(unit[in_training], minlength=len(examples))
-            columns = [encoded.dictionary, *units.spell(examples), counts]
-            yield pa.record_batch(columns, ["key", "unit", "given", "count"])
+            yield pa.record_batch([*units.spell(examples), counts], ["unit", "given", "count"])
+
+
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put before each unit the ``key`` that :class:`_Units` gives its occurrences."""
+    for batch in batches:
+        units, is_word = batch["unit"], batch["given"].to_numpy() == _WORD_GIVEN
+        keys = np.empty(len(batch), np.uint64)
+        keys[is_word] = split_words(units.filter(is_word)).hashes()
+        joints = arrays.from_binary(units.filter(~is_word))[1].reshape(-1, _JOINT_BYTES)
+        filling = np.full((len(joints), 8 - _JOINT_BYTES), SPACE, np.uint8)
+        keys[~is_word] = _joint_keys(np.hstack([joints, filling]))
+        yield pa.record_batch([keys.view(np.int64), *batch.columns], ["key", *batch.schema.names])
 
 
 def _code_units(units: DataFrame, weight: int | None, scratch: Scratch) -> DataFrame:

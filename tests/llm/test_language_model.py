@@ -3,12 +3,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reshapekit.llm.scoring import language_model
 from reshapekit.llm.scoring.context_mixer import ContextMixer, to_states
 from reshapekit.llm.scoring.language_model import ORDERS, score_texts
+from reshapekit.storage import Scratch
 from tests.helpers import physical_plan, session_settings
 from tests.llm.corpora import documents, odd_rows, prose, tokens
 
@@ -76,6 +78,29 @@ def test_scores_depend_neither_on_untrained_rows_nor_on_partitions(spark, scored
         assert again.first().bits == pytest.approx(next(r.bits for r in scored if r.doc_id == -3))
 
 
+def test_units_are_counted_without_shuffling_their_keys(spark, rows, monkeypatch):
+    plans, store = [], Scratch.store
+
+    def recorded(scratch, df):
+        plans.append(physical_plan(df))
+        return store(scratch, df)
+
+    monkeypatch.setattr(Scratch, "store", recorded)
+    score_texts(documents(spark, rows), F.col("doc_id") >= 0)
+    shuffled = plans[0].partition("Exchange hashpartitioning")[2]
+    assert "partial_sum(count" in shuffled and "key#" not in shuffled
+
+
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_a_counted_unit_gets_the_key_of_its_occurrences(batch_rows):
+    texts = pa.array([text for _, text in odd_rows()] + ["a ab abc abcd É\u00a0é"])
+    trained = pa.record_batch({"text": texts, "trained": [True] * len(texts)})
+    counted = pa.Table.from_batches(language_model._count_units([trained]))
+    keyed = pa.Table.from_batches(language_model._with_keys(counted.to_batches(batch_rows)))
+    occurrences = Counter(language_model._Units(texts).keys.view(np.int64).tolist())
+    assert dict(zip(keyed["key"].to_pylist(), keyed["count"].to_pylist())) == occurrences
+
+
 def test_units_are_coded_without_being_shuffled_again(spark, rows, monkeypatch):
     plans, materialize = [], language_model.materialize
 
