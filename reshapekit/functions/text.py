stream_hash_key_upsert: keep surrogate keys out of the shuffles

Symptom: Upserting 0.04 GB of postings wrote and read 307 MB of shuffle.
Evidence: Each batch is shuffled by key (81 MB) and then by shard (72 MB). Both carried the 64 hex digits of db_id, in rows of 90 to 100 bytes.
Fix: Database tables can be told a key's parts. They pick the latest row by the short text behind the key and hash it after the shuffles. Hot keys are still reduced before the shuffle, and each key keeps its shard. hash_keys_to_database takes the same path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1244 -> 837 s, shuffle 3.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 4102 -> 3985 s, shuffle 18.75 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.56 GB, longest task 90 -> 99 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 979 -> 1025 s, shuffle 2.59 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -68,8 +68,13 @@ def hash_key(*columns: ColumnOrName, separator: str = "") -> Column:
 
     Without a separator, (1, "23") and (12, "3") get the same key.
     """
+    return F.sha2(key_text(*columns, separator=separator), 256)
+
+
+def key_text(*columns: ColumnOrName, separator: str = "") -> Column:
+    """The text that :func:`hash_key` hashes. It tells rows apart just as their key does."""
     first, *others = [as_column(column).cast("string") for column in columns]
     parts = [first]
     for other in others:
         parts += [F.lit(separator), other] if separator else [other]
-    return F.sha2(F.concat(*parts), 256)
+    return F.concat(*parts)

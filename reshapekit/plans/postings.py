@@ -294,7 +294,9 @@ def follow_database_keys(
     The checkpoint is in ``output``, and so is the ``database`` unless another is given.
     """
     keyed = _keyed(stream_feed(spark, landing, "postings").select(*LEDGER_COLUMNS))
-    return UpsertingStream(keyed, output, _database_for(keyed, database or output, shards))
+    table = _database_for(keyed, database or output, shards)
+    # The table hashes just the postings that it writes. A batch would hash them all, used or not.
+    return UpsertingStream(keyed.drop("db_id"), output, table)
 
 
 def stream_dedup_postings(
@@ -349,7 +351,9 @@ def _keyed(postings: DataFrame) -> DataFrame:
 
 def _database_for(keyed: DataFrame, database: str | Database, shards: int | None) -> UpsertTarget:
     table = (keyed.sparkSession, database, keyed.schema, ["db_id"], POSTING_ORDER)
-    return DatabaseTable(*table) if isinstance(database, Database) else SqliteTable(*table, shards)
+    if isinstance(database, Database):
+        return DatabaseTable(*table, key_parts=KEY_COLUMNS)
+    return SqliteTable(*table, shards, key_parts=KEY_COLUMNS)
 
 
 def _posted_day() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reshapekit.functions.columns import as_column, as_columns
+from reshapekit.functions.text import hash_key, key_text
 from reshapekit.operators.aggregates import latest_per_key
 from reshapekit.sinks.partitions import DEFAULT_BATCH_SIZE, sink_partitions
 from reshapekit.storage import Scratch
@@ -48,10 +49,15 @@ class DatabaseTable:
     schema: T.StructType
     keys: Sequence[str]
     order: Sequence[str]
+    key_parts: Sequence[str] = ()
 
     def upsert(self, df: DataFrame) -> None:
         """Write each key's row that is greatest by the ``order`` columns."""
+        if self.key_parts:
+            df = df.withColumn(self.keys[0], key_text(*self.key_parts))
         winners = latest_per_key(df.select(*as_columns(self.schema.names)), self.keys, self.order)
+        if self.key_parts:
+            winners = winners.withColumn(self.keys[0], hash_key(*self.key_parts))
         _execute(winners, self.database, self.database.upsert)
 
     def read(self) -> DataFrame:

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reshapekit import storage
 from reshapekit.functions.columns import as_columns
+from reshapekit.functions.text import hash_key, key_text
 from reshapekit.operators.aggregates import latest_per_key
 from reshapekit.schemas.binding import bind_schema
 from reshapekit.session import task_slots
@@ -34,6 +35,9 @@ class SqliteTable:
     use :func:`reshapekit.sinks.partitions.sink_partitions`. A folder that already holds a
     table keeps its number of shards, and a shard that has gone missing fails the job. Key and
     order columns must not be NULL.
+
+    With ``key_parts``, the table fills its first key column itself, with the ``hash_key`` of those
+    columns. Its 64 digits, which can outweigh the rest of a row, are then never shuffled.
     """
 
     def __init__(
@@ -44,9 +48,11 @@ class SqliteTable:
         keys: Sequence[str],
         order: Sequence[str],
         shards: int | None = None,
+        key_parts: Sequence[str] = (),
     ):
         self._spark = spark
         self._schema = schema
+        self._key_parts = key_parts
         folder = storage.qualified(spark, folder)
         columns = to_arrow_schema(schema)
         stored = pa.schema([(field.name, _stored_type(field)) for field in columns])
@@ -62,18 +68,27 @@ class SqliteTable:
     def upsert(self, df: DataFrame) -> None:
         """Insert new keys and replace older rows. Repeating an upsert changes nothing."""
         keys = as_columns(self._files.keys)
+        if self._key_parts:
+            df = df.withColumn(self._files.keys[0], key_text(*self._key_parts))
         rows = bind_schema(df, self._schema).select(*as_columns(self._schema.names))
         # Reducing to one row per key first spares the database, and evens out hot keys.
         winners = latest_per_key(rows, self._files.keys, self._files.order)
-        shard = F.pmod(F.xxhash64(*keys), self._shards).cast("int")
-        by_shard = winners.repartitionById(self._shards, shard).sortWithinPartitions(*keys)
-        for_each_partition(by_shard, self._files.write)
+        if self._key_parts:
+            key = hash_key(*self._key_parts)
+            by_shard = self._by_shard(winners, key, *keys[1:]).withColumn(self._files.keys[0], key)
+        else:
+            by_shard = self._by_shard(winners, *keys)
+        for_each_partition(by_shard.sortWithinPartitions(*keys), self._files.write)
 
     def read(self) -> DataFrame:
         """The table's rows."""
         shards = self._spark.range(self._shards, numPartitions=self._shards)
         return shards.mapInArrow(self._files.read, self._schema)
 
+    def _by_shard(self, rows: DataFrame, *keys: Column) -> DataFrame:
+        shard = F.pmod(F.xxhash64(*keys), self._shards).cast("int")
+        return rows.repartitionById(self._shards, shard)
+
 
 @dataclass(frozen=True)
 class _ShardFiles:

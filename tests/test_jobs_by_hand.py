@@ -5,12 +5,14 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 
 from reshapekit.cli import main
 from reshapekit.functions.csv_fields import CsvDialect
 from reshapekit.plans import all_jobs, deliveries, places, versions
+from reshapekit.sinks.mirror import Database
 from tests.helpers import assert_rows, at, descriptor_text, write_archive
 
 
@@ -220,3 +222,16 @@ def test_keys_are_upserted_through_the_users_own_connection(spark, tmp_path):
         command = ["run", "hash_keys_to_database", "--set", f"database={json.dumps(settings)}"]
         assert main([*command, "--input", write_archive(spark, tmp_path, postings=rows)]) == 0
         assert connection.execute("SELECT acc, day FROM own").fetchall() == [(71, "4")]
+
+
+def test_a_stream_writes_hashed_keys_through_the_users_own_connection(spark, tmp_path):
+    pairs = [(7, "14"), (None, "4"), (7, None), (7, "14"), (71, "4")]
+    rows = [(n, acc, None, day, None, 0.0, [], at(n)) for n, (acc, day) in enumerate(pairs)]
+    path = str(tmp_path / "own.db")
+    with closing(sqlite3.connect(path)) as connection:
+        connection.execute("CREATE TABLE own (id PRIMARY KEY, posting, acc, day, credit, time)")
+    upsert = "INSERT OR REPLACE INTO own VALUES (?, ?, ?, ?, ?, ?)"
+    database = Database("sqlite3:connect", upsert, ["SELECT * FROM own"], None, {"database": path})
+    archive = write_archive(spark, tmp_path, postings=rows * 2)
+    table = all_jobs()["stream_hash_key_upsert"](spark, archive, database)
+    assert_rows(table, [(sha256(b"714").hexdigest(), 4, 71, "4", None, at(4))])

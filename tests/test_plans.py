@@ -15,8 +15,16 @@ from reshapekit.operators.joins import join_summary, set_difference
 from reshapekit.operators.pivot import pivot_first
 from reshapekit.operators.positional import row_ids, row_ids_by_key, running_sums, with_previous
 from reshapekit.plans import all_jobs
+from reshapekit.sinks import sqlite_table
 from reshapekit.sources.small_tables import inline_table
-from tests.helpers import descriptor_text, physical_plan, session_settings
+from tests.helpers import (
+    assert_rows,
+    at,
+    descriptor_text,
+    physical_plan,
+    session_settings,
+    write_archive,
+)
 
 ROWS = 60_000
 
@@ -124,6 +132,26 @@ def test_a_history_takes_one_sort_and_one_window_shuffle(skewed, monkeypatch):
     assert len(re.findall(r"- Exchange hashpartitioning\(key#\w+, _range", plans[-1])) == 1
 
 
+def test_surrogate_keys_are_upserted_without_being_shuffled(spark, tmp_path, monkeypatch):
+    plans, for_each_partition = [], sqlite_table.for_each_partition
+
+    def recorded(df, action):
+        plans.append(physical_plan(df))
+        for_each_partition(df, action)
+
+    monkeypatch.setattr(sqlite_table, "for_each_partition", recorded)
+    pairs = [(7, "14"), (None, "14"), (7, ""), (7, None), (7, "14"), (71, "4")]
+    rows = [(n, acc, None, day, None, 0.0, [], at(n)) for n, (acc, day) in enumerate(pairs)]
+    archive = write_archive(spark, tmp_path, postings=rows * 2)
+    table = all_jobs()["stream_hash_key_upsert"](spark, archive, shards=2)
+    assert_rows(table.select("posting_id", "acc", "date_text"), [(2, 7, ""), (5, 71, "4")])
+
+    written, shard, reduced = re.split(r"(Exchange .*)", plans[-1], maxsplit=1)
+    assert "sha2(" in written and "sha2(" in shard and "sha2(" not in reduced
+    assert re.search(r"Exchange .*\n.*partial_max_by", reduced)
+    assert re.search(r"concat\(.* AS db_id", reduced)
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "LessThan(posted_at" in plan_of("set_difference_by_period")
     assert "GreaterThanOrEqual(credit,65536)" in plan_of("expand_credit_ranges")

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
+from reshapekit.functions.text import hash_key
 from reshapekit.sinks.files import sink_csv, sink_csv_single, sink_json, sink_whole_files
 from reshapekit.sinks.keyed_table import KeyedTable
 from reshapekit.sinks.partitions import execute_batches, sink_partitions
@@ -203,6 +204,25 @@ def test_database_keeps_its_shards_and_its_types(spark, tmp_path):
     assert_rows(database.read(), rows)
 
 
+def test_naming_a_keys_parts_keeps_its_rows_and_its_shard(spark, tmp_path):
+    def keyed(rows):
+        table = inline_table(spark, rows, "acc long, day string, version int, value string")
+        return table.select(hash_key("acc", "day").alias("the key"), "*")
+
+    old = [(acc, "23", 2, "old") for acc in range(20)]
+    new = [(acc, "23", 3, None) for acc in range(2, 20)] + [(-1, "", 1, ""), (-1, " ", 1, "é")]
+    # (12, "3") and (1, "23") run together into one key.
+    late, colliding = (0, "23", 1, "late"), [(12, "3", 5, "wins"), (1, "23", 4, "loses")]
+    table = (spark, str(tmp_path), keyed([]).schema, ["the key"], ["version"], 3)
+    SqliteTable(*table).upsert(keyed(old))
+    database = SqliteTable(*table, key_parts=["acc", "day"])
+    for batch in ([], [*new, *new, late, *colliding], colliding[1:]):
+        database.upsert(keyed(batch))
+    assert_rows(database.read(), keyed([old[0], colliding[0], *new]).collect())
+    with pytest.raises(PythonException, match="NOT NULL"):
+        database.upsert(keyed([(None, "23", 9, "keyless")]))
+
+
 def test_a_lost_shard_is_not_read_as_an_empty_one(spark, tmp_path):
     rows = inline_table(spark, [("a", 1, "x")], RECORD)
     database = SqliteTable(spark, str(tmp_path), rows.schema, ["key"], ["version"], shards=1)
